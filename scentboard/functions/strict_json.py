@@ -17,8 +17,18 @@ _END_MARK = "end of text"
 
 
 def _with_end_mark(text: Column, item_type: str, end: object) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{json.dumps(end)}]"))
-    return F.from_json(wrapped, f"array<{item_type}>", _STANDARD_JSON)
+    """The list as ``items``, beside ``flawed``, which is null unless Spark met some error."""
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{json.dumps(end)}]}}"))
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "flawed"}
+    return F.from_json(wrapped, f"items array<{item_type}>, flawed string", options)
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value of any kind."""
+    return using(
+        _with_end_mark(text, "string", _END_MARK),
+        lambda read: read["flawed"].isNull() & F.get(read["items"], 1).eqNullSafe(_END_MARK),
+    )
 
 
 def array_of_objects(text: Column, fields: str, text_field: str) -> Column:
@@ -28,20 +38,17 @@ def array_of_objects(text: Column, fields: str, text_field: str) -> Column:
     as null and leaves the rest of the array intact.
     """
 
-    def checked(items: Column) -> Column:
-        objects = F.get(items, 0)
-        is_whole = F.get(F.get(items, 1), 0)[text_field] == _END_MARK
-        return F.when(is_whole & F.forall(objects, F.isnotnull), objects)
+    def checked(read: Column) -> Column:
+        objects = F.get(read["items"], 0)
+        is_whole = F.get(F.get(read["items"], 1), 0)[text_field] == _END_MARK
+        # Spark reads on after a wrong type and after some syntax errors; a second look tells which.
+        is_valid = read["flawed"].isNull() | is_json(text)
+        return F.when(is_whole & F.forall(objects, F.isnotnull) & is_valid, objects)
 
     parsed = _with_end_mark(text, f"array<struct<{fields}>>", [{text_field: _END_MARK}])
     return using(parsed, checked)
 
 
-def is_json(text: Column) -> Column:
-    """Whether the whole text is one JSON value of any kind."""
-    return F.get(_with_end_mark(text, "string", _END_MARK), 1).eqNullSafe(_END_MARK)
-
-
 def string_member(text: Column, key: str) -> Column:
     """The string under a top-level key of a valid JSON object; null for anything else.
 

@@ -71,12 +71,34 @@ class WorkList:
 
 @dataclass(frozen=True)
 class CollectionRun:
-    """A finished run: the ``records`` as saved, the links left for the next run, and its counts."""
+    """A run: its work list, the ``outcomes`` of the new links, and the ``records`` as saved."""
 
     work: WorkList
+    outcomes: DataFrame
     records: DataFrame
-    backlog: DataFrame
-    counts: dict
+
+    @property
+    def backlog(self) -> DataFrame:
+        """The links that the run left uncollected, with the reason."""
+        return assembly.retry_backlog(self.outcomes)
+
+    @property
+    def summary(self) -> DataFrame:
+        """One row: how many urls were known; how much was listed, new, followed and collected."""
+        known = result_files.collected_urls(self.work.earlier_files)
+        parts = [
+            known.agg(F.count("*").alias("existing_urls")),
+            self.work.discovery.links.agg(F.count("*").alias("listed")),
+            self.outcomes.agg(
+                F.count("*").alias("new_competitions"),
+                F.sum("subpages").alias("subpages"),
+                F.count_if(F.col("outcome") == assembly.COLLECTED).alias("new_results"),
+            ),
+        ]
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        counts = stacked.agg(*[F.sum(name).alias(name) for name in stacked.columns]).fillna(0)
+        average = F.bround(F.try_divide("subpages", "new_competitions"), 1)
+        return counts.withColumn("avg_subpages", average)
 
 
 @dataclass(frozen=True)
@@ -132,19 +154,17 @@ def collect(
         saved_names = [run_name(RESULTS_PREFIX, run_at)]
         folder.save_records(_collected(judged), saved_names[0])
 
-    counts = run_summary(work, judged).first().asDict()
-    log.info("Collection finished: %s", counts)
-    return CollectionRun(
-        work, folder.read_records(saved_names), assembly.retry_backlog(judged), counts
-    )
+    run = CollectionRun(work, judged, folder.read_records(saved_names))
+    log.info("Collection finished: %s", run.summary.first().asDict())
+    return run
 
 
-def rehearse(crawl: Crawl, folder: DataFolder, site: Site = Site()) -> tuple[DataFrame, DataFrame]:
-    """The summary and the backlog that ``collect`` would give, without parsing or saving results."""
+def rehearse(crawl: Crawl, folder: DataFolder, site: Site = Site()) -> CollectionRun:
+    """A run with the summary and backlog of ``collect`` that parses and saves no results."""
     work = find_work(crawl.listing_responses, folder, site)
     followed = follow_links(work.new_links, crawl.competition_pages, site.base_url)
     judged = assembly.outcomes(followed, crawl.result_pages, key=["fetch_id", "link_no"])
-    return run_summary(work, judged), assembly.retry_backlog(judged)
+    return CollectionRun(work, judged, folder.read_records([]))
 
 
 def resume(
@@ -170,23 +190,6 @@ def resume(
     )
 
 
-def run_summary(work: WorkList, judged: DataFrame) -> DataFrame:
-    """One row: how many urls were known, and how much was listed, new, followed and collected."""
-    parts = [
-        result_files.collected_urls(work.earlier_files).agg(F.count("*").alias("existing_urls")),
-        work.discovery.links.agg(F.count("*").alias("listed")),
-        judged.agg(
-            F.count("*").alias("new_competitions"),
-            F.sum("subpages").alias("subpages"),
-            F.count_if(F.col("outcome") == assembly.COLLECTED).alias("new_results"),
-        ),
-    ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    counts = stacked.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in stacked.columns])
-    average = F.bround(F.try_divide("subpages", "new_competitions"), 1)
-    return counts.withColumn("avg_subpages", average)
-
-
 def _earlier_files(folder: DataFolder) -> DataFrame:
     parsed = materialize(result_files.parse_urls(folder.result_files()), "collected")
     report_unreadable(result_files.unreadable(parsed))

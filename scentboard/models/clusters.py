@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentboard.operators.selection import having, of_named_dogs
-from scentboard.sources.scratch import materialize_measured
+from scentboard.sources.scratch import materialize
 from scentboard.vocabulary import SEARCH_TYPES
 
 PROFILE_COLUMNS = dict(zip(("behallare", "inomhus", "utomhus", "fordon"), SEARCH_TYPES))
@@ -26,12 +26,14 @@ def dog_profiles(searches: DataFrame, min_searches: int = 5) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Add ``cluster_no`` by k-means; clusters are numbered from the strongest to the weakest."""
-    stored, measured = materialize_measured(profiles, "profiles", dogs=F.count("*"))
-    if not measured["dogs"]:
+    stored = materialize(profiles, "profiles")
+    # MLlib fails if it is asked for more clusters than there are different points.
+    clusters = stored.select(*PROFILE_COLUMNS).distinct().limit(clusters).count()
+    if clusters < 2:
         return stored.withColumn("cluster_no", F.lit(0))
 
     points = stored.withColumn("features", array_to_vector(F.array(*PROFILE_COLUMNS)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2).fit(points)
+    model = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=1e-2).fit(points)
     centres = model.clusterCenters()
     strongest_first = sorted(range(len(centres)), key=lambda index: -centres[index].sum())
     cluster_no = F.array_position(F.lit(strongest_first), F.col("prediction")).cast("int") - 1

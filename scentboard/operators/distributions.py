@@ -96,9 +96,11 @@ def points_by_time_bin(searches: DataFrame, min_searches: int = MIN_SEARCHES_PER
 
 def _interval_label(lower: Column, upper: Column, step: Column) -> Column:
     """``(lower, upper]`` in whole seconds, or with the decimals it takes to tell edges apart."""
-    scale = F.pow(F.lit(10.0), F.greatest(F.ceil(-F.log10(step)), F.lit(0)))
+    decimals = F.greatest(F.ceil(-F.log10(step)), F.lit(0))
+    scale = F.pow(F.lit(10.0), decimals)
+    # Adding zero turns a rounded -0 into 0.
     start, end = (F.rint(edge * scale) / scale + 0.0 for edge in (lower, upper))
-    return F.format_string("(%s, %s]", start, end)
+    return F.printf(F.format_string("(%%.%1$df, %%.%1$df]", decimals), start, end)
 
 
 def placement_by_start_bin(

@@ -92,9 +92,10 @@ def judge_scoring_profile(records: DataFrame, min_entries: int = 10) -> DataFram
     An entry's norm is the mean of its class and search type over all judges. Result sets are summed
     up in place, so single entries are never exploded or shuffled.
     """
+    with_points = F.filter("tabell", lambda entry: entry["points"].isNotNull())
 
     def tally(field: str, count: str) -> tuple[Column, Column]:
-        values = F.array_compact(F.col("tabell")[field])
+        values = F.array_compact(with_points[field])
         total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
         return size_of(values).alias(count), total.alias(field)
 

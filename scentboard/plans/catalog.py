@@ -40,6 +40,13 @@ def has_sql(name: str) -> bool:
 
 
 def sql_of(name: str) -> str:
-    """A DuckDB statement over the input tables; ``${other}`` in a file includes ``other.sql``."""
-    text = _sql_files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda included: sql_of(included[1]), text)
+    """A query's result as one DuckDB statement over the input tables.
+
+    In a file, ``${other}`` stands for the text of ``other.sql``, and ``${other argument}`` for that
+    text with ``argument`` in place of ``$1``.
+    """
+
+    def included(mention: re.Match) -> str:
+        return sql_of(mention[1]).replace("$1", mention[2].strip())
+
+    return re.sub(r"\$\{(\w+)([^{}]*)\}", included, _sql_files()[name].read_text(encoding="utf-8"))

@@ -122,12 +122,10 @@ def resume_stopped_collection(spark: SparkSession, tables_dir: str) -> DataFrame
 def collection_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run's closing report: how much was listed, new, followed and collected."""
     crawl, folder = Crawl.from_tables(spark, tables_dir), new_data_folder(spark, tables_dir)
-    summary, _ = collection.rehearse(crawl, folder, SITE)
-    return summary
+    return collection.rehearse(crawl, folder, SITE).summary
 
 
 def collection_retry_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The links that a run leaves uncollected, with the reason; the next run retries them."""
     crawl, folder = Crawl.from_tables(spark, tables_dir), new_data_folder(spark, tables_dir)
-    _, backlog = collection.rehearse(crawl, folder, SITE)
-    return backlog
+    return collection.rehearse(crawl, folder, SITE).backlog

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scentboard import schemas
 from scentboard.functions.text import first_match
 from scentboard.sources import filesystem
+from scentboard.sources.inputs import no_rows
 from scentboard.sources.result_files import RESULTS_PREFIX, from_file_keys, to_file_keys
 
 SUBPAGES_PREFIX = "new_subpages_"
@@ -75,6 +76,8 @@ class DataFolder:
 
     def read(self, names: list[str], schema: str) -> DataFrame:
         """The rows of the named data sets, read with a fixed schema."""
+        if not names:
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).options(
             mode="FAILFAST", timestampFormat=_TIMESTAMP_FORMAT
         )
@@ -109,7 +112,8 @@ class DataFolder:
         return files if self.imported_files is None else files.unionByName(self.imported_files)
 
     def _texts(self, names: list[str], depth: int) -> DataFrame:
-        files = self.spark.read.format("binaryFile").load([f"{self.path}/{name}" for name in names])
+        paths = [filesystem.literal(f"{self.path}/{name}") for name in names]
+        files = self.spark.read.format("binaryFile").load(paths)
         return files.select(
             F.substring_index("path", "/", -depth).alias("file_name"),
             F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),

@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from scentboard.schemas import RESULT_SETS, TABLES, result_sets
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the planner knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An input table with its fixed schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")

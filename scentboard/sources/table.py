@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentboard.sources import filesystem
+from scentboard.sources.inputs import no_rows
 
 _COMMIT_NAME = re.compile(r"([0-9]{10})-(changes|snapshot)")
 
@@ -37,7 +38,7 @@ class Table:
         """The current rows: the latest snapshot with all later changes applied."""
         commits = [self._read_commit(name) for name in self._current_commits()]
         if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         snapshot, *changes = commits
         if not changes:
             return snapshot

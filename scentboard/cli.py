@@ -3,7 +3,7 @@
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ OPTIONS = {
     "--into": {"required": True, "help": "folder of the table to keep"},
     "--stored-tables": {"help": "folder of input tables whose stored rows are to be taken over"},
     "--run-at": {"type": datetime.fromisoformat, "help": "ISO time of the run (default: now)"},
+    "--since": {"type": datetime.fromisoformat, "help": "ISO time of the first run to read"},
     "--base-url": {"default": Site.base_url, "help": "address of the results site"},
     "--years": {"type": int, "nargs": "+", "default": Site.years, "help": "years to collect"},
     "--list-types": {"nargs": "+", "default": Site.list_types, "help": "list types to collect"},
@@ -83,20 +84,20 @@ def load(spark: SparkSession, args: Namespace) -> None:
     print(f"Loaded {loaded.searches.count()} searches")
 
 
-def _report_update(update: archive.ArchiveUpdate) -> None:
+def _update_archive(spark: SparkSession, args: Namespace, rule: Callable) -> None:
+    files = DataFolder(spark, args.data).result_files(args.since)
+    update = rule(files, args.into, _stored(spark, args, "competitions"))
     print(f"{update.records.count()} records archived, {update.set_aside.count()} set aside")
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Add new competitions to the archive; what was collected first stays."""
-    stored = _stored(spark, args, "competitions")
-    _report_update(archive.merge_new(DataFolder(spark, args.data), args.into, stored))
+    _update_archive(spark, args, archive.merge_new)
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Bring competitions into the archive; the newest version wins."""
-    stored = _stored(spark, args, "competitions")
-    _report_update(archive.upsert_corrected(DataFolder(spark, args.data), args.into, stored))
+    _update_archive(spark, args, archive.upsert_corrected)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -158,8 +159,8 @@ COMMANDS = {
     collect: "--tables --data --run-at --base-url --years --list-types --dry-run",
     resume: "--tables --data --run-at --stored-tables",
     load: "--data --into",
-    merge: "--data --into --stored-tables",
-    upsert: "--data --into --stored-tables",
+    merge: "--data --into --since --stored-tables",
+    upsert: "--data --into --since --stored-tables",
     validate: "--tables --into",
     export: "--tables --data",
     sample: "--tables --data --size",

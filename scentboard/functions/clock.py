@@ -3,24 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scentboard.functions.arrays import using
+
 _PIECE = r"(?:[0-9]++(?:,[0-9]*+)?+|,[0-9]++)"
 _CLOCK = rf"\A{_PIECE}(?::{_PIECE}){{0,2}}\z"
 
 
+def _pieces(text: Column) -> Column:
+    readable = F.when(text.rlike(_CLOCK), F.replace(text, F.lit(","), F.lit(".")))
+    return F.split(readable, ":").cast("array<double>")
+
+
+def _in_seconds(pieces: Column) -> Column:
+    hours, minutes, seconds = (F.try_element_at(pieces, F.lit(place)) for place in (-3, -2, -1))
+    return F.coalesce(hours, F.lit(0.0)) * 3600 + F.coalesce(minutes, F.lit(0.0)) * 60 + seconds
+
+
 def clock_seconds(text: Column) -> Column:
     """``S``, ``M:S`` or ``H:M:S`` in seconds; null for any other text, and never NaN.
 
     Each piece has at least one digit and at most one decimal comma.
     """
-    readable = F.when(text.rlike(_CLOCK), F.replace(text, F.lit(","), F.lit(".")))
-    pieces = F.split(readable, ":").cast("array<double>")
-    hours, minutes, seconds = (F.try_element_at(pieces, F.lit(place)) for place in (-3, -2, -1))
-    return F.coalesce(hours, F.lit(0.0)) * 3600 + F.coalesce(minutes, F.lit(0.0)) * 60 + seconds
+    return _in_seconds(_pieces(text))
 
 
 def clock_hundredths(text: Column) -> Column:
     """The time in whole hundredths of a second, halves rounded up.
 
-    The inner rounding removes binary noise that would push an exact half just below it.
+    The nudge lifts a half over the middle, also one that binary noise has left just below it.
     """
-    return F.round(F.round(clock_seconds(text) * 100, 6))
+    return F.rint(using(_pieces(text), _in_seconds) * 100 + 1e-7)

@@ -1,5 +1,8 @@
 """What the list of competitions says: its links, and the details in a link's text."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from scentboard.functions.urls import listed_url
 from scentboard.vocabulary import CLASSES, COMPETITION_TYPES
 
 # A link leads to a competition if its address has one of these keywords, in any case.
-COMPETITION_LINK = r"(?i)page=|tavling"
+LINK_KEYWORDS = ("page=", "tavling")
 
 # The form of a link's text: "DATE PLACE - TYPE - CLASS Arrangör: NAME Anordnare: NAME".
 FULL_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -22,15 +25,17 @@ OPEN_ENDED_ORGANISER_WORDS = 5
 NOT_A_PLACE = (*COMPETITION_TYPES, *CLASSES, ORGANISER_LABEL, COORDINATOR_LABEL)
 
 
-def competition_links(body: Column, base_url: str) -> Column:
+def competition_links(
+    body: Column, base_url: str, keywords: Sequence[str] = LINK_KEYWORDS
+) -> Column:
     """The competition links of a listing, in document order, as (url, link_text)."""
-    # A comment ends a text node just as a tag does, so an empty tag stands in for it.
+    any_keyword = "(?i)" + "|".join(map(re.escape, keywords))
     anchors = F.transform(
-        markup.elements(markup.visible(body, in_place_of_hidden="<wbr>"), "a"),
+        markup.elements(body, "a"),
         lambda anchor: F.struct(markup.attribute(anchor, "href").alias("href"), anchor.alias("a")),
     )
     return F.transform(
-        F.filter(anchors, lambda anchor: anchor["href"].rlike(COMPETITION_LINK)),
+        F.filter(anchors, lambda anchor: anchor["href"].rlike(any_keyword)),
         lambda anchor: F.struct(
             listed_url(anchor["href"], base_url).alias("url"),
             markup.spaced_text_of(anchor["a"]).alias("link_text"),

@@ -1,12 +1,14 @@
 """Pick elements, attributes and text out of the site's markup with regular expressions.
 
-This relies on the site never nesting an element in its own kind; it is no general HTML parser.
-All repeats are possessive, so matching takes linear time and no stack on pages of any size.
+What stands in comments, scripts and styles is hidden: it is neither element nor text. This is no
+general HTML parser; it relies on the site never nesting an element in its own kind. Repeated groups
+are possessive, so matching neither backtracks nor fills the stack on pages of any size.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scentboard.functions.arrays import using
 from scentboard.functions.text import first_match, strip
 
 # The entities that the site writes. "&amp;" is last, so that "&amp;lt;" becomes "&lt;".
@@ -25,39 +27,51 @@ ENTITIES = {
     "&amp;": "&",
 }
 
+# Pieces of patterns; each goes on after a "<".
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
-_REST_OF_TAG = rf"(?:[^>=]++|=\s*+(?:{_QUOTED})?+)*+>"
-_ANY_TAG = rf"<[/!?]?[A-Za-z]{_REST_OF_TAG}"
-_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*+>|\z))"
-_WRAPPING_TAG = rf"<(?!(?:br|hr|img|input|wbr)[\s/>])[a-z]{_REST_OF_TAG}(?<!/>)"
-_SOLE_TEXT = rf"(?i)\A(?:{_WRAPPING_TAG})++((?:[^<]++|<(?![/!?]?[a-z]))++)(?:</[^>]*+>)*+\z"
+_REST_OF_TAG = rf"(?:>|(?:[^>=]+|=\s*+(?:{_QUOTED})?)++>)"
+_HIDDEN = (
+    r"!--.*?(?:-->|\z)"
+    r"|script[\s/>].*?(?:</script\s*+>|\z)"
+    r"|style[\s/>].*?(?:</style\s*+>|\z)"
+)
+_WRAPPER = rf"(?!(?:br|hr|img|input|wbr)[\s/>])[a-z]{_REST_OF_TAG}(?<!/>)"
 
-
-def _opening(tag: str) -> str:
-    return rf"(?i)<{tag}(?=[\s/>])"
-
-
-def visible(html: Column | str, in_place_of_hidden: str = "") -> Column:
-    """The markup without comments, scripts and styles. Apply it before anything else here."""
-    return F.regexp_replace(html, _HIDDEN, in_place_of_hidden)
+_NOT_TEXT = rf"(?is)<(?:/[a-z]++>|{_HIDDEN}|[/!?]?[a-z]++{_REST_OF_TAG})"
+_SOLE_TEXT = rf"(?i)\A(?:<{_WRAPPER})++((?:[^<]+|<(?![/!?]?[a-z]))++)(?:</[^>]*+>)*+\z"
 
 
 def has_element(markup: Column, tag: str) -> Column:
     """Whether the markup has a ``tag`` element."""
-    return markup.rlike(_opening(tag) + _REST_OF_TAG)
+    before = rf"(?:[^<]+|<(?:{_HIDDEN}|(?!{tag}[\s/>])))*+"
+    return markup.rlike(rf"(?is)\A{before}<{tag}{_REST_OF_TAG}")
 
 
 def elements(markup: Column, tag: str) -> Column:
     """The ``tag`` elements in document order, each as its opening tag and its content."""
-    content = rf"(?:[^<]++|<(?!/?{tag}[\s/>]))*+"
-    return F.regexp_extract_all(markup, F.lit(_opening(tag) + _REST_OF_TAG + content), 0)
+    opening = rf"{tag}(?=[\s/>])"
+    content = rf"(?:[^<]+|<(?:{_HIDDEN}|(?!/?{opening})))*+"
+    # Hidden parts are matched too, and then dropped, so that nothing is found inside them.
+    pattern = rf"(?is)<(?:{_HIDDEN}|{opening}{_REST_OF_TAG}{content})"
+    found = F.regexp_extract_all(markup, F.lit(pattern), 0)
+    return F.filter(found, lambda part: F.substring(part, 1, len(tag) + 2).rlike(f"(?i)<{opening}"))
 
 
 def decode(text: Column) -> Column:
     """The text with the site's entities replaced by their characters."""
-    for entity, character in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+
+    def replaced(value: Column, replacements: dict[str, str]) -> Column:
+        for old, new in replacements.items():
+            value = F.replace(value, F.lit(old), F.lit(new))
+        return value
+
+    def decoded(value: Column) -> Column:
+        # Most texts have no entity but "&amp;", and are spared the search for the others.
+        has_others = replaced(value, {"&amp;": ""}).contains("&")
+        only_ampersands = replaced(value, {"&amp;": "&"})
+        return F.when(has_others, replaced(value, ENTITIES)).otherwise(only_ampersands)
+
+    return using(text, decoded)
 
 
 def attribute(element: Column, name: str) -> Column:
@@ -70,15 +84,15 @@ def attribute(element: Column, name: str) -> Column:
 
 def text_of(element: Column) -> Column:
     """The element's decoded text nodes run together, line breaks kept."""
-    return decode(F.regexp_replace(element, _ANY_TAG, ""))
+    return decode(F.regexp_replace(element, _NOT_TEXT, ""))
 
 
 def spaced_text_of(element: Column) -> Column:
     """The element's decoded text nodes, each stripped, joined by one space."""
-    nodes = F.transform(F.split(element, _ANY_TAG), lambda node: strip(decode(node)))
+    nodes = F.transform(F.split(element, _NOT_TEXT), lambda node: strip(decode(node)))
     return F.array_join(F.array_remove(nodes, ""), " ")
 
 
 def sole_text_of(element: Column) -> Column:
     """The decoded text if the content is one text node, wrapped in tags or not; else null."""
-    return decode(first_match(element, _SOLE_TEXT))
+    return decode(first_match(F.regexp_replace(element, f"(?is)<(?:{_HIDDEN})", ""), _SOLE_TEXT))

@@ -1,7 +1,4 @@
-"""What a result page says: its heading, its judges and its list of entries.
-
-Every function takes the page's visible markup (see ``markup.visible``).
-"""
+"""What a result page says: its heading, its judges and its list of entries."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,31 +39,44 @@ def heading(page: Column) -> Column:
     )
 
 
+def panel_text(page: Column) -> Column:
+    """The text of a total page's block of judges; null if it has none."""
+    divs = markup.elements(F.when(page.contains(PANEL_CLASS), page), "div")
+
+    def is_panel(div: Column) -> Column:
+        return F.array_contains(words(markup.attribute(div, "class")), PANEL_CLASS)
+
+    return markup.text_of(first_where(divs, is_panel))
+
+
+def names_in_panel(text: Column) -> Column:
+    """The judges in the text of a block, in order; null if none can be read."""
+    spaced = F.array_join(words(text), " ")
+    by_position = F.regexp_extract_all(spaced, F.lit("[^ ]++ [^ ]++ ([^ ]++ [^ ]++)"), 1)
+    by_label = F.transform(F.regexp_extract_all(text, F.lit(PANEL_JUDGE), 1), strip)
+    is_regular = F.array_size(words(text)).isin(*REGULAR_PANEL_WORDS)
+    return F.when(is_regular, by_position).when(text.rlike(PANEL_JUDGE), by_label)
+
+
 def panel_judges(page: Column) -> Column:
     """The judges of a total page, in order; the unknown judge if none can be read."""
-    block = first_where(
-        markup.elements(page, "div"),
-        lambda div: F.array_contains(words(markup.attribute(div, "class")), PANEL_CLASS),
-    )
+    return F.coalesce(using(panel_text(page), names_in_panel), F.array(F.lit(UNKNOWN_JUDGE)))
+
+
+def judge_paragraph(page: Column) -> Column:
+    """The text of the first plain paragraph that has the judge's label; null if there is none."""
+    texts = F.transform(markup.elements(page, "p"), markup.sole_text_of)
+    return first_where(texts, lambda text: text.contains(JUDGE_LABEL))
 
-    def names(text: Column) -> Column:
-        spaced = F.array_join(words(text), " ")
-        by_position = F.regexp_extract_all(spaced, F.lit("[^ ]++ [^ ]++ ([^ ]++ [^ ]++)"), 1)
-        by_label = F.transform(F.regexp_extract_all(text, F.lit(PANEL_JUDGE), 1), strip)
-        return (
-            F.when(F.array_size(words(text)).isin(*REGULAR_PANEL_WORDS), by_position)
-            .when(text.rlike(PANEL_JUDGE), by_label)
-            .otherwise(F.array(F.lit(UNKNOWN_JUDGE)))
-        )
 
-    return using(markup.text_of(block), names)
+def name_in_paragraph(text: Column) -> Column:
+    """The judge in the text of such a paragraph; null if none can be read."""
+    return strip(first_match(text, SEARCH_JUDGE))
 
 
 def search_judge(page: Column) -> Column:
-    """The judge of a single search, from the first plain paragraph that has the judge's label."""
-    texts = F.transform(markup.elements(page, "p"), markup.sole_text_of)
-    line = first_where(texts, lambda text: text.contains(JUDGE_LABEL))
-    return F.coalesce(strip(first_match(line, SEARCH_JUDGE)), F.lit(UNKNOWN_JUDGE))
+    """The judge of a single search; the unknown judge if none can be read."""
+    return F.coalesce(name_in_paragraph(judge_paragraph(page)), F.lit(UNKNOWN_JUDGE))
 
 
 def has_result_list(page: Column) -> Column:
@@ -112,6 +122,7 @@ def _entry(item: Column, text: Column) -> Column:
 
 
 def _call_name(item: Column) -> Column:
-    bold = F.transform(markup.elements(item, "strong"), lambda tag: strip(markup.text_of(tag)))
+    candidates = F.filter(markup.elements(item, "strong"), lambda tag: tag.contains("&"))
+    bold = F.transform(candidates, lambda tag: strip(markup.text_of(tag)))
     team = first_where(bold, lambda text: text.contains("&") & ~text.rlike(SCORE_LABEL))
     return strip(F.get(F.split(team, " & ", 2), 1))

@@ -1,8 +1,9 @@
 """Keep the archive: a written table with one whole nested record per competition.
 
-New run files come in by one of two rules. ``merge_new`` keeps what was collected first, and
-``upsert_corrected`` keeps what was collected last. Either writes only the rows that change, as one
-commit, so a stopped job leaves the earlier archive as it was and can be run again.
+Result files (see ``DataFolder.result_files``) come in by one of two rules. ``merge_new`` keeps what
+was collected first, and ``upsert_corrected`` keeps what was collected last. Either writes only the
+rows that change, as one commit, so a stopped job leaves the earlier archive as it was and can be
+run again. Files that the archive has seen may be left out or given again; it makes no difference.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,6 @@ from scentboard.functions.urls import competition_id
 from scentboard.jobs.reporting import report_unreadable
 from scentboard.operators.quality import with_problems
 from scentboard.sources import result_files
-from scentboard.sources.data_folder import DataFolder
 from scentboard.sources.scratch import materialize
 from scentboard.sources.table import Table
 
@@ -53,16 +53,14 @@ def archive_table(spark: SparkSession, archive_dir: str) -> Table:
     return Table(spark, f"{archive_dir}/records", schema, key=["merge_key"])
 
 
-def merge_new(
-    folder: DataFolder, archive_dir: str, stored: DataFrame | None = None
-) -> ArchiveUpdate:
+def merge_new(files: DataFrame, archive_dir: str, stored: DataFrame | None = None) -> ArchiveUpdate:
     """Add the competitions that the archive lacks; what is in it never changes.
 
     ``stored`` is a table of competitions to start from or take over; its rows beat those of files.
     Otherwise the earliest version wins. Records without a url are set aside.
     """
-    table = archive_table(folder.spark, archive_dir)
-    versions, unreadable = _versions(folder, stored)
+    table = archive_table(files.sparkSession, archive_dir)
+    versions, unreadable = _versions(files, stored)
     key = F.coalesce(competition_id("url"), "url")
     set_aside = _set_aside(versions.where(key.isNull()), archive_dir)
 
@@ -81,15 +79,15 @@ def merge_new(
 
 
 def upsert_corrected(
-    folder: DataFolder, archive_dir: str, stored: DataFrame | None = None
+    files: DataFrame, archive_dir: str, stored: DataFrame | None = None
 ) -> ArchiveUpdate:
     """Let the newest version of each competition replace older ones; a late old file does nothing.
 
     ``stored`` is a table of competitions to start from or take over. On equal times a file beats a
     stored row, and then the later name or position wins. Records without an id are set aside.
     """
-    table = archive_table(folder.spark, archive_dir)
-    versions, unreadable = _versions(folder, stored)
+    table = archive_table(files.sparkSession, archive_dir)
+    versions, unreadable = _versions(files, stored)
     key = competition_id("url")
     set_aside = _set_aside(versions.where(key.isNull()), archive_dir)
 
@@ -134,9 +132,9 @@ def _is_from_file() -> Column:
     return F.col("origin") != STORED
 
 
-def _versions(folder: DataFolder, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def _versions(files: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """All versions on offer, and the files that could not be read."""
-    parsed = materialize(result_files.parse_records(folder.result_files()), "result-files")
+    parsed = materialize(result_files.parse_records(files), "result-files")
     unreadable = result_files.unreadable(parsed)
     report_unreadable(unreadable)
     versions = result_files.records_of(parsed).select(

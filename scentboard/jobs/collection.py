@@ -6,7 +6,7 @@ page is dropped whole; it is in no result file, so the next run tries it again.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -145,26 +145,19 @@ def collect(
     """Collect the new competitions into ``folder``. If nothing is new, nothing is written."""
     work = find_work(crawl.listing_responses, folder, site)
     if work.new_links.isEmpty():
-        log.info("No new competitions")
-        saved_names = []
-        judged = assembly.outcomes(folder.read([], _SAVED_SUBPAGES), crawl.result_pages, SOURCE_KEY)
+        # The limit tells the planner that there are no links, so no page is read for the summary.
+        run = _without_saving(replace(work, new_links=work.new_links.limit(0)), crawl, folder, site)
     else:
         followed = follow_links(work.new_links, crawl.competition_pages, site.base_url)
         judged = _parse(save_subpage_records(followed, folder, run_at), crawl.result_pages)
-        saved_names = [run_name(RESULTS_PREFIX, run_at)]
-        folder.save_records(_collected(judged), saved_names[0])
-
-    run = CollectionRun(work, judged, folder.read_records(saved_names))
+        run = CollectionRun(work, judged, _save_run(_collected(judged), folder, run_at))
     log.info("Collection finished: %s", run.summary.first().asDict())
     return run
 
 
 def rehearse(crawl: Crawl, folder: DataFolder, site: Site = Site()) -> CollectionRun:
     """A run with the summary and backlog of ``collect`` that parses and saves no results."""
-    work = find_work(crawl.listing_responses, folder, site)
-    followed = follow_links(work.new_links, crawl.competition_pages, site.base_url)
-    judged = assembly.outcomes(followed, crawl.result_pages, key=["fetch_id", "link_no"])
-    return CollectionRun(work, judged, folder.read_records([]))
+    return _without_saving(find_work(crawl.listing_responses, folder, site), crawl, folder, site)
 
 
 def resume(
@@ -191,11 +184,18 @@ def resume(
 
 
 def _earlier_files(folder: DataFolder) -> DataFrame:
-    parsed = materialize(result_files.parse_urls(folder.result_files()), "collected")
+    files = folder.result_files(urls_only=True)
+    parsed = materialize(result_files.parse_urls(files), "collected")
     report_unreadable(result_files.unreadable(parsed))
     return parsed
 
 
+def _without_saving(work: WorkList, crawl: Crawl, folder: DataFolder, site: Site) -> CollectionRun:
+    followed = follow_links(work.new_links, crawl.competition_pages, site.base_url)
+    judged = assembly.outcomes(followed, crawl.result_pages, key=["fetch_id", "link_no"])
+    return CollectionRun(work, judged, folder.read_records([]))
+
+
 def _parse(records: DataFrame, result_pages: DataFrame) -> DataFrame:
     judged = materialize(assembly.assemble(records, result_pages, SOURCE_KEY), "competitions")
     report_skipped(assembly.retry_backlog(judged), "competitions", "main_url", F.col("reason"))
@@ -205,3 +205,10 @@ def _parse(records: DataFrame, result_pages: DataFrame) -> DataFrame:
 def _collected(judged: DataFrame) -> DataFrame:
     complete = judged.where(F.col("outcome") == assembly.COLLECTED)
     return complete.select(*schemas.RECORD_COLUMNS, *SOURCE_KEY)
+
+
+def _save_run(records: DataFrame, folder: DataFolder, run_at: datetime) -> DataFrame:
+    name = run_name(RESULTS_PREFIX, run_at)
+    folder.save_records(records, name)
+    folder.index_urls(records, name)
+    return folder.read_records([name])

@@ -43,8 +43,9 @@ def draw_sample(records: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
         records.where(F.col("url").isNotNull() & (entry_count() > 0))
         .groupBy("url")
         .agg(F.min("record_id").alias("record_id"))
+        .orderBy(digest)
+        .limit(size)
         .withColumn("sample_no", F.row_number().over(Window.orderBy(digest)))
-        .where(F.col("sample_no") <= size)
     )
     return records.join(F.broadcast(drawn.drop("url")), "record_id")
 

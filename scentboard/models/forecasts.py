@@ -6,7 +6,6 @@ track record, and no result of a held-out season enters any feature.
 """
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 

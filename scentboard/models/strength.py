@@ -3,14 +3,15 @@
 Every two dogs of a competition meet, but no meeting ever becomes a row. Wins follow from a dog's
 rank in its field. The update of a strength ``s`` (Hunter, "MM algorithms for generalized
 Bradley-Terry models", 2004) needs the sum of ``1 / (s + t)`` over the strengths ``t`` of its
-opponents, here called the field's *pressure*, which is computed from a bounded summary of the field.
+opponents. That sum, here called *pressure*, is computed from a bounded summary of each field.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scentboard.functions.arrays import using
 from scentboard.operators.meetings import final_places
 from scentboard.operators.ordered import with_running_total
 from scentboard.operators.skew import look_up
@@ -21,10 +22,10 @@ ITERATIONS = 20
 # A field of up to this many dogs is summarised by the list of its strengths.
 LISTED_FIELD_SIZE = 512
 
-# In a larger field strengths are put in bands, four to a doubling, so each lies within 9.1% of its
-# band's centre. Sixteen terms of the series then leave an error below that of a double.
-BANDS_PER_DOUBLING = 4
-SERIES_TERMS = 16
+# In a larger field strengths are put in bands, two to a doubling, so each lies within 19% of its
+# band's centre. Twenty terms of a series then leave an error near the rounding error of a double.
+BANDS_PER_DOUBLING = 2
+SERIES_TERMS = 20
 
 ITERATIONS_PER_WRITE = 4
 
@@ -81,12 +82,10 @@ def _with_pressure(entrants: DataFrame, whole_field: Column) -> DataFrame:
 
 
 def _pressure_from_list(entrants: DataFrame) -> DataFrame:
-    fields = entrants.groupBy("comp_id").agg(
-        F.collect_list(F.struct("dog_id", "wins", "strength")).alias("field")
-    )
-    beside_field = fields.select(F.col("field.strength").alias("strengths"), F.inline("field"))
+    field = Window.partitionBy("comp_id")
+    beside_field = entrants.withColumn("strengths", F.collect_list("strength").over(field))
     total = F.aggregate(
-        "strengths", F.lit(0.0), lambda so_far, other: so_far + 1 / (F.col("strength") + other)
+        "strengths", F.lit(0.0), lambda so_far, other: so_far + 1.0 / (F.col("strength") + other)
     )
     return _with_pressure(beside_field, total)
 
@@ -94,26 +93,54 @@ def _pressure_from_list(entrants: DataFrame) -> DataFrame:
 def _pressure_from_series(entrants: DataFrame) -> DataFrame:
     """Work that is linear in the field's size, and aggregated before any shuffle.
 
-    With ``t = c (1 - d)`` around a centre ``c``, ``1 / (s + t)`` is the geometric series
-    ``sum((d c / (s + c)) ** k) / (s + c)``, so a band is described by the sums of ``d ** k``.
+    A strength is written as ``centre * (1 - offset)``. The dogs of a band act on the others through
+    the sums of the powers of their offsets, and feel the whole field as one polynomial in their own
+    offset, as in the fast multipole method.
     """
-    strength = F.col("strength")
-    centre = F.pow(F.lit(2.0), F.rint(F.log2(strength) * BANDS_PER_DOUBLING) / BANDS_PER_DOUBLING)
-    offset = 1 - strength / F.col("centre")
+    strength, offset = F.col("strength"), F.col("offset")
+    band = F.rint(F.log2(strength) * BANDS_PER_DOUBLING).cast("int")
+    banded = entrants.withColumn("band", band)
+    banded = banded.withColumn("offset", 1 - strength / _centre(F.col("band")))
+
     moments = F.array(*[F.sum(F.pow(offset, power)) for power in range(SERIES_TERMS)])
-    fields = (
-        entrants.withColumn("centre", centre)
-        .groupBy("comp_id", "centre")
+    polynomials = (
+        banded.groupBy("comp_id", "band")
         .agg(moments.alias("moments"))
         .groupBy("comp_id")
-        .agg(F.collect_list(F.struct("centre", "moments")).alias("bands"))
+        .agg(F.collect_list(F.struct("band", "moments")).alias("bands"))
+        .withColumn("band", F.explode("bands.band"))
+        .select("comp_id", "band", _polynomial(F.col("band"), F.col("bands")).alias("polynomial"))
     )
+    highest_first = [F.col("polynomial")[power] for power in reversed(range(SERIES_TERMS))]
+    total = reduce(lambda rest, coefficient: rest * offset + coefficient, highest_first)
+    return _with_pressure(look_up(banded, polynomials, "comp_id", "band"), total)
+
+
+def _centre(band: Column) -> Column:
+    return F.pow(F.lit(2.0), band / BANDS_PER_DOUBLING)
+
+
+def _polynomial(own_band: Column, bands: Column) -> Column:
+    """The coefficients of the pressure on a dog of ``own_band``, by powers of its offset.
+
+    For ``s = a (1 - e)`` and ``t = c (1 - d)``, ``1 / (s + t)`` is the sum over all ``j`` and ``k``
+    of ``binomial(j + k, j) * (a e) ** j * (c d) ** k / (a + c) ** (j + k + 1)``.
+    """
+    a = _centre(own_band)
+
+    def add_band(coefficients: Column, other: Column) -> Column:
+        c = _centre(other["band"])
+
+        def part(j: Column, share: Column) -> Column:
+            def horner_step(rest: Column, k: Column) -> Column:
+                return other["moments"][k] + rest * (1 - share) * (j + k + 1) / (k + 1)
+
+            downwards = F.sequence(SERIES_TERMS - 1 - j, F.lit(0))
+            return F.aggregate(downwards, F.lit(0.0), horner_step) * F.pow(share, j) / (a + c)
 
-    def add_band(so_far: Column, band: Column) -> Column:
-        distance = strength + band["centre"]
-        ratio = band["centre"] / distance
-        highest_first = [band["moments"][power] for power in reversed(range(SERIES_TERMS))]
-        return so_far + reduce(lambda rest, term: rest * ratio + term, highest_first) / distance
+        return using(
+            a / (a + c),
+            lambda share: F.transform(coefficients, lambda so_far, j: so_far + part(j, share)),
+        )
 
-    total = F.aggregate("bands", F.lit(0.0), add_band)
-    return _with_pressure(look_up(entrants, fields, "comp_id"), total)
+    return F.aggregate(bands, F.array_repeat(F.lit(0.0), SERIES_TERMS), add_band)

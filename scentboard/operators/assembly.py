@@ -101,7 +101,7 @@ def assemble(records: DataFrame, result_pages: DataFrame, key: Sequence[str]) ->
 
     Only the records whose outcome is ``collected`` are complete.
     """
-    page = F.col("page")
+    page = F.col("html")
     pages = current_pages(result_pages, wanted=subpages_of(records, [])).select(
         "url",
         F.lit(True).alias("good"),

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scentboard.operators.ordered import scan_in_slices
+from scentboard.functions.dates import held_on
+from scentboard.operators.ordered import Scan, scan_in_order
 from scentboard.operators.selection import Selection, dated, having, of_named_dogs
-from scentboard.vocabulary import CLASSES
+from scentboard.vocabulary import CLASSES, FULL_TOTAL, TOTAL
 
 RECENT_SEARCHES = 10
 FORM_SEARCHES = 5
+DIPLOMA_MAX_FAULTS = 3
 
 # The search types of the short report on a dog.
 REPORTED_SEARCH_TYPES = ("Inomhus", "Fordon", "Behållare")
@@ -96,19 +98,49 @@ def class_progression(searches: DataFrame) -> DataFrame:
     )
 
 
-def form_trend(searches: DataFrame, span: int = FORM_SEARCHES) -> DataFrame:
-    """Per search: the dog's mean over its last ``span`` of that type, and its best before it.
+def diplomas(searches: DataFrame, max_faults: int = DIPLOMA_MAX_FAULTS) -> DataFrame:
+    """Per dog and class: its competitions, and those with a diploma result, and the first date.
 
-    One name can hold a large share of all searches, so the histories are scanned in slices.
+    The site publishes no diplomas. A total with full points and at most ``max_faults`` faults is
+    taken for one. A competition that was collected twice counts once.
     """
+    is_diploma = (F.col("poang") >= FULL_TOTAL) & (F.col("fel") <= max_faults)
+    return (
+        having(of_named_dogs(searches).where(F.col("typ_av_sok") == TOTAL), "comp_id")
+        .groupBy("stamtavlenamn", "klass", "comp_id")
+        .agg(F.max(is_diploma).alias("earned"), F.min(F.when(is_diploma, held_on())).alias("date"))
+        .groupBy("stamtavlenamn", "klass")
+        .agg(
+            F.count("*").alias("competitions"),
+            F.count_if("earned").alias("diplomas"),
+            F.min("date").alias("first_diploma_on"),
+        )
+    )
+
+
+def form_trend(searches: DataFrame, span: int = FORM_SEARCHES) -> DataFrame:
+    """Per search: the dog's mean over its last ``span`` of that type, and its best before it."""
     by, order = ["stamtavlenamn", "typ_av_sok"], ["held_on", "search_id"]
     rows = dated(having(searches, "poang").where(_has_name())).select(*by, *order, "poang")
+    form_sum = sum(F.coalesce(F.get("latest", back), F.lit(0.0)) for back in range(span))
+    return scan_in_order(rows, by, order, _history(span)).select(
+        "search_id",
+        *by,
+        "held_on",
+        "start_no",
+        (form_sum / F.least("start_no", F.lit(span))).alias("form_points"),
+        "best_before",
+        F.coalesce(F.col("poang") > F.col("best_before"), F.lit(False)).alias("personal_best"),
+    )
+
+
+def _history(span: int) -> Scan:
+    """A search's number, the best points before it, and the ``latest`` points, newest first."""
 
-    def within(window: WindowSpec) -> dict[str, Column]:
+    def running(window: WindowSpec) -> dict[str, Column]:
         before = window.rowsBetween(Window.unboundedPreceding, -1)
         return {
-            "starts": F.count("*").over(window),
-            "best": F.max("poang").over(window),
+            "start_no": F.count("*").over(before) + 1,
             "best_before": F.max("poang").over(before),
             "latest": F.array(*[F.lag("poang", back).over(window) for back in range(span)]),
         }
@@ -116,24 +148,14 @@ def form_trend(searches: DataFrame, span: int = FORM_SEARCHES) -> DataFrame:
     def carried(window: WindowSpec) -> dict[str, Column]:
         ends = F.collect_list("latest").over(window.rowsBetween(-span, Window.currentRow))
         return {
-            "carried_starts": F.sum("starts").over(window),
-            "carried_best": F.max("best").over(window),
+            "carried_starts": F.sum("start_no").over(window),
+            "carried_best": F.max(F.greatest("best_before", F.get("latest", 0))).over(window),
             "carried_latest": F.flatten(F.reverse(ends)),
         }
 
-    newest_first = F.concat("latest", F.coalesce("carried_latest", F.array()))
-    best_before = F.greatest("best_before", "carried_best")
-    form_sum = F.aggregate("form", F.lit(0.0), lambda total, points: total + points)
-    return (
-        scan_in_slices(rows, by, order, within, carried)
-        .withColumn("form", F.slice(F.array_compact(newest_first), 1, span))
-        .select(
-            "search_id",
-            *by,
-            "held_on",
-            (F.col("starts") + F.coalesce("carried_starts", F.lit(0))).alias("start_no"),
-            (form_sum / F.array_size("form")).alias("form_points"),
-            best_before.alias("best_before"),
-            F.coalesce(F.col("poang") > best_before, F.lit(False)).alias("personal_best"),
-        )
-    )
+    continued = {
+        "start_no": F.col("start_no") + F.coalesce("carried_starts", F.lit(0)),
+        "best_before": F.greatest("best_before", "carried_best"),
+        "latest": F.array_compact(F.concat("latest", F.coalesce("carried_latest", F.array()))),
+    }
+    return Scan(running, carried, continued)

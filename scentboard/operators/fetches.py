@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentboard.functions import markup
-
 FIRST_ERROR_STATUS = 400
 
 # Of two fetches of a url, the one that is greater in these columns is the newer.
@@ -35,14 +33,13 @@ def page_facts(fetches: DataFrame, **facts: Callable[[Column], Column]) -> DataF
 
     The facts are read before the shuffle, so the markup never leaves the task that scans it.
     """
-    page = F.when(is_good(), markup.visible("html")).alias("page")
-    pages = fetches.select("url", *RECENCY, is_good().alias("good"), page)
-    read = {name: fact(F.col("page")) for name, fact in facts.items()}
-    return current_fetches(pages.withColumns(read).drop("page")).drop(*RECENCY)
+    read = [F.when(is_good(), fact(F.col("html"))).alias(name) for name, fact in facts.items()]
+    pages = fetches.select("url", *RECENCY, is_good().alias("good"), *read)
+    return current_fetches(pages).drop(*RECENCY)
 
 
 def current_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The visible markup (``page``) of each url whose current fetch is good.
+    """The ``html`` of each url whose current fetch is good.
 
     Use this for costly parsing, which then skips old versions and any ``url`` not in ``wanted``.
     If ``wanted`` is small, Spark applies it at the scan.
@@ -51,4 +48,4 @@ def current_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFr
     current = current_fetches(texts)
     if wanted is not None:
         current = current.join(wanted.select("url").distinct(), "url", "left_semi")
-    return current.dropna(subset="html").select("url", markup.visible("html").alias("page"))
+    return current.dropna(subset="html").select("url", "html")

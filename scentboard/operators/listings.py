@@ -22,6 +22,7 @@ class Site:
     base_url: str = "https://hundsok.example"
     years: Sequence[int] = (2020, 2021, 2022, 2023, 2024, 2025)
     list_types: Sequence[str] = ("alla",)
+    link_keywords: Sequence[str] = listing_page.LINK_KEYWORDS
 
 
 def requested(responses: DataFrame, site: Site) -> DataFrame:
@@ -57,7 +58,7 @@ def unwrap(responses: DataFrame) -> DataFrame:
 
 def parse_listings(responses: DataFrame, site: Site) -> DataFrame:
     """Each response with its ``outcome`` and its list of competition ``links``."""
-    links = listing_page.competition_links(F.col("body"), site.base_url)
+    links = listing_page.competition_links(F.col("body"), site.base_url, site.link_keywords)
     return unwrap(responses).select(*_RESPONSE, "outcome", links.alias("links"))
 
 

@@ -64,7 +64,7 @@ def _meetings(places: DataFrame, dogs_per_tile: int) -> DataFrame:
     """The meetings among ``places``, each with the one competition that is still to be looked up.
 
     Of the two competitions set aside, the dogs can only share the smaller. Large fields are cut
-    into tiles, which spreads them over many tasks.
+    into tiles, which a shuffle join spreads over many tasks.
     """
     tiles = F.ceil(F.col("field_size") / dogs_per_tile)
     entrant = F.struct("dog", "place", "largest")
@@ -73,7 +73,7 @@ def _meetings(places: DataFrame, dogs_per_tile: int) -> DataFrame:
     seconds = places.select("comp_id", F.explode(every_tile).alias("tile"), entrant.alias("b"))
     aside = F.least("a.largest", "b.largest")
     return (
-        firsts.join(seconds, ["comp_id", "tile"])
+        firsts.join(seconds.hint("merge"), ["comp_id", "tile"])
         .where(F.col("a.dog") < F.col("b.dog"))
         .select(
             F.col("a.dog").alias("dog_a"),

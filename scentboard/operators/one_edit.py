@@ -32,8 +32,10 @@ def one_edit_pairs(items: DataFrame, text: str, within: Sequence[str] = ()) -> D
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(value))))
         .select(F.xxhash64(*scope, without).alias("rest"), "position", "whole")
     )
+    # Spark's size estimate ignores the explode and might have these rows broadcast.
+    candidates = shortened.withColumnRenamed("whole", "partner").hint("merge")
     replaced = (
-        shortened.join(shortened.withColumnRenamed("whole", "partner"), ["rest", "position"])
+        shortened.join(candidates, ["rest", "position"])
         .where(F.col("whole") < F.col("partner"))
         .select("whole", "partner")
     )

@@ -1,34 +1,54 @@
 """Running figures over ordered groups of any size.
 
-A window puts a whole group into one task. Here the rows are cut into evenly sized, ordered slices
-instead. Windows run inside the slices, and each slice hands the state of its last row on to the
-next one, which is all that a group spanning several slices needs.
+A window puts a whole group into one task, so groups are counted first and only the small ones get
+a plain window. The large ones are cut into evenly sized, ordered slices. Windows run inside the
+slices, and each slice hands the state of its last row on to the next.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scentboard.sources.scratch import materialize
+from scentboard.operators.skew import look_up
+from scentboard.sources.scratch import materialize, materialize_measured
 
-WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+# The most rows of one group that a single task is given.
+WINDOW_ROWS = 50_000
 
 
-def scan_in_slices(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    within: WindowColumns,
-    carried: WindowColumns,
-) -> DataFrame:
-    """Add running columns to groups ``by`` whose rows are unique and not null in ``order``.
+@dataclass(frozen=True)
+class Scan:
+    """Running columns, and how to continue them from one slice of a group into the next.
 
-    ``within`` gives columns over a group's rows in the slice, up to the current row. ``carried``
-    folds the values that these had at the end of each of the group's earlier slices; its columns
-    are null in the slice where a group starts.
+    ``running`` gives the columns over a window of ordered rows. ``carried`` folds their values at
+    the ends of a group's slices, over a window of those ends. ``continued`` corrects the running
+    columns by the carried ones, which are null in a group's first slice.
     """
-    running = within(Window.partitionBy("slice_no", *by).orderBy(*order))
+
+    running: Callable[[WindowSpec], dict[str, Column]]
+    carried: Callable[[WindowSpec], dict[str, Column]]
+    continued: dict[str, Column]
+
+
+def scan_in_order(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], scan: Scan
+) -> DataFrame:
+    """Add the scan's running columns. Rows must be unique and not null in ``by`` and ``order``."""
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("size"))
+    large, measured = materialize_measured(
+        sizes.where(F.col("size") > WINDOW_ROWS), "large-groups", groups=F.count("*")
+    )
+    whole_groups = scan.running(Window.partitionBy(*by).orderBy(*order))
+    if not measured["groups"]:
+        return rows.withColumns(whole_groups)
+    in_small, in_large = (look_up(rows, large, *by, how=how) for how in ("left_anti", "left_semi"))
+    return in_small.withColumns(whole_groups).unionByName(_in_slices(in_large, by, order, scan))
+
+
+def _in_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], scan: Scan) -> DataFrame:
+    running = scan.running(Window.partitionBy("slice_no", *by).orderBy(*order))
     slices = rows.repartitionByRange(*by, *order).withColumn("slice_no", F.spark_partition_id())
     # The slices' bounds are sampled, so they must be fixed before the rows are read twice.
     scanned = materialize(slices.withColumns(running), "slices")
@@ -36,25 +56,23 @@ def scan_in_slices(
     # From here on there is one row per slice, at most as many as there are shuffle partitions.
     last_row = F.max_by(F.struct(*by, *running), F.struct(*by, *order)).alias("last_row")
     ends = scanned.groupBy("slice_no").agg(last_row).select("slice_no", "last_row.*")
-    over_slices = Window.partitionBy(*by).orderBy("slice_no")
-    handovers = ends.select(
-        *by,
-        F.lead("slice_no").over(Window.orderBy("slice_no")).alias("next_slice"),
-        *[column.alias(name) for name, column in carried(over_slices).items()],
-    ).withColumnRenamed("next_slice", "slice_no")
-    return scanned.join(F.broadcast(handovers), ["slice_no", *by], "left").drop("slice_no")
+    carried = scan.carried(Window.partitionBy(*by).orderBy("slice_no"))
+    next_slice = F.lead("slice_no").over(Window.orderBy("slice_no"))
+    handovers = ends.withColumns(carried).select(next_slice.alias("slice_no"), *by, *carried)
+    return (
+        scanned.join(F.broadcast(handovers), ["slice_no", *by], "left")
+        .withColumns(scan.continued)
+        .drop("slice_no", *carried)
+    )
 
 
 def with_running_total(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], amount: Column | str, name: str
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the group's rows up to and including this one."""
-    scanned = scan_in_slices(
-        rows,
-        by,
-        order,
-        within=lambda window: {name: F.sum(amount).over(window)},
+    scan = Scan(
+        running=lambda window: {name: F.sum(amount).over(window)},
         carried=lambda window: {"carried_total": F.sum(name).over(window)},
+        continued={name: F.col(name) + F.coalesce("carried_total", F.lit(0))},
     )
-    total = F.col(name) + F.coalesce("carried_total", F.lit(0))
-    return scanned.withColumn(name, total).drop("carried_total")
+    return scan_in_order(materialize(rows, "amounts"), by, order, scan)

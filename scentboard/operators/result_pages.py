@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentboard.functions import markup, result_page
+from scentboard.functions import result_page
+from scentboard.functions.text import words
 from scentboard.operators.fetches import RECENCY, current_pages, is_good, page_facts
 from scentboard.operators.lists import unnest
+from scentboard.operators.selection import having
 from scentboard.operators.subpages import subpages_of
 
 
@@ -27,9 +29,27 @@ def search_page_judges(records: DataFrame, result_pages: DataFrame) -> DataFrame
     return _linked(judges, records, is_total=False).select("url", "judge")
 
 
+def unreadable_judges(records: DataFrame, result_pages: DataFrame) -> DataFrame:
+    """The linked pages that have a text on their judges from which no name can be read."""
+    texts = page_facts(
+        result_pages, panel=result_page.panel_text, paragraph=result_page.judge_paragraph
+    )
+    links = having(subpages_of(records, []), "is_total").select("url", "is_total").distinct()
+    is_total, panel, paragraph = F.col("is_total"), F.col("panel"), F.col("paragraph")
+    text = F.when(is_total, panel).otherwise(paragraph)
+    has_no_name = F.when(is_total, result_page.names_in_panel(panel).isNull()).otherwise(
+        result_page.name_in_paragraph(paragraph).isNull()
+    )
+    return (
+        texts.join(links, "url")
+        .where(text.isNotNull() & has_no_name)
+        .select("url", "is_total", F.array_join(words(text), " ").alias("judge_text"))
+    )
+
+
 def page_entries(result_pages: DataFrame) -> DataFrame:
     """One row per entry on the current version of each result page."""
-    entries = result_page.entries(F.col("page"))
+    entries = result_page.entries(F.col("html"))
     rows = unnest(current_pages(result_pages), ["url"], entries, "entry_no")
     return rows.select("url", "entry_no", "item.*")
 
@@ -43,7 +63,7 @@ def corrections(result_pages: DataFrame) -> DataFrame:
     lists = result_pages.where(is_good()).select(
         "url",
         F.struct(*RECENCY).alias("recency"),
-        result_page.result_list(markup.visible("html")).alias("list"),
+        result_page.result_list(F.col("html")).alias("list"),
     )
     edited = (
         lists.groupBy("url")

@@ -1,5 +1,6 @@
-SELECT 'competition_results_'
-        || strftime(make_timestamp(epoch_us(max(collected_at) OVER ())), '%Y%m%d_%H%M%S') AS run_name,
+SELECT strftime(
+        make_timestamp(epoch_us(max(collected_at) OVER ())), 'competition_results_%Y%m%d_%H%M%S'
+    ) AS run_name,
     url, datum, plats, typ, klass, arrangor, anordnare,
     coalesce(len(resultat), 0) AS result_sets,
     coalesce(len(flatten(list_transform(resultat, lambda s: s.domare))), 0) AS judges,

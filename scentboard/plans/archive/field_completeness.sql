@@ -1,5 +1,5 @@
-SELECT month_start, field, count(*) AS entries, count(*) FILTER (value IS NULL OR value = '') AS missing,
-    missing / entries AS missing_share
+SELECT month_start, field, count(*) AS entries,
+    count(*) FILTER (value IS NULL OR value = '') AS missing, missing / entries AS missing_share
 FROM (
     SELECT date_trunc('month', make_timestamp(epoch_us(collected_at)))::DATE AS month_start,
         unnest(['placement', 'dog_call_name', 'points', 'faults', 'time_text', 'start_number',

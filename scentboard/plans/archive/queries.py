@@ -20,14 +20,18 @@ def _competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "competitions")
 
 
+def _result_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "result_files")
+
+
 def result_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which files of the data folder can be read as results, and how many records each holds."""
-    return result_files.audit_files(read_table(spark, tables_dir, "result_files"))
+    return result_files.audit_files(_result_files(spark, tables_dir))
 
 
 def collected_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The competition urls that earlier runs have collected, with their competition ids."""
-    parsed = result_files.parse_urls(read_table(spark, tables_dir, "result_files"))
+    parsed = result_files.parse_urls(_result_files(spark, tables_dir))
     return result_files.collected_urls(parsed)
 
 
@@ -49,8 +53,8 @@ def clock_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_new_competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the result files into a written archive; what was collected first stays."""
-    folder, archive_dir = new_data_folder(spark, tables_dir), new_work_folder(spark, "archive")
-    merged = archive.merge_new(folder, archive_dir, _competitions(spark, tables_dir))
+    files, archive_dir = _result_files(spark, tables_dir), new_work_folder(spark, "archive")
+    merged = archive.merge_new(files, archive_dir, _competitions(spark, tables_dir))
     return merged.records.select(
         "merge_key",
         "origin",
@@ -65,8 +69,8 @@ def merge_new_competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_corrected_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the result files into a written archive; the newest version of a competition wins."""
-    folder, archive_dir = new_data_folder(spark, tables_dir), new_work_folder(spark, "archive")
-    updated = archive.upsert_corrected(folder, archive_dir, _competitions(spark, tables_dir))
+    files, archive_dir = _result_files(spark, tables_dir), new_work_folder(spark, "archive")
+    updated = archive.upsert_corrected(files, archive_dir, _competitions(spark, tables_dir))
     return updated.records.select(
         F.col("merge_key").alias("comp_id"),
         "change_kind",

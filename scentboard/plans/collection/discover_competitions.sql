@@ -9,7 +9,7 @@ WITH anchors AS (
 ), links AS (
     SELECT *, ${attribute href} AS href,
         list_transform(
-            list_transform(regexp_split_to_array(element, ${any_tag}), lambda node: ${decoded node}),
+            list_transform(regexp_split_to_array(element, ${any_tag}), lambda raw: ${decoded raw}),
             lambda node: ${stripped node}
         ) AS nodes
     FROM anchors

@@ -25,7 +25,8 @@ FROM (
         SELECT * EXCLUDE (page, items),
             generate_subscripts(items, 1)::INT AS entry_no, unnest(items) AS item
         FROM (
-            SELECT *, regexp_extract_all(regexp_extract(page, ${element ul}), ${element li}) AS items
+            SELECT *,
+                regexp_extract_all(regexp_extract(page, ${element ul}), ${element li}) AS items
             FROM $1
         )
     )

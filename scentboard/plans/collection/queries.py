@@ -89,6 +89,11 @@ def search_page_judges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result_pages.search_page_judges(*_records_and_pages(spark, tables_dir))
 
 
+def unreadable_judge_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages whose text on the judges gives no name, to find layouts that the parser lacks."""
+    return result_pages.unreadable_judges(*_records_and_pages(spark, tables_dir))
+
+
 def page_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every result page's entries: placement, points, faults, time, handler and dog."""
     return result_pages.page_entries(read_table(spark, tables_dir, "result_pages"))

@@ -1,24 +1,5 @@
-SELECT url,
-    coalesce(
-        list_transform(
-            regexp_extract_all(paragraph, 'Domare[^:]*:[\t-\r\x85\pZ]*([^\n]*)', 1),
-            lambda name: ${stripped name}
-        )[1],
-        'okänd'
-    ) AS judge
+SELECT url, coalesce(${stripped name}, 'okänd') AS judge
 FROM (
-    SELECT DISTINCT url,
-        list_filter(
-            list_transform(
-                list_filter(
-                    regexp_extract_all(page, ${element p}),
-                    lambda p: regexp_full_match(p, '(<[^/>][^>]*>)+[^<]+(</[^>]*>)+')
-                        AND len(string_split(p, '<')) = 2 * len(string_split(p, '</')) - 1
-                ),
-                lambda p: ${text_of p}
-            ),
-            lambda p: contains(p, 'Domare')
-        )[1] AS paragraph
-    FROM (${visited_pages})
-    WHERE last_word <> 'total' AND page IS NOT NULL
+    SELECT url, regexp_extract_all(paragraph, 'Domare[^:]*:[\t-\r\x85\pZ]*([^\n]*)', 1)[1] AS name
+    FROM (${judge_paragraphs})
 )

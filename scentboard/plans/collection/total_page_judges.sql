@@ -1,27 +1,2 @@
-WITH pages AS (
-    SELECT DISTINCT url, regexp_extract_all(page, ${element div}) AS divs
-    FROM (${visited_pages})
-    WHERE last_word = 'total' AND page IS NOT NULL
-), blocks AS (
-    SELECT url, arg_min(${text_of element}, position) AS block
-    FROM (
-        SELECT *, ${attribute class} AS classes
-        FROM (SELECT url, unnest(divs) AS element, generate_subscripts(divs, 1) AS position FROM pages)
-    )
-    WHERE list_contains(${words classes}, 'domardiv')
-    GROUP BY url
-), panels AS (
-    SELECT url, ${words block} AS w,
-        CASE WHEN len(w) IN (4, 8, 9, 12, 13)
-            THEN list_transform(range(len(w) // 4), lambda i: w[4 * i + 3] || ' ' || w[4 * i + 4])
-            ELSE list_transform(
-                list_filter(
-                    regexp_split_to_array(block, '(?i)Domare[\s\pZ]*\d*[\s\pZ]*:')[2:],
-                    lambda name: regexp_full_match(name, '(?i)[\s\pZ]*[A-ZÅÄÖ][\pL\pN_\s\pZ-]+')
-                ),
-                lambda name: ${stripped name}
-            ) END AS names,
-        CASE WHEN len(names) > 0 THEN names ELSE ['okänd'] END AS judges
-    FROM pages LEFT JOIN blocks USING (url)
-)
-SELECT url, generate_subscripts(judges, 1)::INT AS judge_no, unnest(judges) AS judge FROM panels
+SELECT url, generate_subscripts(judges, 1)::INT AS judge_no, unnest(judges) AS judge
+FROM (SELECT url, if(len(names) > 0, names, ['okänd']) AS judges FROM (${judge_panels}))

@@ -2,7 +2,7 @@ WITH timed AS (
     SELECT * FROM participants WHERE tid IS NOT NULL AND poang IS NOT NULL
 ), ranges AS (
     SELECT typ_av_sok, min(tid) = max(tid) AS all_equal,
-        CASE WHEN NOT all_equal THEN 0 WHEN min(tid) = 0 THEN 0.001 ELSE min(tid) * 0.001 END AS pad,
+        if(all_equal, if(min(tid) = 0, 0.001, min(tid) * 0.001), 0) AS pad,
         min(tid) - pad AS lo, max(tid) + pad AS hi
     FROM timed GROUP BY typ_av_sok
 ), bins AS (

@@ -52,6 +52,11 @@ def dog_class_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dog_reports.class_progression(read_searches(spark, tables_dir))
 
 
+def dog_diplomas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dog's diploma results per class: totals with full points and at most three faults."""
+    return dog_reports.diplomas(read_searches(spark, tables_dir))
+
+
 def dog_form_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each dog's form over time: moving mean of points and personal bests, per search type."""
     return dog_reports.form_trend(read_searches(spark, tables_dir))

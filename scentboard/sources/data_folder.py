@@ -19,6 +19,7 @@ from scentboard.sources.result_files import RESULTS_PREFIX, from_file_keys, to_f
 
 SUBPAGES_PREFIX = "new_subpages_"
 SAMPLE_NAME = "sample_competition_results"
+URL_INDEX = "url_index"
 
 # Keeps each part at some tens of megabytes, small enough to be read as one value.
 RECORDS_PER_PART = 2000
@@ -92,24 +93,40 @@ class DataFolder:
         schema = ", ".join(filter(None, [extra_fields, schemas.FILE_RECORD]))
         return from_file_keys(self.read(names, schema))
 
-    def result_files(self) -> DataFrame:
-        """All result files as a table of files; each part of a finished run is one file."""
-        single = [
-            entry
+    def index_urls(self, records: DataFrame, name: str) -> None:
+        """Note the urls of a saved run, so that later runs need not read it to know them."""
+        self.save(records.select("url"), f"{URL_INDEX}/{name}")
+
+    def result_files(self, since: datetime | None = None, urls_only: bool = False) -> DataFrame:
+        """The result files as a table of files; each part of a finished run is one file.
+
+        Files written before ``since`` are not opened. With ``urls_only``, a run that has an index
+        is represented by that, so its records have nothing but their url.
+        """
+        first_name = run_name(RESULTS_PREFIX, since) if since else ""
+        sizes = {
+            entry.name: entry.size
             for entry in filesystem.list_folder(self.spark, self.path)
-            if not entry.is_folder and entry.name.startswith(RESULTS_PREFIX)
-        ]
-        sources = [self._empty_files([entry.name for entry in single if not entry.size])]
-        if filled := [entry.name for entry in single if entry.size]:
+            if not entry.is_folder
+            and entry.name.startswith(RESULTS_PREFIX)
+            and entry.name >= first_name
+        }
+        runs = [name for name in self.runs(RESULTS_PREFIX) if name >= first_name]
+        if urls_only:
+            indexed = set(DataFolder(self.spark, f"{self.path}/{URL_INDEX}").runs(RESULTS_PREFIX))
+            runs = [f"{URL_INDEX}/{name}" if name in indexed else name for name in runs]
+
+        sources = [self._empty_files([name for name, size in sizes.items() if not size])]
+        if filled := [name for name, size in sizes.items() if size]:
             sources.append(self._texts(filled, depth=1))
-        if runs := self.runs(RESULTS_PREFIX):
-            lines = F.replace(F.btrim("file_text", F.lit("\n")), F.lit("\n"), F.lit(","))
-            as_array = F.concat(F.lit("["), lines, F.lit("]"))
-            sources.append(self._texts(runs, depth=2).withColumn("file_text", as_array))
+        if runs:
+            sources.append(self._texts(runs, depth=2).withColumn("file_text", _lines_as_array()))
         files = reduce(DataFrame.unionByName, sources).select(
             "file_name", _time_in_name().alias("written_at"), "file_text"
         )
-        return files if self.imported_files is None else files.unionByName(self.imported_files)
+        if self.imported_files is not None:
+            files = files.unionByName(self.imported_files)
+        return files.where(F.col("written_at") >= as_utc(since)) if since else files
 
     def _texts(self, names: list[str], depth: int) -> DataFrame:
         paths = [filesystem.literal(f"{self.path}/{name}") for name in names]
@@ -126,6 +143,12 @@ class DataFolder:
         return rows.select(name, F.lit("").alias("file_text"))
 
 
+def _lines_as_array() -> Column:
+    """The JSON Lines in ``file_text`` as the text of one JSON array."""
+    items = F.replace(F.btrim("file_text", F.lit("\n")), F.lit("\n"), F.lit(","))
+    return F.concat(F.lit("["), items, F.lit("]"))
+
+
 def _time_in_name() -> Column:
     """The run time in ``file_name``; a name without one counts as older than every run."""
     stamp = F.concat(first_match("file_name", "([0-9]{8}_[0-9]{6})"), F.lit("Z"))

@@ -63,15 +63,20 @@ class Table:
         if len(self._current_commits()) > 1:
             self._commit(self.read(), self.version(), "snapshot")
 
+    def superseded(self) -> list[str]:
+        """The paths of commits before the latest snapshot, for a retention job to clear away."""
+        snapshot = min(self._current_commits(), default="")
+        return [f"{self.folder}/{name}" for name in self._commits() if name < snapshot]
+
+    def _commits(self) -> list[str]:
+        entries = filesystem.list_folder(self.spark, self.folder)
+        return [entry.name for entry in entries if _COMMIT_NAME.fullmatch(entry.name)]
+
     def _current_commits(self) -> list[str]:
-        names = []
-        for entry in reversed(filesystem.list_folder(self.spark, self.folder)):
-            commit = _COMMIT_NAME.fullmatch(entry.name)
-            if commit:
-                names.insert(0, entry.name)
-                if commit[2] == "snapshot":
-                    break
-        return names
+        """The latest snapshot and the changes after it."""
+        names = self._commits()
+        snapshots = [index for index, name in enumerate(names) if name.endswith("snapshot")]
+        return names[snapshots[-1] :] if snapshots else []
 
     def _read_commit(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")

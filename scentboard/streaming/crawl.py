@@ -66,16 +66,16 @@ def keep_current_pages(
     """
     table = Table(fetches.sparkSession, table_dir, schemas.PAGE_FETCH, key=["url"])
 
-    def newer_fetches(batch: DataFrame, current: DataFrame) -> DataFrame:
+    def upsert_newer(batch: DataFrame, version: int) -> None:
         recency, held = F.struct(*RECENCY), F.col("held")
-        return (
+        newer = (
             current_fetches(batch)
-            .join(current.select("url", recency.alias("held")), "url", "left")
+            .join(table.read().select("url", recency.alias("held")), "url", "left")
             .where(held.isNull() | (recency > held))
-            .drop("held")
         )
+        table.upsert(newer.drop("held"), version)
 
-    return keep_table(fetches, table, newer_fetches, interval)
+    return keep_table(fetches, table, upsert_newer, interval)
 
 
 def keep_readiness(

@@ -16,6 +16,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -76,26 +77,19 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
 
 
 def keep_table(
-    stream: DataFrame,
-    table: Table,
-    changed_rows: Callable[[DataFrame, DataFrame], DataFrame],
-    interval: str | None,
+    stream: DataFrame, table: Table, upsert: Callable[[DataFrame, int], None], interval: str | None
 ) -> LiveTable:
-    """Upsert ``changed_rows(batch, current rows)`` into the table, once for every batch.
+    """Call ``upsert(batch, version)`` for every batch that the table does not have yet.
 
-    A batch's number is its commit's number, so a batch that is redone after a stop is recognised.
+    A batch's number is its commit's version, so a batch that is redone after a stop is recognised.
     """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= table.version():
-            # The table has this batch, but the stream's state is only saved by computing it.
+        if batch_no > table.version():
+            upsert(batch, batch_no)
+        else:
+            # The stream's own state for this batch is only saved by computing the batch.
             batch.write.format("noop").mode("append").save()
-            return
-        batch.persist()
-        try:
-            table.upsert(changed_rows(batch, table.read()), version=batch_no)
-        finally:
-            batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     with _default_settings(stream.sparkSession, STATE_SETTINGS):
@@ -103,15 +97,16 @@ def keep_table(
 
 
 def keep_tallies(
-    stream: DataFrame,
-    table: Table,
-    add_up: Callable[[DataFrame], DataFrame],
-    interval: str | None,
+    stream: DataFrame, table: Table, add_up: Callable[[DataFrame], DataFrame], interval: str | None
 ) -> LiveTable:
-    """Add a stream of partial tallies to the table's; ``add_up`` reduces both to one row per key."""
+    """Add a stream of partial tallies to the table's; ``add_up`` reduces them to a row per key."""
 
-    def changed_rows(batch: DataFrame, current: DataFrame) -> DataFrame:
-        touched = current.join(batch.select(*table.key).distinct(), list(table.key), "left_semi")
-        return add_up(batch.unionByName(touched.select(*batch.columns)))
+    def upsert(batch: DataFrame, version: int) -> None:
+        added = add_up(batch).persist()
+        try:
+            touched = table.read().join(added, list(table.key), "left_semi")
+            table.upsert(add_up(added.unionByName(touched)), version)
+        finally:
+            added.unpersist()
 
-    return keep_table(stream, table, changed_rows, interval)
+    return keep_table(stream, table, upsert, interval)

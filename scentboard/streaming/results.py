@@ -12,7 +12,9 @@ from scentboard.sources.table import Table
 from scentboard.streaming.live_table import LiveTable, first_arrivals, keep_tallies, start
 
 
-def ingest_result_files(files: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
+def ingest_result_files(
+    files: DataFrame, output_dir: str, interval: str | None = None
+) -> LiveTable:
     """Append the searches of each arriving result file to the table ``<output_dir>/searches``.
 
     Unreadable result files go, with their text, to ``<output_dir>/quarantine``. Both are file sinks
@@ -53,7 +55,9 @@ def keep_dog_standings(
         "stamtavlenamn string, typ_av_sok string, searches bigint, scored bigint, points double, "
         "avg_points double, best_seconds double, qualified boolean"
     )
-    tallies = first_arrivals(searches.select(*SEARCH_IDENTITY)).select(
+    # The state remembers every search for good, so it holds a digest in place of most columns.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*SEARCH_IDENTITY)), 256)).alias("digest")
+    tallies = first_arrivals(searches.select(digest, *key, "poang", "tid")).select(
         *key,
         F.lit(1).alias("searches"),
         F.col("poang").isNotNull().cast("int").alias("scored"),

@@ -12,8 +12,9 @@ CLASSES = ("NW1", "NW2", "NW3", "ELIT")
 SEARCH_TYPES = ("Behållare", "Inomhus", "Utomhus", "Fordon")
 TOTAL = "total"
 
-# The points of a flawless single search.
+# The most points that a single search and a whole competition can give.
 FULL_SCORE = 25
+FULL_TOTAL = 100
 
 # Placeholders for a judge who is not named and for any dog without a pedigree.
 UNKNOWN_JUDGE = "okänd"

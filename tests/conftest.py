@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from scentboard.operators import ordered
 from scentboard.session import build_session
 
 
@@ -47,8 +48,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def like_a_cluster(configure):
-    """Make small inputs take the paths of large ones: many partitions and no broadcasts."""
+def like_a_cluster(configure, monkeypatch):
+    """Make small inputs take the paths of large ones: many partitions, slices, no broadcasts."""
+    monkeypatch.setattr(ordered, "WINDOW_ROWS", 2)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

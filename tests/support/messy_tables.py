@@ -33,7 +33,7 @@ HEADINGS = ("", "<h2>Res Inomhus</h2>", "<H2 id='a'>x <b>Beh&aring;llare</b>\n</
 ODD_HEADINGS = ("<h2>Fordon</h2><h2>&nbsp;</h2>", "<h2>Resultat total</h2>")
 JUDGE_BLOCKS = (
     "<div class='ruta domardiv'><p><b>Domare 1:</b> A B</p>\n<p>Domare 2: C D</p> (reserv)</div>",
-    '<div class="domardiv2">a b c d</div><DIV CLASS="domardiv">domare: åsa Ek-Al Ö\nDOMARE 2 :Bo</DIV>',
+    '<div class="domardiv2">x</div><DIV CLASS="domardiv">domare: åsa Ek-Al Ö\nDOMARE 2 :Bo</DIV>',
     '<div class="domardiv">Domare 1: A B. Domare 2: C D E F</div>',
     '<div class="domardiv"></div><p>Domare meddelas</p><p>Domare: Bo</p>',
     "<p><b>Domare:</b> Fel</p><pre>Domare: x</pre><p><em>Domare 1:\r\n &Ouml;rjan \r\nx</em></p>",
@@ -108,7 +108,7 @@ class MessyTables:
         forms = (
             '<a href="{href}">{text}</a>',
             "<A title='a>b' data-href='page=no' HREF='{href}'> <b>{text}</b><br>x&amp;lt;</A>",
-            '<a title="page=x" href="/om">{text}</a><abbr href="{href}"></abbr><a name="page="></a>',
+            '<a title="page=x" href="/">{text}</a><abbr href="{href}"></abbr><a name="page="></a>',
             '<!-- <a href="{href}">x</a> --><a href="/TAVLING/1"></a>',
         )
 
@@ -126,7 +126,8 @@ class MessyTables:
             """<button data-id="no" onclick="location='{target}'" id='k'>\n {text} </button>""",
             "<BUTTON onclick='if(a>1)location=&#39;/{target}&#39;'><i>{text}</i></BUTTON>",
             f"""<button onclick="location='{rows.SITE_URL}/{{target}}'">{{text}}</button>""",
-            """<button onclick="location=x">Visa</button><button onclick="location='y'">visa</button>""",
+            """<button onclick="location=x">Visa karta</button>
+               <button onclick="location='y'">visa bilder</button>""",
         )
 
         def button() -> str:
@@ -152,7 +153,7 @@ class MessyTables:
 
     def result_page(self) -> str:
         items = "".join(self.some(self.list_item, 4))
-        lists = self.pick(("", f"<UL class='r'>{items}</UL>", f"<ul>{items}</ul><ul><li></li></ul>"))
+        lists = self.pick(("", f"<UL id='r'>{items}</UL>", f"<ul>{items}</ul><ul><li></li></ul>"))
         heading = self.pick(HEADINGS * 2 + ODD_HEADINGS)
         return self.pick(HIDDEN) + "<link>" + heading + self.pick(JUDGE_BLOCKS) + lists
 

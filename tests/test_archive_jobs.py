@@ -13,15 +13,16 @@ def version(url, place):
     return rows.record(url, rows.result_set("total", {"points": 1}), plats=place)
 
 
-def folder_of(spark, tmp_path, *files):
-    return DataFolder(spark, str(tmp_path / "data"), rows.frame(spark, "result_files", files))
+def files_of(spark, *files):
+    return rows.frame(spark, "result_files", files)
 
 
 def test_a_second_load_replaces_the_table(spark, tmp_path, caplog):
     table_dir = str(tmp_path / "searches")
     # The cut-off file is made up for the test.
     files = rows.result_file(0, [version("a", "")]), rows.result_file(1, '[{"url": "b"},')
-    first = loading.load_searches(folder_of(spark, tmp_path, *files), table_dir)
+    folder = DataFolder(spark, str(tmp_path / "data"), files_of(spark, *files))
+    first = loading.load_searches(folder, table_dir)
     assert_rows(first.searches.select("plats", "forare", "poang", "fel"), [("", "", 1, None)])
     assert_rows(first.unreadable_files, [(files[1]["file_name"], rows.at(1))])
     assert files[1]["file_name"] in caplog.text
@@ -35,12 +36,12 @@ def test_merging_keeps_what_came_first(spark, tmp_path):
     stored = rows.frame(spark, "competitions", [rows.stored(version("?arr=1", "stored"), hours=9)])
     records = [version("?arr=1", "x"), version("?arr=2", "first"), version("?arr=2&m=1", "x")]
     file = rows.result_file(5, [*records, version("no id", "by url"), version(None, "no url")])
-    first = archive.merge_new(folder_of(spark, tmp_path, file), archive_dir, stored)
+    first = archive.merge_new(files_of(spark, file), archive_dir, stored)
     kept = [("1", "stored"), ("2", "first"), ("no id", "by url")]
     assert_rows(first.records.select("merge_key", "plats"), kept)
 
     older = rows.result_file(1, [version("?arr=2", "x"), version("?arr=3", "added")])
-    second = archive.merge_new(folder_of(spark, tmp_path, file, older), archive_dir)
+    second = archive.merge_new(files_of(spark, file, older), archive_dir)
     assert_rows(second.records.select("merge_key", "plats"), [*kept, ("3", "added")])
     assert_rows(second.set_aside.select("plats"), [("no url",)])
     assert rows_of(second.records, "resultat") == rows_of(stored, "resultat") * 4
@@ -55,8 +56,8 @@ def test_upserting_gives_the_same_records_in_any_order(spark, tmp_path):
     results = []
     for name, files in {"forward": (old, new), "backward": (new, old, new)}.items():
         for number, file in enumerate(files):
-            folder, start_from = folder_of(spark, tmp_path, file), None if number else stored
-            update = archive.upsert_corrected(folder, str(tmp_path / name), start_from)
+            arrived, start_from = files_of(spark, file), None if number else stored
+            update = archive.upsert_corrected(arrived, str(tmp_path / name), start_from)
         results.append(rows_of(update.records))
         assert_rows(update.set_aside.select("url"), [("u",)])
     assert results[0] == results[1]

@@ -12,8 +12,8 @@ from tests.support.comparison import assert_gives, evaluate
 
 def test_strip_and_words_agree_on_all_white_space(spark):
     # Python also splits at the four information separators, which are no white space in Unicode.
-    separators = set("\x1c\x1d\x1e\x1f")
-    assert set(text.WHITE_SPACE) == set(filter(str.isspace, map(chr, range(sys.maxunicode)))) - separators
+    in_python = set(filter(str.isspace, map(chr, range(sys.maxunicode))))
+    assert set(text.WHITE_SPACE) == in_python - set("\x1c\x1d\x1e\x1f")
     padded = {f"{space}a{space * 2}b{space}": space for space in text.WHITE_SPACE}
     assert_gives(spark, text.strip, {value: f"a{space * 2}b" for value, space in padded.items()})
     assert_gives(spark, text.words, dict.fromkeys(padded, ["a", "b"]) | {"": [], None: None})

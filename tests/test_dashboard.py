@@ -31,10 +31,10 @@ def test_a_search_appears_once_per_selection_that_it_meets(spark):
 
 
 def test_histogram_widths_are_round(spark):
-    ranges = {"same": (7, 7), "ten": (0, 10), "eleven": (3, 14), "wide": (5, 506), "all": (0, 2**62)}
+    ranges = {"same": (7, 7), "ten": (0, 10), "eleven": (3, 14), "big": (5, 506), "all": (0, 2**62)}
     values = [{"typ_av_sok": name, "fel": end} for name, ends in ranges.items() for end in ends]
     histogram = distributions.histogram(searches_of(spark, values), "fel")
-    widths = {"same": 1, "ten": 1, "eleven": 2, "wide": 100, "all": 5 * 10**17}
+    widths = {"same": 1, "ten": 1, "eleven": 2, "big": 100, "all": 5 * 10**17}
     assert dict(rows_of(histogram, "typ_av_sok", "bin_width")) == widths
 
 

@@ -66,7 +66,7 @@ class Anchors(HTMLParser):
 
 def anchors_of(html):
     return F.transform(
-        markup.elements(markup.visible(html), "a"),
+        markup.elements(html, "a"),
         lambda anchor: F.array(markup.attribute(anchor, "href"), markup.text_of(anchor)),
     )
 

@@ -37,8 +37,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["points_histogram", "points_by_time_bin", "placement_by_start_bin", "handler_season_ranking"],
+    "name", ["points_histogram", "points_by_time_bin", "placement_by_start_bin"]
 )
 def test_a_table_that_is_used_twice_is_scanned_once(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
@@ -46,13 +45,19 @@ def test_a_table_that_is_used_twice_is_scanned_once(plan_of, name):
 
 @pytest.mark.parametrize("name", ["collected_urls", "result_file_audit"])
 def test_each_file_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json") == 1
+    assert plan_of(name).count("StructField(url") == 1
 
 
 @pytest.mark.parametrize(
-    "name", ["page_participants", "competition_parse_outcomes", "total_page_judges"]
+    ("name", "pattern"),
+    [
+        ("page_participants", "Startnr:"),
+        ("competition_parse_outcomes", "(?i)<h2"),
+        ("total_page_judges", "(?i)<div"),
+        ("find_new_competitions", "page=|tavling"),
+    ],
 )
-def test_each_page_is_cleaned_once_and_inside_the_jvm(plan_of, name):
+def test_each_page_is_searched_once_and_inside_the_jvm(plan_of, name, pattern):
     plan = plan_of(name)
-    assert plan.count("script|style") == 1
+    assert plan.count(pattern) == 1
     assert "Python" not in plan

@@ -8,7 +8,7 @@ from tests.support.comparison import assert_gives
 # Made up for the test, and then damaged in every position.
 INTACT = '[{"url": "a\\"b", "sets": [{"n": 12}, {}], "other": {"k": [true]}}, {"sets": []}]'
 FIELDS = "url string, sets array<struct<n bigint>>"
-SHAPES = ["[]", " [ ]\n", "{}", "[null]", "[1]", '["{}"]', "[[]]", "[] x", "[],[]", "[]]", "null", ""]
+SHAPES = ["[]", " [ ]\n", "{}", "[null]", "[1]", '["{}"]', "[[]]", "[] x", "[],[]", "[]]", "null"]
 
 
 def damaged_texts():

@@ -16,11 +16,13 @@ from scentboard.session import build_session
 from scentboard.sources.data_folder import DataFolder
 from scentboard.sources.inputs import read_table
 from scentboard.streaming.catalog import STREAMS, start_stream
+from scentboard.streaming.results import ingest_result_files
 from scentboard.vocabulary import ALL
 
 OPTIONS = {
     "--tables": {"required": True, "help": "folder of the input tables"},
     "--data": {"required": True, "help": "the collector's data folder"},
+    "--archive": {"required": True, "help": "folder of the archive"},
     "--into": {"required": True, "help": "folder of the table to keep"},
     "--stored-tables": {"help": "folder of input tables whose stored rows are to be taken over"},
     "--run-at": {"type": datetime.fromisoformat, "help": "ISO time of the run (default: now)"},
@@ -86,7 +88,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def _update_archive(spark: SparkSession, args: Namespace, rule: Callable) -> None:
     files = DataFolder(spark, args.data).result_files(args.since)
-    update = rule(files, args.into, _stored(spark, args, "competitions"))
+    update = rule(files, args.archive, _stored(spark, args, "competitions"))
     print(f"{update.records.count()} records archived, {update.set_aside.count()} set aside")
 
 
@@ -100,6 +102,11 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
     _update_archive(spark, args, archive.upsert_corrected)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Write an archive as input tables, on which the other commands and the queries run."""
+    publishing.publish_tables(spark, args.archive, args.tables)
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Sort the stored competitions into a clean table and a quarantine."""
     checked = archive.validate(read_table(spark, args.tables, "competitions"), args.into)
@@ -140,6 +147,12 @@ def panels(spark: SparkSession, args: Namespace) -> None:
     _show("Latest searches", view.recent_searches().orderBy("recent_no"))
 
 
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Append the searches of the data folder's new result files to a flat table."""
+    files = DataFolder(spark, args.data).arriving_result_files()
+    print(f"{ingest_result_files(files, args.into, args.interval).finish().count()} searches")
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a streaming table up to date, or keep it so."""
     live = start_stream(spark, args.stream, args.tables, args.into, args.interval)
@@ -159,13 +172,15 @@ COMMANDS = {
     collect: "--tables --data --run-at --base-url --years --list-types --dry-run",
     resume: "--tables --data --run-at --stored-tables",
     load: "--data --into",
-    merge: "--data --into --since --stored-tables",
-    upsert: "--data --into --since --stored-tables",
+    merge: "--data --archive --since --stored-tables",
+    upsert: "--data --archive --since --stored-tables",
+    publish: "--archive --tables",
     validate: "--tables --into",
     export: "--tables --data",
     sample: "--tables --data --size",
     explore: "--tables --dog",
     panels: "--data --into --search-type --type --class --judges --breed --dog --no-reload",
+    ingest: "--data --into --interval",
     stream: "stream --tables --into --interval",
     query: "query --tables --output",
 }

@@ -168,23 +168,19 @@ def resume(
     A record is skipped if its competition is collected or it has itself been saved before, which
     covers links without a competition id. So this job can be stopped and run again at any moment.
     """
-
-    def saved_so_far() -> DataFrame:
-        return folder.read_records(folder.runs(RESULTS_PREFIX), _SOURCE_FIELDS)
-
     key = list(SOURCE_KEY)
     collected_ids = result_files.collected_ids(_earlier_files(folder))
+    saved_before = folder.read(folder.result_runs(keys_only=True), _SOURCE_FIELDS)
     waiting = listings.not_collected(records, collected_ids, url="main_url")
-    judged = _parse(waiting.join(saved_so_far(), key, "left_anti"), result_pages)
+    judged = _parse(waiting.join(saved_before.dropna(), key, "left_anti"), result_pages)
     if not _collected(judged).isEmpty():
-        folder.save_records(_collected(judged), run_name(RESULTS_PREFIX, run_at))
-    return ResumedRun(
-        saved_so_far().join(records, key, "left_semi"), assembly.retry_backlog(judged)
-    )
+        _save_run(_collected(judged), folder, run_at)
+    saved = folder.read_records(folder.result_runs(), _SOURCE_FIELDS)
+    return ResumedRun(saved.join(records, key, "left_semi"), assembly.retry_backlog(judged))
 
 
 def _earlier_files(folder: DataFolder) -> DataFrame:
-    files = folder.result_files(urls_only=True)
+    files = folder.result_files(keys_only=True)
     parsed = materialize(result_files.parse_urls(files), "collected")
     report_unreadable(result_files.unreadable(parsed))
     return parsed
@@ -210,5 +206,5 @@ def _collected(judged: DataFrame) -> DataFrame:
 def _save_run(records: DataFrame, folder: DataFolder, run_at: datetime) -> DataFrame:
     name = run_name(RESULTS_PREFIX, run_at)
     folder.save_records(records, name)
-    folder.index_urls(records, name)
+    folder.save_index(records.select("url", *SOURCE_KEY), name)
     return folder.read_records([name])

@@ -1,16 +1,24 @@
-"""Publish the archive, or a small sample of it, as JSON under the keys of the result files."""
+"""Publish the archive: as tables for analysis, or as JSON, whole or in a small sample."""
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scentboard.functions.records import entry_count
+from scentboard.jobs.archive import archive_table
+from scentboard.operators.numbering import numbered_records, numbered_searches
 from scentboard.schemas import RECORD_COLUMNS
+from scentboard.sources import filesystem
 from scentboard.sources.data_folder import SAMPLE_NAME, DataFolder, run_name
+from scentboard.sources.inputs import read_table, table_path
 from scentboard.sources.result_files import RESULTS_PREFIX
 
+log = logging.getLogger(__name__)
+
 SAMPLE_SIZE = 50
 
 
@@ -22,6 +30,25 @@ class Snapshot:
     records: DataFrame
 
 
+def publish_tables(spark: SparkSession, archive_dir: str, tables_dir: str) -> None:
+    """Write an archive as the input tables ``competitions`` and ``participants``.
+
+    A table that is in ``tables_dir`` already is kept, so a stopped job goes on where it was.
+    """
+
+    def publish(name: str, rows: Callable[[], DataFrame]) -> None:
+        path = table_path(tables_dir, name)
+        if filesystem.exists(spark, path):
+            log.warning("Kept the existing %s", path)
+        else:
+            filesystem.publish(spark, rows().write.format("parquet"), path)
+
+    archive = archive_table(spark, archive_dir).read()
+    publish("competitions", lambda: numbered_records(archive, ["origin", "position", "merge_key"]))
+    competitions = read_table(spark, tables_dir, "competitions")
+    publish("participants", lambda: numbered_searches(competitions))
+
+
 def export_snapshot(records: DataFrame, folder: DataFolder) -> Snapshot:
     """Save all records as one run, named by their latest ``collected_at``, or now if empty."""
     latest = records.agg(F.max(F.unix_seconds("collected_at"))).first()[0]

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentboard.functions.names import normal_form
-from scentboard.functions.text import strip
 from scentboard.operators.components import with_component
 from scentboard.operators.one_edit import one_edit_pairs
 from scentboard.operators.selection import of_named_dogs
@@ -14,8 +13,13 @@ from scentboard.sources.scratch import materialize
 _NAME = "stamtavlenamn"
 
 
-def _name_counts(searches: DataFrame) -> DataFrame:
-    return searches.where(F.col(_NAME) != "").groupBy(_NAME).agg(F.count("*").alias("searches"))
+def _teams(searches: DataFrame) -> DataFrame:
+    """The number of searches per name and handler."""
+    return searches.groupBy(_NAME, "forare").agg(F.count("*").alias("searches"))
+
+
+def _names_in(teams: DataFrame) -> DataFrame:
+    return teams.groupBy(_NAME).agg(F.sum("searches").alias("searches"))
 
 
 def _with_handler(rows: DataFrame) -> DataFrame:
@@ -28,32 +32,33 @@ def _most_used_name() -> Column:
 
 def name_variants(searches: DataFrame) -> DataFrame:
     """Map names that differ only in case, spacing or Unicode form to their most used spelling."""
-    names = _name_counts(searches).where(strip(_NAME) != "").withColumn("form", normal_form(_NAME))
-    names = materialize(names, "names")
+    counts = searches.groupBy(_NAME).agg(F.count("*").alias("searches"))
+    names = materialize(counts.withColumn("form", normal_form(_NAME)), "names")
     forms = names.groupBy("form").agg(
         _most_used_name().alias("preferred_name"), F.count("*").alias("spellings")
     )
-    shared = look_up(names, forms.where(F.col("spellings") > 1), "form")
+    shared = look_up(names, forms.where((F.col("form") != "") & (F.col("spellings") > 1)), "form")
     return shared.select(_NAME, "preferred_name", "searches", "spellings")
 
 
 def similar_names(searches: DataFrame) -> DataFrame:
     """All pairs of names one typing error apart, and whether a handler occurs with both."""
-    pairs = one_edit_pairs(_name_counts(searches), _NAME).select(
+    teams = materialize(_teams(searches.where(F.col(_NAME) != "")), "teams")
+    pairs = one_edit_pairs(_names_in(teams), _NAME).select(
         F.col("a")[_NAME].alias("name_a"),
         F.col("b")[_NAME].alias("name_b"),
         F.col("a.searches").alias("searches_a"),
         F.col("b.searches").alias("searches_b"),
     )
     pairs = materialize(pairs, "similar-names")
-    teams = _with_handler(searches).select(_NAME, "forare").distinct()
+    handlers = _with_handler(teams).select(_NAME, "forare")
 
     # The handlers of the rarer name are tried on the other, which may have most of all handlers.
     names = F.array("name_a", "name_b")
     by_use = F.when(F.col("searches_a") <= F.col("searches_b"), names).otherwise(F.reverse(names))
     probes = pairs.select("name_a", "name_b", by_use[0].alias(_NAME), by_use[1].alias("commoner"))
-    tried = look_up(teams, probes, _NAME).withColumn(_NAME, F.col("commoner"))
-    shared = look_up(tried, teams, _NAME, "forare", how="left_semi")
+    tried = handlers.join(probes, _NAME).withColumn(_NAME, F.col("commoner"))
+    shared = look_up(tried, handlers, _NAME, "forare", how="left_semi")
     flags = shared.select("name_a", "name_b", F.lit(True).alias("same_handler")).distinct()
     return pairs.join(flags, ["name_a", "name_b"], "left").fillna({"same_handler": False})
 
@@ -64,16 +69,16 @@ def resolve_dogs(searches: DataFrame) -> DataFrame:
     Two names are linked if one handler occurs with both and their normal forms are at most one
     typing error apart. A dog is all names connected by such links.
     """
-    teams = of_named_dogs(searches).groupBy(_NAME, "forare").agg(F.count("*").alias("searches"))
-    teams = materialize(teams.withColumn("form", normal_form(_NAME)), "teams")
+    teams = _teams(of_named_dogs(searches)).withColumn("form", normal_form(_NAME))
+    teams = materialize(teams, "teams")
 
     # One name stands for all that share a handler and a form, so those need no links among them.
     forms = _with_handler(teams).groupBy("forare", "form").agg(F.min(_NAME).alias("stand_in"))
     same_form = look_up(teams, forms, "forare", "form").select(_NAME, "stand_in")
     near_form = one_edit_pairs(forms, "form", within=["forare"]).select("a.stand_in", "b.stand_in")
 
-    names = teams.groupBy(_NAME).agg(F.sum("searches").alias("searches"))
-    names = materialize(with_component(names, _NAME, same_form.union(near_form)), "names")
+    names = with_component(_names_in(teams), _NAME, links=same_form.union(near_form))
+    names = materialize(names, "names")
     dogs = names.groupBy("component").agg(
         _most_used_name().alias("dog_name"),
         F.count("*").alias("spellings"),
@@ -87,9 +92,9 @@ def handler_groups(searches: DataFrame) -> DataFrame:
 
     Each dog links its handlers to the first of them, its keeper, and is counted with that one.
     """
-    teams = _with_handler(of_named_dogs(searches)).select(_NAME, "forare").distinct()
+    teams = materialize(_teams(_with_handler(of_named_dogs(searches))), "teams")
     keepers = teams.groupBy(_NAME).agg(F.min("forare").alias("keeper"))
-    links = materialize(look_up(teams, keepers, _NAME).select("forare", "keeper"), "teams")
+    links = look_up(teams, keepers, _NAME).select("forare", "keeper")
 
     kept = F.count_if(F.col("forare") == F.col("keeper")).alias("kept")
     handlers = with_component(links.groupBy("forare").agg(kept), "forare", links)

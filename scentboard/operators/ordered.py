@@ -35,7 +35,10 @@ class Scan:
 def scan_in_order(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], scan: Scan
 ) -> DataFrame:
-    """Add the scan's running columns. Rows must be unique and not null in ``by`` and ``order``."""
+    """Add the scan's running columns to groups ``by``; without such columns all rows are one group.
+
+    Rows must be unique and not null in ``by`` and ``order``.
+    """
     sizes = rows.groupBy(*by).agg(F.count("*").alias("size"))
     large, measured = materialize_measured(
         sizes.where(F.col("size") > WINDOW_ROWS), "large-groups", groups=F.count("*")
@@ -43,6 +46,8 @@ def scan_in_order(
     whole_groups = scan.running(Window.partitionBy(*by).orderBy(*order))
     if not measured["groups"]:
         return rows.withColumns(whole_groups)
+    if not by:
+        return _in_slices(rows, by, order, scan)
     in_small, in_large = (look_up(rows, large, *by, how=how) for how in ("left_anti", "left_semi"))
     return in_small.withColumns(whole_groups).unionByName(_in_slices(in_large, by, order, scan))
 

@@ -142,7 +142,7 @@ def _best_first(entries: Column) -> Column:
         has_score = lost.isNotNull() & faults.isNotNull() & time.isNotNull()
         return has_score & entry["placement"].isNotNull()
 
-    return F.sort_array(F.filter(F.transform(entries, scored), is_complete))
+    return F.array_sort(F.filter(F.transform(entries, scored), is_complete))
 
 
 def _if_out_of_order(ranked: Column) -> Column:

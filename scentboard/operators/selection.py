@@ -86,4 +86,5 @@ def of_named_dogs(searches: DataFrame) -> DataFrame:
 
 def dated(searches: DataFrame) -> DataFrame:
     """The searches whose ``datum`` starts with a real date, which is added as ``held_on``."""
-    return having(searches.withColumn("held_on", held_on()), "held_on")
+    # Exploding a list of one keeps Spark from parsing each date a second time for the filter.
+    return having(searches.withColumn("held_on", F.explode(F.array(held_on()))), "held_on")

@@ -34,21 +34,28 @@ def monthly_performance(searches: DataFrame) -> DataFrame:
 
 
 def organiser_activity(searches: DataFrame) -> DataFrame:
-    """Per organiser and year: volume, and how many handlers are new or came the year before too."""
-    rows = dated(searches).withColumn("season", F.year("held_on"))
+    """Per organiser and year: volume, and how many handlers are new or came the year before too.
+
+    One scan reduces the searches to two kinds of row: per competition, where ``forare`` is null,
+    and per handler.
+    """
     by = ["arrangor", "season"]
-    volume = rows.groupBy(*by).agg(
-        F.count("*").alias("searches"), F.count_distinct("comp_id").alias("competitions")
+    cells = (
+        dated(searches)
+        .withColumn("season", F.year("held_on"))
+        .groupingSets([[*by, "comp_id"], [*by, "forare"]], *by, "comp_id", "forare")
+        .agg(F.count("*").alias("searches"))
     )
-    visits = rows.where(F.col("forare") != "").select(*by, "forare").distinct()
-    last_visit = F.lag("season").over(Window.partitionBy("arrangor", "forare").orderBy("season"))
-    handlers = (
-        visits.withColumn("years_away", F.col("season") - last_visit)
+    seasons = Window.partitionBy("arrangor", "comp_id", "forare").orderBy("season")
+    is_handler, years_away = F.col("forare") != "", F.col("years_away")
+    return (
+        cells.withColumn("years_away", F.col("season") - F.lag("season").over(seasons))
         .groupBy(*by)
         .agg(
-            F.count("*").alias("handlers"),
-            F.count_if(F.col("years_away").isNull()).alias("new_handlers"),
-            F.count_if(F.col("years_away") == 1).alias("returning_handlers"),
+            F.sum(F.when(F.col("forare").isNull(), F.col("searches"))).alias("searches"),
+            F.count("comp_id").alias("competitions"),
+            F.count_if(is_handler).alias("handlers"),
+            F.count_if(is_handler & years_away.isNull()).alias("new_handlers"),
+            F.count_if(is_handler & (years_away == 1)).alias("returning_handlers"),
         )
     )
-    return volume.join(handlers, by, "left").fillna(0)

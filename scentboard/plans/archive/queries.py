@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scentboard.functions.arrays import size_of, sum_of
 from scentboard.functions.records import entry_count, entry_sum
 from scentboard.jobs import archive, exploration, loading, publishing
-from scentboard.operators import quality
+from scentboard.operators import numbering, quality
 from scentboard.operators.flatten import flatten
 from scentboard.plans.work_folder import new_data_folder
 from scentboard.schemas import DETAIL_COLUMNS
@@ -46,6 +46,11 @@ def flatten_competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten(_competitions(spark, tables_dir), keep=["record_id"])
 
 
+def numbered_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive as a table of participants: searches numbered in order of collection."""
+    return numbering.numbered_searches(_competitions(spark, tables_dir))
+
+
 def clock_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clock text in the archive in seconds; null shows the texts that can't be read."""
     return quality.clock_texts(read_archive_fields(spark, tables_dir, "time_text"))

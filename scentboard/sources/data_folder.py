@@ -6,7 +6,6 @@ files that hold one JSON array, as a one-machine collector writes them, are read
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +13,18 @@ from pyspark.sql import functions as F
 from scentboard import schemas
 from scentboard.functions.text import first_match
 from scentboard.sources import filesystem
-from scentboard.sources.inputs import no_rows
+from scentboard.sources.inputs import FILES_PER_BATCH, no_rows
 from scentboard.sources.result_files import RESULTS_PREFIX, from_file_keys, to_file_keys
 
 SUBPAGES_PREFIX = "new_subpages_"
 SAMPLE_NAME = "sample_competition_results"
-URL_INDEX = "url_index"
+INDEX_FOLDER = "index"
 
 # Keeps each part at some tens of megabytes, small enough to be read as one value.
 RECORDS_PER_PART = 2000
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -82,7 +82,7 @@ class DataFolder:
         reader = self.spark.read.schema(schema).options(
             mode="FAILFAST", timestampFormat=_TIMESTAMP_FORMAT
         )
-        return reader.json([f"{self.path}/{name}" for name in names])
+        return reader.json(self._paths(names))
 
     def save_records(self, records: DataFrame, name: str) -> None:
         """Publish competition records under the keys of the result files."""
@@ -93,15 +93,22 @@ class DataFolder:
         schema = ", ".join(filter(None, [extra_fields, schemas.FILE_RECORD]))
         return from_file_keys(self.read(names, schema))
 
-    def index_urls(self, records: DataFrame, name: str) -> None:
-        """Note the urls of a saved run, so that later runs need not read it to know them."""
-        self.save(records.select("url"), f"{URL_INDEX}/{name}")
+    def save_index(self, keys: DataFrame, name: str) -> None:
+        """Keep the urls and other keys of a saved run apart, so that they can be read cheaply."""
+        self.save(keys, f"{INDEX_FOLDER}/{name}")
 
-    def result_files(self, since: datetime | None = None, urls_only: bool = False) -> DataFrame:
+    def result_runs(self, keys_only: bool = False) -> list[str]:
+        """The finished runs of results; with ``keys_only``, a run's index if it has one."""
+        index = DataFolder(self.spark, f"{self.path}/{INDEX_FOLDER}")
+        indexed = set(index.runs(RESULTS_PREFIX) if keys_only else ())
+        names = self.runs(RESULTS_PREFIX)
+        return [f"{INDEX_FOLDER}/{name}" if name in indexed else name for name in names]
+
+    def result_files(self, since: datetime | None = None, keys_only: bool = False) -> DataFrame:
         """The result files as a table of files; each part of a finished run is one file.
 
-        Files written before ``since`` are not opened. With ``urls_only``, a run that has an index
-        is represented by that, so its records have nothing but their url.
+        Files written before ``since`` are not opened. With ``keys_only``, a run that has an index
+        is represented by that, so its records have a url but no results.
         """
         first_name = run_name(RESULTS_PREFIX, since) if since else ""
         sizes = {
@@ -111,42 +118,45 @@ class DataFolder:
             and entry.name.startswith(RESULTS_PREFIX)
             and entry.name >= first_name
         }
-        runs = [name for name in self.runs(RESULTS_PREFIX) if name >= first_name]
-        if urls_only:
-            indexed = set(DataFolder(self.spark, f"{self.path}/{URL_INDEX}").runs(RESULTS_PREFIX))
-            runs = [f"{URL_INDEX}/{name}" if name in indexed else name for name in runs]
-
-        sources = [self._empty_files([name for name, size in sizes.items() if not size])]
-        if filled := [name for name, size in sizes.items() if size]:
-            sources.append(self._texts(filled, depth=1))
-        if runs:
-            sources.append(self._texts(runs, depth=2).withColumn("file_text", _lines_as_array()))
-        files = reduce(DataFrame.unionByName, sources).select(
-            "file_name", _time_in_name().alias("written_at"), "file_text"
-        )
+        runs = [run for run in self.result_runs(keys_only) if run.split("/")[-1] >= first_name]
+
+        files = self._empty_files([name for name, size in sizes.items() if not size])
+        if names := [name for name, size in sizes.items() if size] + runs:
+            contents = self.spark.read.format("binaryFile").load(self._paths(names))
+            files = files.unionByName(_as_files(contents))
         if self.imported_files is not None:
             files = files.unionByName(self.imported_files)
         return files.where(F.col("written_at") >= as_utc(since)) if since else files
 
-    def _texts(self, names: list[str], depth: int) -> DataFrame:
-        paths = [filesystem.literal(f"{self.path}/{name}") for name in names]
-        files = self.spark.read.format("binaryFile").load(paths)
-        return files.select(
-            F.substring_index("path", "/", -depth).alias("file_name"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-        )
+    def arriving_result_files(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The folder's own result files as a stream; each must be moved in when it is complete."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        pattern = f"{filesystem.literal(self.path)}/{RESULTS_PREFIX}*"
+        return _as_files(reader.option("maxFilesPerTrigger", files_per_batch).load(pattern))
+
+    def _paths(self, names: list[str]) -> list[str]:
+        return [filesystem.literal(f"{self.path}/{name}") for name in names]
 
     def _empty_files(self, names: list[str]) -> DataFrame:
         """Spark's scans pass over files without bytes, but they must be reported as unreadable."""
-        name = F.explode(F.lit(names).cast("array<string>")).alias("file_name")
-        rows = self.spark.range(0, 1, numPartitions=1).where(F.lit(bool(names)))
-        return rows.select(name, F.lit("").alias("file_text"))
-
-
-def _lines_as_array() -> Column:
-    """The JSON Lines in ``file_text`` as the text of one JSON array."""
-    items = F.replace(F.btrim("file_text", F.lit("\n")), F.lit("\n"), F.lit(","))
-    return F.concat(F.lit("["), items, F.lit("]"))
+        if not names:
+            return no_rows(self.spark, schemas.TABLES["result_files"])
+        rows = self.spark.createDataFrame(list(zip(names)), "file_name string")
+        return rows.withColumns({"written_at": _time_in_name(), "file_text": F.lit("")})
+
+
+def _as_files(contents: DataFrame) -> DataFrame:
+    """A table of files from paths and bytes; the JSON Lines of a run's part become one array."""
+    is_part = F.col("path").rlike(rf"/{RESULTS_PREFIX}[^/]*/part-[^/]*\z")
+    name, run_and_name = (F.substring_index("path", "/", -depth) for depth in (1, 2))
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    items = F.replace(F.regexp_replace(text, r"\n\z", ""), F.lit("\n"), F.lit(","))
+    as_array = F.concat(F.lit("["), items, F.lit("]"))
+    return contents.withColumn("file_name", F.when(is_part, run_and_name).otherwise(name)).select(
+        "file_name",
+        _time_in_name().alias("written_at"),
+        F.when(is_part, as_array).otherwise(text).alias("file_text"),
+    )
 
 
 def _time_in_name() -> Column:

@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scentboard.schemas import RESULT_SETS, TABLES, result_sets
 
+# A stream works off a backlog in batches of this many files.
+FILES_PER_BATCH = 10_000
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the planner knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{tables_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An input table with its fixed schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
 def read_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,14 +34,14 @@ def read_archive_fields(spark: SparkSession, tables_dir: str, *entry_fields: str
     Spark does not prune columns through two levels of lists, so the schema does it.
     """
     schema = TABLES["competitions"].replace(RESULT_SETS, result_sets(entry_fields))
-    return spark.read.schema(schema).parquet(f"{tables_dir}/competitions.parquet")
+    return spark.read.schema(schema).parquet(table_path(tables_dir, "competitions"))
 
 
 def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of the files that are in it or get added to it."""
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    pattern = f"{tables_dir}/{{{name}.parquet}}"
+    pattern = table_path(tables_dir, "{" + name + "}")
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)

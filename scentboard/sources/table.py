@@ -79,7 +79,8 @@ class Table:
         return names[snapshots[-1] :] if snapshots else []
 
     def _read_commit(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
+        path = filesystem.literal(f"{self.folder}/{name}")
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def _newest_rows(self, changes: list[DataFrame]) -> DataFrame:
         if len(changes) == 1:

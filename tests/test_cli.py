@@ -3,6 +3,7 @@
 import pytest
 
 from scentboard.cli import main
+from scentboard.sources.inputs import read_table
 
 
 @pytest.fixture
@@ -20,19 +21,32 @@ def test_from_the_crawl_to_the_dashboard(run, tmp_path):
     run("collect --tables {tables} --data {out}/data --run-at 2026-03-01T05:00:00+01:00")
     assert (tmp_path / "data/competition_results_20260301_040000").is_dir()
     run("resume --tables {tables} --data {out}/data --stored-tables {tables}")
-    assert "Loaded 0" not in run("load --data {out}/data --into {out}/flat")
+    loaded = run("load --data {out}/data --into {out}/flat")
+    assert "Loaded 0" not in loaded
+    assert "Loaded " + run("ingest --data {out}/data --into {out}/live") == loaded
     shown = run("panels --data {out}/data --into {out}/flat --search-type total --no-reload")
     assert "points_histogram" in shown and "Latest searches" in shown
 
 
 def test_an_exported_archive_merges_back_without_duplicates(run):
-    stored_only = run("merge --data {out}/data --into {out}/archive --stored-tables {tables}")
+    stored_only = run("merge --data {out}/data --archive {out}/archive --stored-tables {tables}")
     assert "competition_results_" in run("export --tables {tables} --data {out}/data")
     for job in ("merge", "upsert"):
-        updated = run(job + " --data {out}/data --into {out}/archive")
+        updated = run(job + " --data {out}/data --archive {out}/archive")
         assert updated.split(",")[0] == stored_only.split(",")[0]
 
 
+def test_queries_run_on_a_published_archive(run, spark, tmp_path):
+    run("upsert --data {out}/data --archive {out}/archive --stored-tables {tables}")
+    for _ in range(2):
+        run("publish --archive {out}/archive --tables {out}/tables")
+    for name in ("competitions", "participants"):
+        table = read_table(spark, str(tmp_path / "tables"), name)
+        ids = sorted(row[0] for row in table.select(table.columns[0]).collect())
+        assert ids and ids == list(range(1, len(ids) + 1))
+    assert "Inomhus" in run("query class_performance --tables {out}/tables")
+
+
 def test_checks_samples_streams_and_queries(run, spark, tmp_path):
     assert "in quarantine" in run("validate --tables {tables} --into {out}/checked")
     assert "sample_competition_results" in run("sample --tables {tables} --data {out} --size 3")

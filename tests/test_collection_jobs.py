@@ -54,8 +54,8 @@ def test_the_next_run_skips_what_is_saved_and_retries_the_rest(spark, folder, tm
     assert "Skipped 1 competitions (page_failed)" in caplog.text
     assert sorted(path.name for path in tmp_path.iterdir()) == [
         "competition_results_20260101_010000",
+        "index",
         "new_subpages_20260101_010000",
-        "url_index",
     ]
 
     before = contents(tmp_path)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scentboard.plans.catalog import sql_of
+from scentboard.sources.data_folder import DataFolder
 from scentboard.sources.table import Table
 from scentboard.streaming.catalog import start_stream
+from scentboard.streaming.results import ingest_result_files
 from tests.support import rows
 from tests.support.comparison import assert_rows, run_sql
 from tests.support.messy_tables import MessyTables
@@ -103,6 +105,23 @@ def test_unreadable_files_are_quarantined_with_their_text(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out/quarantine")), [tuple(cut_off.values())])
 
 
+def test_single_files_and_whole_runs_are_ingested_from_a_data_folder(spark, tmp_path):
+    def ingested():
+        live = ingest_result_files(folder.arriving_result_files(), str(tmp_path / "out"))
+        return live.finish().select("poang")
+
+    def records(points):
+        return [rows.record("u", rows.result_set("total", {"points": points}))] * 2
+
+    folder = DataFolder(spark, str(tmp_path))
+    assert_rows(ingested(), [])
+    file = rows.result_file(0, records(1))
+    (tmp_path / file["file_name"]).write_text(file["file_text"], "utf-8")
+    assert_rows(ingested(), [(1,), (1,)])
+    folder.save_records(rows.frame(spark, "competitions", records(2)), "competition_results_2")
+    assert_rows(ingested(), [(1,), (1,), (2,), (2,)])
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, tmp_path):
     deliver(tmp_path, "participants", 0, [rows.search()])
     before = spark.conf.getAll

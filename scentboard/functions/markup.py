@@ -27,7 +27,7 @@ ENTITIES = {
     "&amp;": "&",
 }
 
-# Pieces of patterns; each goes on after a "<".
+# Pieces of patterns. Those for whole tags leave out the "<" that they start with.
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _REST_OF_TAG = rf"(?:>|(?:[^>=]+|=\s*+(?:{_QUOTED})?)++>)"
 _HIDDEN = (
@@ -35,26 +35,31 @@ _HIDDEN = (
     r"|script[\s/>].*?(?:</script\s*+>|\z)"
     r"|style[\s/>].*?(?:</style\s*+>|\z)"
 )
+_WITH_ATTRIBUTES = rf"[a-z][a-z0-9]*+\s{_REST_OF_TAG}"
 _WRAPPER = rf"(?!(?:br|hr|img|input|wbr)[\s/>])[a-z]{_REST_OF_TAG}(?<!/>)"
 
 _NOT_TEXT = rf"(?is)<(?:/[a-z]++>|{_HIDDEN}|[/!?]?[a-z]++{_REST_OF_TAG})"
 _SOLE_TEXT = rf"(?i)\A(?:<{_WRAPPER})++((?:[^<]+|<(?![/!?]?[a-z]))++)(?:</[^>]*+>)*+\z"
 
 
+def _up_to(boundary: str) -> str:
+    """A pattern for all markup before the next real tag that starts with ``boundary``."""
+    return rf"(?:[^<]+|<(?!{boundary})(?:{_HIDDEN}|{_WITH_ATTRIBUTES})?)*+"
+
+
 def has_element(markup: Column, tag: str) -> Column:
     """Whether the markup has a ``tag`` element."""
-    before = rf"(?:[^<]+|<(?:{_HIDDEN}|(?!{tag}[\s/>])))*+"
-    return markup.rlike(rf"(?is)\A{before}<{tag}{_REST_OF_TAG}")
+    opening = rf"{tag}(?=[\s/>])"
+    return markup.rlike(rf"(?is)\A{_up_to(opening)}<{opening}{_REST_OF_TAG}")
 
 
 def elements(markup: Column, tag: str) -> Column:
     """The ``tag`` elements in document order, each as its opening tag and its content."""
     opening = rf"{tag}(?=[\s/>])"
-    content = rf"(?:[^<]+|<(?:{_HIDDEN}|(?!/?{opening})))*+"
-    # Hidden parts are matched too, and then dropped, so that nothing is found inside them.
-    pattern = rf"(?is)<(?:{_HIDDEN}|{opening}{_REST_OF_TAG}{content})"
-    found = F.regexp_extract_all(markup, F.lit(pattern), 0)
-    return F.filter(found, lambda part: F.substring(part, 1, len(tag) + 2).rlike(f"(?i)<{opening}"))
+    element = f"<{opening}{_REST_OF_TAG}{_up_to('/?' + opening)}"
+    # Each match starts where the last one ended, so none can start inside a comment or a tag.
+    pattern = rf"(?is)\G{_up_to(opening)}(?:({element})|\z)"
+    return F.array_remove(F.regexp_extract_all(markup, F.lit(pattern), 1), "")
 
 
 def decode(text: Column) -> Column:

@@ -75,7 +75,8 @@ def resolve_dogs(searches: DataFrame) -> DataFrame:
     # One name stands for all that share a handler and a form, so those need no links among them.
     forms = _with_handler(teams).groupBy("forare", "form").agg(F.min(_NAME).alias("stand_in"))
     same_form = look_up(teams, forms, "forare", "form").select(_NAME, "stand_in")
-    near_form = one_edit_pairs(forms, "form", within=["forare"]).select("a.stand_in", "b.stand_in")
+    near = one_edit_pairs(forms, "form", within=["forare"], spanning=True)
+    near_form = near.select("a.stand_in", "b.stand_in")
 
     names = with_component(_names_in(teams), _NAME, links=same_form.union(near_form))
     names = materialize(names, "names")

@@ -8,44 +8,55 @@ and each match is then verified on the texts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scentboard.operators.skew import look_up
 from scentboard.sources.scratch import materialize
 
 
-def one_edit_pairs(items: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
+def one_edit_pairs(
+    items: DataFrame, text: str, within: Sequence[str] = (), spanning: bool = False
+) -> DataFrame:
     """The pairs of rows, equal in ``within``, whose ``text`` differs by one edited code point.
 
     ``items`` is unique in ``within`` and ``text``. The result has the two rows as structs ``a`` and
-    ``b``, the text of ``a`` being the first by code point.
+    ``b``, the text of ``a`` being the first by code point. With ``spanning``, texts that differ in
+    the same position are paired with only one of them, which is enough to connect them all.
     """
     row = F.struct(text, *[name for name in items.columns if name != text]).alias("row")
     hashed = materialize(items.select(F.xxhash64(*within, text).alias("whole"), row), "texts")
 
-    value, at = F.col("row")[text], F.col("position")
-    without = F.concat(F.left(value, at - 1), F.substr(value, at + 1))
-    scope = [F.col("row")[name] for name in within]
-    shortened = (
-        hashed.where(value != "")
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(value))))
-        .select(F.xxhash64(*scope, without).alias("rest"), "position", "whole")
-    )
-    # Spark's size estimate ignores the explode and might have these rows broadcast.
-    candidates = shortened.withColumnRenamed("whole", "partner").hint("merge")
-    replaced = (
-        shortened.join(candidates, ["rest", "position"])
-        .where(F.col("whole") < F.col("partner"))
-        .select("whole", "partner")
-    )
+    shortened = _shortened(hashed.select("whole", "row.*"), text, within)
     inserted = shortened.select("whole", F.col("rest").alias("partner"))
+    candidates = _replacements(shortened, spanning).union(inserted)
 
-    partners = hashed.toDF("partner", "other")
-    matches = look_up(look_up(replaced.union(inserted), partners, "partner"), hashed, "whole")
-    verified = matches.where(F.levenshtein(value, F.col("other")[text], 1) == 1)
+    with_other = look_up(candidates, hashed.toDF("partner", "other"), "partner")
+    matches = look_up(with_other, hashed, "whole")
+    row, other = F.col("row"), F.col("other")
+    verified = matches.where(F.levenshtein(row[text], other[text], 1) == 1)
     for name in within:
-        verified = verified.where(F.col("row")[name] == F.col("other")[name])
-    return verified.select(
-        F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")
-    ).distinct()
+        verified = verified.where(row[name] == other[name])
+    return verified.select(F.least(row, other), F.greatest(row, other)).toDF("a", "b").distinct()
+
+
+def _shortened(texts: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
+    """Per text and ``position``, two hashes of what is left without the character there."""
+    at = F.col("position")
+    rest = [*within, F.concat(F.left(text, at - 1), F.substr(text, at + 1))]
+    return (
+        texts.where(F.col(text) != "")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
+        .select(F.xxhash64(*rest).alias("rest"), F.hash(*rest).alias("check"), at, "whole")
+    )
+
+
+def _replacements(shortened: DataFrame, spanning: bool) -> DataFrame:
+    """Pair the texts that differ only in one position; the alphabet bounds how many do."""
+    gap = ["rest", "check", "position"]
+    if spanning:
+        paired = shortened.withColumn("partner", F.max("whole").over(Window.partitionBy(*gap)))
+    else:
+        # Spark's size estimate ignores the explode and might have these rows broadcast.
+        paired = shortened.join(shortened.withColumnRenamed("whole", "partner").hint("merge"), gap)
+    return paired.where(F.col("whole") < F.col("partner")).select("whole", "partner")

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Pages and files run to megabytes; the default of 4096 rows at a time can exhaust the heap.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording a Python call site for every column makes large expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

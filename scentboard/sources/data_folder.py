@@ -20,8 +20,9 @@ SUBPAGES_PREFIX = "new_subpages_"
 SAMPLE_NAME = "sample_competition_results"
 INDEX_FOLDER = "index"
 
-# Keeps each part at some tens of megabytes, small enough to be read as one value.
+# These keep each part at some tens of megabytes, small enough to be read as one value.
 RECORDS_PER_PART = 2000
+SMALL_ROWS_PER_PART = 100_000
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -65,12 +66,12 @@ class DataFolder:
             and filesystem.is_finished(self.spark, f"{self.path}/{entry.name}")
         ]
 
-    def save(self, rows: DataFrame, name: str) -> None:
+    def save(self, rows: DataFrame, name: str, rows_per_part: int = SMALL_ROWS_PER_PART) -> None:
         """Publish rows as UTF-8 JSON, null fields left out. The name must be a new one."""
         writer = rows.write.format("json").options(
             ignoreNullFields=True,
             compression="none",
-            maxRecordsPerFile=RECORDS_PER_PART,
+            maxRecordsPerFile=rows_per_part,
             timestampFormat=_TIMESTAMP_FORMAT,
         )
         filesystem.publish(self.spark, writer, f"{self.path}/{name}")
@@ -86,7 +87,7 @@ class DataFolder:
 
     def save_records(self, records: DataFrame, name: str) -> None:
         """Publish competition records under the keys of the result files."""
-        self.save(to_file_keys(records), name)
+        self.save(to_file_keys(records), name, RECORDS_PER_PART)
 
     def read_records(self, names: list[str], extra_fields: str = "") -> DataFrame:
         """The competition records of the named data sets, with any fields saved beside them."""

@@ -85,11 +85,14 @@ def keep_table(
     """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        if batch_no > table.version():
+        version = table.version()
+        if batch_no == version + 1:
             upsert(batch, batch_no)
-        else:
+        elif batch_no == version:
             # The stream's own state for this batch is only saved by computing the batch.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"batch {batch_no} does not follow version {version} of the table")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     with _default_settings(stream.sparkSession, STATE_SETTINGS):

@@ -24,6 +24,7 @@ ATTRIBUTES = st.lists(
             " title=\" href='no'\"",
             " alt=it's",
             " hidden",
+            ' data-x="<a href=no><!--"',
         ]
     ),
     max_size=3,

@@ -52,8 +52,8 @@ def test_each_file_is_parsed_once(plan_of, name):
     ("name", "pattern"),
     [
         ("page_participants", "Startnr:"),
-        ("competition_parse_outcomes", "(?i)<h2"),
-        ("total_page_judges", "(?i)<div"),
+        ("competition_parse_outcomes", "(<h2"),
+        ("total_page_judges", "(<div"),
         ("find_new_competitions", "page=|tavling"),
     ],
 )

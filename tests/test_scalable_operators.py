@@ -91,6 +91,11 @@ def test_one_edit_pairs_among_all_short_texts(spark):
     assert_rows(found.toDF("scope", "a", "b"), [("all", *pair) for pair in near])
 
 
+def test_spanning_pairs_grow_with_the_texts_and_not_their_square(spark):
+    texts = spark.createDataFrame([(f"Rex {chr(0x4E00 + n)}",) for n in range(3000)], "text string")
+    assert one_edit_pairs(texts, "text", spanning=True).count() == 2999
+
+
 def test_head_to_head_in_small_tiles(spark, tmp_path):
     draw = random.Random(3)
     searches = [

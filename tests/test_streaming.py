@@ -82,6 +82,13 @@ def test_a_batch_that_fails_before_its_commit_is_not_lost(spark, tmp_path, monke
     assert_rows(standings.select("searches", "avg_points"), [(2, 15.0)])
 
 
+def test_a_table_that_does_not_match_its_checkpoint_is_refused(spark, tmp_path):
+    deliver(tmp_path, "participants", 0, [rows.search()])
+    (tmp_path / "out/0000000005-snapshot").mkdir(parents=True)
+    with pytest.raises(StreamingQueryException, match="does not follow version 5"):
+        start(spark, tmp_path, "standings").finish()
+
+
 def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
     deliver(tmp_path, "subpage_records", 0, [rows.subpage_record("", ("a", ""), ("b", ""))])
     deliver(tmp_path, "result_pages", 0, [rows.fetch("a", "", hours=5), rows.fetch("b", None)])

@@ -1,12 +1,13 @@
 """Fixtures that all tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from scentboard.operators import ordered
 from scentboard.session import build_session
+from tests.support.settings import as_on_a_cluster, configured
 
 
 @pytest.fixture(scope="session")
@@ -32,28 +33,12 @@ def data_dir() -> Path:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
-def like_a_cluster(configure, monkeypatch):
-    """Make small inputs take the paths of large ones: many partitions, slices, no broadcasts."""
-    monkeypatch.setattr(ordered, "WINDOW_ROWS", 2)
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def like_a_cluster(spark):
+    """Run one test ``as_on_a_cluster``."""
+    with as_on_a_cluster(spark):
+        yield

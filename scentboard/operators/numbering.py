@@ -5,13 +5,12 @@ Only keys and counts are sorted; the ids are then joined to the whole records.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scentboard.functions.arrays import size_of, sum_of
-from scentboard.functions.records import entry_count
+from scentboard.functions.arrays import size_of
 from scentboard.functions.urls import competition_id
-from scentboard.operators.flatten import flatten
+from scentboard.operators.flatten import flatten, result_sets_of
 from scentboard.operators.ordered import with_running_total
 from scentboard.schemas import RECORD_COLUMNS, SEARCH_COLUMNS
 
@@ -29,21 +28,17 @@ def numbered_searches(competitions: DataFrame) -> DataFrame:
     ``comp_id`` is null unless the url's competition id is a number.
     """
     order = ["collected_at", "record_id"]
-    sizes = competitions.select(*order, entry_count().alias("entries"))
-    offsets = with_running_total(sizes, [], order, "entries", "last_id").select(
-        "record_id", (F.col("last_id") - F.col("entries")).alias("record_offset")
+    entries = size_of("tabell").alias("entries")
+    sets = result_sets_of(competitions, order).select(*order, "set_no", entries)
+    offset = F.col("last_id") - F.col("entries")
+    offsets = (
+        with_running_total(sets, [], [*order, "set_no"], "entries", "last_id")
+        .groupBy("record_id")
+        .agg(F.sort_array(F.collect_list(offset)).alias("set_offsets"))
     )
-
-    def set_offset(_result_set: Column, index: Column) -> Column:
-        return F.col("record_offset") + sum_of(F.slice("resultat.tabell", 1, index), size_of)
-
     comp_id = competition_id("url")
-    records = competitions.join(offsets, "record_id").withColumns(
-        {
-            "comp_id": F.when(comp_id.rlike(r"\A[0-9]+\z"), comp_id.try_cast("bigint")),
-            "set_offsets": F.transform("resultat", set_offset),
-        }
-    )
+    as_number = F.when(comp_id.rlike(r"\A[0-9]+\z"), comp_id.try_cast("bigint"))
+    records = competitions.join(offsets, "record_id").withColumn("comp_id", as_number)
     search_id = F.element_at("set_offsets", F.col("set_no")) + F.col("entry_no")
     return flatten(records, keep=["comp_id", "collected_at", "set_offsets"]).select(
         search_id.alias("search_id"), "comp_id", *SEARCH_COLUMNS, "collected_at"

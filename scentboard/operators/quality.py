@@ -1,5 +1,8 @@
 """Checks on the nested archive: its format, its gaps, and results that contradict each other."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from scentboard.vocabulary import CLASSES, COMPETITION_TYPES, TOTAL
 
 SUMMED_MEASURES = ("points", "faults")
 
+# The parts of an entry's score, in the order that they decide; less is better in each.
+_SCORE = ("lost", "faults", "time")
+
 
 def with_problems(records: DataFrame) -> DataFrame:
     """Add ``problems``: the format rules that a record breaks, joined by commas, or ``''``."""
@@ -103,53 +109,63 @@ def placement_conflicts(records: DataFrame) -> DataFrame:
     the front half's worse entries, summed over an entry's blocks, gives its conflicts.
     """
     result_list = ["record_id", "set_no"]
-    entries = result_sets_of(records, ["record_id"]).select(
-        *result_list, F.inline(using(_best_first(F.col("tabell")), _if_out_of_order))
+    suspect = using(_complete_entries(F.col("tabell")), _unless_in_order).alias("suspect")
+    digits = F.length(F.bin(F.array_max("suspect.placement")))
+    level, in_front = F.col("level"), F.col("in_front")
+    entries = (
+        result_sets_of(records, ["record_id"])
+        .select(*result_list, suspect)
+        .withColumn("level", F.explode(F.sequence(F.lit(0), digits)))
+        .select(*result_list, level, F.inline_outer("suspect"))
+        .withColumn("block", F.expr("shiftright(placement, level)"))
+        .withColumn("in_front", F.when(level > 0, F.bit_get("placement", level - 1) == 0))
+    )
+
+    # Level 0 has one block per placement and no halves: there every worse entry is a conflict.
+    block = Window.partitionBy(*result_list, level, "block")
+    worst_first = block.orderBy(*map(F.desc, _SCORE), in_front)
+    beaten = F.when(level == 0, F.rank().over(worst_first) - 1).when(
+        ~in_front, F.count_if(in_front).over(worst_first)
     )
-    digits = F.length(F.bin(F.max("placement").over(Window.partitionBy(*result_list))))
-
-    # Level 0 holds equal placements, where every entry is both behind and in front of the others.
-    level = F.col("level")
-    in_back_half = F.when(level > 0, F.bit_get("placement", level - 1) == 1)
-    is_behind, is_in_front = (F.coalesce(h, F.lit(True)) for h in (in_back_half, ~in_back_half))
-    block = Window.partitionBy(*result_list, level, F.expr("shiftright(placement, level)"))
-    in_front = F.count_if(is_in_front)
-    beaten = in_front.over(block) - in_front.over(block.orderBy("score"))
     return (
-        entries.withColumn("digits", digits)
-        .withColumn("level", F.explode(F.sequence(F.lit(0), "digits")))
-        .withColumn("beaten", F.when(is_behind, beaten))
+        entries.withColumn("beaten", beaten)
+        .where(F.col("beaten") > 0)
         .groupBy(*result_list, "entry_no", "placement")
         .agg(F.sum("beaten").alias("conflicts"))
-        .where(F.col("conflicts") > 0)
     )
 
 
-def _best_first(entries: Column) -> Column:
-    """The complete entries by ``score``: most points, then fewest faults, then shortest time."""
+def _complete_entries(entries: Column) -> Column:
+    """The number, placement and score of the entries that have all of these."""
 
     def scored(entry: Column, index: Column) -> Column:
-        score = F.struct(
+        return F.struct(
+            (index + 1).alias("entry_no"),
+            entry["placement"].alias("placement"),
             (-entry["points"]).alias("lost"),
             entry["faults"].alias("faults"),
             clock_hundredths(entry["time_text"]).alias("time"),
         )
-        placement = entry["placement"].alias("placement")
-        return F.struct(score.alias("score"), placement, (index + 1).alias("entry_no"))
 
     def is_complete(entry: Column) -> Column:
-        lost, faults, time = (entry["score"][name] for name in ("lost", "faults", "time"))
-        has_score = lost.isNotNull() & faults.isNotNull() & time.isNotNull()
-        return has_score & entry["placement"].isNotNull()
+        return reduce(and_, [entry[name].isNotNull() for name in ("placement", *_SCORE)])
+
+    return F.filter(F.transform(entries, scored), is_complete)
 
-    return F.array_sort(F.filter(F.transform(entries, scored), is_complete))
 
+def _unless_in_order(entries: Column) -> Column:
+    """Null if scores and placements rise together down the list, as they mostly do; else the list.
+
+    Such a list has no conflicts, and is spared the shuffle.
+    """
 
-def _if_out_of_order(ranked: Column) -> Column:
-    """The list if it has any conflict, which then shows between two neighbours; else null."""
+    def score(entry: Column) -> Column:
+        return F.struct(*[entry[name].alias(name) for name in _SCORE])
 
-    def conflicts_with_next(entry: Column, index: Column) -> Column:
-        after = F.get(ranked, index + 1)
-        return (entry["score"] < after["score"]) & (after["placement"] <= entry["placement"])
+    def in_order(ahead: Column, behind: Column) -> Column:
+        is_ahead = (ahead["placement"] < behind["placement"]) & (score(ahead) <= score(behind))
+        is_level = (ahead["placement"] == behind["placement"]) & (score(ahead) == score(behind))
+        return behind.isNull() | is_ahead | is_level
 
-    return F.when(size_of(F.filter(ranked, conflicts_with_next)) > 0, ranked)
+    following = F.slice(entries, 2, F.array_size(entries))
+    return F.when(F.array_contains(F.zip_with(entries, following, in_order), False), entries)

@@ -134,6 +134,17 @@ def test_placement_conflicts_in_a_long_disordered_list(spark, tmp_path):
     assert_equals_sql(conflicts, sql_of("placement_audit"), tables)
 
 
+def test_placement_conflicts_in_all_short_lists(spark, tmp_path):
+    kinds = [
+        {"placement": place, "points": points, "faults": 0, "time_text": "9"}
+        for place, points in product(range(3), range(2))
+    ]
+    lists = [rows.result_set("total", *each) for n in range(5) for each in product(kinds, repeat=n)]
+    tables = rows.write_tables(tmp_path, competitions=[rows.stored(rows.record("u", *lists))])
+    conflicts = quality.placement_conflicts(read_table(spark, tables, "competitions"))
+    assert_equals_sql(conflicts, sql_of("placement_audit"), tables)
+
+
 def test_points_on_a_straight_line_have_no_error(spark):
     line = [rows.search(start_position=x, poang=3 * x) for x in (1, 2, 4, 7, 11, 11, 29)]
     flat = [rows.search(klass="NW2", start_position=x, poang=5) for x in range(1, 9)]

@@ -15,6 +15,7 @@ from scentboard.plans.catalog import SUBJECTS, all_queries, queries_on
 from scentboard.session import build_session
 from scentboard.sources.data_folder import DataFolder
 from scentboard.sources.inputs import read_table
+from scentboard.sources.scratch import discarding_intermediates
 from scentboard.streaming.catalog import STREAMS, start_stream
 from scentboard.streaming.results import ingest_result_files
 from scentboard.vocabulary import ALL
@@ -214,4 +215,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scentboard").setLevel(logging.INFO)
-    args.job(build_session(args.master), args)
+    spark = build_session(args.master)
+    with discarding_intermediates(spark):
+        args.job(spark, args)

@@ -28,11 +28,12 @@ def one_edit_pairs(
     hashed = materialize(items.select(F.xxhash64(*within, text).alias("whole"), row), "texts")
 
     shortened = _shortened(hashed.select("whole", "row.*"), text, within)
-    inserted = shortened.select("whole", F.col("rest").alias("partner"))
-    candidates = _replacements(shortened, spanning).union(inserted)
+    partners = hashed.toDF("partner", "other")
+    rests = shortened.select("whole", F.col("rest").alias("partner"))
+    inserted = look_up(rests, partners, "partner", how="left_semi")
+    candidates = _replacements(shortened, spanning).unionByName(inserted)
 
-    with_other = look_up(candidates, hashed.toDF("partner", "other"), "partner")
-    matches = look_up(with_other, hashed, "whole")
+    matches = look_up(look_up(candidates, partners, "partner"), hashed, "whole")
     row, other = F.col("row"), F.col("other")
     verified = matches.where(F.levenshtein(row[text], other[text], 1) == 1)
     for name in within:

@@ -5,6 +5,7 @@ import re
 import uuid
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrameWriter, SparkSession
 
 _FINISHED_MARK = "_SUCCESS"
@@ -18,7 +19,8 @@ class Entry(NamedTuple):
     size: int
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -30,13 +32,13 @@ def literal(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     """What lies directly in a folder, by name; nothing if the folder is missing."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     return sorted(
@@ -60,6 +62,6 @@ def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
         raise FileExistsError(f"{path} exists already")
     staging = posixpath.join(posixpath.dirname(path), f"unfinished-{uuid.uuid4().hex}")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(staging)
-    system, target = _locate(spark, path)
-    if system.exists(target) or not system.rename(_locate(spark, staging)[1], target):
+    system, target = locate(spark, path)
+    if system.exists(target) or not system.rename(locate(spark, staging)[1], target):
         raise OSError(f"could not publish {staging} as {path}; is another job writing there?")

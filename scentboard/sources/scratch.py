@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from scentboard.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_to_discard: ContextVar[list[str]] = ContextVar("to_discard")
+
 
 @cache
 def _local_folder() -> str:
@@ -37,6 +44,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    _to_discard.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -47,3 +55,20 @@ def materialize_measured(
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(rows.observe(observation, *named), purpose), observation.get
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that ``materialize`` wrote inside it.
+
+    DataFrames made in the block may depend on them, so show or save those before it ends.
+    """
+    written: list[str] = []
+    token = _to_discard.set(written)
+    try:
+        yield
+    finally:
+        _to_discard.reset(token)
+        for path in written:
+            system, location = filesystem.locate(spark, path)
+            system.delete(location, True)

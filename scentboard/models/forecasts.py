@@ -2,7 +2,8 @@
 
 Both models describe a search by the track record of its dog, class and judge: their mean result in
 the training seasons, shrunk towards the overall mean. A training row's own day is left out of its
-track record, and no result of a held-out season enters any feature.
+track record, and no result of a held-out season enters any feature. A search that was collected
+many times is learnt from once, so that its copies cannot outweigh the rest.
 """
 
 import logging
@@ -111,9 +112,12 @@ def _examples(searches: DataFrame, label: Column, first_held_out: int) -> tuple[
     name = F.col("stamtavlenamn")
     # A dog without a pedigree is known by its handler and call name.
     dog = F.when(name.isin(*ANONYMOUS_DOGS), F.xxhash64("forare", "hund_namn"))
-    fold = F.when(F.year("held_on") < first_held_out, F.pmod(F.xxhash64("held_on"), FOLDS))
+    is_training = F.year("held_on") < first_held_out
+    fold = F.when(is_training, F.pmod(F.xxhash64("held_on"), FOLDS))
+    # Training rows are told apart by their content, which makes the copies of a search equal.
+    content = F.xxhash64("comp_id", "datum", "start_position", "placering", "poang", "fel")
     examples = dated(searches.where(F.col("typ_av_sok").isin(*SEARCH_TYPES))).select(
-        "search_id",
+        F.when(is_training, content).otherwise(F.col("search_id")).alias("search_id"),
         "tid",
         "klass",
         "typ_av_sok",
@@ -124,7 +128,7 @@ def _examples(searches: DataFrame, label: Column, first_held_out: int) -> tuple[
     )
     known = _known_label()
     return materialize_measured(
-        examples,
+        examples.distinct(),
         "examples",
         training=F.count(known),
         held_out=F.count("*") - F.count(known),

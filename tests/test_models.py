@@ -106,6 +106,13 @@ def test_times_are_forecast_better_than_by_the_median(realistic):
     assert error < 0.9 * forecast.quality["constant_mean_absolute_error"]
 
 
+def test_a_flood_of_copies_does_not_bend_the_forecast(realistic):
+    one = realistic.where("typ_av_sok = 'Fordon' AND poang = 25 AND datum LIKE '2023-05-__'")
+    new_ids = F.explode(F.sequence(F.lit(-15_000), F.lit(-1)))
+    copies = one.orderBy("search_id").limit(1).withColumn("search_id", new_ids)
+    assert forecasts.forecast_full_scores(realistic.union(copies)).quality["area_under_roc"] > 0.7
+
+
 @pytest.mark.parametrize("fit", [forecasts.forecast_full_scores, forecasts.forecast_search_times])
 def test_held_out_results_do_not_leak_into_forecasts(spark, data_dir, fit):
     searches = read_searches(spark, str(data_dir / "sf0.001"))

@@ -72,14 +72,18 @@ def dog_choices(searches: DataFrame, load_order: Column | str = "search_id") ->
 
 
 def selection_totals(searches: DataFrame) -> DataFrame:
-    """The number of searches and the mean points of every selection that matches any."""
+    """The number of searches and the mean points of every selection that matches any.
+
+    The filters with many values are expanded first. That leaves a few rows per judge and breed,
+    also for ``All``, so types and classes are expanded after the last shuffle.
+    """
+    many_valued, few_valued = ["domare", "hundras"], ["typ", "klass"]
     cells = searches.groupBy("typ_av_sok", *OPTIONAL_FILTERS).agg(
         F.count("*").alias("searches"), *points_tally()
     )
-    return per_selection(
-        cells,
-        ["typ_av_sok"],
-        OPTIONAL_FILTERS,
-        F.sum("searches").alias("searches"),
-        mean_of_tallies().alias("avg_points"),
-    )
+    count, *tally = [F.sum(name).alias(name) for name in ("searches", "scored", "points")]
+    cells = per_selection(cells, ["typ_av_sok", *few_valued], many_valued, count, *tally)
+    fixed = ["typ_av_sok", *many_valued]
+    mean = mean_of_tallies().alias("avg_points")
+    totals = per_selection(cells.repartition(*fixed), fixed, few_valued, count, mean)
+    return totals.select("typ_av_sok", *OPTIONAL_FILTERS, "searches", "avg_points")

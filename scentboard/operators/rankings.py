@@ -48,7 +48,7 @@ def top_dogs_per_selection(
     fixed, optional = ["typ_av_sok", "stamtavlenamn"], ["typ", "klass"]
     cells = having(searches, "poang").groupBy(*fixed, *optional).agg(*points_tally())
     totals = mean_of_tallies().alias("avg_points"), F.sum("scored").alias("searches")
-    dogs = per_selection(cells, fixed, optional, *totals)
+    dogs = per_selection(cells.repartition(*fixed), fixed, optional, *totals)
     return _best(dogs, ["typ_av_sok", *optional], min_searches, length)
 
 

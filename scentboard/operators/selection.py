@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -62,16 +61,13 @@ def per_selection(
     """Aggregate per ``fixed`` columns and per choice of a value or ``All`` in each optional one.
 
     A stored value ``All`` counts towards ``All`` and has no row of its own. Every row is expanded
-    into all its selections, so pass rows that are already aggregated as far as possible.
+    into all its selections, so pass rows that are already aggregated as far as possible. If they
+    are partitioned by ``fixed``, the expanded rows are not shuffled.
     """
-    sets = [
-        [*fixed, *chosen]
-        for size in range(len(optional) + 1)
-        for chosen in combinations(optional, size)
-    ]
-    grouped = rows.groupingSets(sets, *fixed, *optional).agg(*aggregates)
-    choosable = reduce(and_, [~F.col(name).eqNullSafe(ALL) for name in optional])
-    return grouped.where(choosable).fillna(ALL, subset=list(optional))
+    for name in optional:
+        choices = F.when(F.col(name) == ALL, F.array(name)).otherwise(F.array(name, F.lit(ALL)))
+        rows = rows.withColumn(name, F.explode(choices))
+    return rows.groupBy(*fixed, *optional).agg(*aggregates)
 
 
 def having(searches: DataFrame, *measures: str) -> DataFrame:

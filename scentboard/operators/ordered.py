@@ -75,9 +75,19 @@ def with_running_total(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], amount: Column | str, name: str
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the group's rows up to and including this one."""
-    scan = Scan(
+    return scan_in_order(materialize(rows, "amounts"), by, order, _summing(amount, name))
+
+
+def with_sliced_running_total(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], amount: Column | str, name: str
+) -> DataFrame:
+    """As ``with_running_total``, for groups known to be large: they are not counted first."""
+    return _in_slices(rows, by, order, _summing(amount, name))
+
+
+def _summing(amount: Column | str, name: str) -> Scan:
+    return Scan(
         running=lambda window: {name: F.sum(amount).over(window)},
         carried=lambda window: {"carried_total": F.sum(name).over(window)},
         continued={name: F.col(name) + F.coalesce("carried_total", F.lit(0))},
     )
-    return scan_in_order(materialize(rows, "amounts"), by, order, scan)

@@ -12,5 +12,8 @@ def look_up(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner")
     the same keys, which rules this out. Joining on the keys' hash as well gives the join a shuffle
     of its own. There is no broadcast hint: Spark broadcasts a side only if it finds it small.
     """
-    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, per_key))
+    # Equal values hash alike only if their types are equal too.
+    common = rows.select(*keys).union(per_key.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
+    left, right = (side.withColumn("key_hash", key_hash) for side in (rows, per_key))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")

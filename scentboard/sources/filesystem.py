@@ -52,6 +52,12 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_FINISHED_MARK}")
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Record that a folder which Spark's own writers did not make is complete."""
+    system, mark = locate(spark, f"{path}/{_FINISHED_MARK}")
+    system.create(mark).close()
+
+
 def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     """Write a new folder so that it appears whole or not at all. Nothing is ever overwritten.
 

@@ -1,11 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +16,7 @@ from scentboard.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _to_discard: ContextVar[list[str]] = ContextVar("to_discard")
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @cache
@@ -27,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", context.master):
         return _local_folder()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
@@ -45,7 +48,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     _to_discard.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing needs now; others are left alone."""
+    for table in tables:
+        if path := _written.pop(table, None):
+            _remove(table.sparkSession, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    system, location = filesystem.locate(spark, path)
+    system.delete(location, True)
 
 
 def materialize_measured(
@@ -70,5 +87,15 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _to_discard.reset(token)
         for path in written:
-            system, location = filesystem.locate(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)
+
+
+def materialize_tidily(
+    spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it wrote on the way."""
+    with discarding_intermediates(spark):
+        result = materialize(compute(), purpose)
+        path = _to_discard.get().pop()
+    _to_discard.get([]).append(path)
+    return result

@@ -27,9 +27,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the input tables at several scales."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def scratch_tables(spark):
+    """A function that names what the test has left in the shared folder so far."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.iterdir())
+    return lambda: sorted(path.name for path in set(folder.iterdir()) - before)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -1,11 +1,19 @@
 """Small additions to Spark's array functions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_array(numbers: Sequence[float], kind: str = "double") -> Column:
+    """One or more numbers as a literal.
+
+    They cross to the JVM as one string, which is far faster than one by one, and is parsed once.
+    """
+    return F.split(F.lit(" ".join(map(repr, numbers))), " ").cast(f"array<{kind}>")
+
+
 def size_of(items: Column | str) -> Column:
     """The number of items as a bigint; a null list is empty."""
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")

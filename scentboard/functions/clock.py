@@ -8,15 +8,19 @@ from scentboard.functions.arrays import using
 _PIECE = r"(?:[0-9]++(?:,[0-9]*+)?+|,[0-9]++)"
 _CLOCK = rf"\A{_PIECE}(?::{_PIECE}){{0,2}}\z"
 
+# The widest decimal that Spark can multiply by 3600 and add up without rounding.
+_DECIMALS = 17
+_EXACT = f"decimal(31, {_DECIMALS})"
+
 
 def _pieces(text: Column) -> Column:
-    readable = F.when(text.rlike(_CLOCK), F.replace(text, F.lit(","), F.lit(".")))
-    return F.split(readable, ":").cast("array<double>")
+    return F.split(F.when(text.rlike(_CLOCK), F.replace(text, F.lit(","), F.lit("."))), ":")
 
 
-def _in_seconds(pieces: Column) -> Column:
+def _in_seconds(pieces: Column, kind: str) -> Column:
     hours, minutes, seconds = (F.try_element_at(pieces, F.lit(place)) for place in (-3, -2, -1))
-    return F.coalesce(hours, F.lit(0.0)) * 3600 + F.coalesce(minutes, F.lit(0.0)) * 60 + seconds
+    hours, minutes = (F.coalesce(piece, F.lit("0")).try_cast(kind) for piece in (hours, minutes))
+    return hours * 3600 + minutes * 60 + seconds.try_cast(kind)
 
 
 def clock_seconds(text: Column) -> Column:
@@ -24,12 +28,20 @@ def clock_seconds(text: Column) -> Column:
 
     Each piece has at least one digit and at most one decimal comma.
     """
-    return _in_seconds(_pieces(text))
+    return _in_seconds(_pieces(text), "double")
 
 
 def clock_hundredths(text: Column) -> Column:
     """The time in whole hundredths of a second, halves rounded up.
 
-    The nudge lifts a half over the middle, also one that binary noise has left just below it.
+    It is added up in decimals, so a half is exactly a half. Only a time too long for those, whose
+    hundredths a double could not tell apart anyway, is added up in binary.
     """
-    return F.rint(using(_pieces(text), _in_seconds) * 100 + 1e-7)
+
+    def hundredths(pieces: Column) -> Column:
+        exact = (F.round(_in_seconds(pieces, _EXACT), 2) * 100).cast("double")
+        return F.coalesce(exact, _in_seconds(pieces, "double") * 100)
+
+    # The cast would round surplus digits, and could so lift a time onto the half above it.
+    cut = F.regexp_replace(text, f"(,[0-9]{{{_DECIMALS}}})[0-9]+", "$1")
+    return using(_pieces(cut), hundredths)

@@ -1,19 +1,25 @@
 """Parse a text only if the whole of it is one JSON value of the expected shape.
 
 ``from_json`` alone ignores whatever follows the first value, and takes an object where an array is
-expected. So the text is made the first item of a list whose second item is an end mark: the mark
-comes out in second place only if the text was exactly one value.
+expected. So the text is made the first item of a list whose second item is an end mark. The mark is
+drawn at random, so no text holds it: it comes out as the second of two items only if the text was
+exactly one value.
 """
 
 import json
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scentboard.functions.arrays import using
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of text"
+# By default the parser takes a long string or number for bad syntax. It still refuses nesting a
+# thousand levels deep and keys of over 50,000 characters.
+NO_SIZE_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **NO_SIZE_LIMITS}
+_END_MARK = uuid.uuid4().hex
 
 
 def _with_end_mark(text: Column, item_type: str, end: object) -> Column:
@@ -23,11 +29,15 @@ def _with_end_mark(text: Column, item_type: str, end: object) -> Column:
     return F.from_json(wrapped, f"items array<{item_type}>, flawed string", options)
 
 
+def _second_of_two(items: Column) -> Column:
+    return F.when(F.array_size(items) == 2, F.get(items, 1))
+
+
 def is_json(text: Column) -> Column:
     """Whether the whole text is one JSON value of any kind."""
     return using(
         _with_end_mark(text, "string", _END_MARK),
-        lambda read: read["flawed"].isNull() & F.get(read["items"], 1).eqNullSafe(_END_MARK),
+        lambda read: read["flawed"].isNull() & _second_of_two(read["items"]).eqNullSafe(_END_MARK),
     )
 
 
@@ -40,7 +50,7 @@ def array_of_objects(text: Column, fields: str, text_field: str) -> Column:
 
     def checked(read: Column) -> Column:
         objects = F.get(read["items"], 0)
-        is_whole = F.get(F.get(read["items"], 1), 0)[text_field] == _END_MARK
+        is_whole = F.get(_second_of_two(read["items"]), 0)[text_field] == _END_MARK
         # Spark reads on after a wrong type and after some syntax errors; a second look tells which.
         is_valid = read["flawed"].isNull() | is_json(text)
         return F.when(is_whole & F.forall(objects, F.isnotnull) & is_valid, objects)
@@ -53,9 +63,12 @@ def string_member(text: Column, key: str) -> Column:
     """The string under a top-level key of a valid JSON object; null for anything else.
 
     Spark hands back the JSON text of a member that is not a string, so ``5`` and ``"5"`` look
-    alike. Only a real string is still a string once it is read as a variant.
+    alike. With a space put after every quote, the text is still valid and its strings, keys
+    included, start with a space, which the text of no other value does.
     """
-    member = F.from_json(text, f"`{key}` variant", _STANDARD_JSON)[key]
-    return using(
-        member, lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-    )
+
+    def member(source: Column, name: str) -> Column:
+        return F.from_json(source, f"`{name}` string", _STANDARD_JSON)[name]
+
+    spaced = F.replace(text, F.lit('"'), F.lit('" '))
+    return F.when(member(spaced, f" {key}").startswith(" "), member(text, key))

@@ -1,6 +1,9 @@
 WITH complete AS (
     SELECT record_id, set_no, entry_no, entry.placement, entry.points, entry.faults,
-        floor(${seconds_of entry.time_text} * 100 + 0.5000001) AS hundredths
+        if(${seconds_of entry.time_text} IS NULL, NULL,
+            string_split(replace(entry.time_text, ',', '.'), ':'))::DECIMAL(30, 15)[] AS pieces,
+        round(ifnull(pieces[-3], 0) * 3600 + ifnull(pieces[-2], 0) * 60 + pieces[-1], 2) * 100
+            AS hundredths
     FROM (${entries_of competitions})
     WHERE entry.placement + entry.points + entry.faults + hundredths IS NOT NULL
 )

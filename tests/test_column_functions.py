@@ -46,6 +46,12 @@ def test_clock_hundredths_round_every_half_up(spark):
     assert_gives(spark, clock.clock_hundredths, halves | {"1,0049": 100})
 
 
+def test_clock_hundredths_are_exact_near_a_half_at_any_size(spark):
+    below = dict.fromkeys(["1,0049999999", "1,004" + "9" * 40], 100)
+    large = {"9999999:00:00,005": 3_599_999_640_001, "1" + "0" * 20: 1e22}
+    assert_gives(spark, clock.clock_hundredths, below | large | {",00025:0,": 2, "1::": None})
+
+
 def test_only_real_dates_count(spark):
     leap_day = date(2024, 2, 29)
     bad = ["2023-02-29", "2024-2-9", "24/5/11", "0000-01-01", " 2024-02-29", "2024", "", None]

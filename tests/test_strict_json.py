@@ -3,6 +3,8 @@
 import json
 
 from scentboard.functions import strict_json
+from scentboard.operators import listings
+from tests.support import rows
 from tests.support.comparison import assert_gives
 
 # Made up for the test, and then damaged in every position.
@@ -57,3 +59,17 @@ def test_string_member_takes_only_a_top_level_string(spark):
     strings = {'{"body": "\\u00e5\\/"}': "å/", '{"body": "5"}': "5", '{"body": ""}': ""}
     expected = strings | dict.fromkeys([*others, '[{"body": "x"}]', '{"Body": "x"}'])
     assert_gives(spark, lambda text: strict_json.string_member(text, "body"), expected)
+
+
+def test_a_text_cannot_pass_for_whole_by_imitating_an_end(spark):
+    values = ['{"body":"x"},"end of text"', '{},"end of text"]}', "1]}"]
+    assert_gives(spark, strict_json.is_json, dict.fromkeys(values, False))
+    assert_gives(spark, records, {'[{"url":"a"}],[{"url":"end of text"}]]} garbage': None})
+
+
+def test_size_is_no_syntax_error(spark):
+    assert_gives(spark, strict_json.is_json, {"9" * 5000: True})
+    body = "x" * 25_000_000 + '<a href="?page=r&arr=1">Last</a>'
+    responses = rows.frame(spark, "listing_responses", [rows.response(body)])
+    listed = listings.parse_listings(responses, listings.Site()).first()
+    assert (listed.outcome, [link.link_text for link in listed.links]) == ("ok", ["Last"])

@@ -2,8 +2,11 @@
 
 Both models describe a search by the track record of its dog, class and judge: their mean result in
 the training seasons, shrunk towards the overall mean. A training row's own day is left out of its
-track record, and no result of a held-out season enters any feature. A search that was collected
-many times is learnt from once, so that its copies cannot outweigh the rest.
+track record, and no result of a held-out season enters any feature.
+
+Every training row is fitted, repeats included. Two things keep a search that was collected very
+often from bending the model: its copies share one vote in the track records, and their number is a
+feature, which explains their result. A coming search is taken to be collected once.
 """
 
 import logging
@@ -17,9 +20,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scentboard.operators.performance import exact_median
 from scentboard.operators.selection import dated, having
 from scentboard.operators.skew import look_up
-from scentboard.sources.scratch import materialize, materialize_measured
+from scentboard.schemas import SEARCH_IDENTITY
+from scentboard.sources.scratch import (
+    discard,
+    discarding_intermediates,
+    materialize,
+    materialize_measured,
+    materialize_tidily,
+)
 from scentboard.vocabulary import ANONYMOUS_DOGS, FULL_SCORE, SEARCH_TYPES
 
 log = logging.getLogger(__name__)
@@ -59,7 +70,7 @@ def forecast_full_scores(
     if not (summary["training"] and summary["held_out"]):
         return Forecast(_held_out(examples).withColumn("probability", F.lit(0.5))[columns], {})
 
-    examples = _with_features(examples, summary["mean"])
+    examples = _with_features(examples, summary["voted_mean"])
     log_odds = _fit(LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5), examples)
     scored = _held_out(examples).withColumn("probability", _uncertain(1 / (1 + F.exp(-log_odds))))
 
@@ -92,12 +103,14 @@ def forecast_search_times(
         unknown = F.lit(None).cast("double")
         return Forecast(_held_out(examples).withColumn("predicted_seconds", unknown)[columns], {})
 
-    examples = _with_features(examples, summary["mean"])
+    examples = _with_features(examples, summary["voted_mean"])
     log_time = _fit(LinearRegression(regParam=RIDGE_PENALTY, solver="normal"), examples)
     within_seen = _clamp(log_time, summary["least"], summary["greatest"])
     scored = _held_out(examples).withColumn("predicted_seconds", F.exp(within_seen))
 
-    median = _measure(_training(examples), tid=F.percentile_approx("tid", 0.5))["tid"]
+    with discarding_intermediates(searches.sparkSession):
+        as_one_group = _training(examples).withColumn("fold", F.lit(0))
+        _, median = exact_median(as_one_group, ["fold"], "tid").first()
     quality = _measure(
         scored,
         mean_absolute_error=F.avg(F.abs(F.col("tid") - F.col("predicted_seconds"))),
@@ -114,10 +127,9 @@ def _examples(searches: DataFrame, label: Column, first_held_out: int) -> tuple[
     dog = F.when(name.isin(*ANONYMOUS_DOGS), F.xxhash64("forare", "hund_namn"))
     is_training = F.year("held_on") < first_held_out
     fold = F.when(is_training, F.pmod(F.xxhash64("held_on"), FOLDS))
-    # Training rows are told apart by their content, which makes the copies of a search equal.
-    content = F.xxhash64("comp_id", "datum", "start_position", "placering", "poang", "fel")
     examples = dated(searches.where(F.col("typ_av_sok").isin(*SEARCH_TYPES))).select(
-        F.when(is_training, content).otherwise(F.col("search_id")).alias("search_id"),
+        "search_id",
+        F.xxhash64(*SEARCH_IDENTITY).alias("content"),
         "tid",
         "klass",
         "typ_av_sok",
@@ -126,13 +138,16 @@ def _examples(searches: DataFrame, label: Column, first_held_out: int) -> tuple[
         fold.otherwise(_HELD_OUT_FOLD).alias("fold"),
         label.alias("label"),
     )
+    copies = _training(examples).groupBy("content").agg(F.count("*").alias("copies"))
+    counted = look_up(examples, copies.where(F.col("copies") > 1), "content", how="left")
     known = _known_label()
     return materialize_measured(
-        examples.distinct(),
+        counted.fillna({"copies": 1}).drop("content"),
         "examples",
         training=F.count(known),
         held_out=F.count("*") - F.count(known),
         mean=F.avg(known),
+        voted_mean=F.sum(known * _vote()) / F.sum(_vote()),
         least=F.min(known),
         greatest=F.max(known),
     )
@@ -142,6 +157,10 @@ def _known_label() -> Column:
     return F.when(F.col("fold") != _HELD_OUT_FOLD, F.col("label"))
 
 
+def _vote() -> Column:
+    return F.when(F.col("fold") != _HELD_OUT_FOLD, 1 / F.col("copies"))
+
+
 def _training(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("fold") != _HELD_OUT_FOLD)
 
@@ -152,9 +171,9 @@ def _held_out(examples: DataFrame) -> DataFrame:
 
 def _track_records(examples: DataFrame, key: Sequence[str], mean: float) -> DataFrame:
     """Per key and fold, the shrunk mean deviations in the other folds, as the list ``record``."""
-    known = _known_label()
     cells = examples.groupBy(*key, "fold").agg(
-        F.count(known).alias("count"), F.coalesce(F.sum(known - mean), F.lit(0.0)).alias("excess")
+        F.coalesce(F.sum(_vote()), F.lit(0.0)).alias("count"),
+        F.coalesce(F.sum(_vote() * (_known_label() - mean)), F.lit(0.0)).alias("excess"),
     )
 
     def shrunk_mean(columns: Sequence[str]) -> Column:
@@ -169,11 +188,18 @@ def _track_records(examples: DataFrame, key: Sequence[str], mean: float) -> Data
 
 
 def _with_features(examples: DataFrame, mean: float) -> DataFrame:
-    described = examples.withColumn("features", F.array())
-    for key in TRACK_RECORD_KEYS:
-        described = look_up(described, _track_records(examples, key, mean), *key, "fold")
-        described = described.withColumn("features", F.concat("features", "record")).drop("record")
-    return materialize(described["search_id", "tid", "fold", "label", "features"], "features")
+    """Replace the stored examples by a table with their ``features``."""
+
+    def describe() -> DataFrame:
+        rows = examples.withColumn("features", F.array(F.col("copies").cast("double") - 1))
+        for key in TRACK_RECORD_KEYS:
+            rows = look_up(rows, _track_records(examples, key, mean), *key, "fold")
+            rows = rows.withColumn("features", F.concat("features", "record")).drop("record")
+        return rows["search_id", "tid", "fold", "label", "features"]
+
+    described = materialize_tidily(examples.sparkSession, "features", describe)
+    discard(examples)
+    return described
 
 
 def _fit(learner: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scentboard.functions.means import mean_of_tallies, points_tally
 from scentboard.operators.selection import having, of_named_dogs
 from scentboard.operators.skew import look_up
-from scentboard.sources.scratch import materialize, materialize_measured
+from scentboard.sources.scratch import discard, materialize, materialize_measured
 from scentboard.vocabulary import SEARCH_TYPES, UNKNOWN_JUDGE
 
 PENALTY = 10.0
@@ -94,9 +94,8 @@ def _solve_judges(cells: DataFrame, penalty: float, tolerance: float) -> DataFra
     residual, direction, response, diagonal = map(
         F.col, ("residual", "direction", "response", "diagonal")
     )
-    judges = materialize(_judge_equations(cells, penalty), "judges").withColumns(
-        {"effect": F.lit(0.0), "direction": residual / diagonal}
-    )
+    stored = materialize(_judge_equations(cells, penalty), "judges")
+    judges = stored.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
     for _ in range(MAX_ITERATIONS):
         judges, sums = materialize_measured(
             _with_response(judges, cells, penalty),
@@ -108,6 +107,8 @@ def _solve_judges(cells: DataFrame, penalty: float, tolerance: float) -> DataFra
             overlap=F.sum(residual * response / diagonal),
             response_size=F.sum(response * response / diagonal),
         )
+        discard(stored)
+        stored = judges
         if (sums["error"] or 0.0) <= tolerance:
             return judges.select("judge", "effect")
         step = sums["size"] / sums["curvature"]

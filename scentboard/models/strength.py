@@ -3,65 +3,70 @@
 Every two dogs of a competition meet, but no meeting ever becomes a row. Wins follow from a dog's
 rank in its field. The update of a strength ``s`` (Hunter, "MM algorithms for generalized
 Bradley-Terry models", 2004) needs the sum of ``1 / (s + t)`` over the strengths ``t`` of its
-opponents. That sum, here called *pressure*, is computed from a bounded summary of each field.
+opponents, here called *pressure*.
+
+A field of any size is summarised by its pressure on a few dozen probe strengths ``p``, and the
+pressure on each dog is interpolated from those. With ``r(x)`` the product of ``(x - p) / (x + p)``
+over the probes, the relative error in each term is exactly ``r(s) r(t)``. The probes are placed so
+that this is below the rounding error of a double (Beckermann and Townsend, "On the singular values
+of matrices with displacement structure", 2017). The summary consists of plain sums, so the work is
+linear in a field's size, and a field can be spread over any number of tasks.
 """
 
-from functools import reduce
+import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scentboard.functions.arrays import using
+from scentboard.functions.arrays import constant_array
 from scentboard.operators.meetings import final_places
 from scentboard.operators.ordered import with_running_total
 from scentboard.operators.skew import look_up
-from scentboard.sources.scratch import materialize, materialize_measured
+from scentboard.sources.scratch import (
+    discard,
+    materialize,
+    materialize_measured,
+    materialize_tidily,
+)
 
 ITERATIONS = 20
+RELATIVE_ERROR = 2.0**-52
 
-# A field of up to this many dogs is summarised by the list of its strengths.
-LISTED_FIELD_SIZE = 512
-
-# In a larger field strengths are put in bands, two to a doubling, so each lies within 19% of its
-# band's centre. Twenty terms of a series then leave an error near the rounding error of a double.
-BANDS_PER_DOUBLING = 2
-SERIES_TERMS = 20
-
-ITERATIONS_PER_WRITE = 4
+# About how many starts a task works on at a time, in a bucket of whole fields and parts of fields.
+BUCKET_STARTS = 200_000
 
 
 def strength_ratings(
-    searches: DataFrame, iterations: int = ITERATIONS, listed_field_size: int = LISTED_FIELD_SIZE
+    searches: DataFrame, iterations: int = ITERATIONS, bucket_starts: int = BUCKET_STARTS
 ) -> DataFrame:
     """Each dog's ``meetings``, ``wins`` (a draw is half a win) and ``strength``.
 
     All start at 1. Every dog also has one won and one lost meeting with an imagined dog of strength
     1, which keeps the unbeaten finite and the winless above 0.
     """
-    places = materialize(final_places(searches), "places")
-    dogs = _records(places).withColumn("dog_id", F.monotonically_increasing_id())
-    dogs = materialize(dogs, "dogs")
-    is_large = F.col("field_size") > listed_field_size
-    starts, measured = materialize_measured(
-        look_up(places, dogs, "dog").select("comp_id", "dog_id", "field_size"),
-        "starts",
-        in_large_fields=F.count_if(is_large),
-    )
 
-    ratings = dogs.select("dog_id", "wins", F.lit(1.0).alias("strength"))
-    updated = (F.col("wins") + 1) / (2 / (F.max("strength") + 1) + F.sum("pressure"))
-    for done in range(1, iterations + 1):
-        entrants = look_up(starts, ratings, "dog_id")
-        pressures = _pressure_from_list(entrants.where(~is_large))
-        if measured["in_large_fields"]:
-            pressures = pressures.unionByName(_pressure_from_series(entrants.where(is_large)))
-        ratings = pressures.groupBy("dog_id", "wins").agg(updated.alias("strength"))
-        if measured["in_large_fields"] or done % ITERATIONS_PER_WRITE == 0:
-            ratings = materialize(ratings, "ratings")
-
-    return dogs.join(ratings.drop("wins"), "dog_id").select(
-        F.col("dog").alias("stamtavlenamn"), "meetings", "wins", "strength"
-    )
+    def compute() -> DataFrame:
+        places, measured = materialize_measured(
+            final_places(searches), "places", starts=F.count("*"), largest=F.max("field_size")
+        )
+        dogs = _records(places).withColumn("dog_id", F.monotonically_increasing_id())
+        dogs = materialize(dogs, "dogs")
+        parts = F.ceil(F.col("field_size") / bucket_starts)
+        part = F.xxhash64("comp_id", F.pmod(F.xxhash64("dog"), parts))
+        bucket = F.pmod(part, F.lit(measured["starts"] // bucket_starts + 1))
+        starts = look_up(places, dogs, "dog").select(
+            "comp_id", "dog_id", bucket.alias("bucket"), (parts > 1).alias("is_spread")
+        )
+        any_spread = (measured["largest"] or 0) > bucket_starts
+        ratings = _iterate(dogs, materialize(starts, "starts"), any_spread, iterations)
+        return dogs.join(ratings.drop("wins"), "dog_id").select(
+            F.col("dog").alias("stamtavlenamn"), "meetings", "wins", "strength"
+        )
+
+    return materialize_tidily(searches.sparkSession, "strengths", compute)
 
 
 def _records(places: DataFrame) -> DataFrame:
@@ -75,72 +80,75 @@ def _records(places: DataFrame) -> DataFrame:
     )
 
 
-def _with_pressure(entrants: DataFrame, whole_field: Column) -> DataFrame:
-    """``whole_field`` sums over all dogs of the field; a dog does not meet itself."""
-    pressure = whole_field - 1 / (2 * F.col("strength"))
-    return entrants.select("dog_id", "wins", "strength", pressure.alias("pressure"))
-
-
-def _pressure_from_list(entrants: DataFrame) -> DataFrame:
-    field = Window.partitionBy("comp_id")
-    beside_field = entrants.withColumn("strengths", F.collect_list("strength").over(field))
-    total = F.aggregate(
-        "strengths", F.lit(0.0), lambda so_far, other: so_far + 1.0 / (F.col("strength") + other)
-    )
-    return _with_pressure(beside_field, total)
-
-
-def _pressure_from_series(entrants: DataFrame) -> DataFrame:
-    """Work that is linear in the field's size, and aggregated before any shuffle.
-
-    A strength is written as ``centre * (1 - offset)``. The dogs of a band act on the others through
-    the sums of the powers of their offsets, and feel the whole field as one polynomial in their own
-    offset, as in the fast multipole method.
-    """
-    strength, offset = F.col("strength"), F.col("offset")
-    band = F.rint(F.log2(strength) * BANDS_PER_DOUBLING).cast("int")
-    banded = entrants.withColumn("band", band)
-    banded = banded.withColumn("offset", 1 - strength / _centre(F.col("band")))
-
-    moments = F.array(*[F.sum(F.pow(offset, power)) for power in range(SERIES_TERMS)])
-    polynomials = (
-        banded.groupBy("comp_id", "band")
-        .agg(moments.alias("moments"))
-        .groupBy("comp_id")
-        .agg(F.collect_list(F.struct("band", "moments")).alias("bands"))
-        .withColumn("band", F.explode("bands.band"))
-        .select("comp_id", "band", _polynomial(F.col("band"), F.col("bands")).alias("polynomial"))
-    )
-    highest_first = [F.col("polynomial")[power] for power in reversed(range(SERIES_TERMS))]
-    total = reduce(lambda rest, coefficient: rest * offset + coefficient, highest_first)
-    return _with_pressure(look_up(banded, polynomials, "comp_id", "band"), total)
-
-
-def _centre(band: Column) -> Column:
-    return F.pow(F.lit(2.0), band / BANDS_PER_DOUBLING)
-
-
-def _polynomial(own_band: Column, bands: Column) -> Column:
-    """The coefficients of the pressure on a dog of ``own_band``, by powers of its offset.
-
-    For ``s = a (1 - e)`` and ``t = c (1 - d)``, ``1 / (s + t)`` is the sum over all ``j`` and ``k``
-    of ``binomial(j + k, j) * (a e) ** j * (c d) ** k / (a + c) ** (j + k + 1)``.
-    """
-    a = _centre(own_band)
-
-    def add_band(coefficients: Column, other: Column) -> Column:
-        c = _centre(other["band"])
-
-        def part(j: Column, share: Column) -> Column:
-            def horner_step(rest: Column, k: Column) -> Column:
-                return other["moments"][k] + rest * (1 - share) * (j + k + 1) / (k + 1)
-
-            downwards = F.sequence(SERIES_TERMS - 1 - j, F.lit(0))
-            return F.aggregate(downwards, F.lit(0.0), horner_step) * F.pow(share, j) / (a + c)
-
-        return using(
-            a / (a + c),
-            lambda share: F.transform(coefficients, lambda so_far, j: so_far + part(j, share)),
+def _iterate(dogs: DataFrame, starts: DataFrame, any_spread: bool, iterations: int) -> DataFrame:
+    ratings = dogs.select("dog_id", "wins", F.lit(1.0).alias("strength"))
+    updated = (F.col("wins") + 1) / (2 / (F.max("strength") + 1) + F.sum("pressure"))
+    span = {"weakest": 1.0, "strongest": 1.0}
+    for _ in range(iterations):
+        previous, probes = ratings, _probes(span["weakest"] or 1.0, span["strongest"] or 1.0)
+        rows = look_up(starts, ratings, "dog_id")
+        if any_spread:
+            rows = rows.unionByName(_totals_across_buckets(rows, probes), allowMissingColumns=True)
+        pressures = rows.groupBy("bucket").applyInArrow(
+            _pressures(probes), "dog_id bigint, wins double, strength double, pressure double"
         )
-
-    return F.aggregate(bands, F.array_repeat(F.lit(0.0), SERIES_TERMS), add_band)
+        ratings, span = materialize_measured(
+            pressures.groupBy("dog_id", "wins").agg(updated.alias("strength")),
+            "ratings",
+            weakest=F.min("strength"),
+            strongest=F.max("strength"),
+        )
+        discard(previous)
+    return ratings
+
+
+def _totals_across_buckets(entrants: DataFrame, probes: list[float]) -> DataFrame:
+    """For each bucket with a part of a field, the whole field's ``total`` on every probe."""
+    spread = entrants.where("is_spread")
+    probed = spread.select("*", F.posexplode(constant_array(probes)).alias("probe_no", "probe"))
+    total = F.sum(1 / (F.col("strength") + F.col("probe"))).alias("total")
+    totals = probed.groupBy("comp_id", "probe_no").agg(total)
+    return totals.join(spread.select("comp_id", "bucket").distinct(), "comp_id")
+
+
+def _pressures(probes: list[float]) -> Callable[[pa.Table], pa.Table]:
+    """What a task does with a bucket: sum on the probes, then apply the barycentric formula."""
+    weights = [
+        2 * probe * math.prod((probe + p) / (probe - p) for p in probes if p != probe)
+        for probe in probes
+    ]
+
+    # Defined in here so that it is shipped by value and executors need not import this package.
+    def in_bucket(rows: pa.Table) -> pa.Table:
+        entrants = rows.filter(rows["dog_id"].is_valid())
+        strengths = entrants["strength"].to_numpy()
+        fields, field_of = np.unique(entrants["comp_id"].to_numpy(), return_inverse=True)
+        sums = np.array([np.bincount(field_of, 1 / (strengths + probe)) for probe in probes])
+        for total in rows.filter(rows["dog_id"].is_null()).to_pylist():
+            sums[total["probe_no"], fields.searchsorted(total["comp_id"])] = total["total"]
+
+        product, terms = 1.0, 0.0
+        for probe, weight, on_probe in zip(probes, weights, sums):
+            # The tiny addend shows only where a strength equals a probe, and there it cancels out.
+            gap = strengths - probe + 1e-100
+            product = product * gap / (strengths + probe)
+            terms = terms + weight * on_probe[field_of] / gap
+        # The field includes the dog, which does not meet itself.
+        pressure = pa.array(product * terms - 1 / (2 * strengths))
+        return entrants.select(["dog_id", "wins", "strength"]).append_column("pressure", pressure)
+
+    return in_bucket
+
+
+def _probes(weakest: float, strongest: float) -> list[float]:
+    """Zolotarev's points for these strengths, by Wachspress's formula, which needs a wide range."""
+    low, high = min(weakest, 1 / 16), max(strongest, 16)
+    count = math.ceil(math.log(4 / RELATIVE_ERROR) * math.log(4 * high / low) / math.pi**2)
+    nome = (low / high / 4) ** 2
+
+    def probe(share: float) -> float:
+        above = 1 + nome ** (1 - share) + nome ** (1 + share)
+        below = 1 + nome**share + nome ** (2 - share)
+        return math.sqrt(low * high) * nome ** (share / 2 - 1 / 4) * above / below
+
+    return [probe((number + 0.5) / count) for number in range(count)]

@@ -7,6 +7,7 @@ from math import ceil, floor
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from scentboard.models import clusters, forecasts, judge_effects, strength
@@ -64,13 +65,38 @@ def test_estimated_quantiles_are_within_a_percentage_point(spark, tables):
         assert bisect_left(group, seconds) <= ceil(count * (pct + 1) / 100)
 
 
-def test_the_series_for_large_fields_is_as_exact_as_pairing(spark, messy_tables):
-    ratings = strength.strength_ratings(read_searches(spark, messy_tables), listed_field_size=4)
-    _, paired = run_sql(sql_of("dog_strength_ratings"), messy_tables)
-    assert_rows(ratings, paired, tolerance=1e-12)
+@pytest.mark.parametrize(("iterations", "bucket_starts"), [(20, strength.BUCKET_STARTS), (4, 25)])
+def test_strengths_equal_a_loop_over_all_meetings_in_fields_of_any_size(
+    spark, scratch_tables, iterations, bucket_starts
+):
+    draw = np.random.default_rng(1)
+    fields = [draw.choice(2000, size, replace=False) for size in (2, 30, 30, 2000)]
+    places = [draw.integers(0, len(dogs), len(dogs)) for dogs in fields]
+    meetings, wins, strengths = np.zeros(2000, int), np.zeros(2000), np.ones(2000)
+    for dogs, place in zip(fields, places):
+        meetings[dogs] += len(dogs) - 1
+        wins[dogs] += (np.sign(place - place[:, None]) + 1).sum(axis=1) / 2 - 0.5
+    for _ in range(iterations):
+        pressure = 2 / (strengths + 1)
+        for dogs in fields:
+            terms = 1 / (strengths[dogs, None] + strengths[dogs])
+            pressure[dogs] += terms.sum(axis=1, where=~np.eye(len(dogs), dtype=bool))
+        strengths = (wins + 1) / pressure
 
+    searches = [
+        rows.search(comp_id=comp_id, stamtavlenamn=str(dog), placering=place)
+        for comp_id, field in enumerate(zip(fields, places))
+        for dog, place in zip(*field)
+    ]
+    frame = rows.frame(spark, "participants", searches)
+    ratings = strength.strength_ratings(frame, iterations, bucket_starts)
+    got = ratings.orderBy(F.col("stamtavlenamn").cast("int")).toPandas()
+    assert (list(got["meetings"]), list(got["wins"])) == (list(meetings), list(wins))
+    np.testing.assert_allclose(got["strength"], strengths, rtol=1e-12)
+    assert len(scratch_tables()) == 1
 
-def test_judge_effects_equal_the_direct_solution(spark, tables):
+
+def test_judge_effects_equal_the_direct_solution(spark, tables, scratch_tables):
     _, judged = run_sql(
         f"""SELECT stamtavlenamn, domare, poang FROM participants
             WHERE typ_av_sok IN {SEARCH_TYPES} AND poang IS NOT NULL
@@ -86,9 +112,35 @@ def test_judge_effects_equal_the_direct_solution(spark, tables):
         for name, count, total, effect in zip(design.columns, x.sum(axis=0), x.T @ y, effects)
     ]
     assert_rows(judge_effects.adjusted_points(read_searches(spark, tables)), expected)
+    assert [name.split("-")[0] for name in scratch_tables()] == ["judges", "pairings"]
+
+
+@pytest.fixture
+def fitted_rows(monkeypatch):
+    """The number of rows that each regression is given."""
+    counts, fit = [], Estimator.fit
+
+    def counting(learner, training):
+        counts.append(training.count())
+        return fit(learner, training)
+
+    monkeypatch.setattr(Estimator, "fit", counting)
+    return counts
 
 
-def test_full_scores_are_forecast_better_than_by_a_constant(realistic):
+@pytest.fixture
+def training(data_dir):
+    columns, earlier = run_sql(
+        f"""SELECT poang, tid FROM participants
+            WHERE typ_av_sok IN {SEARCH_TYPES} AND poang IS NOT NULL
+                AND regexp_matches(datum, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                AND try_cast(datum[:10] AS DATE) < DATE '2025-01-01'""",
+        data_dir / "sf0.01",
+    )
+    return pd.DataFrame(earlier, columns=columns)
+
+
+def test_full_scores_are_forecast_better_than_by_a_constant(realistic, training, fitted_rows):
     forecast = forecasts.forecast_full_scores(realistic)
     scored = forecast.predictions.toPandas()
     full, ranks = scored["full_score"], scored["probability"].rank()
@@ -97,14 +149,24 @@ def test_full_scores_are_forecast_better_than_by_a_constant(realistic):
     assert forecast.quality["area_under_roc"] == pytest.approx(area, abs=0.002)
     assert forecast.quality["log_loss"] < 0.95 * forecast.quality["constant_log_loss"]
 
+    assert fitted_rows == [len(training)]
+    share = (training["poang"] >= 25).mean()
+    constant = -np.log(np.where(full, share, 1 - share)).mean()
+    assert forecast.quality["constant_log_loss"] == pytest.approx(constant, rel=1e-9)
+
 
-def test_times_are_forecast_better_than_by_the_median(realistic):
+def test_times_are_forecast_better_than_by_the_median(realistic, training, fitted_rows):
     forecast = forecasts.forecast_search_times(realistic)
     scored = forecast.predictions.toPandas()
     error = (scored["tid"] - scored["predicted_seconds"]).abs().mean()
     assert forecast.quality["mean_absolute_error"] == pytest.approx(error)
     assert error < 0.9 * forecast.quality["constant_mean_absolute_error"]
 
+    times = training.query("poang >= 25 and tid > 0")["tid"]
+    assert fitted_rows == [len(times)]
+    constant = (scored["tid"] - times.median()).abs().mean()
+    assert forecast.quality["constant_mean_absolute_error"] == pytest.approx(constant, rel=1e-9)
+
 
 def test_a_flood_of_copies_does_not_bend_the_forecast(realistic):
     one = realistic.where("typ_av_sok = 'Fordon' AND poang = 25 AND datum LIKE '2023-05-__'")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentboard.operators.skew import look_up
-from scentboard.sources.scratch import materialize, materialize_measured
+from scentboard.sources.scratch import discard, materialize, materialize_measured
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -26,14 +26,20 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
         contractions.append(leaders)
         one_direction = edges.where(F.col("node") < F.col("neighbour"))
         merged = _follow(_follow(one_direction, "node", leaders), "neighbour", leaders)
-        edges, remaining = _both_directions(merged)
+        contracted, remaining = _both_directions(merged)
+        discard(edges)
+        edges = contracted
+    discard(edges)
 
     labelled = rows.withColumn("component", F.col(node))
     if not contractions:
         return labelled
-    final = contractions.pop()
-    for leaders in reversed(contractions):
+    *earlier, final = contractions
+    for leaders in reversed(earlier):
         final = _follow(leaders, "leader", final)
+    if earlier:
+        final = materialize(final, "leaders")
+        discard(*contractions)
     return _follow(labelled, "component", final)
 
 

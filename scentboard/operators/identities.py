@@ -69,8 +69,9 @@ def resolve_dogs(searches: DataFrame) -> DataFrame:
     Two names are linked if one handler occurs with both and their normal forms are at most one
     typing error apart. A dog is all names connected by such links.
     """
-    teams = _teams(of_named_dogs(searches)).withColumn("form", normal_form(_NAME))
-    teams = materialize(teams, "teams")
+    teams = materialize(_teams(of_named_dogs(searches)), "teams")
+    spellings = materialize(_names_in(teams).withColumn("form", normal_form(_NAME)), "names")
+    teams = look_up(teams, spellings.select(_NAME, "form"), _NAME)
 
     # One name stands for all that share a handler and a form, so those need no links among them.
     forms = _with_handler(teams).groupBy("forare", "form").agg(F.min(_NAME).alias("stand_in"))
@@ -78,7 +79,7 @@ def resolve_dogs(searches: DataFrame) -> DataFrame:
     near = one_edit_pairs(forms, "form", within=["forare"], spanning=True)
     near_form = near.select("a.stand_in", "b.stand_in")
 
-    names = with_component(_names_in(teams), _NAME, links=same_form.union(near_form))
+    names = with_component(spellings.drop("form"), _NAME, links=same_form.union(near_form))
     names = materialize(names, "names")
     dogs = names.groupBy("component").agg(
         _most_used_name().alias("dog_name"),

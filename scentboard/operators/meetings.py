@@ -1,15 +1,19 @@
 """Dogs that have met: two dogs meet once in each competition where both have a final place."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentboard.operators.selection import having, of_named_dogs
 from scentboard.operators.skew import look_up
-from scentboard.sources.scratch import materialize
+from scentboard.sources.scratch import materialize, materialize_tidily
 from scentboard.vocabulary import TOTAL
 
 DOGS_PER_TILE = 128
 
+_START = ("comp_id", "dog_id", "place", "field_size", "dog_starts")
+
 
 def final_places(searches: DataFrame) -> DataFrame:
     """One row per competition and ``dog``: its best ``place`` in the total, and ``field_size``."""
@@ -24,63 +28,100 @@ def final_places(searches: DataFrame) -> DataFrame:
 
 
 def head_to_head(searches: DataFrame, dogs_per_tile: int = DOGS_PER_TILE) -> DataFrame:
-    """Meetings, wins and draws of every two dogs that have met at least twice.
+    """Meetings, wins and draws of every two dogs that have met at least twice."""
 
-    Two dogs that met twice must have met in a competition that is not the largest of either. So
-    each dog's largest competition is set aside while pairs are found (prefix filtering), and is
-    looked up afterwards for those pairs alone. The result is exact, yet the largest field is never
-    paired up, and any other only among dogs that have also started in a larger one.
-    """
+    def compute() -> DataFrame:
+        dogs, starts = numbered_starts(searches)
+        lead = F.col("lead")
+        pairs = (
+            candidate_meetings(starts, dogs_per_tile)
+            .distinct()
+            .groupBy("one", "other")
+            .agg(
+                F.count("*").alias("meetings"),
+                F.count_if(lead > 0).alias("one_wins"),
+                F.count_if(lead < 0).alias("other_wins"),
+                F.count_if(lead == 0).alias("draws"),
+            )
+            .where(F.col("meetings") >= 2)
+        )
+        for side in ("one", "other"):
+            named = look_up(pairs, dogs.select(F.col("dog_id").alias(side), "dog"), side)
+            record = F.struct("dog", F.col(f"{side}_wins").alias("wins"))
+            pairs = named.withColumn(side, record).drop("dog")
+        a, b = F.least("one", "other"), F.greatest("one", "other")
+        in_name_order = pairs.select(a["dog"], b["dog"], "meetings", a["wins"], b["wins"], "draws")
+        return in_name_order.toDF("dog_a", "dog_b", "meetings", "wins_a", "wins_b", "draws")
+
+    return materialize_tidily(searches.sparkSession, "head-to-head", compute)
+
+
+def numbered_starts(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each dog's ``dog_id`` and number of ``dog_starts``, and the final places under those ids."""
     places = materialize(final_places(searches), "places")
-    largest = places.groupBy("dog").agg(
-        F.max(F.struct("field_size", "comp_id", "place")).alias("largest")
-    )
-    smaller = look_up(places, largest, "dog").where(F.col("comp_id") != F.col("largest.comp_id"))
-
-    lead = F.col("lead_of_a")
-    results = {"wins_a": lead > 0, "wins_b": lead < 0, "draws": lead == 0}
-    pairs = (
-        _meetings(smaller, dogs_per_tile)
-        .groupBy("dog_a", "dog_b", "comp_id", "aside_by_a", "aside_place")
-        .agg(*[F.count_if(result).alias(name) for name, result in results.items()])
-    )
+    dogs = places.groupBy("dog").agg(F.count("*").alias("dog_starts"))
+    dogs = materialize(dogs.withColumn("dog_id", F.monotonically_increasing_id()), "dogs")
+    return dogs, materialize(look_up(places, dogs, "dog").drop("dog"), "starts")
 
-    by_a = F.col("aside_by_a")
-    other_dog = F.when(by_a, F.col("dog_b")).otherwise(F.col("dog_a"))
-    other_behind = F.col("place") - F.col("aside_place")
-    return (
-        look_up(pairs.withColumn("dog", other_dog), places, "comp_id", "dog", how="left")
-        .withColumn("lead_of_a", F.when(by_a, other_behind).otherwise(-other_behind))
-        .withColumns(
-            {name: F.col(name) + F.when(result, 1).otherwise(0) for name, result in results.items()}
-        )
-        .withColumn("meetings", F.col("wins_a") + F.col("wins_b") + F.col("draws"))
-        .where(F.col("meetings") >= 2)
-        .select("dog_a", "dog_b", "meetings", *results)
-    )
 
+def candidate_meetings(starts: DataFrame, per_tile: int = DOGS_PER_TILE) -> DataFrame:
+    """Meetings, some repeated, among which are all of any two dogs that have met twice.
 
-def _meetings(places: DataFrame, dogs_per_tile: int) -> DataFrame:
-    """The meetings among ``places``, each with the one competition that is still to be looked up.
+    Two such dogs and two of their competitions form a cycle of four, and each cycle is sought from
+    its corner with the most starts (Chiba and Nishizeki, "Arboricity and subgraph listing
+    algorithms", 1985). A start thus costs the lesser of its dog's starts and its field's size: a
+    busy dog is paired only in small fields, and a large field only among dogs that are known to
+    share another competition.
+    """
+    dog_leads = F.col("dog_starts") > F.col("field_size")
+    busy, by_starts = starts.where(dog_leads), ["dog_starts", "dog_id"]
+    of_busy_dogs = _pairs(busy, starts, ["comp_id"], "field_size", by_starts, per_tile)
+    circles = materialize(_circles(starts.where(~dog_leads), starts, per_tile), "circles")
+    in_circles = _pairs(circles, circles, ["comp_id", "circle"], "size", by_starts, per_tile)
+    meeting = [
+        "comp_id",
+        F.col("high.dog_id").alias("one"),
+        F.col("low.dog_id").alias("other"),
+        (F.col("low.place") - F.col("high.place")).alias("lead"),
+    ]
+    return of_busy_dogs.select(*meeting).union(in_circles.select(*meeting))
+
+
+def _circles(in_large_fields: DataFrame, starts: DataFrame, per_tile: int) -> DataFrame:
+    """Starts by ``circle``: ``size`` dogs of one competition that all share one other.
 
-    Of the two competitions set aside, the dogs can only share the smaller. Large fields are cut
-    into tiles, which a shuffle join spreads over many tasks.
+    Where a field's circles overlap so much that they have more pairs than it has, they are merged.
     """
-    tiles = F.ceil(F.col("field_size") / dogs_per_tile)
-    entrant = F.struct("dog", "place", "largest")
-    own_tile, every_tile = F.pmod(F.xxhash64("dog"), tiles), F.sequence(F.lit(0), tiles - 1)
-    firsts = places.select("comp_id", own_tile.alias("tile"), entrant.alias("a"))
-    seconds = places.select("comp_id", F.explode(every_tile).alias("tile"), entrant.alias("b"))
-    aside = F.least("a.largest", "b.largest")
-    return (
-        firsts.join(seconds.hint("merge"), ["comp_id", "tile"])
-        .where(F.col("a.dog") < F.col("b.dog"))
-        .select(
-            F.col("a.dog").alias("dog_a"),
-            F.col("b.dog").alias("dog_b"),
-            (F.col("b.place") - F.col("a.place")).alias("lead_of_a"),
-            aside["comp_id"].alias("comp_id"),
-            (F.col("a.largest") <= F.col("b.largest")).alias("aside_by_a"),
-            aside["place"].alias("aside_place"),
-        )
-    )
+    by_size = ["field_size", "comp_id"]
+    links = _pairs(in_large_fields, starts, ["dog_id"], "dog_starts", by_size, per_tile)
+    links = links.select(F.array("high.comp_id", "low.comp_id").alias("circle"), "high", "low")
+    sizes = links.groupBy("circle").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    both_starts = F.inline(F.array("high", "low"))
+    members = look_up(links, sizes, "circle").select("circle", "size", both_starts)
+    members = materialize(members, "circle-members")
+
+    work = members.groupBy("comp_id").agg(F.sum("size").alias("work"))
+    merged = F.col("work") > F.col("field_size") ** 2
+    circle = F.when(merged, F.array()).otherwise(F.col("circle")).alias("circle")
+    size = F.when(merged, F.col("field_size")).otherwise(F.col("size")).alias("size")
+    return look_up(members, work, "comp_id").select(*_START, circle, size).distinct()
+
+
+def _pairs(
+    highs: DataFrame,
+    lows: DataFrame,
+    group: Sequence[str],
+    size: str,
+    rank: Sequence[str],
+    per_tile: int,
+) -> DataFrame:
+    """Each row of ``highs`` with the rows of ``lows`` in its group that are lower in ``rank``.
+
+    Groups of a large ``size`` are cut into tiles, which a shuffle join spreads over many tasks.
+    """
+    tiles = F.ceil(F.col(size) / per_tile)
+    own_tile, every_tile = F.pmod(F.xxhash64(*rank), tiles), F.sequence(F.lit(0), tiles - 1)
+    row = F.struct(*rank, *(name for name in _START if name not in rank))
+    firsts = highs.select(*group, F.explode(every_tile).alias("tile"), row.alias("high"))
+    seconds = lows.select(*group, own_tile.alias("tile"), row.alias("low"))
+    return firsts.join(seconds.hint("merge"), [*group, "tile"]).where(F.col("high") > F.col("low"))

@@ -2,13 +2,16 @@
 
 Two texts differ by one replaced character exactly if dropping the same position from both leaves
 the same text, and by one insertion exactly if dropping a character from one gives the other. So
-equality joins on the shortened texts find all such pairs and no others. Only hashes are shuffled,
-and each match is then verified on the texts.
+equality joins on the shortened texts find all such pairs and no others.
+
+A text is hashed as the XOR of a number for each character in its position. The hashes of all its
+shortened forms then follow from one running XOR, so the work is linear in its length. Only hashes
+are joined, and each match is verified on the texts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scentboard.operators.skew import look_up
@@ -24,40 +27,74 @@ def one_edit_pairs(
     ``b``, the text of ``a`` being the first by code point. With ``spanning``, texts that differ in
     the same position are paired with only one of them, which is enough to connect them all.
     """
-    row = F.struct(text, *[name for name in items.columns if name != text]).alias("row")
-    hashed = materialize(items.select(F.xxhash64(*within, text).alias("whole"), row), "texts")
-
-    shortened = _shortened(hashed.select("whole", "row.*"), text, within)
-    partners = hashed.toDF("partner", "other")
-    rests = shortened.select("whole", F.col("rest").alias("partner"))
-    inserted = look_up(rests, partners, "partner", how="left_semi")
-    candidates = _replacements(shortened, spanning).unionByName(inserted)
+    numbered = items.select(
+        F.monotonically_increasing_id().alias("item"),
+        _hash(text, within, first_position=0).alias("whole"),
+        _hash(text, within, first_position=-1).alias("moved_up"),
+        F.struct(text, *[name for name in items.columns if name != text]).alias("row"),
+    )
+    texts = materialize(numbered, "texts")
+    shortened = _shortened(texts, F.col("row")[text])
+    candidates = _replacements(shortened, spanning).unionByName(_insertions(shortened, texts))
 
-    matches = look_up(look_up(candidates, partners, "partner"), hashed, "whole")
+    rows = texts.select("item", "row")
+    matches = look_up(look_up(candidates, rows.toDF("partner", "other"), "partner"), rows, "item")
     row, other = F.col("row"), F.col("other")
-    verified = matches.where(F.levenshtein(row[text], other[text], 1) == 1)
+    rest = F.when(F.col("replaced"), _without_position(other[text])).otherwise(other[text])
+    verified = matches.where(_without_position(row[text]) == rest)
     for name in within:
         verified = verified.where(row[name] == other[name])
-    return verified.select(F.least(row, other), F.greatest(row, other)).toDF("a", "b").distinct()
+    return verified.select(F.least(row, other).alias("a"), F.greatest(row, other).alias("b"))
+
+
+def _characters(text: Column | str) -> Column:
+    return F.array_remove(F.split(text, ""), "")
+
+
+def _hash(text: str, within: Sequence[str], first_position: int) -> Column:
+    parts = F.transform(_characters(text), lambda one, at: F.xxhash64(one, at + first_position))
+    return F.aggregate(parts, F.xxhash64(F.lit(0), *within), lambda a, b: a.bitwiseXOR(b))
 
 
-def _shortened(texts: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
-    """Per text and ``position``, two hashes of what is left without the character there."""
-    at = F.col("position")
-    rest = [*within, F.concat(F.left(text, at - 1), F.substr(text, at + 1))]
-    return (
-        texts.where(F.col(text) != "")
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .select(F.xxhash64(*rest).alias("rest"), F.hash(*rest).alias("check"), at, "whole")
+def _without_position(text: Column) -> Column:
+    return F.concat(F.left(text, "position"), F.substr(text, F.col("position") + 2))
+
+
+def _shortened(texts: DataFrame, text: Column) -> DataFrame:
+    """Per text and ``position`` from 0, the hash of the ``rest`` without the character there.
+
+    The texts are shuffled before they are split, so the window over each needs no other shuffle.
+    """
+    characters = texts.repartition("item").select(
+        "item", "moved_up", F.posexplode(_characters(text)).alias("position", "character")
     )
+    in_place = F.xxhash64("character", "position")
+    move = in_place.bitwiseXOR(F.xxhash64("character", F.col("position") - 1))
+    in_order = Window.partitionBy("item").orderBy("position")
+    moved_back = F.bit_xor(move).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return characters.select(
+        "item",
+        "position",
+        F.col("moved_up").bitwiseXOR(moved_back).bitwiseXOR(in_place).alias("rest"),
+        F.lag("character").over(in_order).eqNullSafe(F.col("character")).alias("doubled"),
+    )
+
+
+def _insertions(shortened: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pair each text with its shortened forms; a run of one letter gives only one."""
+    partners = texts.select(F.col("whole").alias("rest"), F.col("item").alias("partner"))
+    paired = look_up(shortened.where(~F.col("doubled")), partners, "rest")
+    return paired.select("item", "partner", "position", F.lit(False).alias("replaced"))
 
 
 def _replacements(shortened: DataFrame, spanning: bool) -> DataFrame:
     """Pair the texts that differ only in one position; the alphabet bounds how many do."""
-    gap = ["rest", "check", "position"]
+    gap = ["rest", "position"]
+    gaps = shortened.select(*gap, "item")
     if spanning:
-        paired = shortened.withColumn("partner", F.max("whole").over(Window.partitionBy(*gap)))
+        paired = gaps.withColumn("partner", F.max("item").over(Window.partitionBy(*gap)))
     else:
         # Spark's size estimate ignores the explode and might have these rows broadcast.
-        paired = shortened.join(shortened.withColumnRenamed("whole", "partner").hint("merge"), gap)
-    return paired.where(F.col("whole") < F.col("partner")).select("whole", "partner")
+        paired = gaps.join(gaps.withColumnRenamed("item", "partner").hint("merge"), gap)
+    paired = paired.where(F.col("item") < F.col("partner"))
+    return paired.select("item", "partner", "position", F.lit(True).alias("replaced"))

@@ -85,6 +85,18 @@ def with_sliced_running_total(
     return _in_slices(rows, by, order, _summing(amount, name))
 
 
+def with_previous(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the ``value``, which is never null, of the group's row before this one."""
+    scan = Scan(
+        running=lambda window: {name: F.lag(value).over(window), value: F.col(value)},
+        carried=lambda _: {"carried_value": F.col(value)},
+        continued={name: F.coalesce(name, "carried_value")},
+    )
+    return scan_in_order(rows, by, order, scan)
+
+
 def _summing(amount: Column | str, name: str) -> Scan:
     return Scan(
         running=lambda window: {name: F.sum(amount).over(window)},

@@ -1,0 +1,35 @@
+"""Discard most unwanted rows at the scan, before they are parsed, sorted or shuffled."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scentboard.functions.arrays import constant_array
+
+# The largest filter: a megabyte. Beyond a few million keys it lets more and more rows through.
+MAX_WORDS = 1 << 17
+
+
+def screen(wanted: DataFrame, key: str) -> Column:
+    """A test on the whole number ``key``: true for all values in ``wanted``, and for few others.
+
+    It is the range of the values, by which Parquet skips row groups, and a Bloom filter of bounded
+    size, in which each value sets four bits of one word.
+    """
+    value = F.col(key).cast("bigint")
+    hashed, one = F.xxhash64(value), F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in range(40, 64, 6))
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
+
+    slots = wanted.where(value.isNotNull()).groupBy(hashed.bitwiseAND(MAX_WORDS - 1).alias("slot"))
+    filled = slots.agg(F.bit_or(bits), F.min(value), F.max(value)).collect()
+    if not filled:
+        return F.lit(False)
+    numbers, masks, least, greatest = zip(*filled)
+    words = [0] * (1 << (len(filled) - 1).bit_length())
+    for number, mask in zip(numbers, masks):
+        words[number % len(words)] |= mask
+
+    word = F.get(constant_array(words, "bigint"), hashed.bitwiseAND(len(words) - 1).cast("int"))
+    return F.col(key).between(min(least), max(greatest)) & (word.bitwiseAND(bits) == bits)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from scentboard.operators import dog_reports, meetings, performance, quality
 from scentboard.operators.components import with_component
 from scentboard.operators.one_edit import one_edit_pairs
-from scentboard.operators.ordered import with_running_total
+from scentboard.operators.ordered import with_previous, with_running_total
+from scentboard.operators.screen import screen
 from scentboard.operators.skew import look_up
 from scentboard.plans.catalog import sql_of
 from scentboard.sources.inputs import read_searches, read_table
@@ -38,6 +39,27 @@ def test_look_up_splits_a_hot_key_even_between_aggregates_on_it(spark, configure
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.struct(*joined.columns))))
 
 
+@pytest.mark.parametrize("kinds", [("int", "bigint"), ("double", "smallint")])
+def test_look_up_matches_keys_of_different_types(spark, kinds):
+    left, right = (spark.range(3).select(F.col("id").cast(kind)) for kind in kinds)
+    assert look_up(left, right, "id").count() == 3
+
+
+def test_a_screen_passes_all_wanted_keys_and_few_others(spark):
+    wanted = spark.range(-5000, 50_000, 10)
+    passed = spark.range(-90_000, 90_000).where(screen(wanted, "id"))
+    assert wanted.subtract(passed).isEmpty()
+    assert passed.count() < 1.01 * 5500
+    assert wanted.where(screen(wanted.limit(0), "id")).isEmpty()
+
+
+def test_previous_values_carry_across_slices(spark, tiny_slices):
+    values = [(key, n, n * n) for key, size in [("a", 1), ("hot", 90)] for n in range(size)]
+    frame = spark.createDataFrame(values, "key string, position int, square int")
+    result = with_previous(frame, ["key"], ["position"], "square", "before")
+    assert_rows(result, [(key, n, n * n, (n - 1) ** 2 if n else None) for key, n, _ in values])
+
+
 def test_running_totals_carry_across_slices(spark, tiny_slices):
     amounts = {"a": [1], "hot": list(range(100)), "z": [5, 0, 7]}
     values = [(key, *item) for key, group in amounts.items() for item in enumerate(group)]
@@ -96,11 +118,48 @@ def test_spanning_pairs_grow_with_the_texts_and_not_their_square(spark):
     assert one_edit_pairs(texts, "text", spanning=True).count() == 2999
 
 
-def test_head_to_head_in_small_tiles(spark, tmp_path):
+def test_one_edit_pairs_of_very_long_texts(spark):
+    long = "".join(random.Random(0).choices("abå", k=100_000)) + "z" * 100_000
+    texts = [long, long + "z", "x" + long[1:], "yy" + long]
+    frame = spark.createDataFrame(list(zip(texts, range(4))), "text string, number int")
+    found = one_edit_pairs(frame, "text").select(F.array_sort(F.array("a.number", "b.number")))
+    assert_rows(found, [([0, 1],), ([0, 2],)])
+
+
+def as_totals(starts):
+    return starts.selectExpr(
+        "comp_id", "'total' AS typ_av_sok", "string(id) AS stamtavlenamn", "id AS placering"
+    )
+
+
+@pytest.mark.parametrize("side", [30, 120])
+def test_no_field_is_paired_in_a_grid_where_no_dogs_meet_twice(spark, monkeypatch, side):
+    paired, pairs = [], meetings._pairs
+
+    def counting(*arguments):
+        paired.append(pairs(*arguments).count())
+        return pairs(*arguments)
+
+    monkeypatch.setattr(meetings, "_pairs", counting)
+    row_and_column = F.array(F.floor(F.col("id") / side), side + F.col("id") % side)
+    grid = spark.range(side * side).withColumn("comp_id", F.explode(row_and_column))
+    assert meetings.head_to_head(as_totals(grid)).isEmpty()
+    assert sum(paired) == side * side
+
+
+def test_head_to_head_with_a_dog_that_starts_everywhere(spark):
+    rival = F.least(F.col("comp_id"), F.lit(99_998))
+    duels = spark.range(1, 100_000).toDF("comp_id")
+    starts = duels.withColumn("id", F.explode(F.array(F.lit(0), rival)))
+    assert_rows(meetings.head_to_head(as_totals(starts)), [("0", "99998", 2, 2, 0, 0)])
+
+
+@pytest.mark.parametrize("sizes", [[40, 25, 25, 10, 10, 3, 2, 1], [45] * 5 + [7, 4] * 30])
+def test_head_to_head_in_small_tiles(spark, tmp_path, sizes):
     draw = random.Random(3)
     searches = [
         rows.search(comp_id=comp_id, stamtavlenamn=f"Dog {dog}", placering=draw.randrange(6))
-        for comp_id, size in enumerate([40, 25, 25, 10, 10, 3, 2, 1])
+        for comp_id, size in enumerate(sizes)
         for dog in draw.sample(range(50), size)
     ]
     tables = rows.write_tables(tmp_path, participants=searches)
@@ -111,10 +170,7 @@ def test_head_to_head_in_small_tiles(spark, tmp_path):
 def test_head_to_head_does_not_pair_up_a_huge_competition(spark):
     huge = spark.range(300_000).selectExpr("1L AS comp_id", "id")
     small = spark.range(2).selectExpr("2L AS comp_id", "id")
-    searches = huge.union(small).selectExpr(
-        "comp_id", "'total' AS typ_av_sok", "string(id) AS stamtavlenamn", "id AS placering"
-    )
-    assert_rows(meetings.head_to_head(searches), [("0", "1", 2, 2, 0, 0)])
+    assert_rows(meetings.head_to_head(as_totals(huge.union(small))), [("0", "1", 2, 2, 0, 0)])
 
 
 def test_placement_conflicts_in_a_long_disordered_list(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scentboard.functions import result_page
 from scentboard.functions.competition_page import button_search_type
-from scentboard.operators.fetches import current_pages, page_facts
+from scentboard.operators.fetches import current_pages, needed_for, page_facts
 from scentboard.operators.skew import look_up
 from scentboard.operators.subpages import subpages_of, with_details
 from scentboard.schemas import DETAIL_COLUMNS
@@ -42,8 +42,9 @@ def single_element_search_types(records: DataFrame, result_pages: DataFrame) ->
     Their buttons only number the searches; the type stands in the heading of the total page and
     holds for all pages after it.
     """
-    headings = page_facts(result_pages, heading=result_page.heading)
-    pages = look_up(_pages_of_type(records, SINGLE_ELEMENT), headings, "url", how="left")
+    pages = _pages_of_type(records, SINGLE_ELEMENT)
+    totals = needed_for(result_pages, pages.where("is_total"))
+    pages = look_up(pages, page_facts(totals, heading=result_page.heading), "url", how="left")
     return _with_element(pages, ["record_id"]).select(
         "record_id", "page_no", _element_or_total().alias("sok")
     )
@@ -88,9 +89,8 @@ def outcomes(records: DataFrame, result_pages: DataFrame, key: Sequence[str]) ->
     ``outcome`` is ``collected``, or else ``no_subpages``, ``page_failed`` or ``unparsable``: one
     bad page drops the competition whole, so that the next run tries it again.
     """
-    pages = page_facts(
-        result_pages, heading=result_page.heading, has_list=result_page.has_result_list
-    )
+    needed = needed_for(result_pages, subpages_of(records, []))
+    pages = page_facts(needed, heading=result_page.heading, has_list=result_page.has_result_list)
     judged = _per_record(records, pages, key, F.count_if("has_list").alias("result_sets"))
     if_collected = F.when(F.col("outcome") == COLLECTED, F.col("result_sets"))
     return judged.withColumn("result_sets", if_collected)
@@ -101,13 +101,16 @@ def assemble(records: DataFrame, result_pages: DataFrame, key: Sequence[str]) ->
 
     Only the records whose outcome is ``collected`` are complete.
     """
-    page = F.col("html")
-    pages = current_pages(result_pages, wanted=subpages_of(records, [])).select(
+    page, links = F.col("html"), subpages_of(records, [])
+    wanted = links.groupBy("url").agg(
+        F.bool_or("is_total").alias("as_total"), F.bool_or(~F.col("is_total")).alias("as_search")
+    )
+    pages = current_pages(result_pages, wanted).select(
         "url",
         F.lit(True).alias("good"),
-        result_page.heading(page).alias("heading"),
-        result_page.panel_judges(page).alias("panel"),
-        result_page.search_judge(page).alias("judge"),
+        F.when(F.col("as_total"), result_page.heading(page)).alias("heading"),
+        F.when(F.col("as_total"), result_page.panel_judges(page)).alias("panel"),
+        F.when(F.col("as_search"), result_page.search_judge(page)).alias("judge"),
         result_page.entries(page).alias("tabell"),
     )
     search_type = F.when(F.col("typ") == SINGLE_ELEMENT, _element_or_total()).when(

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scentboard.operators.screen import screen
+
 FIRST_ERROR_STATUS = 400
 
 # Of two fetches of a url, the one that is greater in these columns is the newer.
@@ -28,6 +30,17 @@ def current_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.groupBy("url").agg(newest).select("url", "fetch.*")
 
 
+def needed_for(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The current fetch of every ``url`` in ``wanted``, and few other fetches.
+
+    The ids are found from the narrow columns of the log, and then applied as a filter at its scan.
+    Old versions and pages that nobody asks for are thus not parsed, sorted or shuffled.
+    """
+    current = current_fetches(fetches.select("url", *RECENCY))
+    needed = current.join(wanted.select("url").distinct(), "url", "left_semi")
+    return fetches.where(screen(needed, "fetch_id"))
+
+
 def page_facts(fetches: DataFrame, **facts: Callable[[Column], Column]) -> DataFrame:
     """Per url, whether its current fetch is ``good``, and small ``facts`` read from its markup.
 
@@ -41,11 +54,10 @@ def page_facts(fetches: DataFrame, **facts: Callable[[Column], Column]) -> DataF
 def current_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The ``html`` of each url whose current fetch is good.
 
-    Use this for costly parsing, which then skips old versions and any ``url`` not in ``wanted``.
-    If ``wanted`` is small, Spark applies it at the scan.
+    Use this for costly parsing, which then skips old versions. ``wanted`` has one row per ``url``;
+    with it only those pages are given, beside its other columns.
     """
-    texts = fetches.select("url", *RECENCY, F.when(is_good(), F.col("html")).alias("html"))
-    current = current_fetches(texts)
     if wanted is not None:
-        current = current.join(wanted.select("url").distinct(), "url", "left_semi")
-    return current.dropna(subset="html").select("url", "html")
+        return current_pages(needed_for(fetches, wanted)).join(wanted, "url")
+    texts = fetches.select("url", *RECENCY, F.when(is_good(), F.col("html")).alias("html"))
+    return current_fetches(texts).dropna(subset="html").select("url", "html")

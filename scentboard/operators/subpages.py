@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scentboard.functions import competition_page, listing_page
 from scentboard.functions.text import last_word, words
-from scentboard.operators.fetches import page_facts
+from scentboard.operators.fetches import needed_for, page_facts
 from scentboard.operators.lists import unnest
 from scentboard.operators.skew import look_up
 from scentboard.vocabulary import TOTAL
@@ -38,7 +38,7 @@ def follow_links(links: DataFrame, competition_pages: DataFrame, base_url: str)
     ``fetch_error`` is ``not_fetched`` or ``fetch_failed``.
     """
     listed = links.withColumnsRenamed({"url": "main_url", "link_text": "original_text"})
-    pages = _buttons_per_page(competition_pages, base_url)
+    pages = _buttons_per_page(needed_for(competition_pages, links), base_url)
     good = F.col("good")
     return look_up(listed, pages, "main_url", how="left").select(
         "fetch_id",

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from scentboard.operators import assembly
 from scentboard.plans.catalog import all_queries
+from scentboard.sources.inputs import read_table
+from tests.support import rows
 from tests.support.comparison import final_plan
 
 
@@ -61,3 +65,16 @@ def test_each_page_is_searched_once_and_inside_the_jvm(plan_of, name, pattern):
     plan = plan_of(name)
     assert plan.count(pattern) == 1
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("judge", [assembly.assemble, assembly.outcomes])
+def test_unwanted_markup_is_dropped_at_the_scan(spark, tmp_path, like_a_cluster, judge):
+    log = [rows.fetch(f"page {n % 50}", "<ul></ul>", hours=n) for n in range(200)]
+    pages = read_table(spark, rows.write_tables(tmp_path, result_pages=log), "result_pages")
+    is_needed = F.col("fetch_id").isin(152, 190)
+    trap = F.when(is_needed, F.col("html")).otherwise(F.raise_error(F.col("url")))
+    waiting = [rows.subpage_record("", ("page 1", "Visa total"), ("page 39", "Visa sök 1"))]
+    records = rows.frame(spark, "subpage_records", waiting)
+    judged = judge(records, pages.withColumn("html", trap), ["record_id"])
+    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(fetch_id,190", final_plan(judged))
+    assert judged.first().outcome == "collected"

@@ -47,6 +47,35 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     )
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names, in order, of a folder's entries that match a pattern such as ``run-*/_SUCCESS``.
+
+    The listing crosses from the JVM as one string, however many entries there are.
+    """
+    system, location = locate(spark, f"{literal(folder)}/{pattern}")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    depth = 1 + pattern.count("/")
+    return sorted(path.split("/")[-depth] for path in joined.split("\0") if path)
+
+
+def finished_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """As ``names_in``, for the folders whose write ran to its end."""
+    return names_in(spark, folder, f"{pattern}/{_FINISHED_MARK}")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = locate(spark, path)
+    return system.isDirectory(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether the write that made this folder ran to its end."""
     return exists(spark, f"{path}/{_FINISHED_MARK}")

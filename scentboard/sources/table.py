@@ -1,9 +1,10 @@
 """A Parquet table that jobs can replace or update while readers keep a whole version of it."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,76 +12,112 @@ from pyspark.sql import functions as F
 from scentboard.sources import filesystem
 from scentboard.sources.inputs import no_rows
 
-_COMMIT_NAME = re.compile(r"([0-9]{10})-(changes|snapshot)")
+_COMMIT_NAME = re.compile(r"([0-9]{10})-(?:(snapshot)|changes(?:-from-([0-9]{10}))?)")
+_FROM_THE_START = -1
+
+
+class _Commit(NamedTuple):
+    """A folder with the rows of the versions from ``first`` to ``last``; a snapshot has all."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        if self.first == _FROM_THE_START:
+            return f"{self.last:010d}-snapshot"
+        since = f"-from-{self.first:010d}" if self.first < self.last else ""
+        return f"{self.last:010d}-changes{since}"
 
 
 @dataclass(frozen=True)
 class Table:
     """A folder of numbered commits: full snapshots, and the changed rows written after them.
 
-    A commit appears whole or not at all, and is never altered or removed. An update costs as much
-    as the rows it changes; after ``max_changes`` updates they are folded into a new snapshot.
-    One job at a time may write.
+    A commit appears whole or not at all, and is never altered or removed. An update writes its own
+    rows and reads none; they meet the earlier rows of their ``key`` when the table is read. There
+    the newest wins, unless ``combine`` is given to reduce any rows to one per key.
+
+    Beyond ``max_changes`` commits, the latest are folded into one. An older commit joins them only
+    if it is not much larger, so many small updates never rewrite a large table. One job at a time
+    may write.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
     max_changes: int = 32
 
     def version(self) -> int:
         """The number of the latest commit; -1 if nothing has been written."""
-        commits = self._current_commits()
-        return int(_COMMIT_NAME.fullmatch(commits[-1])[1]) if commits else -1
+        return max((commit.last for commit in self._commits()), default=-1)
 
     def read(self) -> DataFrame:
         """The current rows: the latest snapshot with all later changes applied."""
-        commits = [self._read_commit(name) for name in self._current_commits()]
-        if not commits:
-            return no_rows(self.spark, self.schema)
-        snapshot, *changes = commits
-        if not changes:
-            return snapshot
-        changed = self._newest_rows(changes)
-        unchanged = snapshot.join(changed.select(*self.key), list(self.key), "left_anti")
-        return changed.unionByName(unchanged)
+        commits = self._current_commits()
+        return self._merged(commits) if commits else no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit(rows, self.version() + 1, "snapshot", partition_by)
+        self._write(rows, _Commit(_FROM_THE_START, self.version() + 1), partition_by)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows``, one per key, in place of the rows with the same keys."""
+        """Add ``rows``, one per key, to replace or be combined with the rows of the same keys."""
         commits = self._current_commits()
         version = self.version() + 1 if version is None else version
-        self._commit(rows, version, "changes" if commits else "snapshot")
-        if len(commits) >= self.max_changes:
-            self.compact()
+        commits.append(_Commit(version if commits else _FROM_THE_START, version))
+        self._write(rows, commits[-1])
+        if len(commits) > self.max_changes:
+            sizes = [filesystem.size(self.spark, self._path(commit)) for commit in commits]
+            start = len(commits) - 2
+            while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+                start -= 1
+            self._fold(commits[start:])
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, which then holds exactly the current rows."""
-        if len(self._current_commits()) > 1:
-            self._commit(self.read(), self.version(), "snapshot")
+        """Fold all changes into a new snapshot, which then holds exactly the current rows."""
+        if len(commits := self._current_commits()) > 1:
+            self._fold(commits)
 
     def superseded(self) -> list[str]:
-        """The paths of commits before the latest snapshot, for a retention job to clear away."""
-        snapshot = min(self._current_commits(), default="")
-        return [f"{self.folder}/{name}" for name in self._commits() if name < snapshot]
-
-    def _commits(self) -> list[str]:
-        entries = filesystem.list_folder(self.spark, self.folder)
-        return [entry.name for entry in entries if _COMMIT_NAME.fullmatch(entry.name)]
-
-    def _current_commits(self) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        names = self._commits()
-        snapshots = [index for index, name in enumerate(names) if name.endswith("snapshot")]
-        return names[snapshots[-1] :] if snapshots else []
+        """The paths of the commits that no new reader needs, for a retention job to clear away."""
+        current = self._current_commits()
+        return [self._path(commit) for commit in self._commits() if commit not in current]
+
+    def _path(self, commit: _Commit) -> str:
+        return f"{self.folder}/{commit.name}"
+
+    def _commits(self) -> list[_Commit]:
+        names = map(_COMMIT_NAME.fullmatch, filesystem.names_in(self.spark, self.folder))
+        return [
+            _Commit(_FROM_THE_START if is_snapshot else int(first or last), int(last))
+            for last, is_snapshot, first in (name.groups() for name in names if name)
+        ]
 
-    def _read_commit(self, name: str) -> DataFrame:
-        path = filesystem.literal(f"{self.folder}/{name}")
-        return self.spark.read.schema(self.schema).parquet(path)
+    def _current_commits(self) -> list[_Commit]:
+        """The fewest commits that cover all versions, oldest first."""
+        current = []
+        for commit in sorted(self._commits(), key=lambda commit: (-commit.last, commit.first)):
+            if not current or commit.last < current[-1].first:
+                current.append(commit)
+        return current[::-1]
+
+    def _merged(self, commits: list[_Commit]) -> DataFrame:
+        """The rows of consecutive commits; the oldest one's untouched rows just pass through."""
+        reader, key = self.spark.read.schema(self.schema), list(self.key)
+        oldest, *later = (reader.parquet(filesystem.literal(self._path(each))) for each in commits)
+        if not later:
+            return oldest
+        changes = reduce(DataFrame.union, later)
+        unchanged = oldest.join(changes.select(*key), key, "left_anti")
+        if self.combine:
+            touched = oldest.join(changes.select(*key), key, "left_semi")
+            changed = self.combine(changes.unionByName(touched))
+        else:
+            changed = self._newest_rows(later)
+        return changed.select(*oldest.columns).unionByName(unchanged)
 
     def _newest_rows(self, changes: list[DataFrame]) -> DataFrame:
         if len(changes) == 1:
@@ -92,8 +129,9 @@ class Table:
         newest = F.max_by("row", "commit_no").alias("row")
         return reduce(DataFrame.union, numbered).groupBy(*self.key).agg(newest).select("row.*")
 
-    def _commit(
-        self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()
-    ) -> None:
+    def _fold(self, commits: list[_Commit]) -> None:
+        self._write(self._merged(commits), _Commit(commits[0].first, commits[-1].last))
+
+    def _write(self, rows: DataFrame, commit: _Commit, partition_by: Sequence[str] = ()) -> None:
         writer = rows.write.format("parquet").partitionBy(*partition_by)
-        filesystem.publish(self.spark, writer, f"{self.folder}/{version:010d}-{kind}")
+        filesystem.publish(self.spark, writer, self._path(commit))

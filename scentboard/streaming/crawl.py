@@ -14,9 +14,8 @@ from scentboard.operators.fetches import FIRST_ERROR_STATUS, RECENCY, current_fe
 from scentboard.operators.listings import Site
 from scentboard.operators.selection import having
 from scentboard.operators.skew import look_up
-from scentboard.sources.scratch import materialize
 from scentboard.sources.table import Table
-from scentboard.streaming.live_table import LiveTable, first_arrivals, keep_table, keep_tallies
+from scentboard.streaming.live_table import LiveTable, first_arrivals, keep_table
 
 THROTTLED_STATUS = 429
 
@@ -30,16 +29,14 @@ def keep_crawl_queue(
 ) -> LiveTable:
     """Keep one row per listed competition id that is not in ``collected_ids``.
 
-    The row describes the id's first listing and counts all its ``listings``.
+    The row describes the id's first listing and counts all its ``listings``. The table holds every
+    listed id, and reading leaves out the collected ones, so a batch never scans those.
     """
     listing = ["first_listed_at", "fetch_id", "link_no", "url", "link_text"]
     schema = (
         "comp_id string, first_listed_at timestamp, fetch_id bigint, link_no int, url string, "
         "link_text string, listings bigint"
     )
-    table = Table(responses.sparkSession, table_dir, schema, key=["comp_id"])
-    collected = materialize(collected_ids, "collected")
-
     links = listings.links_of(listings.parse_listings(listings.requested(responses, site), site))
     keyed = links.withColumnRenamed("fetched_at", "first_listed_at").select(
         competition_id("url").alias("comp_id"), *listing
@@ -49,33 +46,23 @@ def keep_crawl_queue(
         return (
             rows.groupBy("comp_id")
             .agg(F.min(F.struct(*listing)).alias("first"), F.sum("listings").alias("listings"))
-            .join(collected, "comp_id", "left_anti")
             .select("comp_id", "first.*", "listings")
         )
 
+    def queue() -> DataFrame:
+        return table.read().join(collected_ids, "comp_id", "left_anti")
+
+    table = Table(responses.sparkSession, table_dir, schema, ["comp_id"], add_up)
     new_links = first_arrivals(having(keyed, "comp_id")).withColumn("listings", F.lit(1))
-    return keep_tallies(new_links, table, add_up, interval)
+    return replace(keep_table(new_links, table, interval), read=queue)
 
 
 def keep_current_pages(
     fetches: DataFrame, table_dir: str, interval: str | None = None
 ) -> LiveTable:
-    """Keep each url's current fetch with its markup; an older fetch never replaces a newer one.
-
-    The table is the only state, and a batch reads none of the markup in it.
-    """
-    table = Table(fetches.sparkSession, table_dir, schemas.PAGE_FETCH, key=["url"])
-
-    def upsert_newer(batch: DataFrame, version: int) -> None:
-        recency, held = F.struct(*RECENCY), F.col("held")
-        newer = (
-            current_fetches(batch)
-            .join(table.read().select("url", recency.alias("held")), "url", "left")
-            .where(held.isNull() | (recency > held))
-        )
-        table.upsert(newer.drop("held"), version)
-
-    return keep_table(fetches, table, upsert_newer, interval)
+    """Keep each url's current fetch with its markup; an older fetch never replaces a newer one."""
+    table = Table(fetches.sparkSession, table_dir, schemas.PAGE_FETCH, ["url"], current_fetches)
+    return keep_table(fetches, table, interval)
 
 
 def keep_readiness(
@@ -85,7 +72,6 @@ def keep_readiness(
 
     The table holds each url's first good fetch; reading joins the records to it.
     """
-    table = Table(fetches.sparkSession, table_dir, "url string, fetched_at timestamp", key=["url"])
 
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("url").agg(F.min("fetched_at").alias("fetched_at"))
@@ -104,7 +90,8 @@ def keep_readiness(
         )
 
     arrivals = fetches.where(is_good()).select("url", "fetched_at")
-    return replace(keep_tallies(arrivals, table, earliest, interval), read=readiness)
+    table = Table(fetches.sparkSession, table_dir, arrivals.schema.toDDL(), ["url"], earliest)
+    return replace(keep_table(arrivals, table, interval), read=readiness)
 
 
 def keep_fetch_health(
@@ -138,5 +125,5 @@ def keep_fetch_health(
     tallies = first_arrivals(reduce(DataFrame.union, labelled)).select(
         *key, *[one_if(test).alias(name) for name, test in counted.items()]
     )
-    table = Table(tallies.sparkSession, table_dir, schema, key)
-    return keep_tallies(tallies, table, add_up, interval)
+    table = Table(tallies.sparkSession, table_dir, schema, key, add_up)
+    return keep_table(tallies, table, interval)

@@ -81,10 +81,8 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def keep_table(
-    stream: DataFrame, table: Table, upsert: Callable[[DataFrame, int], None], interval: str | None
-) -> LiveTable:
-    """Call ``upsert(batch, version)`` for every batch that the table does not have yet.
+def keep_table(stream: DataFrame, table: Table, interval: str | None) -> LiveTable:
+    """Reduce every batch by the table's ``combine``, and add it without reading the table.
 
     A batch's number is its commit's version, so a batch that is redone after a stop is recognised.
     """
@@ -92,7 +90,7 @@ def keep_table(
     def apply(batch: DataFrame, batch_no: int) -> None:
         version = table.version()
         if batch_no == version + 1:
-            upsert(batch, batch_no)
+            table.upsert(table.combine(batch), batch_no)
         elif batch_no == version:
             # The stream's own state for this batch is only saved by computing the batch.
             batch.write.format("noop").mode("append").save()
@@ -102,19 +100,3 @@ def keep_table(
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     with _default_settings(stream.sparkSession, STATE_SETTINGS):
         return LiveTable([start(writer, f"{table.folder}/checkpoint", interval)], table.read)
-
-
-def keep_tallies(
-    stream: DataFrame, table: Table, add_up: Callable[[DataFrame], DataFrame], interval: str | None
-) -> LiveTable:
-    """Add a stream of partial tallies to the table's; ``add_up`` reduces them to a row per key."""
-
-    def upsert(batch: DataFrame, version: int) -> None:
-        added = add_up(batch).persist()
-        try:
-            touched = table.read().join(added, list(table.key), "left_semi")
-            table.upsert(add_up(added.unionByName(touched)), version)
-        finally:
-            added.unpersist()
-
-    return keep_table(stream, table, upsert, interval)

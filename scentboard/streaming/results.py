@@ -9,7 +9,7 @@ from scentboard.operators.rankings import MIN_RANKED_SEARCHES
 from scentboard.schemas import LOADED_SEARCH, SEARCH_IDENTITY
 from scentboard.sources import result_files
 from scentboard.sources.table import Table
-from scentboard.streaming.live_table import LiveTable, first_arrivals, keep_tallies, start
+from scentboard.streaming.live_table import LiveTable, first_arrivals, keep_table, start
 
 
 def ingest_result_files(
@@ -73,5 +73,5 @@ def keep_dog_standings(
             (F.sum("scored") >= MIN_RANKED_SEARCHES).alias("qualified"),
         )
 
-    table = Table(searches.sparkSession, table_dir, schema, key)
-    return keep_tallies(tallies, table, add_up, interval)
+    table = Table(searches.sparkSession, table_dir, schema, key, add_up)
+    return keep_table(tallies, table, interval)

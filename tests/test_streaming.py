@@ -7,8 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from scentboard.plans.catalog import sql_of
 from scentboard.sources.data_folder import DataFolder
+from scentboard.sources.inputs import stream_table
 from scentboard.sources.table import Table
 from scentboard.streaming.catalog import start_stream
+from scentboard.streaming.crawl import keep_current_pages
 from scentboard.streaming.results import ingest_result_files
 from tests.support import rows
 from tests.support.comparison import assert_rows, run_sql
@@ -67,6 +69,32 @@ def test_late_rows_repeats_and_a_redone_batch_change_nothing(spark, tmp_path, na
     assert_rows(result.select(*columns), expected)
 
 
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    def catch_up():
+        fetches = stream_table(spark, str(tmp_path / "in"), "result_pages", files_per_batch=1)
+        return keep_current_pages(fetches, str(tmp_path / "out")).finish()
+
+    draw = random.Random(0)
+    pages = [rows.fetch(str(n), draw.randbytes(200).hex(), hours=1) for n in range(5000)]
+    deliver(tmp_path, "result_pages", 0, pages)
+    catch_up()
+    large = {part: part.read_bytes() for part in tmp_path.glob("out/*/*.parquet")}
+    # Blanked on purpose, so that any read of the large commit fails.
+    for part, content in large.items():
+        part.write_bytes(bytes(len(content)))
+    for n in range(1, 41):
+        deliver(tmp_path, "result_pages", n, [rows.fetch(str(n), "new", hours=2 * (n % 2))])
+    catch_up()
+    written = sum(part.stat().st_size for part in tmp_path.glob("out/*/*.parquet"))
+    assert written < sum(map(len, large.values())) / 10
+
+    for part, content in large.items():
+        part.write_bytes(content)
+    current = catch_up()
+    assert len({path.rsplit("/", 1)[0] for path in current.inputFiles()}) < 32
+    assert (current.count(), current.where("html = 'new'").count()) == (5000, 20)
+
+
 def test_a_batch_that_fails_before_its_commit_is_not_lost(spark, tmp_path, monkeypatch):
     def compute_and_fail(_table, changed, version):
         changed.collect()

@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from scentboard.jobs import archive, collection, dashboard, exploration, loading, publishing
+from scentboard.jobs.history import archive_as_of, rebuild_history
 from scentboard.operators.listings import Site
 from scentboard.operators.selection import Selection
 from scentboard.plans.catalog import SUBJECTS, all_queries, queries_on
@@ -28,6 +29,7 @@ OPTIONS = {
     "--stored-tables": {"help": "folder of input tables whose stored rows are to be taken over"},
     "--run-at": {"type": datetime.fromisoformat, "help": "ISO time of the run (default: now)"},
     "--since": {"type": datetime.fromisoformat, "help": "ISO time of the first run to read"},
+    "--at": {"required": True, "type": datetime.fromisoformat, "help": "ISO time to go back to"},
     "--base-url": {"default": Site.base_url, "help": "address of the results site"},
     "--years": {"type": int, "nargs": "+", "default": Site.years, "help": "years to collect"},
     "--list-types": {"nargs": "+", "default": Site.list_types, "help": "list types to collect"},
@@ -42,6 +44,7 @@ OPTIONS = {
     "--size": {"type": int, "default": publishing.SAMPLE_SIZE, "help": "number of competitions"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
+    "name": {"help": "a run, snapshot, sample or JSON array file in the data folder"},
     "stream": {"choices": STREAMS},
     "query": {"choices": list(all_queries()), "metavar": "query", "help": "see 'queries'"},
 }
@@ -52,6 +55,17 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(truncate=60)
 
 
+def _deliver(title: str, rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(title, rows)
+
+
+def _selection(args: Namespace) -> Selection:
+    return Selection(args.search_type, args.typ, args.klass, args.judges, args.breed)
+
+
 def _run_at(args: Namespace) -> datetime:
     return args.run_at or datetime.now(timezone.utc)
 
@@ -88,7 +102,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _update_archive(spark: SparkSession, args: Namespace, rule: Callable) -> None:
-    files = DataFolder(spark, args.data).result_files(args.since)
+    files = DataFolder(spark, args.data).parsed_results(args.since)
     update = rule(files, args.archive, _stored(spark, args, "competitions"))
     print(f"{update.records.count()} records archived, {update.set_aside.count()} set aside")
 
@@ -103,6 +117,24 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
     _update_archive(spark, args, archive.upsert_corrected)
 
 
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Write every state that each competition's record has had."""
+    files = DataFolder(spark, args.data).parsed_results()
+    written = rebuild_history(files, args.archive, _stored(spark, args, "competitions"))
+    print(f"{written.records.count()} periods written, {written.set_aside.count()} set aside")
+
+
+def rewind(spark: SparkSession, args: Namespace) -> None:
+    """Give the archive as it stood at an earlier time, from its history."""
+    _deliver(f"As of {args.at}", archive_as_of(spark, args.archive, args.at), args)
+
+
+def scorecards(spark: SparkSession, args: Namespace) -> None:
+    """Write one line per competition and team."""
+    records = read_table(spark, args.tables, "competitions")
+    _show("Scorecards", publishing.publish_scorecards(records, args.into))
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Write an archive as input tables, on which the other commands and the queries run."""
     publishing.publish_tables(spark, args.archive, args.tables)
@@ -128,19 +160,35 @@ def sample(spark: SparkSession, args: Namespace) -> None:
 
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Take a first look at the stored competitions."""
-    records = read_table(spark, args.tables, "competitions")
-    exploration.explore(records, args.dog).orderBy("section", "item").show(100, truncate=60)
-    _show("First searches", exploration.first_searches(records))
+    _show_exploration(read_table(spark, args.tables, "competitions"), args.dog)
 
 
 def panels(spark: SparkSession, args: Namespace) -> None:
     """Show the dashboard's tables for one selection."""
-    selection = Selection(args.search_type, args.typ, args.klass, args.judges, args.breed)
     if args.no_reload:
-        view = dashboard.open_dashboard(spark, args.into, selection, args.dog)
+        view = dashboard.open_dashboard(spark, args.into, _selection(args), args.dog)
     else:
         folder = DataFolder(spark, args.data)
-        view = dashboard.refresh_dashboard(folder, args.into, selection, args.dog)
+        view = dashboard.refresh_dashboard(folder, args.into, _selection(args), args.dog)
+    _show_panels(view)
+
+
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Explore one data set by its name, and show the dashboard's tables for it alone."""
+    folder = DataFolder(spark, args.data)
+    data_set, view = dashboard.open_named(folder, args.name, _selection(args), args.dog)
+    if view is None:
+        raise SystemExit(f"{args.name}: {data_set.status}")
+    _show_exploration(data_set.records, view.dog)
+    _show_panels(view)
+
+
+def _show_exploration(records: DataFrame, dog: str | None) -> None:
+    exploration.explore(records, dog).orderBy("section", "item").show(100, truncate=60)
+    _show("First searches", exploration.first_searches(records))
+
+
+def _show_panels(view: dashboard.Dashboard) -> None:
     _show("Filter choices", view.filter_choices().orderBy("choice_no", "field"))
     _show("Dogs on offer", view.dogs_on_offer().orderBy("choice_no"))
     for name, panel in view.panels().items():
@@ -162,11 +210,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on the input tables."""
-    result = all_queries()[args.query](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(args.query, result)
+    _deliver(args.query, all_queries()[args.query](spark, args.tables), args)
 
 
 COMMANDS = {
@@ -175,12 +219,16 @@ COMMANDS = {
     load: "--data --into",
     merge: "--data --archive --since --stored-tables",
     upsert: "--data --archive --since --stored-tables",
+    history: "--data --archive --stored-tables",
+    rewind: "--archive --at --output",
+    scorecards: "--tables --into",
     publish: "--archive --tables",
     validate: "--tables --into",
     export: "--tables --data",
     sample: "--tables --data --size",
     explore: "--tables --dog",
     panels: "--data --into --search-type --type --class --judges --breed --dog --no-reload",
+    show: "name --data --search-type --type --class --judges --breed --dog",
     ingest: "--data --into --interval",
     stream: "stream --tables --into --interval",
     query: "query --tables --output",

@@ -1,9 +1,10 @@
 """Keep the archive: a written table with one whole nested record per competition.
 
-Result files (see ``DataFolder.result_files``) come in by one of two rules. ``merge_new`` keeps what
-was collected first, and ``upsert_corrected`` keeps what was collected last. Either writes only the
-rows that change, as one commit, so a stopped job leaves the earlier archive as it was and can be
-run again. Files that the archive has seen may be left out or given again; it makes no difference.
+Parsed result files (see ``DataFolder.parsed_results``) come in by one of two rules. ``merge_new``
+keeps what was collected first, and ``upsert_corrected`` keeps what was collected last. Either reads
+the archive's keys and writes only the rows that change, as one commit, so a stopped job leaves the
+earlier archive as it was and can be run again. Files that the archive has seen may be left out or
+given again; it makes no difference.
 """
 
 from dataclasses import dataclass
@@ -60,9 +61,9 @@ def merge_new(files: DataFrame, archive_dir: str, stored: DataFrame | None = Non
     Otherwise the earliest version wins. Records without a url are set aside.
     """
     table = archive_table(files.sparkSession, archive_dir)
-    versions, unreadable = _versions(files, stored)
+    versions, unreadable = versions_in(files, stored)
     key = F.coalesce(competition_id("url"), "url")
-    set_aside = _set_aside(versions.where(key.isNull()), archive_dir)
+    unkeyed = set_aside(versions.where(key.isNull()), archive_dir)
 
     precedence = F.struct(_is_from_file(), "collected_at", "origin", "position")
     first = F.min_by(F.struct(*versions.columns), precedence).alias("first")
@@ -75,7 +76,7 @@ def merge_new(files: DataFrame, archive_dir: str, stored: DataFrame | None = Non
         .select("merge_key", "first.*")
         .withColumn("change_kind", kind)
     )
-    return ArchiveUpdate(table.read(), set_aside, unreadable)
+    return ArchiveUpdate(table.read(), unkeyed, unreadable)
 
 
 def upsert_corrected(
@@ -87,13 +88,12 @@ def upsert_corrected(
     stored row, and then the later name or position wins. Records without an id are set aside.
     """
     table = archive_table(files.sparkSession, archive_dir)
-    versions, unreadable = _versions(files, stored)
+    versions, unreadable = versions_in(files, stored)
     key = competition_id("url")
-    set_aside = _set_aside(versions.where(key.isNull()), archive_dir)
+    unkeyed = set_aside(versions.where(key.isNull()), archive_dir)
 
-    recency = F.struct("collected_at", _is_from_file(), "origin", "position")
-    newest = F.max_by(F.struct(*versions.columns), recency).alias("newest")
-    held = table.read().select("merge_key", recency.alias("held"))
+    newest = F.max_by(F.struct(*versions.columns), recency()).alias("newest")
+    held = table.read().select("merge_key", recency().alias("held"))
     kind = (
         F.when(~_is_from_file(), "kept")
         .when(F.col("was_stored") | F.col("held").isNotNull(), "replaced")
@@ -105,11 +105,11 @@ def upsert_corrected(
         .agg(newest, F.bool_or(~_is_from_file()).alias("was_stored"))
         .select("merge_key", "was_stored", "newest.*")
         .join(held, "merge_key", "left")
-        .where(F.col("held").isNull() | (recency > F.col("held")))
+        .where(F.col("held").isNull() | (recency() > F.col("held")))
         .withColumn("change_kind", kind)
         .drop("was_stored", "held")
     )
-    return ArchiveUpdate(table.read(), set_aside, unreadable)
+    return ArchiveUpdate(table.read(), unkeyed, unreadable)
 
 
 def validate(records: DataFrame, output_dir: str) -> Validation:
@@ -132,9 +132,14 @@ def _is_from_file() -> Column:
     return F.col("origin") != STORED
 
 
-def _versions(files: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def recency() -> Column:
+    """Of two versions of a competition, the one that is greater in this is the newer."""
+    return F.struct("collected_at", _is_from_file(), "origin", "position")
+
+
+def versions_in(files: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """All versions on offer, and the files that could not be read."""
-    parsed = materialize(result_files.parse_records(files), "result-files")
+    parsed = materialize(files, "result-files")
     unreadable = result_files.unreadable(parsed)
     report_unreadable(unreadable)
     versions = result_files.records_of(parsed).select(
@@ -149,7 +154,8 @@ def _versions(files: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, Da
     return versions, unreadable
 
 
-def _set_aside(versions: DataFrame, archive_dir: str) -> DataFrame:
+def set_aside(versions: DataFrame, archive_dir: str) -> DataFrame:
+    """Keep versions that have no key in a table of their own, each once; return all of those."""
     key = ["origin", "position"]
     table = Table(versions.sparkSession, f"{archive_dir}/set_aside", _VERSION, key)
     table.upsert(versions.join(table.read(), key, "left_anti"))

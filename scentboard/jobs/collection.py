@@ -8,7 +8,7 @@ page is dropped whole; it is in no result file, so the next run tries it again.
 import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,23 +82,33 @@ class CollectionRun:
         """The links that the run left uncollected, with the reason."""
         return assembly.retry_backlog(self.outcomes)
 
-    @property
+    @cached_property
     def summary(self) -> DataFrame:
-        """One row: how many urls were known; how much was listed, new, followed and collected."""
+        """One row: how many urls were known; how much was listed, new, followed and saved."""
         known = result_files.collected_urls(self.work.earlier_files)
         parts = [
             known.agg(F.count("*").alias("existing_urls")),
             self.work.discovery.links.agg(F.count("*").alias("listed")),
             self.outcomes.agg(
-                F.count("*").alias("new_competitions"),
-                F.sum("subpages").alias("subpages"),
-                F.count_if(F.col("outcome") == assembly.COLLECTED).alias("new_results"),
+                F.count("*").alias("new_competitions"), F.sum("subpages").alias("subpages")
             ),
+            self._results().agg(F.count("*").alias("new_results")),
         ]
         stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         counts = stacked.agg(*[F.sum(name).alias(name) for name in stacked.columns]).fillna(0)
         average = F.bround(F.try_divide("subpages", "new_competitions"), 1)
-        return counts.withColumn("avg_subpages", average)
+        row = counts.withColumn("avg_subpages", average).toArrow()
+        return counts.sparkSession.createDataFrame(row)
+
+    def _results(self) -> DataFrame:
+        return self.records
+
+
+class Rehearsal(CollectionRun):
+    """A run that saved no ``records``; its summary counts those that it would have saved."""
+
+    def _results(self) -> DataFrame:
+        return self.outcomes.where(F.col("outcome") == assembly.COLLECTED)
 
 
 @dataclass(frozen=True)
@@ -123,7 +133,7 @@ def find_work(responses: DataFrame, folder: DataFolder, site: Site = Site()) ->
     discovery = discover(responses, site)
     earlier = _earlier_files(folder)
     new_links = listings.not_collected(discovery.links, result_files.collected_ids(earlier))
-    return WorkList(discovery, earlier, new_links)
+    return WorkList(discovery, earlier, materialize(new_links, "new-links"))
 
 
 def save_subpage_records(records: DataFrame, folder: DataFolder, run_at: datetime) -> DataFrame:
@@ -155,7 +165,7 @@ def collect(
     return run
 
 
-def rehearse(crawl: Crawl, folder: DataFolder, site: Site = Site()) -> CollectionRun:
+def rehearse(crawl: Crawl, folder: DataFolder, site: Site = Site()) -> Rehearsal:
     """A run with the summary and backlog of ``collect`` that parses and saves no results."""
     return _without_saving(find_work(crawl.listing_responses, folder, site), crawl, folder, site)
 
@@ -170,26 +180,32 @@ def resume(
     """
     key = list(SOURCE_KEY)
     collected_ids = result_files.collected_ids(_earlier_files(folder))
-    saved_before = folder.read(folder.result_runs(keys_only=True), _SOURCE_FIELDS)
+    saved_before = folder.read_keys(_SOURCE_FIELDS).dropna()
+    holding = saved_before.join(records, key, "left_semi").select("run").distinct()
+    runs = [row["run"] for row in holding.collect()]
     waiting = listings.not_collected(records, collected_ids, url="main_url")
-    judged = _parse(waiting.join(saved_before.dropna(), key, "left_anti"), result_pages)
+    waiting = materialize(waiting.join(saved_before, key, "left_anti"), "waiting")
+    judged = _parse(waiting, result_pages)
     if not _collected(judged).isEmpty():
         _save_run(_collected(judged), folder, run_at)
-    saved = folder.read_records(folder.result_runs(), _SOURCE_FIELDS)
+        runs.append(run_name(RESULTS_PREFIX, run_at))
+    saved = folder.read_records(runs, _SOURCE_FIELDS)
     return ResumedRun(saved.join(records, key, "left_semi"), assembly.retry_backlog(judged))
 
 
 def _earlier_files(folder: DataFolder) -> DataFrame:
-    files = folder.result_files(keys_only=True)
-    parsed = materialize(result_files.parse_urls(files), "collected")
+    # Where a record stands in its file does not matter here, and would cost a shuffle.
+    urls = folder.parsed_results(keys_only=True).withColumn("records_before", F.lit(0))
+    parsed = materialize(urls, "collected")
     report_unreadable(result_files.unreadable(parsed))
     return parsed
 
 
-def _without_saving(work: WorkList, crawl: Crawl, folder: DataFolder, site: Site) -> CollectionRun:
+def _without_saving(work: WorkList, crawl: Crawl, folder: DataFolder, site: Site) -> Rehearsal:
     followed = follow_links(work.new_links, crawl.competition_pages, site.base_url)
+    followed = materialize(followed, "followed")
     judged = assembly.outcomes(followed, crawl.result_pages, key=["fetch_id", "link_no"])
-    return CollectionRun(work, judged, folder.read_records([]))
+    return Rehearsal(work, judged, folder.read_records([]))
 
 
 def _parse(records: DataFrame, result_pages: DataFrame) -> DataFrame:

@@ -6,10 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scentboard.jobs.data_sets import LOADED, DataSet, open_data_set
 from scentboard.jobs.loading import LOAD_ORDER, load_searches, searches_table
 from scentboard.operators import distributions, dog_reports, overview, rankings
+from scentboard.operators.flatten import flatten
 from scentboard.operators.selection import Selection
 from scentboard.sources.data_folder import DataFolder
+from scentboard.sources.scratch import materialize
 
 # For the long form of the panels: the columns that hold each panel's labels and means.
 _PANEL_COLUMNS = {
@@ -98,7 +101,21 @@ def open_dashboard(
 
     Without ``dog``, the dog of the first selected search is shown.
     """
-    searches = searches_table(spark, table_dir).read()
+    return _showing(searches_table(spark, table_dir).read(), selection, dog)
+
+
+def open_named(
+    folder: DataFolder, name: str, selection: Selection, dog: str | None = None
+) -> tuple[DataSet, Dashboard | None]:
+    """Show a selection on one data set alone. There is no dashboard unless it could be loaded."""
+    data_set = open_data_set(folder, name)
+    if data_set.status != LOADED:
+        return data_set, None
+    searches = flatten(data_set.records, keep=["file_name", "record_no"])
+    return data_set, _showing(materialize(searches, "searches"), selection, dog)
+
+
+def _showing(searches: DataFrame, selection: Selection, dog: str | None) -> Dashboard:
     if dog is None:
         first = searches.where(selection.matches()).orderBy(*LOAD_ORDER).select("stamtavlenamn")
         dog = next((row["stamtavlenamn"] for row in first.take(1)), "")

@@ -1,12 +1,14 @@
 """A first look at an archive: its size, one record, its categories, and one example dog."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scentboard.functions.arrays import size_of
+from scentboard.functions.records import entry_count
 from scentboard.operators.dog_reports import fixed_category_report
 from scentboard.operators.flatten import flatten
 from scentboard.operators.overview import COUNTED, value_counts
+from scentboard.schemas import SEARCH_COLUMNS
 
 # The sections that list a column's values, and the things whose different values are counted.
 CATEGORY_SECTIONS = {"sok": "typ_av_sok", "typ": "typ", "klass": "klass"}
@@ -35,9 +37,19 @@ def explore(records: DataFrame, example_dog: str) -> DataFrame:
 
 
 def first_searches(records: DataFrame, count: int = 5) -> DataFrame:
-    """The first rows of the archive's analysis form, to see what it looks like."""
+    """The first rows of the archive's analysis form, beside its numbers of rows and columns.
+
+    They lie in the first ``count`` records that have entries, so only those are flattened.
+    """
     order = ["record_id", "set_no", "entry_no"]
-    return flatten(records, keep=["record_id"]).orderBy(*order).limit(count)
+    first_records = records.where(entry_count() > 0).orderBy("record_id").limit(count)
+    first_rows = flatten(first_records, keep=["record_id"]).orderBy(*order).limit(count)
+    return first_rows.select(
+        F.row_number().over(Window.orderBy(*order)).alias("row_no"),
+        records.agg(F.sum(entry_count())).scalar().alias("table_rows"),
+        F.lit(len(SEARCH_COLUMNS)).alias("table_columns"),
+        *SEARCH_COLUMNS,
+    )
 
 
 def _line(section: Column | str, item: Column | str, n: Column | int) -> Column:

@@ -39,10 +39,10 @@ def load_searches(folder: DataFolder, table_dir: str) -> Load:
 
     Rows are sorted inside each part so that the dashboard's filters can skip most of it.
     """
-    files = folder.result_files()
+    files = folder.parsed_results()
     skipped = Observation()
     name_if_unreadable = F.when(F.col("records").isNull(), F.col("file_name"))
-    parsed = result_files.parse_records(files).observe(
+    parsed = files.observe(
         skipped,
         F.count(name_if_unreadable).alias("count"),
         F.min(name_if_unreadable).alias("example"),
@@ -50,4 +50,4 @@ def load_searches(folder: DataFolder, table_dir: str) -> Load:
     table = searches_table(folder.spark, table_dir)
     table.replace(searches_in(parsed).sortWithinPartitions("typ_av_sok", "klass", "typ"))
     log_skipped("result files", "unreadable", **skipped.get)
-    return Load(table.read(), result_files.unreadable_files(files).drop("file_text"))
+    return Load(table.read(), result_files.unreadable(files))

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from scentboard.functions.records import entry_count
 from scentboard.jobs.archive import archive_table
 from scentboard.operators.numbering import numbered_records, numbered_searches
+from scentboard.operators.scorecards import scorecards
 from scentboard.schemas import RECORD_COLUMNS
 from scentboard.sources import filesystem
 from scentboard.sources.data_folder import SAMPLE_NAME, DataFolder, run_name
 from scentboard.sources.inputs import read_table, table_path
 from scentboard.sources.result_files import RESULTS_PREFIX
+from scentboard.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +51,14 @@ def publish_tables(spark: SparkSession, archive_dir: str, tables_dir: str) -> No
     publish("participants", lambda: numbered_searches(competitions))
 
 
+def publish_scorecards(records: DataFrame, table_dir: str) -> DataFrame:
+    """Replace the table in ``table_dir`` by the records' scorecards, and return it as written."""
+    cards = scorecards(records)
+    table = Table(records.sparkSession, table_dir, cards.schema.toDDL())
+    table.replace(cards)
+    return table.read()
+
+
 def export_snapshot(records: DataFrame, folder: DataFolder) -> Snapshot:
     """Save all records as one run, named by their latest ``collected_at``, or now if empty."""
     latest = records.agg(F.max(F.unix_seconds("collected_at"))).first()[0]

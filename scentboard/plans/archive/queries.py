@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scentboard.functions.arrays import size_of, sum_of
 from scentboard.functions.records import entry_count, entry_sum
-from scentboard.jobs import archive, exploration, loading, publishing
+from scentboard.jobs import archive, exploration, history, loading, publishing
 from scentboard.operators import numbering, quality
 from scentboard.operators.flatten import flatten
 from scentboard.plans.work_folder import new_data_folder
@@ -24,6 +24,10 @@ def _result_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "result_files")
 
 
+def _parsed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return result_files.parse_records(_result_files(spark, tables_dir))
+
+
 def result_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which files of the data folder can be read as results, and how many records each holds."""
     return result_files.audit_files(_result_files(spark, tables_dir))
@@ -58,7 +62,7 @@ def clock_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_new_competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the result files into a written archive; what was collected first stays."""
-    files, archive_dir = _result_files(spark, tables_dir), new_work_folder(spark, "archive")
+    files, archive_dir = _parsed_files(spark, tables_dir), new_work_folder(spark, "archive")
     merged = archive.merge_new(files, archive_dir, _competitions(spark, tables_dir))
     return merged.records.select(
         "merge_key",
@@ -74,7 +78,7 @@ def merge_new_competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_corrected_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the result files into a written archive; the newest version of a competition wins."""
-    files, archive_dir = _result_files(spark, tables_dir), new_work_folder(spark, "archive")
+    files, archive_dir = _parsed_files(spark, tables_dir), new_work_folder(spark, "archive")
     updated = archive.upsert_corrected(files, archive_dir, _competitions(spark, tables_dir))
     return updated.records.select(
         F.col("merge_key").alias("comp_id"),
@@ -86,6 +90,27 @@ def upsert_corrected_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def competition_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every state that a competition's record has had, with the period in which it held."""
+    files, history_dir = _parsed_files(spark, tables_dir), new_work_folder(spark, "history")
+    written = history.rebuild_history(files, history_dir, _competitions(spark, tables_dir))
+    return written.records.select(
+        "comp_id",
+        "version_no",
+        "valid_from",
+        "valid_to",
+        "changed",
+        entry_count().alias("entries"),
+        entry_sum(lambda entry: entry["faults"]).alias("total_faults"),
+    )
+
+
+def competition_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one line per competition and team: its total, and its points in each search type."""
+    records = _competitions(spark, tables_dir)
+    return publishing.publish_scorecards(records, new_work_folder(spark, "scorecards"))
+
+
 def validate_competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check each record against the format, and write it to a clean table or a quarantine."""
     checked = archive.validate(_competitions(spark, tables_dir), new_work_folder(spark, "checked"))
@@ -136,3 +161,8 @@ def demo_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A first look at the archive: size, a preview, categories, distinct counts and one dog."""
     return exploration.explore(_competitions(spark, tables_dir), example_dog=UNREGISTERED_DOG)
+
+
+def flat_table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A first look at the archive's flat form: its numbers of rows and columns, and five rows."""
+    return exploration.first_searches(_competitions(spark, tables_dir))

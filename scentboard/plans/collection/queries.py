@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from scentboard.jobs import collection
 from scentboard.jobs.collection import Crawl
-from scentboard.operators import assembly, listings, result_pages, subpages
+from scentboard.operators import assembly, coverage, listings, result_pages, subpages
 from scentboard.operators.flatten import entries_of
 from scentboard.operators.listings import Site
 from scentboard.plans.work_folder import new_data_folder
-from scentboard.schemas import DETAIL_COLUMNS
+from scentboard.schemas import DETAIL_COLUMNS, result_sets
 from scentboard.sources import result_files
-from scentboard.sources.inputs import read_table
+from scentboard.sources.inputs import read_archive_fields, read_table
 
 SITE = Site()
 
@@ -125,12 +125,25 @@ def resume_stopped_collection(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def collection_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A run's closing report: how much was listed, new, followed and collected."""
+    """Run the collector, and report how much was listed, new, followed and saved."""
     crawl, folder = Crawl.from_tables(spark, tables_dir), new_data_folder(spark, tables_dir)
-    return collection.rehearse(crawl, folder, SITE).summary
+    return collection.collect(crawl, folder, datetime.now(timezone.utc), SITE).summary
 
 
 def collection_retry_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The links that a run leaves uncollected, with the reason; the next run retries them."""
     crawl, folder = Crawl.from_tables(spark, tables_dir), new_data_folder(spark, tables_dir)
     return collection.rehearse(crawl, folder, SITE).backlog
+
+
+def collection_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each known competition has come from listing to archive, to show what is lacking."""
+    # Entries are only counted, so one field of each is enough.
+    fields = f"url string, resultat {result_sets(['placement'])}"
+    files = result_files.parse_records(read_table(spark, tables_dir, "result_files"), fields)
+    return coverage.collection_coverage(
+        listings.listed_links(read_table(spark, tables_dir, "listing_responses"), SITE),
+        read_table(spark, tables_dir, "subpage_records"),
+        result_files.records_of(files),
+        read_archive_fields(spark, tables_dir, "placement"),
+    )

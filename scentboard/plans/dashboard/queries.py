@@ -1,15 +1,23 @@
 """The dashboard's tables, for all search types and all dogs at once."""
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scentboard.jobs.dashboard import refresh_dashboard
+from scentboard.jobs import publishing
+from scentboard.jobs.dashboard import open_named, refresh_dashboard
 from scentboard.operators import distributions, dog_reports, overview, rankings
 from scentboard.operators.selection import Selection, matching_each
 from scentboard.plans.work_folder import new_data_folder
 from scentboard.schemas import SEARCH_COLUMNS
-from scentboard.sources.inputs import read_searches
-from scentboard.sources.scratch import new_work_folder
-from scentboard.vocabulary import ALL_ELEMENTS, TOTAL, UNKNOWN_JUDGE
+from scentboard.sources.inputs import read_searches, read_table
+from scentboard.sources.result_files import is_result_file
+from scentboard.sources.scratch import materialize_tidily, new_work_folder
+from scentboard.vocabulary import ALL_ELEMENTS, TOTAL, UNKNOWN_JUDGE, UNREGISTERED_DOG
 
 ALL_TOTALS = Selection(TOTAL)
 SAVED_SELECTIONS = (
@@ -25,6 +33,36 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_dashboard(folder, new_work_folder(spark, "searches"), ALL_TOTALS).numbers()
 
 
+def open_named_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status and panels of a snapshot, the sample, the latest file and a missing name."""
+    folder = new_data_folder(spark, tables_dir)
+    records = read_table(spark, tables_dir, "competitions")
+    latest = folder.result_files().where(is_result_file()).agg(F.max("file_name")).first()[0]
+    names = {
+        "snapshot": publishing.export_snapshot(records, folder).name,
+        "sample": publishing.export_sample(records, folder).name,
+        "latest": latest or "",
+        "absent": f"absent-{uuid.uuid4()}",
+    }
+
+    def numbers(label: str) -> DataFrame:
+        data_set, view = open_named(folder, names[label], ALL_TOTALS, UNREGISTERED_DOG)
+        status = spark.range(1, numPartitions=1).select(
+            F.lit("status").alias("panel"),
+            F.lit(data_set.status).alias("label"),
+            F.lit(data_set.record_count).cast("bigint").alias("n"),
+            F.lit(None).cast("double").alias("mean"),
+        )
+        rows = status.union(view.numbers()) if view else status
+        return rows.select(F.lit(label).alias("dataset"), "*")
+
+    # The data sets have nothing to do with each other, so their many small jobs may overlap.
+    with ThreadPoolExecutor(len(names)) as pool:
+        store = partial(materialize_tidily, spark, "panels")
+        parts = [pool.submit(copy_context().run, store, partial(numbers, label)) for label in names]
+    return reduce(DataFrame.union, [part.result() for part in parts])
+
+
 def overview_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline figures: searches, and different dogs, handlers, breeds, places, organisers."""
     return overview.overview_counts(read_searches(spark, tables_dir))

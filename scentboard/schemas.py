@@ -26,7 +26,8 @@ def _ddl(fields: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
 
 
-def _with_file_keys(ddl: str) -> str:
+def with_file_keys(ddl: str) -> str:
+    """The same fields as the files spell them."""
     for name, key in FILE_KEYS.items():
         ddl = ddl.replace(f"`{name}`", f"`{key}`")
     return ddl
@@ -44,8 +45,8 @@ RECORD_COLUMNS = ("url", *DETAIL_COLUMNS, "resultat")
 
 RESULT_SETS = result_sets()
 RECORD = _ddl({**dict.fromkeys(RECORD_COLUMNS, "string"), "resultat": RESULT_SETS})
-FILE_RESULT_SETS = _with_file_keys(RESULT_SETS)
-FILE_RECORD = _with_file_keys(RECORD)
+FILE_RESULT_SETS = with_file_keys(RESULT_SETS)
+FILE_RECORD = with_file_keys(RECORD)
 
 SUBPAGES = "array<struct<url string, page_type string, button_id string, onclick string>>"
 

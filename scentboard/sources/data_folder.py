@@ -7,20 +7,29 @@ files that hold one JSON array, as a one-machine collector writes them, are read
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scentboard import schemas
+from scentboard.functions.strict_json import NO_SIZE_LIMITS
 from scentboard.functions.text import first_match
 from scentboard.sources import filesystem
 from scentboard.sources.inputs import FILES_PER_BATCH, no_rows
-from scentboard.sources.result_files import RESULTS_PREFIX, from_file_keys, to_file_keys
+from scentboard.sources.result_files import (
+    RESULTS_PREFIX,
+    URL_FIELD,
+    from_file_keys,
+    parse_any,
+    parse_records,
+    to_file_keys,
+)
 
 SUBPAGES_PREFIX = "new_subpages_"
 SAMPLE_NAME = "sample_competition_results"
 INDEX_FOLDER = "index"
 
-# These keep each part at some tens of megabytes, small enough to be read as one value.
+# These keep each part at some tens of megabytes.
 RECORDS_PER_PART = 2000
 SMALL_ROWS_PER_PART = 100_000
 
@@ -38,12 +47,6 @@ def run_name(prefix: str, run_at: datetime) -> str:
     return f"{prefix}{as_utc(run_at):%Y%m%d_%H%M%S}"
 
 
-def read_array_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of JSON array files of any name; a malformed file fails the read."""
-    reader = spark.read.schema(schemas.FILE_RECORD).options(multiLine=True, mode="FAILFAST")
-    return from_file_keys(reader.json(path))
-
-
 @dataclass(frozen=True)
 class DataFolder:
     """The runs in the folder ``path``.
@@ -58,13 +61,7 @@ class DataFolder:
 
     def runs(self, prefix: str) -> list[str]:
         """The names of the finished data sets that start with ``prefix``, oldest first."""
-        return [
-            entry.name
-            for entry in filesystem.list_folder(self.spark, self.path)
-            if entry.is_folder
-            and entry.name.startswith(prefix)
-            and filesystem.is_finished(self.spark, f"{self.path}/{entry.name}")
-        ]
+        return filesystem.finished_in(self.spark, self.path, f"{prefix}*")
 
     def save(self, rows: DataFrame, name: str, rows_per_part: int = SMALL_ROWS_PER_PART) -> None:
         """Publish rows as UTF-8 JSON, null fields left out. The name must be a new one."""
@@ -81,7 +78,7 @@ class DataFolder:
         if not names:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).options(
-            mode="FAILFAST", timestampFormat=_TIMESTAMP_FORMAT
+            mode="FAILFAST", timestampFormat=_TIMESTAMP_FORMAT, **NO_SIZE_LIMITS
         )
         return reader.json(self._paths(names))
 
@@ -105,59 +102,124 @@ class DataFolder:
         names = self.runs(RESULTS_PREFIX)
         return [f"{INDEX_FOLDER}/{name}" if name in indexed else name for name in names]
 
-    def result_files(self, since: datetime | None = None, keys_only: bool = False) -> DataFrame:
-        """The result files as a table of files; each part of a finished run is one file.
+    def read_keys(self, schema: str) -> DataFrame:
+        """Key fields of all saved records, from the indexes, with the name of their ``run``."""
+        if not (names := self.result_runs(keys_only=True)):
+            return no_rows(self.spark, f"{schema}, run string")
+        run = F.substring_index(_run_and_part(), "/", 1)
+        return self.read(names, schema).withColumn("run", run)
 
-        Files written before ``since`` are not opened. With ``keys_only``, a run that has an index
-        is represented by that, so its records have a url but no results.
-        """
-        first_name = run_name(RESULTS_PREFIX, since) if since else ""
-        sizes = {
-            entry.name: entry.size
-            for entry in filesystem.list_folder(self.spark, self.path)
-            if not entry.is_folder
-            and entry.name.startswith(RESULTS_PREFIX)
-            and entry.name >= first_name
-        }
-        runs = [run for run in self.result_runs(keys_only) if run.split("/")[-1] >= first_name]
-
-        files = self._empty_files([name for name, size in sizes.items() if not size])
-        if names := [name for name, size in sizes.items() if size] + runs:
-            contents = self.spark.read.format("binaryFile").load(self._paths(names))
-            files = files.unionByName(_as_files(contents))
+    def result_files(self, since: datetime | None = None) -> DataFrame:
+        """The single result files, as a table of files. Those before ``since`` are not opened."""
+        files = self._files(f"{RESULTS_PREFIX}*.json", _first_name(since))
         if self.imported_files is not None:
             files = files.unionByName(self.imported_files)
-        return files.where(F.col("written_at") >= as_utc(since)) if since else files
+        return _written_since(files, since)
+
+    def parsed_results(self, since: datetime | None = None, keys_only: bool = False) -> DataFrame:
+        """The result files and finished runs, parsed. Those before ``since`` are not opened.
+
+        With ``keys_only``, records have only their url, and runs are read from their index.
+        """
+        fields = URL_FIELD if keys_only else schemas.RECORD
+        parsed = parse_records(self.result_files(since), fields)
+        runs = self.result_runs(keys_only)
+        if runs := [run for run in runs if run.split("/")[-1] >= _first_name(since)]:
+            return parsed.unionByName(_written_since(self._parsed_runs(runs, fields), since))
+        return parsed
+
+    def parsed_data_set(self, name: str) -> DataFrame | None:
+        """The finished data set or JSON array file of this name, parsed; None if there is none."""
+        path = f"{self.path}/{name}"
+        if "/" in name or name in ("", ".", ".."):
+            return None
+        if filesystem.is_folder(self.spark, path):
+            finished = filesystem.is_finished(self.spark, path)
+            return self._parsed_runs([name], schemas.RECORD) if finished else None
+        if filesystem.exists(self.spark, path):
+            return parse_any(self._files(filesystem.literal(name)))
+        if self.imported_files is None:
+            return None
+        imported = self.imported_files.where(F.col("file_name") == name)
+        return None if imported.isEmpty() else parse_any(imported)
 
     def arriving_result_files(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The folder's own result files as a stream; each must be moved in when it is complete."""
+        """The folder's own result files as a stream; each must be moved in when it is complete.
+
+        A stream cannot number lines, and takes or refuses a file as a whole, so here each part of
+        a run is presented as one array file.
+        """
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         pattern = f"{filesystem.literal(self.path)}/{RESULTS_PREFIX}*"
-        return _as_files(reader.option("maxFilesPerTrigger", files_per_batch).load(pattern))
+        contents = reader.option("maxFilesPerTrigger", files_per_batch).load(pattern)
+        is_part = F.col("path").rlike(rf"/{RESULTS_PREFIX}[^/]*/part-[^/]*\z")
+        name, run_and_name = (F.substring_index("path", "/", -depth) for depth in (1, 2))
+        items = F.replace(F.regexp_replace(_text(), r"\n\z", ""), F.lit("\n"), F.lit(","))
+        as_array = F.concat(F.lit("["), items, F.lit("]"))
+        return _as_files(
+            contents,
+            F.when(is_part, run_and_name).otherwise(name),
+            F.when(is_part, as_array).otherwise(_text()),
+        )
 
     def _paths(self, names: list[str]) -> list[str]:
         return [filesystem.literal(f"{self.path}/{name}") for name in names]
 
-    def _empty_files(self, names: list[str]) -> DataFrame:
-        """Spark's scans pass over files without bytes, but they must be reported as unreadable."""
-        if not names:
+    def _files(self, pattern: str, first_name: str = "") -> DataFrame:
+        """The folder's files that match a pattern, from ``first_name`` on."""
+        names = filesystem.names_in(self.spark, self.path, pattern)
+        if not (names := [name for name in names if name >= first_name]):
             return no_rows(self.spark, schemas.TABLES["result_files"])
-        rows = self.spark.createDataFrame(list(zip(names)), "file_name string")
-        return rows.withColumns({"written_at": _time_in_name(), "file_text": F.lit("")})
-
-
-def _as_files(contents: DataFrame) -> DataFrame:
-    """A table of files from paths and bytes; the JSON Lines of a run's part become one array."""
-    is_part = F.col("path").rlike(rf"/{RESULTS_PREFIX}[^/]*/part-[^/]*\z")
-    name, run_and_name = (F.substring_index("path", "/", -depth) for depth in (1, 2))
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    items = F.replace(F.regexp_replace(text, r"\n\z", ""), F.lit("\n"), F.lit(","))
-    as_array = F.concat(F.lit("["), items, F.lit("]"))
-    return contents.withColumn("file_name", F.when(is_part, run_and_name).otherwise(name)).select(
-        "file_name",
-        _time_in_name().alias("written_at"),
-        F.when(is_part, as_array).otherwise(text).alias("file_text"),
-    )
+        reader, name = self.spark.read.format("binaryFile"), F.substring_index("path", "/", -1)
+        contents = reader.load(f"{filesystem.literal(self.path)}/{pattern}")
+        contents = contents.where(F.col("_metadata.file_name") >= first_name)
+        # Spark's scans pass over files without bytes, but they must be reported as unreadable.
+        listed = self.spark.createDataFrame(pa.table({"name": names}))
+        empty = listed.join(contents.select(name.alias("name")), "name", "left_anti")
+        return _as_files(contents, name, _text()).union(_as_files(empty, F.col("name"), F.lit("")))
+
+    def _parsed_runs(self, names: list[str], fields: str) -> DataFrame:
+        """One row for each line of the runs' parts, which any number of tasks can read.
+
+        Lines are shuffled by part to be numbered, but only if a job uses their numbers.
+        """
+        reader = self.spark.read.schema(f"{schemas.with_file_keys(fields)}, flawed string")
+        reader = reader.options(columnNameOfCorruptRecord="flawed", **NO_SIZE_LIMITS)
+        lines = reader.json(self._paths(names))
+        record = F.struct(*lines.columns[:-1]).cast(f"struct<{fields}>")
+        in_order = Window.partitionBy("file_name").orderBy("place")
+        return lines.select(
+            _run_and_part().alias("file_name"),
+            F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.when(F.col("flawed").isNull(), F.array(record)).alias("records"),
+        ).select(
+            "file_name",
+            _time_in_name().alias("written_at"),
+            (F.row_number().over(in_order) - 1).alias("records_before"),
+            "records",
+        )
+
+
+def _first_name(since: datetime | None) -> str:
+    return run_name(RESULTS_PREFIX, since) if since else ""
+
+
+def _written_since(files: DataFrame, since: datetime | None) -> DataFrame:
+    return files.where(F.col("written_at") >= as_utc(since)) if since else files
+
+
+def _run_and_part() -> Column:
+    escaped = F.substring_index("_metadata.file_path", "/", -2)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def _text() -> Column:
+    return F.try_validate_utf8(F.col("content").cast("string"))
+
+
+def _as_files(rows: DataFrame, name: Column, text: Column) -> DataFrame:
+    named = rows.withColumn("file_name", name)
+    return named.select("file_name", _time_in_name().alias("written_at"), text.alias("file_text"))
 
 
 def _time_in_name() -> Column:

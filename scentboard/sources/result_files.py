@@ -1,7 +1,9 @@
 """The collector's result files: JSON arrays of nested competition records.
 
 The functions here take a table of files (``file_name``, ``written_at``, ``file_text``), which may
-be a stored table or come from ``DataFolder.result_files``.
+be a stored table or come from ``DataFolder.result_files``. A *parsed* table has rows of
+``file_name``, ``written_at`` and a list of ``records``, which is null if they could not be read. A
+file may take several rows; ``records_before`` counts the records in its earlier ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from scentboard.functions.strict_json import array_of_objects
 from scentboard.functions.urls import competition_id
 
 RESULTS_PREFIX = "competition_results_"
+URL_FIELD = "url string"
 
 
 def to_file_keys(records: DataFrame) -> DataFrame:
@@ -27,7 +30,8 @@ def from_file_keys(records: DataFrame) -> DataFrame:
     return renamed.withColumn("resultat", F.col("resultat").cast(schemas.RESULT_SETS))
 
 
-def _is_result_file() -> Column:
+def is_result_file() -> Column:
+    """Whether a file's name is that of a run's results."""
     name = F.col("file_name")
     return name.startswith(RESULTS_PREFIX) & name.endswith(".json")
 
@@ -36,29 +40,30 @@ def _records(fields: str) -> Column:
     return array_of_objects(F.col("file_text"), fields, text_field="url")
 
 
-def _parse(files: DataFrame, fields: str) -> DataFrame:
-    records = _records(fields).alias("records")
-    return files.where(_is_result_file()).select("file_name", "written_at", records)
+def parse_any(files: DataFrame, fields: str = schemas.RECORD) -> DataFrame:
+    """Parse files of any name, keeping these ``fields`` of each record."""
+    records = _records(schemas.with_file_keys(fields)).cast(f"array<struct<{fields}>>")
+    first = F.lit(0).alias("records_before")
+    return files.select("file_name", "written_at", first, records.alias("records"))
 
 
-def parse_records(files: DataFrame) -> DataFrame:
+def parse_records(files: DataFrame, fields: str = schemas.RECORD) -> DataFrame:
     """One row per result file with its list of ``records``, null if the file is unreadable."""
-    parsed = _parse(files, schemas.FILE_RECORD)
-    return parsed.withColumn("records", F.col("records").cast(f"array<struct<{schemas.RECORD}>>"))
+    return parse_any(files.where(is_result_file()), fields)
 
 
 def parse_urls(files: DataFrame) -> DataFrame:
     """As ``parse_records``, but much cheaper: of each record only the ``url`` is kept."""
-    return _parse(files, "url string")
+    return parse_records(files, URL_FIELD)
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
     """One row per record of the parsed files; ``record_no`` is its position in the file."""
+    file = ["file_name", "written_at"]
     # An inner explode would make Spark parse each file again just to test for an empty list.
-    items = parsed.select("file_name", "written_at", F.posexplode_outer("records"))
-    return items.where(F.col("pos").isNotNull()).select(
-        "file_name", "written_at", (F.col("pos") + 1).alias("record_no"), "col.*"
-    )
+    items = parsed.select(*file, "records_before", F.posexplode_outer("records"))
+    record_no = (F.col("records_before") + F.col("pos") + 1).alias("record_no")
+    return items.where(F.col("pos").isNotNull()).select(*file, record_no, "col.*")
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
@@ -68,16 +73,16 @@ def unreadable(parsed: DataFrame) -> DataFrame:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The unreadable result files themselves, with their text."""
-    return files.where(_is_result_file() & _records("url string").isNull())
+    return files.where(is_result_file() & _records(URL_FIELD).isNull())
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's outcome (``read``, ``unreadable`` or ``ignored``) and its numbers of records."""
     urls = F.col("urls")
     was_read = urls.isNotNull()
-    outcome = F.when(was_read, "read").when(_is_result_file(), "unreadable").otherwise("ignored")
+    outcome = F.when(was_read, "read").when(is_result_file(), "unreadable").otherwise("ignored")
     return files.select(
-        "file_name", F.when(_is_result_file(), _records("url string")["url"]).alias("urls")
+        "file_name", F.when(is_result_file(), _records(URL_FIELD)["url"]).alias("urls")
     ).select(
         "file_name",
         outcome.alias("outcome"),

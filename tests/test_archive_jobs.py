@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from scentboard.jobs import archive, exploration, loading, publishing
+from scentboard.jobs import archive, exploration, history, loading, publishing
 from scentboard.schemas import RECORD_COLUMNS
 from scentboard.sources.data_folder import DataFolder
+from scentboard.sources.result_files import parse_records
 from tests.support import rows
 from tests.support.comparison import assert_rows, rows_of
 
@@ -17,6 +18,10 @@ def files_of(spark, *files):
     return rows.frame(spark, "result_files", files)
 
 
+def parsed(spark, *files):
+    return parse_records(files_of(spark, *files))
+
+
 def test_a_second_load_replaces_the_table(spark, tmp_path, caplog):
     table_dir = str(tmp_path / "searches")
     # The cut-off file is made up for the test.
@@ -36,12 +41,12 @@ def test_merging_keeps_what_came_first(spark, tmp_path):
     stored = rows.frame(spark, "competitions", [rows.stored(version("?arr=1", "stored"), hours=9)])
     records = [version("?arr=1", "x"), version("?arr=2", "first"), version("?arr=2&m=1", "x")]
     file = rows.result_file(5, [*records, version("no id", "by url"), version(None, "no url")])
-    first = archive.merge_new(files_of(spark, file), archive_dir, stored)
+    first = archive.merge_new(parsed(spark, file), archive_dir, stored)
     kept = [("1", "stored"), ("2", "first"), ("no id", "by url")]
     assert_rows(first.records.select("merge_key", "plats"), kept)
 
     older = rows.result_file(1, [version("?arr=2", "x"), version("?arr=3", "added")])
-    second = archive.merge_new(files_of(spark, file, older), archive_dir)
+    second = archive.merge_new(parsed(spark, file, older), archive_dir)
     assert_rows(second.records.select("merge_key", "plats"), [*kept, ("3", "added")])
     assert_rows(second.set_aside.select("plats"), [("no url",)])
     assert rows_of(second.records, "resultat") == rows_of(stored, "resultat") * 4
@@ -56,7 +61,7 @@ def test_upserting_gives_the_same_records_in_any_order(spark, tmp_path):
     results = []
     for name, files in {"forward": (old, new), "backward": (new, old, new)}.items():
         for number, file in enumerate(files):
-            arrived, start_from = files_of(spark, file), None if number else stored
+            arrived, start_from = parsed(spark, file), None if number else stored
             update = archive.upsert_corrected(arrived, str(tmp_path / name), start_from)
         results.append(rows_of(update.records))
         assert_rows(update.set_aside.select("url"), [("u",)])
@@ -67,6 +72,20 @@ def test_upserting_gives_the_same_records_in_any_order(spark, tmp_path):
     )
 
 
+def test_the_history_gives_the_archive_of_any_moment(spark, tmp_path):
+    first = rows.result_file(1, [version("?arr=1", "old"), version("no id", "")])
+    second = rows.result_file(3, [version("?arr=1", "new"), version("?arr=2", "late")])
+    # The cut-off file is made up for the test.
+    files = parsed(spark, second, first, rows.result_file(2, "["))
+    written = history.rebuild_history(files, str(tmp_path))
+    assert_rows(written.set_aside.select("url"), [("no id",)])
+    assert_rows(written.unreadable_files.select("written_at"), [(rows.at(2),)])
+    for hours, places in {0: [], 1: ["old"], 2.9: ["old"], 3: ["late", "new"]}.items():
+        then = history.archive_as_of(spark, str(tmp_path), rows.at(hours))
+        points = F.col("resultat")[0]["tabell"][0]["points"]
+        assert_rows(then.select("plats", points), [(place, 1) for place in places])
+
+
 def test_every_record_lands_whole_in_one_of_the_two_tables(spark, tmp_path):
     records = [version("?arr=1", "a"), version("?arr=1&m=1", "b"), dict.fromkeys(RECORD_COLUMNS)]
     stored = rows.frame(spark, "competitions", map(rows.stored, records))

@@ -55,3 +55,14 @@ def test_checks_samples_streams_and_queries(run, spark, tmp_path):
     assert "top_dogs:" in run("queries")
     run("query overview_counts --tables {tables} --output {out}/overview")
     assert spark.read.parquet(str(tmp_path / "overview")).count() == 1
+
+
+def test_one_data_set_the_history_and_scorecards(run):
+    run("sample --tables {tables} --data {out}/data --size 3")
+    shown = run("show sample_competition_results --data {out}/data --search-type total")
+    assert "preview" in shown and "points_histogram" in shown
+    with pytest.raises(SystemExit, match="not_found"):
+        run("show other --data {out}/data --search-type total")
+    run("history --data {out}/data --archive {out}/archive --stored-tables {tables}")
+    assert "first" in run("rewind --archive {out}/archive --at 2030-01-01")
+    assert "full_scores" in run("scorecards --tables {tables} --into {out}/cards")

@@ -107,3 +107,15 @@ def test_a_rehearsal_saves_nothing(spark, folder, tmp_path):
     run = collection.rehearse(crawl_of(spark, [WITH_ID, LATE], failing=[LATE]), folder, SITE)
     assert_rows(run.summary, [(0, 2, 2, 2, 1, 1.0)])
     assert not contents(tmp_path)
+
+
+def test_resuming_opens_only_the_runs_that_hold_its_records(spark, folder):
+    crawl = crawl_of(spark, [WITH_ID, LATE])
+    for hours, link in enumerate([WITH_ID, LATE]):
+        page = (total_page(link), "Visa total")
+        record = rows.subpage_record("", page, main_url=link, saved_at=rows.at(hours))
+        waiting = rows.frame(spark, "subpage_records", [record])
+        resumed = collection.resume(waiting, crawl.result_pages, folder, rows.at(hours))
+    opened = {path.split("/")[-2] for path in resumed.records.inputFiles()}
+    assert opened == {"competition_results_20260101_010000"}
+    assert urls_in(resumed.records) == [total_page(LATE)]

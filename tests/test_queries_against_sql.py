@@ -61,6 +61,6 @@ def test_on_empty_tables(on_empty, name):
     on_empty[name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*WITH_SQL, "open_named_dataset"}))
 def test_estimates_and_models_of_empty_tables_are_empty(spark, tmp_path, name):
     assert QUERIES[name](spark, write_tables(tmp_path)).isEmpty()

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scentboard.functions.arrays import constant_array
 from scentboard.sources.scratch import discarding_intermediates, materialize_measured
 
 # The highest share of wrong answers that a filter is laid out for; a lower one means fewer levels.
@@ -41,8 +42,7 @@ class BloomFilter:
 
     def accepts(self, key: Column) -> Column:
         """Whether all of the key's bits are set."""
-        # One string crosses to the JVM far faster than many numbers; it is folded to an array once.
-        words = F.split(F.lit(" ".join(map(str, self.words))), " ").cast("array<long>")
+        words = constant_array(self.words, "long")
 
         def is_set(probe: Column) -> Column:
             bit = _bit(key, probe, self.salt, len(self.words))

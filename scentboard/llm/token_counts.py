@@ -167,6 +167,6 @@ class TokenRollup:
 
     def _commits(self) -> dict[str, str]:
         """The name of each batch's folder."""
-        names = (entry.name for entry in filesystem.list_folder(self.spark, self.folder))
+        names = filesystem.names_in(self.spark, self.folder)
         commits = filter(None, map(_COMMIT_NAME.fullmatch, names))
         return {unquote(commit[1]): commit[0] for commit in commits}

@@ -3,7 +3,6 @@
 import posixpath
 import re
 import uuid
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -11,14 +10,6 @@ from pyspark.sql import DataFrameWriter, SparkSession
 _FINISHED_MARK = "_SUCCESS"
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    is_folder: bool
-    size: int
-
-
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,17 +27,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """What lies directly in a folder, by name; nothing if the folder is missing."""
-    system, location = locate(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(
-        Entry(status.getPath().getName(), status.isDirectory(), status.getLen())
-        for status in system.listStatus(location)
-    )
-
-
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names, in order, of a folder's entries that match a pattern such as ``run-*/_SUCCESS``.
 

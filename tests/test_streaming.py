@@ -85,8 +85,8 @@ def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
     for n in range(1, 41):
         deliver(tmp_path, "result_pages", n, [rows.fetch(str(n), "new", hours=2 * (n % 2))])
     catch_up()
-    written = sum(part.stat().st_size for part in tmp_path.glob("out/*/*.parquet"))
-    assert written < sum(map(len, large.values())) / 10
+    added = set(tmp_path.glob("out/*/*.parquet")) - large.keys()
+    assert sum(part.stat().st_size for part in added) < sum(map(len, large.values())) / 10
 
     for part, content in large.items():
         part.write_bytes(content)

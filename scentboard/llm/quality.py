@@ -2,6 +2,9 @@
 
 One dictionary is trained on good texts and one on bad. A text's margin is the difference of its
 two compressed sizes over their sum, and a logistic curve turns that into a probability.
+
+A text that mostly repeats itself hardly uses either dictionary, so its margin is near zero whatever
+it is. The curve therefore shifts with the text's redundancy, which the same two sizes give.
 """
 
 import json
@@ -42,12 +45,17 @@ class Margins:
         ]
 
     def of(self, texts: Sequence[bytes]) -> np.ndarray:
-        """From -1 to 1 for each text; positive where the good dictionary does better."""
+        """A row of margin and redundancy for each text.
+
+        The margin is from -1 to 1, and positive where the good dictionary does better. Redundancy
+        is the logarithm of the mean compression ratio, and zero for a text that does not shrink.
+        """
         bad, good = (
             np.array([len(compressor.compress(text)) for text in texts])
             for compressor in self._compressors
         )
-        return (bad - good) / (bad + good)
+        ratios = 2 * np.array([len(text) for text in texts]) / (bad + good)
+        return np.column_stack([(bad - good) / (bad + good), np.log(np.maximum(ratios, 1))])
 
 
 @dataclass(frozen=True)
@@ -57,23 +65,25 @@ class QualityModel:
     bad_dictionary: bytes = b""
     good_dictionary: bytes = b""
     slope: float = 0.0
+    redundancy_shift: float = 0.0
     intercept: float = 0.0
 
     def score(self, text_column: str) -> Column:
-        """The probability that each whole text is good. Null counts as empty, with margin zero."""
+        """The probability that each whole text is good; 0 if it is null or empty."""
 
         def of_slices(slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
             margins = Margins(self.bad_dictionary, self.good_dictionary)
-            for texts in slices:
-                logits = self.slope * margins.of(texts.to_pylist()) + self.intercept
-                yield pa.array(_logistic(logits))
+            for texts in (piece.to_pylist() for piece in slices):
+                logits = margins.of(texts) @ [self.slope, self.redundancy_shift] + self.intercept
+                yield pa.array(_logistic(logits) * [bool(text) for text in texts])
 
         return in_slices(of_slices, utf8(text_column), "double")
 
     def to_json(self) -> str:
         """The model as text, to be stored and applied to later crawls."""
         dictionaries = [b64encode(d).decode() for d in (self.bad_dictionary, self.good_dictionary)]
-        return json.dumps({"dictionaries": dictionaries, "curve": [self.slope, self.intercept]})
+        curve = [self.slope, self.redundancy_shift, self.intercept]
+        return json.dumps({"dictionaries": dictionaries, "curve": curve})
 
     @classmethod
     def from_json(cls, text: str) -> "QualityModel":
@@ -101,7 +111,7 @@ def fit_quality_model(
 
     Other labels, null ids, and texts that are null, empty or longer than ``sample_bytes`` are not
     learnt from. Copies and repeated rows count once; a text with both labels counts for both. If
-    a class has no text, there is nothing to tell apart, and the model scores everything 0.5.
+    a class has no text, there is nothing to tell apart, and the model scores any text 0.5.
     """
     texts = docs.select(
         F.col(id_column).alias("id"),
@@ -135,8 +145,8 @@ def with_quality_score(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, to every row, in one scan and without a shuffle.
 
-    Null and empty texts get the score of margin zero, and long ones are compressed whole. The score
-    depends on the text alone, so repeated rows agree. An empty table stays empty.
+    Null and empty texts score 0, and long ones are compressed whole. The score depends on the text
+    alone, so repeated rows agree. An empty table stays empty.
     """
     return docs.withColumn("score", model.score(text_column))
 
@@ -169,7 +179,7 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
 
 
 def _held_out_margins(samples: list[list[bytes]], dictionary_bytes: int) -> list[np.ndarray]:
-    margins = [np.empty(len(sample)) for sample in samples]
+    margins = [np.empty((len(sample), 2)) for sample in samples]
     for fold in range(CALIBRATION_FOLDS):
         others = [
             [text for number, text in enumerate(sample) if number % CALIBRATION_FOLDS != fold]
@@ -181,7 +191,7 @@ def _held_out_margins(samples: list[list[bytes]], dictionary_bytes: int) -> list
     return margins
 
 
-def _fit_curve(margins: list[np.ndarray], class_weights: list[float]) -> tuple[float, float]:
+def _fit_curve(margins: list[np.ndarray], class_weights: list[float]) -> list[float]:
     """Platt scaling, by Newton's method. Its softened targets keep the slope finite."""
     counts = [len(of_class) for of_class in margins]
     targets = np.repeat([1 / (counts[0] + 2), 1 - 1 / (counts[1] + 2)], counts)
@@ -192,7 +202,7 @@ def _fit_curve(margins: list[np.ndarray], class_weights: list[float]) -> tuple[f
         logits = inputs @ coefficients
         return weights @ (np.logaddexp(0, logits) - targets * logits)
 
-    curve = np.zeros(2)
+    curve = np.zeros(inputs.shape[1])
     for _ in range(100):
         scores = _logistic(inputs @ curve)
         hessian = inputs.T * (weights * scores * (1 - scores)) @ inputs
@@ -200,7 +210,7 @@ def _fit_curve(margins: list[np.ndarray], class_weights: list[float]) -> tuple[f
         curve = min((curve + step / 2**halvings for halvings in range(8)), key=loss)
         if np.abs(step).max() < 1e-6:
             break
-    return float(curve[0]), float(curve[1])
+    return curve.tolist()
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:

@@ -1,6 +1,5 @@
 """The compression classifier, on texts that it has not seen."""
 
-import numpy as np
 import pytest
 
 from scentboard.llm.quality import (
@@ -34,7 +33,7 @@ def test_odd_texts_are_scored_whole(spark, model):
     texts = [None, "", prose(0, 2000), prose(0, 2000), late_junk]
     docs = with_clashing_columns(table(spark, [(None, text) for text in texts]), "score")
     scores = [row.score for row in with_quality_score(docs, model).collect()]
-    assert scores[0] == scores[1] == pytest.approx(1 / (1 + np.exp(-model.intercept)))
+    assert scores[0] == scores[1] == 0
     assert 1 >= scores[2] == scores[3] > scores[4] >= 0
 
 

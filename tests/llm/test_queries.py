@@ -71,7 +71,7 @@ def test_quality_scores_are_accurate_and_calibrated_on_held_out_labels(spark, da
     scored = queries.quality_scores(spark, folder).where("held_out").collect()
     judged = [(r.score, r.predicted, labels[r.doc_id]) for r in scored if r.doc_id in labels]
     scores, predicted, truth = np.array(judged).T
-    assert (predicted == truth).mean() > 0.95
+    assert (predicted == truth).mean() > 0.98
     assert predicted[truth == 1].mean() > 0.98
     assert abs(scores.mean() - truth.mean()) < 0.02
 

@@ -26,9 +26,6 @@ from scentboard.llm.count_min import SKETCH_SCHEMA, CountMin
 from scentboard.llm.rows import packed, unpacked
 from scentboard.llm.words import RollingHash, Words
 
-# The most counters that one task merges.
-STRIPE_WIDTH = 1 << 24
-
 _DIGEST_BYTES = 16
 # Windows are named by the number of their first word in their block. ``digests`` and ``windows``
 # run in parallel; ``repeated`` lists windows that are known to repeat.
@@ -56,21 +53,22 @@ def remove_repeated_passages(
     space after it along; the rest of a text stays byte for byte.
 
     Null and empty texts have no words and stay as they are, as do texts shorter than a window.
-    Long texts are read whole. Ids only spread the rows, so they may be null or repeated; repeated
-    rows are copies of each other like any others. An empty table gives an empty result.
+    Long texts are read whole. Ids only spread copies over the blocks, so they may be null or
+    repeated; repeated rows are copies like any others. An empty table gives an empty result.
 
     The sketch has ``counters_per_byte`` columns for each byte of the corpus. Its shape and
-    ``block_bytes`` change the cost, never the result.
+    ``block_bytes`` change the cost, never the result. A task needs some forty times ``block_bytes``
+    of memory. Make blocks as large as that allows: each sends a row to every stripe of the sketch,
+    and there are as many stripes as blocks, so small blocks of a huge corpus send many tiny rows.
     """
     if window_words < 1 or sketch_depth < 1:
         raise ValueError("window_words and sketch_depth must be at least 1")
     corpus_bytes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_count = max(partitions, corpus_bytes // block_bytes + 1)
     width = int(corpus_bytes * counters_per_byte) + 1
-    stripes = max(partitions, sketch_depth * width // STRIPE_WIDTH + 1)
-    passes = _Passes(window_words, CountMin(sketch_depth, width, stripes))
+    passes = _Passes(window_words, CountMin(sketch_depth, width, stripes=block_count))
 
-    block_count = max(partitions, corpus_bytes // block_bytes + 1)
     block = F.pmod(F.xxhash64(id_column, text_column), F.lit(block_count))
     rows = packed(docs, block=block, text=F.col(text_column).cast("binary"))
     rows = rows.withColumn("row", F.col("row").withField(text_column, F.lit("")))

@@ -1,13 +1,13 @@
 """Byte-level BPE encoding and decoding, from a vocabulary file of the ``tokenizers`` format."""
 
-import heapq
 import json
 import re
 import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -17,60 +17,69 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scentboard.llm.batches import bounds_of, in_slices, joined_bytes, runs
-from scentboard.llm.rows import utf8
+from scentboard.llm.batches import bounds_of, cut_bytes, in_slices, joined_bytes, runs
+from scentboard.llm.rows import packed, unpacked, utf8
 
 # How byte-level tokenizers cut a text into the pieces that merges never cross.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The pieces whose ids a task remembers.
-CACHED_PIECES = 1 << 18
+# The words whose ids a task remembers, and the length of the longest.
+CACHED_WORDS = 1 << 19
+CACHED_WORD_BYTES = 64
 
 _MERGED_AWAY = -1
 _NOTHING = "(?!)"
 
+# By their first byte in UTF-8, the characters that could be white space.
+_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The bytes of each id, the merges, and the tokens that are matched before any merging.
 
-    ``merges`` maps a pair of ids to the merge's rank and the id that it makes. ``unknown_letters``
+    ``ranks[left][right]`` is the rank of merging two ids, and ``merged[rank]`` the id it makes;
+    ``ranks`` ends with an empty entry for the symbol that merges with nothing. ``unknown_letters``
     is a pattern for the letters and digits that the tokenizer takes for symbols.
     """
 
     tokens: list[bytes]
     byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    ranks: list[dict[int, int]]
+    merged: list[int]
     added_tokens: dict[str, int]
     unknown_letters: str = _NOTHING
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece: merges apply by rank, and from the left where ranks are equal.
 
-        The symbols form a doubly linked list, and a heap holds the merges that neighbours allow.
-        An entry is not removed when one of its symbols changes; it is skipped when it comes up.
-        A piece of n bytes thus takes O(n log n) steps.
+        The symbols form a doubly linked list, and a heap holds the merges that neighbours allow,
+        each as one number made of its rank and its position. An entry is not removed when one of
+        its symbols changes; it is found stale when it comes up. So n bytes take O(n log n) steps.
         """
-        merges, end = self.merges, len(piece)
-        # The extra symbol merges with nothing, and stands both after the last and before the first.
+        ranks, merged, size = self.ranks, self.merged, len(piece)
+        # The extra symbol stands both after the last and before the first.
         symbols = [*map(self.byte_ids.__getitem__, piece), _MERGED_AWAY]
-        before, after = list(range(-1, end)), list(range(1, end + 2))
-        pairs = map(merges.get, zip(symbols, symbols[1:]))
-        queue = [(merge[0], left) for left, merge in enumerate(pairs) if merge]
-        heapq.heapify(queue)
+        before, after = [*range(-1, size)], [*range(1, size + 2)]
+        current = [*map(dict.get, map(ranks.__getitem__, symbols), symbols[1:]), None]
+        queue = [rank * size + left for left, rank in enumerate(current) if rank is not None]
+        heapify(queue)
         while queue:
-            rank, left = heapq.heappop(queue)
-            right = after[left]
-            merge = merges.get((symbols[left], symbols[right]))
-            if not merge or merge[0] != rank:
+            entry = heappop(queue)
+            rank, left = entry // size, entry % size
+            if current[left] != rank:
                 continue
-            symbols[left], symbols[right] = merge[1], _MERGED_AWAY
-            previous, following = before[left], after[right]
-            after[left], before[following] = following, left
-            if on_left := merges.get((symbols[previous], merge[1])):
-                heapq.heappush(queue, (on_left[0], previous))
-            if on_right := merges.get((merge[1], symbols[following])):
-                heapq.heappush(queue, (on_right[0], left))
+            previous, right = before[left], after[left]
+            after[left] = following = after[right]
+            before[following] = left
+            symbols[left] = symbol = merged[rank]
+            symbols[right], current[right] = _MERGED_AWAY, None
+            current[previous] = rank = ranks[symbols[previous]].get(symbol)
+            if rank is not None:
+                heappush(queue, rank * size + previous)
+            current[left] = rank = ranks[symbol].get(symbols[following])
+            if rank is not None:
+                heappush(queue, rank * size + left)
         return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
 
@@ -85,37 +94,68 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     for token, number in ids.items():
         if number not in spelled:
             spelled[number] = bytes(byte_of[character] for character in token)
-    merges = {}
+    tokens = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
+    ranks, merged = [{} for _ in range(len(tokens) + 1)], []
     for rank, merge in enumerate(description["model"]["merges"]):
         left, right = merge.split(" ") if isinstance(merge, str) else merge
-        merges[ids[left], ids[right]] = rank, ids[left + right]
-    tokens = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
+        ranks[ids[left]][ids[right]] = rank
+        merged.append(ids[left + right])
     byte_ids = [ids[character] for character in characters]
-    return Vocabulary(tokens, byte_ids, merges, added, _unknown_letters())
+    return Vocabulary(tokens, byte_ids, ranks, merged, added, _unknown_letters())
 
 
 class Encoder:
-    """Encodes whole texts, and remembers the ids of the pieces it met last."""
+    """Encodes whole texts, each different word once.
+
+    A word starts at a space that is followed by something else than white space. A piece always
+    starts there too, so words can be split and merged on their own.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._added = vocabulary.added_tokens
-        longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
-        self._added_pattern = regex.compile(f"({'|'.join(longest_first) or _NOTHING})")
+        self._vocabulary = vocabulary
+        longest_first = map(re.escape, sorted(vocabulary.added_tokens, key=len, reverse=True))
+        self._added_pattern = re.compile(f"({'|'.join(longest_first) or _NOTHING})")
         self._piece_pattern = regex.compile(PIECE_PATTERN)
         self._unknown_letters = re.compile(vocabulary.unknown_letters)
-        self._packed_ids = lru_cache(CACHED_PIECES)(
-            lambda piece: array("i", vocabulary.merge(piece.encode())).tobytes()
-        )
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. An added token in it gets its own id; none is added."""
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each UTF-8 text. An added token in it gets its own id; none is added."""
+        data, text_bounds = joined_bytes(texts)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
+        cuts[text_bounds] = True
+        word_bounds = np.flatnonzero(cuts)
+        words = cut_bytes(data, word_bounds).dictionary_encode()
+
+        if len(self._known) > CACHED_WORDS:
+            self._known.clear()
+        known, different = self._known.get, words.dictionary.to_numpy(zero_copy_only=False)
+        of_word = [known(word) or self._encode_word(word) for word in different]
+        ids, byte_bounds = joined_bytes(pa.array(of_word, pa.large_binary()).take(words.indices))
+        id_bounds = byte_bounds[word_bounds.searchsorted(text_bounds)] // 4
+        return pa.ListArray.from_arrays(id_bounds, ids.view(np.int32))
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """The ids of a word, four bytes each."""
+        if word.removeprefix(b" ").isalpha():
+            return self._encode_piece(word)
         ids = []
-        for position, part in enumerate(self._added_pattern.split(text)):
+        for position, part in enumerate(self._added_pattern.split(word.decode(errors="replace"))):
             if position % 2:
-                ids.append(array("i", [self._added[part]]).tobytes())
+                ids.append(array("i", [self._vocabulary.added_tokens[part]]).tobytes())
             else:
-                ids.extend(map(self._packed_ids, self._pieces(part)))
-        return np.frombuffer(b"".join(ids), np.int32)
+                pieces = map(str.encode, self._pieces(part))
+                ids += [self._known.get(piece) or self._encode_piece(piece) for piece in pieces]
+        return self._remembered(word, b"".join(ids))
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        return self._remembered(piece, array("i", self._vocabulary.merge(piece)).tobytes())
+
+    def _remembered(self, word: bytes, ids: bytes) -> bytes:
+        if len(word) <= CACHED_WORD_BYTES:
+            self._known[word] = ids
+        return ids
 
     def _pieces(self, text: str) -> list[str]:
         masked, replaced = self._unknown_letters.subn("?", text)
@@ -124,6 +164,22 @@ class Encoder:
         return self._piece_pattern.findall(text, concurrent=False)
 
 
+class Decoder:
+    """Spells lists of ids: the vocabulary's strings, run together."""
+
+    def __init__(self, tokens: list[bytes]):
+        self._tokens, self._unknown = pa.array([*tokens, b""], pa.large_binary()), len(tokens)
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list."""
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        ids = np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)
+        data, token_bounds = joined_bytes(self._tokens.take(ids))
+        bounds = token_bounds[bounds_of(lists.value_lengths().to_numpy())]
+        spelled = (data[start:end].tobytes() for start, end in zip(bounds[:-1], bounds[1:]))
+        return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+
+
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -139,10 +195,7 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def of_slices(slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(**shared.value))
-        for texts in slices:
-            ids = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-            yield pa.ListArray.from_arrays(bounds_of(list(map(len, ids))), np.concatenate(ids))
+        return map(Encoder(Vocabulary(**shared.value)).encode, slices)
 
     return docs.withColumn(ids_column, in_slices(of_slices, utf8(text_column), "array<int>"))
 
@@ -162,19 +215,26 @@ def decode(
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     def of_slices(slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        tokens, unknown = pa.array([*shared.value, b""], pa.large_binary()), len(shared.value)
-        for lists in slices:
-            ids = lists.flatten().fill_null(unknown).to_numpy()
-            ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-            data, token_bounds = joined_bytes(tokens.take(ids))
-            bounds = token_bounds[bounds_of(lists.value_lengths().to_numpy())]
-            spelled = (data[start:end].tobytes() for start, end in zip(bounds[:-1], bounds[1:]))
-            yield pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+        return map(Decoder(shared.value).decode, slices)
 
     ids = F.coalesce(F.col(ids_column), F.array().cast("array<int>"))
     return encoded.withColumn(text_column, in_slices(of_slices, ids, "string"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, as ``encode`` and then ``decode`` would, in one pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+
+    def of_slices(slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(Vocabulary(**shared.value)), Decoder(shared.value["tokens"])
+        for ids in map(encoder.encode, slices):
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "text"])
+
+    both = in_slices(of_slices, utf8(text_column), "struct<ids: array<int>, text: string>")
+    rows = packed(docs, both=both)
+    return unpacked(rows, token_ids=F.col("both.ids"), decoded=F.col("both.text"))
+
+
 def _byte_characters() -> list[str]:
     """How vocabulary files write each byte: visible Latin-1 as itself, others from U+0100 on."""
     stand_ins = map(chr, range(256, 512))
@@ -206,6 +266,6 @@ def _require_plain_byte_level(description: dict) -> None:
         model.get("ignore_merges"),
     ]
     for token in description["added_tokens"]:
-        extras.extend(map(token.get, ["single_word", "lstrip", "rstrip"]))
+        extras += [*map(token.get, ["single_word", "lstrip", "rstrip"]), " " in token["content"]]
     if model.get("type", "BPE") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("only byte-level BPE without normalisation or affixes is supported")

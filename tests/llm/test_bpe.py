@@ -1,5 +1,6 @@
 """BPE encoding and decoding, against the ``tokenizers`` library."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,23 +29,25 @@ def test_any_text_encodes_as_in_the_library(vocabulary, library):
     @settings(deadline=None, max_examples=400)
     @given(st.lists(st.text(max_size=6) | st.sampled_from(awkward)).map("".join))
     def check(text):
-        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text, "", text])).to_pylist() == [ids, [], ids]
 
     check()
 
 
 def test_letters_of_any_unicode_version_split_as_in_the_library(vocabulary, library):
     points = [*range(0x2200), *range(0x10000, 0x34000, 37)]
-    text = "".join(f"a{chr(point)}'s" for point in points)
+    text = "".join(f"a{chr(point)}'s\n\n {chr(point)} " for point in points)
     ids = library.encode(text, add_special_tokens=False).ids
-    assert bpe.Encoder(vocabulary).encode(text).tolist() == ids
+    assert bpe.Encoder(vocabulary).encode(pa.array([text])).to_pylist() == [ids]
 
 
 def test_stale_queue_entries_are_skipped():
     # A made-up vocabulary in which merging b and c comes first and spoils a + b.
     a, b, c = b"abc"
-    merges = {(b, c): (0, 256), (a, b): (1, 257), (a, a): (2, 258), (a, 256): (3, 259)}
-    vocabulary = bpe.Vocabulary([], list(range(256)), merges, {})
+    ranks = [{} for _ in range(261)]
+    ranks[b], ranks[a] = {c: 0}, {b: 1, a: 2, 256: 3}
+    vocabulary = bpe.Vocabulary([], list(range(256)), ranks, [256, 257, 258, 259], {})
     assert vocabulary.merge(b"abc") == [259]
     assert vocabulary.merge(b"aabc") == [258, 256]
     assert vocabulary.merge(b"aaa") == [258, a]
@@ -60,6 +63,7 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
         for n, text in rows
     ]
     assert_rows(bpe.decode(bpe.encode(docs, vocabulary), vocabulary), expected)
+    assert_rows(bpe.round_trip(docs, vocabulary), expected)
 
 
 def test_any_ids_decode(spark, vocabulary, library):

@@ -1,40 +1,43 @@
 """Tables of what the result pages say, page by page."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentboard.functions import result_page
 from scentboard.functions.text import words
-from scentboard.operators.fetches import RECENCY, current_pages, is_good, page_facts
+from scentboard.operators.fetches import RECENCY, current_pages, is_good, needed_for, page_facts
 from scentboard.operators.lists import unnest
 from scentboard.operators.selection import having
 from scentboard.operators.subpages import subpages_of
 
 
-def _linked(pages: DataFrame, records: DataFrame, is_total: bool) -> DataFrame:
+def _facts_of_linked(
+    records: DataFrame, result_pages: DataFrame, is_total: bool, **facts: Callable[[Column], Column]
+) -> DataFrame:
     urls = subpages_of(records, []).where(F.col("is_total") == is_total).select("url").distinct()
+    pages = page_facts(needed_for(result_pages, urls), **facts)
     return pages.join(urls, "url", "left_semi").where("good")
 
 
 def total_page_judges(records: DataFrame, result_pages: DataFrame) -> DataFrame:
     """One row per judge on each total page that the sub-page records link to."""
-    panels = page_facts(result_pages, judges=result_page.panel_judges)
-    judges = unnest(_linked(panels, records, is_total=True), ["url"], "judges", "judge_no")
-    return judges.withColumnRenamed("item", "judge")
+    panels = _facts_of_linked(records, result_pages, is_total=True, judges=result_page.panel_judges)
+    return unnest(panels, ["url"], "judges", "judge_no").withColumnRenamed("item", "judge")
 
 
 def search_page_judges(records: DataFrame, result_pages: DataFrame) -> DataFrame:
     """The judge of each single-search page that the sub-page records link to."""
-    judges = page_facts(result_pages, judge=result_page.search_judge)
-    return _linked(judges, records, is_total=False).select("url", "judge")
+    judges = _facts_of_linked(records, result_pages, is_total=False, judge=result_page.search_judge)
+    return judges.select("url", "judge")
 
 
 def unreadable_judges(records: DataFrame, result_pages: DataFrame) -> DataFrame:
     """The linked pages that have a text on their judges from which no name can be read."""
-    texts = page_facts(
-        result_pages, panel=result_page.panel_text, paragraph=result_page.judge_paragraph
-    )
     links = having(subpages_of(records, []), "is_total").select("url", "is_total").distinct()
+    needed = needed_for(result_pages, links)
+    texts = page_facts(needed, panel=result_page.panel_text, paragraph=result_page.judge_paragraph)
     is_total, panel, paragraph = F.col("is_total"), F.col("panel"), F.col("paragraph")
     text = F.when(is_total, panel).otherwise(paragraph)
     has_no_name = F.when(is_total, result_page.names_in_panel(panel).isNull()).otherwise(

@@ -1,6 +1,8 @@
 """A join that stays balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,8 +14,14 @@ def look_up(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner")
     the same keys, which rules this out. Joining on the keys' hash as well gives the join a shuffle
     of its own. There is no broadcast hint: Spark broadcasts a side only if it finds it small.
     """
-    # Equal values hash alike only if their types are equal too.
-    common = rows.select(*keys).union(per_key.select(*keys)).schema
-    key_hash = F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
+    key_hash = F.xxhash64(*_in_common_types(rows, per_key, keys))
     left, right = (side.withColumn("key_hash", key_hash) for side in (rows, per_key))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
+def _in_common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys, cast as a join would; equal values hash alike only if their types are equal too."""
+    if all(left.schema[key].dataType == right.schema[key].dataType for key in keys):
+        return [F.col(key) for key in keys]
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return [F.col(key).cast(common[key].dataType) for key in keys]

@@ -21,8 +21,12 @@ from scentboard.llm.forest import Forest
 from scentboard.llm.product_quantiser import Quantiser
 from scentboard.operators.components import with_component
 from scentboard.operators.skew import look_up
-from scentboard.sources.inputs import no_rows
-from scentboard.sources.scratch import materialize, materialize_measured, materialize_tidily
+from scentboard.sources.scratch import (
+    discard,
+    materialize,
+    materialize_measured,
+    materialize_tidily,
+)
 
 # Vectors that are coded, or compared with a tile's members, at a time.
 _BLOCK_ROWS = 256
@@ -39,7 +43,7 @@ class IndexLayout:
     """How the search is laid out; this changes its cost, never its result.
 
     There is a list for every ``list_rows`` different vectors, as far as the sample can fit them.
-    The quantiser is fitted on at most ``sample_rows`` vectors, which the driver holds; raise it
+    The quantiser is fitted on at most ``sample_rows`` vectors, which are collected; raise it
     with the corpus. A code stands for ``subspace_dims`` dimensions. A tile has about ``tile_rows``
     members and as many queries, or fewer.
     """
@@ -82,19 +86,25 @@ def embedding_groups(
         & F.forall("vector", lambda component: F.abs(component) < math.inf)
         & F.exists("vector", lambda component: component != 0)
     )
+    # Rows find their node again by 128 bits, so their vectors are shuffled only once.
+    digest = F.array(*(F.xxhash64(F.lit(seed), "label", "vector") for seed in range(2)))
+    alone = rows.where(~usable.eqNullSafe(True)).select(
+        "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")
+    )
 
     def compute() -> DataFrame:
         copies, first_id = F.count("*").alias("copies"), F.min("id").alias("first_id")
         distinct = rows.where(usable).groupBy("label", "vector").agg(copies, first_id)
         nodes, measured = materialize_measured(
-            distinct.withColumn("node", F.monotonically_increasing_id()),
+            distinct.withColumns({"node": F.monotonically_increasing_id(), "digest": digest}),
             "distinct-vectors",
             count=F.count("*"),
         )
-        found = materialize(_search(nodes, measured["count"], min_cosine, layout), "vector-links")
-        linked = look_up(rows.where(usable), _grouped(nodes, found), "label", "vector")
-        alone = rows.where(~usable.eqNullSafe(True)).select("id", F.lit(0).cast("long"), "id")
-        return linked.select("id", "n_links", "component_id").union(alone)
+        if not measured["count"]:
+            return alone
+        by_node = _grouped(*_search(nodes, measured["count"], min_cosine, layout))
+        linked = look_up(rows.where(usable).select("id", digest.alias("digest")), by_node, "digest")
+        return linked.drop("digest").unionByName(alone)
 
     groups = materialize_tidily(vectors.sparkSession, "embedding-groups", compute)
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -102,29 +112,32 @@ def embedding_groups(
 
 
 def _grouped(nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """Each node's label and vector, with ``n_links`` and ``component_id``."""
-    named, forest = nodes.select("node", "first_id"), found.select("node", "root")
+    """Each node's ``digest``, with ``n_links`` and ``component_id``."""
+    named, forest = nodes.select("node", "digest", "copies", "first_id"), found["node", "root"]
     components = materialize(with_component(named, "node", forest), "components")
     least = components.groupBy("component").agg(F.min("first_id").alias("component_id"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    joined = nodes.join(look_up(components, least, "component"), "node").join(links, "node", "left")
-    return joined.select("label", "vector", n_links.alias("n_links"), "component_id")
+    joined = look_up(components, least, "component").join(links, "node", "left")
+    return joined.select("digest", n_links.alias("n_links"), "component_id")
+
 
+def _search(
+    nodes: DataFrame, count: int, min_cosine: float, layout: IndexLayout
+) -> tuple[DataFrame, DataFrame]:
+    """The index, which replaces the stored nodes, and what the tiles found.
 
-def _search(nodes: DataFrame, count: int, min_cosine: float, layout: IndexLayout) -> DataFrame:
-    """Per tile and linked node: a node that it is connected with, and its links in that tile."""
-    spark = nodes.sparkSession
-    if not count:
-        return no_rows(spark, _FOUND)
-    quantiser = spark.sparkContext.broadcast(vars(_fit(nodes, count, layout)))
+    That is, per tile and linked node, its ``links`` there and a ``root`` it is connected with.
+    """
+    quantiser = nodes.sparkSession.sparkContext.broadcast(vars(_fit(nodes, count, layout)))
     search = _Search(quantiser, min_cosine)
-    entries = nodes.withColumn("entry", in_slices(search.index, F.col("vector"), _ENTRY)).select(
-        "node", "label", "vector", "copies", F.size("vector").alias("dims"), "entry.*"
-    )
-    indexed = materialize(entries, "vector-index")
-    tiles = _in_tiles(indexed.withColumn("list", F.explode("probes")), layout.tile_rows)
-    return tiles.groupBy(*_CELL, "tile").applyInArrow(lambda tile: search.link(tile), _FOUND)
+    entries = nodes.withColumn("entry", in_slices(search.index, F.col("vector"), _ENTRY))
+    index = materialize(entries, "vector-index")
+    discard(nodes)
+    dims, probed = F.size("vector").alias("dims"), F.explode("entry.probes").alias("list")
+    probing = index.select("node", "label", "vector", "copies", "entry.*", dims, probed)
+    tiles = _in_tiles(probing, layout.tile_rows).groupBy(*_CELL, "tile")
+    return index, materialize(tiles.applyInArrow(lambda tile: search.link(tile), _FOUND), "links")
 
 
 def _fit(nodes: DataFrame, count: int, layout: IndexLayout) -> Quantiser:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from scentboard.llm.rows import document_key, packed, unpacked
+from scentboard.llm.rows import document_key, packed, unpacked, utf8
 from scentboard.operators.ordered import with_sliced_running_total
 from scentboard.operators.skew import look_up
 from scentboard.sources import filesystem
@@ -50,8 +50,9 @@ def plan_shards(
     slots within each, are numbered from 0 without gaps; slots follow the ids.
 
     Null and non-finite coordinates sort first and have no width. Ties are cut by the other
-    dimensions, then by id; repeated rows get a slot each, and null ids sort first. A text longer
-    than the target ends up in a shard of its own. An empty table gives an empty manifest.
+    dimensions, then by id; repeated rows get a slot each, and null ids sort first. A null text
+    counts as empty, and one longer than the target ends up in a shard of its own. Other columns are
+    ignored, and an empty table gives an empty manifest.
     """
     if not dimensions or not 0 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"give at least one dimension, and a max_depth from 0 to {MAX_DEPTH}")
@@ -61,7 +62,7 @@ def plan_shards(
         document_key(id_column, text_column).alias("key"),
         F.monotonically_increasing_id().alias("row_no"),
         document_size(text_column).alias("size"),
-        F.crc32(F.col(text_column).cast("binary")).alias("text_crc32"),
+        F.crc32(utf8(text_column)).alias("text_crc32"),
         F.lit(1).cast("long").alias("node"),
         *(
             _coordinate(F.col(name), field.dataType).alias(axis)

@@ -54,6 +54,7 @@ def test_odd_rows_get_a_slot_each_and_are_written(spark, tmp_path):
     placed = manifest.collect()
     assert Counter(row.size for row in placed) == {1: 8, 3: 4, 2_000_001: 4}
     assert Counter(row.shard for row in placed if row.doc_id == 3) == {0: 2, 1: 2}
+    assert {row.text_crc32 for row in placed if row.size == 1} == {0}
     for shard in (0, 1):
         slots = sorted(row.slot for row in placed if row.shard == shard)
         assert slots == list(range(len(slots)))

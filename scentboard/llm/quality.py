@@ -106,8 +106,8 @@ def fit_quality_model(
     """Learn from the documents that ``labels`` marks as good (1) or bad (0).
 
     Of each class, at most ``sample_rows`` different texts of at most ``sample_bytes`` in all are
-    brought to the driver, whole, and chosen by their hash. The curve is fitted on margins from
-    dictionaries that have not seen the text, with each class weighted by its true size.
+    chosen by their hash and collected whole. The curve is fitted on margins from dictionaries that
+    have not seen the text, with each class weighted by its true size.
 
     Other labels, null ids, and texts that are null, empty or longer than ``sample_bytes`` are not
     learnt from. Copies and repeated rows count once; a text with both labels counts for both. If

@@ -32,6 +32,26 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM payloads
 """
 
+EMBEDDING_DUPLICATES = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id <> b.vec_id
+      AND if(len(a.vector) = len(b.vector), list_cosine_similarity(a.vector, b.vector), 0) >= 0.98
+), reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT reached.vec_id, links.other FROM reached JOIN links ON reached.other = links.vec_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(other) AS component_id, min(other) = vec_id AS kept
+FROM reached
+GROUP BY vec_id
+"""
+
 REPEATED_PASSAGES = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words

@@ -1,5 +1,7 @@
 """The building blocks that run inside tasks, against plain Python."""
 
+import io
+import pickle
 from collections import Counter
 from itertools import combinations
 
@@ -8,8 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
-from scentboard.llm import gaps
+from scentboard.llm import bpe, decontamination, gaps, quality, warc, zip_directory
 from scentboard.llm.batches import bounds_of
 from scentboard.llm.count_min import CountMin
 from scentboard.llm.forest import Forest
@@ -82,3 +85,14 @@ def test_a_forest_names_the_first_row_of_each_component(batches):
     for batch in batches:
         forest.link(*np.array(batch).T)
     assert forest.roots().tolist() == component_labels(15, sum(batches, []))
+
+
+def test_task_code_loads_where_the_library_is_not_installed():
+    class WithoutLibrary(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("scentboard")
+            return super().find_class(module, name)
+
+    code = [bpe.Encoder, CountMin, PivotTable, decontamination.SeedIndex, quality.QualityModel]
+    shipped = cloudpickle.dumps([*code, warc.parse_record, zip_directory.members])
+    assert WithoutLibrary(io.BytesIO(shipped)).load()

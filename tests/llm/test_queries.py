@@ -14,7 +14,7 @@ from tests.support.comparison import assert_rows
 
 def run_sql(sql, folder):
     with duckdb.connect() as database:
-        for name in ("documents", "labels", "benchmark", "pages"):
+        for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return database.sql(sql).fetchall()
 
@@ -29,9 +29,10 @@ def folder(data_dir):
     [
         (queries.url_verdicts, statements.URL_VERDICTS),
         (queries.archived_pages, statements.ARCHIVED_PAGES),
+        (queries.embedding_duplicates, statements.EMBEDDING_DUPLICATES),
         (queries.repeated_passages, statements.REPEATED_PASSAGES),
     ],
-    ids=["urls", "archives", "passages"],
+    ids=["urls", "archives", "embeddings", "passages"],
 )
 def test_a_query_equals_its_sql(spark, folder, query, sql):
     assert_rows(query(spark, folder), run_sql(sql, folder))

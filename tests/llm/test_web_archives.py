@@ -85,15 +85,31 @@ def test_directories_of_both_widths(monkeypatch, zip64):
     assert {m.name: b"".join(zip_directory.chunks(file, m)) for m in members} == contents
 
 
-def test_a_member_beyond_four_gigabytes_is_found(tmp_path):
-    with open(tmp_path / "sparse.zip", "wb") as sparse:
-        sparse.seek(5 << 30)
-        with zipfile.ZipFile(sparse, "w") as package:
-            package.writestr("far", b"away")
-    with pa.OSFile(f"{tmp_path}/sparse.zip") as file:
-        (member,) = zip_directory.members(file)
-        assert member.header_offset == 5 << 30
-        assert list(zip_directory.chunks(file, member)) == [b"away"]
+class FarEnd(io.BytesIO):
+    """The end of an imagined file, from five gigabytes on."""
+
+    START = 5 << 30
+
+    def tell(self):
+        return self.START + super().tell()
+
+    def seek(self, position):
+        return super().seek(position - self.START)
+
+    def size(self):
+        return self.START + len(self.getvalue())
+
+    def read_at(self, length, offset):
+        before = max(self.START - offset, 0)
+        return (bytes(before) + self.getvalue()[offset + before - self.START :])[:length]
+
+
+def test_a_member_beyond_four_gigabytes_is_found():
+    with zipfile.ZipFile(file := FarEnd(), "w") as package:
+        package.writestr("far", b"away")
+    (member,) = zip_directory.members(file)
+    assert member.header_offset == 5 << 30
+    assert list(zip_directory.chunks(file, member)) == [b"away"]
 
 
 def test_damage_is_reported_and_the_rest_is_read(spark, tmp_path):

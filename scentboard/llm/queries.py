@@ -35,6 +35,12 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def over_all_cores(table: DataFrame) -> DataFrame:
+    """For costly work per row: a stored table, dealt out if it is too small to occupy all cores."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
@@ -84,7 +90,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     vocabulary = bpe.load_vocabulary(tokenizer_file(VOCABULARY_FILE))
-    return bpe.round_trip(read_corpus_table(spark, tables_dir, "documents"), vocabulary).select(
+    docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(over_all_cores(docs), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),

@@ -65,13 +65,16 @@ def _periods(versions: DataFrame) -> DataFrame:
     state = F.struct(
         _digest(*schemas.DETAIL_COLUMNS).alias("details"), _digest("resultat").alias("results")
     )
+    states = versions.withColumns({"comp_id": competition_id("url"), "state": state})
+    # Stored first, or Spark would sort the whole records and take their digests afterwards.
+    states = materialize(states.drop(*schemas.RECORD_COLUMNS), "states")
     winners = (
-        versions.groupBy(competition_id("url").alias("comp_id"), "collected_at")
-        .agg(F.max_by(F.struct(*_SOURCE, state.alias("state")), recency()).alias("winner"))
+        states.groupBy("comp_id", "collected_at")
+        .agg(F.max_by(F.struct(*_SOURCE, "state"), recency()).alias("winner"))
         .select("comp_id", F.col("collected_at").alias("valid_from"), "winner.*")
     )
     by, order = ["comp_id"], ["valid_from"]
-    compared = with_previous(materialize(winners, "versions"), by, order, "state", "before")
+    compared = with_previous(winners, by, order, "state", "before")
     details = F.col("state.details") != F.col("before.details")
     results = F.col("state.results") != F.col("before.results")
     changed = (

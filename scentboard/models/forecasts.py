@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from scentboard.operators.performance import exact_median
 from scentboard.operators.selection import dated, having
 from scentboard.operators.skew import look_up
-from scentboard.schemas import SEARCH_IDENTITY
 from scentboard.sources.scratch import (
     discard,
     discarding_intermediates,
@@ -48,6 +47,10 @@ LEAST_PROBABILITY = 1e-6
 
 _HELD_OUT_FOLD = -1
 
+# Rows that are equal in these columns are taken for copies of one search.
+_OCCASION = ("comp_id", "datum", "typ_av_sok", "stamtavlenamn", "start_position")
+_RESULT = ("placering", "poang", "fel", "tid")
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -127,9 +130,11 @@ def _examples(searches: DataFrame, label: Column, first_held_out: int) -> tuple[
     dog = F.when(name.isin(*ANONYMOUS_DOGS), F.xxhash64("forare", "hund_namn"))
     is_training = F.year("held_on") < first_held_out
     fold = F.when(is_training, F.pmod(F.xxhash64("held_on"), FOLDS))
-    examples = dated(searches.where(F.col("typ_av_sok").isin(*SEARCH_TYPES))).select(
+    singles = searches.where(F.col("typ_av_sok").isin(*SEARCH_TYPES))
+    singles = singles.withColumn("content", F.xxhash64(*_OCCASION, *_RESULT))
+    examples = dated(singles).select(
         "search_id",
-        F.xxhash64(*SEARCH_IDENTITY).alias("content"),
+        "content",
         "tid",
         "klass",
         "typ_av_sok",
@@ -138,11 +143,12 @@ def _examples(searches: DataFrame, label: Column, first_held_out: int) -> tuple[
         fold.otherwise(_HELD_OUT_FOLD).alias("fold"),
         label.alias("label"),
     )
-    copies = _training(examples).groupBy("content").agg(F.count("*").alias("copies"))
+    copies = singles.groupBy("content").agg(F.count("*").alias("copies"))
     counted = look_up(examples, copies.where(F.col("copies") > 1), "content", how="left")
     known = _known_label()
+    known_copies = F.coalesce(F.when(known.isNotNull(), F.col("copies")), F.lit(1))
     return materialize_measured(
-        counted.fillna({"copies": 1}).drop("content"),
+        counted.withColumn("copies", known_copies).drop("content"),
         "examples",
         training=F.count(known),
         held_out=F.count("*") - F.count(known),

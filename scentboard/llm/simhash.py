@@ -107,9 +107,11 @@ def drop_near_duplicates(
     that are equal in both id and text, any one stays.
     """
     groups = _with_keeper(docs, settings, id_column, text_column)
-    keepers = groups.where(F.col("key") == F.col("keeper")).select("key")
+    keepers = groups.where(F.col("key") == F.col("keeper")).select("key").distinct()
     rows = packed(docs, key=document_key(id_column, text_column))
-    return unpacked(rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]))
+    # The join casts the computed key to the stored one's type. Grouping by the stored key, the
+    # left one, thus reuses the join's partitioning, and the texts are shuffled only once.
+    return unpacked(keepers.join(rows, "key").dropDuplicates(["key"]))
 
 
 def close_links(fingerprints: DataFrame, count: int, settings: SimHash) -> DataFrame:

@@ -9,7 +9,7 @@ import xxhash
 from scentboard.llm.simhash import SimHash, close_links, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import CLASHING, prose, table, with_clashing_columns, words_of
 from tests.llm.graphs import component_labels
-from tests.support.comparison import assert_rows
+from tests.support.comparison import assert_rows, final_plan
 
 
 def plain_fingerprint(text):
@@ -55,12 +55,13 @@ def test_tiles_of_an_overfull_cell_lose_no_link(spark, radius):
     assert found == component_labels(len(prints), close_pairs(prints, radius))
 
 
-def test_exactly_one_row_of_a_group_stays(spark):
+def test_exactly_one_row_of_a_group_stays_and_texts_move_once(spark, like_a_cluster):
     a, b, c = (prose(seed, 200) for seed in "abc")
     rows = [(5, a), (2, a.upper().replace("É", "é").replace("Ñ", "ñ").replace("Ü", "ü")), (None, a)]
     rows += [(7, b), (7, b), (None, c), (None, c), (9, None), (8, "")]
     kept = drop_near_duplicates(with_clashing_columns(table(spark, rows)))
     assert_rows(kept, [(*row, *CLASHING) for row in [rows[1], (7, b), (None, c), (8, "")]])
+    assert "Exchange" not in final_plan(kept).partition("SortMergeJoin")[0]
 
 
 def test_an_empty_table(spark):

@@ -10,7 +10,7 @@ from scentboard import schemas
 from scentboard.functions.dates import utc_hour
 from scentboard.functions.urls import competition_id
 from scentboard.operators import listings
-from scentboard.operators.fetches import FIRST_ERROR_STATUS, RECENCY, current_fetches, is_good
+from scentboard.operators.fetches import FIRST_ERROR_STATUS, current_fetches, is_good
 from scentboard.operators.listings import Site
 from scentboard.operators.selection import having
 from scentboard.operators.skew import look_up

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from scentboard.models import clusters, forecasts, judge_effects, strength
 from scentboard.operators import overview, performance
-from scentboard.plans.catalog import sql_of
 from scentboard.sources.inputs import read_searches
 from scentboard.vocabulary import SEARCH_TYPES
 from tests.support import rows

@@ -57,8 +57,8 @@ def remove_repeated_passages(
     repeated; repeated rows are copies like any others. An empty table gives an empty result.
 
     The sketch has ``counters_per_byte`` columns for each byte of the corpus. Its shape and
-    ``block_bytes`` change the cost, never the result. A task needs some forty times ``block_bytes``
-    of memory. Make blocks as large as that allows: each sends a row to every stripe of the sketch,
+    ``block_bytes`` change the cost, never the result. A task needs some thirty times a block's size
+    in memory. Make blocks as large as that allows: each sends a row to every stripe of the sketch,
     and there are as many stripes as blocks, so small blocks of a huge corpus send many tiny rows.
     """
     if window_words < 1 or sketch_depth < 1:

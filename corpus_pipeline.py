@@ -2,8 +2,8 @@
 
 ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage's result is
 written to the shared folder and read from there by the next, so a lost executor costs a part of one
-stage at most. Stages accept null and empty texts, null and repeated ids, and empty tables; all but
-the last pass any further columns through unchanged.
+stage at most. Every stage reads long texts whole, accepts nulls in any column, and turns an empty
+table into an empty one. All but the last pass further columns, of any name, through unchanged.
 """
 
 import argparse
@@ -24,19 +24,26 @@ from scentboard.sources.scratch import discard, discarding_intermediates, materi
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the compression classifier takes to be at least as likely good."""
+    """Keep the documents that the compression classifier takes to be at least as likely good.
+
+    Null and empty texts go. Repeated rows share their verdict.
+    """
     return drop_low_quality(docs, queries.corpus_quality_model(spark, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group; texts without words form one group."""
+    """Keep the document with the least id of each group; a null id counts as the greatest.
+
+    Null and empty texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=3))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 35 words or more that occurs twice, and correct ``n_chars``.
 
-    No document is dropped: one that is all repeats stays, with no words.
+    No document is dropped: one that is all repeats, as a repeated row is, stays with no words.
+    Null, empty and shorter texts stay as they are.
     """
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
@@ -46,12 +53,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more, in any order."""
+    """Drop the documents that hold half of a benchmark item or more, in any order.
+
+    Null and empty texts stay. Repeated rows share their verdict.
+    """
     return drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids; ``round_trip`` tells that they decode to it again."""
+    """Replace each text by its token ids; ``round_trip`` tells that they decode to it again.
+
+    Null and empty texts have no ids. Repeated rows are each encoded.
+    """
     vocabulary = bpe.load_vocabulary(queries.tokenizer_file(queries.VOCABULARY_FILE))
     return bpe.round_trip(docs, vocabulary).select(
         "doc_id",

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording a Python call site for every column makes large expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and stream batches repeat their plans. Compiled code is reused only within one
+    # class loader, and a single job has more than the hundred classes that are kept by default.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

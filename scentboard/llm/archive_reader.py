@@ -1,9 +1,9 @@
 """Read WARC records out of ZIP packages (WACZ) by byte range, without extracting anything.
 
 ``read_index`` turns each package's directory and CDXJ indexes into a table of byte ranges. That
-table can be filtered, by url for instance, before ``read_records`` fetches the ranges. Records are
-dealt to tasks by position, so one huge package is read by as many tasks as many small ones.
-Packages are opened with ``pyarrow.fs``, which must know the folder's scheme.
+table can be filtered, by url for instance, before ``read_records`` fetches the ranges. Indexes and
+records are dealt to tasks by position, so one huge package is read by as many tasks as many small
+ones. Tasks open the packages themselves; see ``locations``.
 """
 
 import hashlib
@@ -11,26 +11,28 @@ import json
 import posixpath
 import string
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scentboard.llm import zip_directory
 from scentboard.llm.archive_writer import PAGE_ID_FIELD
+from scentboard.llm.locations import locate_in_task
 from scentboard.llm.warc import gunzipped, parse_record
-from scentboard.llm.zip_directory import STORED, DamagedArchive, read_range
+from scentboard.llm.zip_directory import STORED, DamagedArchive, Member, read_range
 from scentboard.operators.skew import look_up
 from scentboard.sources import filesystem
 
 INDEX_SUFFIXES = (".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")
 
+_INDEX_MEMBERS = pa.schema({"package": pa.string(), "member_no": pa.int64(), "error": pa.string()})
 _INDEX = pa.schema(
     {
         "package": pa.string(),
@@ -66,12 +68,14 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each indexed record of the folder's ``.wacz`` and ``.zip`` files.
 
     The columns are ``package``, ``url``, and the ``offset`` and ``length`` within the package.
-    What cannot be read, be it a package or a line of an index, gives a row with ``error`` instead.
-    A folder without packages gives no rows, and Spark does not list files of no bytes.
+    What cannot be read, be it a package, an index or a line, gives a row with ``error`` instead and
+    hides no other. A folder without packages gives no rows; Spark does not list files of no bytes.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{wacz,zip}")
     packages = reader.load(filesystem.literal(folder)).select("_metadata.file_path")
-    return packages.mapInArrow(_index_batches, from_arrow_schema(_INDEX))
+    indexes = packages.mapInArrow(_index_members, from_arrow_schema(_INDEX_MEMBERS))
+    in_order = _dealt(indexes, "member_no").sortWithinPartitions("package", "member_no")
+    return in_order.mapInArrow(_index_batches, from_arrow_schema(_INDEX))
 
 
 def read_records(
@@ -94,10 +98,7 @@ def read_records(
                     records = _records_in_range(file, list(neighbours), payloads)
                     yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
-    # A row stands for far more bytes than it has, so adaptive execution must not merge partitions.
-    partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = places.repartition(partitions, "package", "range")
-    in_order = dealt.sortWithinPartitions("package", "offset")
+    in_order = _dealt(places, "range").sortWithinPartitions("package", "offset")
     return in_order.mapInArrow(fetch, from_arrow_schema(_RECORDS))
 
 
@@ -119,43 +120,72 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
+def _dealt(pieces: DataFrame, position: str) -> DataFrame:
+    # A row stands for far more bytes than it has, so adaptive execution must not merge partitions.
+    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pieces.repartition(partitions, "package", position)
+
+
 def _open(package: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(quote(package, safe=string.punctuation))
+    system, path = locate_in_task(quote(package, safe=string.punctuation))
     return system.open_input_file(path)
 
 
-def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for package in (path for batch in batches for path in batch.column(0).to_pylist()):
         with _open(package) as file:
-            entries = ({"package": package} | entry for entry in _index_entries(file))
+            rows = [{"package": package} | index for index in _indexes_in(file)]
+        yield pa.RecordBatch.from_pylist(rows, _INDEX_MEMBERS)
+
+
+def _indexes_in(file: pa.NativeFile) -> list[dict]:
+    try:
+        members = list(enumerate(zip_directory.members(file)))
+    except _DAMAGE as damage:
+        return [{"error": str(damage)}]
+    indexes = [{"member_no": no} for no, member in members if member.name.endswith(INDEX_SUFFIXES)]
+    return indexes or [{"error": "the package has no index"}]
+
+
+def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    indexes = (row for batch in batches for row in batch.to_pylist())
+    for package, of_package in groupby(indexes, itemgetter("package")):
+        with _open(package) as file:
+            entries = ({"package": package} | entry for entry in _entries(file, list(of_package)))
             while rows := list(islice(entries, _INDEX_BATCH_ROWS)):
                 yield pa.RecordBatch.from_pylist(rows, _INDEX)
 
 
-def _index_entries(file: pa.NativeFile) -> Iterator[dict]:
-    try:
-        members = list(zip_directory.members(file))
-        stored = {
-            posixpath.basename(member.name): (zip_directory.data_offset(file, member), member.size)
-            for member in members
-            if member.name.endswith((".warc", ".warc.gz")) and member.method == STORED
-        }
-        indexes = [member for member in members if member.name.endswith(INDEX_SUFFIXES)]
-        if not indexes:
-            raise DamagedArchive("the package has no index")
-        for member in indexes:
+def _entries(file: pa.NativeFile, indexes: list[dict]) -> Iterator[dict]:
+    if indexes[0]["error"]:
+        yield from indexes
+        return
+    members = list(zip_directory.members(file))
+    range_of = _archive_ranges(file, members)
+    for member in (members[index["member_no"]] for index in indexes):
+        try:
             content = zip_directory.chunks(file, member)
             for line in _lines(gunzipped(content) if member.name.endswith(".gz") else content):
                 if line.strip() and not line.startswith(b"!"):
-                    yield _index_entry(line, stored)
-    except _DAMAGE as damage:
-        yield {"error": str(damage)}
+                    yield _index_entry(line, range_of)
+        except _DAMAGE as damage:
+            yield {"error": str(damage)}
+
+
+def _archive_ranges(file: pa.NativeFile, members: list[Member]) -> Callable[[str], tuple[int, int]]:
+    """The start and size of a stored WARC file by name; each costs a request when first asked."""
+    stored = {
+        posixpath.basename(member.name): member
+        for member in members
+        if member.name.endswith((".warc", ".warc.gz")) and member.method == STORED
+    }
+    return cache(lambda name: (zip_directory.data_offset(file, stored[name]), stored[name].size))
 
 
-def _index_entry(line: bytes, stored: dict[str, tuple[int, int]]) -> dict:
+def _index_entry(line: bytes, range_of: Callable[[str], tuple[int, int]]) -> dict:
     try:
         place = json.loads(line.split(b" ", 2)[-1])
-        start, size = stored[posixpath.basename(place["filename"])]
+        start, size = range_of(posixpath.basename(place["filename"]))
         offset, length = int(place["offset"]), int(place["length"])
     except (ValueError, KeyError, TypeError):
         return {"error": f"this index line names no place in a stored WARC file: {line[:200]!r}"}

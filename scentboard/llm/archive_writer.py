@@ -11,11 +11,11 @@ from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scentboard.llm.locations import locate_in_task
 from scentboard.llm.rows import utf8
 from scentboard.llm.warc import record_bytes
 from scentboard.operators.skew import look_up
@@ -92,7 +92,7 @@ class _PackageWriter:
         rows = (row for batch in batches for row in batch.to_pylist())
         if (first := next(rows, None)) is None:
             return
-        system, folder = FileSystem.from_uri(self.folder)
+        system, folder = locate_in_task(self.folder)
         unfinished = f"{folder}/.unfinished-{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
             with zipfile.ZipFile(stream, "w") as package:

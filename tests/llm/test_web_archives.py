@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scentboard.llm import zip_directory
 from scentboard.llm.archive_reader import read_index, read_records, resolve_revisits
 from scentboard.llm.archive_writer import write_packages
+from scentboard.llm.locations import arrow_uri
 from scentboard.llm.warc import parse_record
 from scentboard.sources.scratch import materialize
 from tests.llm.corpus import prose, table, with_clashing_columns
@@ -70,6 +71,32 @@ def test_standard_tools_read_a_package_and_one_record_can_be_fetched_alone(spark
     assert_rows(read_records(wanted).select("page_id", "payload"), [(7, rows[7][2].encode())])
 
 
+def test_the_indexes_of_one_package_are_read_by_many_tasks(spark, tmp_path):
+    rows = [(n, f"https://a.example/{n}", prose(n, 30)) for n in range(60)]
+    pages = table(spark, rows, PAGES).coalesce(1)
+    write_packages(pages, f"{tmp_path}/out", CAPTURED_AT, member_records=2)
+    entries = read_index(spark, f"{tmp_path}/out").select("url", F.spark_partition_id()).collect()
+    assert sorted(url for url, _ in entries) == sorted(url for _, url, _ in rows)
+    assert len({task for _, task in entries}) > 3
+
+
+def test_a_damaged_index_hides_no_later_one(spark, tmp_path):
+    # A made-up package, whose first twenty indexes are not the gzip that their names promise.
+    record = foreign_record(b"body")
+    with zipfile.ZipFile(tmp_path / "foreign.zip", "w") as package:
+        package.writestr("archive/a.warc", record)
+        for number in range(20):
+            package.writestr(f"indexes/{number}.cdx.gz", b"nonsense, and no gzip")
+        package.writestr("indexes/last.cdxj", index_line("a.warc", 0, len(record)))
+    index = read_index(spark, str(tmp_path)).select("length", F.col("error").isNotNull())
+    assert_rows(index, [(len(record), False), *[(None, True)] * 20])
+
+
+def test_hadoop_schemes_become_those_of_arrow():
+    assert arrow_uri("s3a://bucket/s3a:%20b.wacz") == "s3://bucket/s3a:%20b.wacz"
+    assert arrow_uri("hdfs://host:8020/a.wacz") == "hdfs://host:8020/a.wacz"
+
+
 @pytest.mark.parametrize("zip64", [False, True])
 def test_directories_of_both_widths(monkeypatch, zip64):
     if zip64:

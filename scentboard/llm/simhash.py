@@ -2,14 +2,16 @@
 
 Copies collapse into one fingerprint first. The distinct fingerprints are dealt into cells of a few
 thousand, and a ``PivotTable`` finds the close pairs of each cell. Pivot distances crowd around 32,
-so they cannot deal the rows evenly themselves. Instead a fingerprint is cut into one part more
-than the radius and goes to one cell per part: two close ones agree in some part, and meet there.
+so they cannot deal the rows evenly themselves. Instead a fingerprint goes to one cell for each of a
+few sets of its bits, chosen so that two close ones agree in some set and meet there. The sets widen
+as the corpus grows, which keeps the cells small and the work near linear.
 A cell that a large family of near copies overfills is split into tiles.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -114,12 +116,29 @@ def drop_near_duplicates(
     return unpacked(keepers.join(rows, "key").dropDuplicates(["key"]))
 
 
+def routing_masks(count: int, settings: SimHash) -> list[int]:
+    """Sets of bits, in at least one of which any two close fingerprints agree.
+
+    The bits are dealt into parts, of which a close pair differs in ``max_distance`` at most; each
+    mask leaves out one choice of that many (Manku, Jain and Das Sarma, "Detecting near-duplicates
+    for web crawling", 2007). More parts give more masks but wider ones. The number is taken that
+    puts the fewest pairs of ``count`` fingerprints into cells.
+    """
+    radius = settings.max_distance
+
+    def cell_mates(parts: int) -> float:
+        values = 2 ** (FINGERPRINT_BITS * (parts - radius) / parts)
+        return math.comb(parts, radius) * max(count / values, settings.cell_rows)
+
+    parts = min(range(radius + 1, FINGERPRINT_BITS + 1), key=cell_mates)
+    bits = [sum(1 << bit for bit in range(part, FINGERPRINT_BITS, parts)) for part in range(parts)]
+    return [sum(chosen) for chosen in combinations(bits, parts - radius)]
+
+
 def close_links(fingerprints: DataFrame, count: int, settings: SimHash) -> DataFrame:
     """Links that connect ``count`` distinct fingerprints just as all their close pairs would."""
-    parts = settings.max_distance + 1
-    cell_count = parts * count // settings.cell_rows + 1
-    # Part p has every bit whose position leaves the remainder p.
-    masks = [sum(1 << bit for bit in range(part, FINGERPRINT_BITS, parts)) for part in range(parts)]
+    masks = routing_masks(count, settings)
+    cell_count = len(masks) * count // settings.cell_rows + 1
     cells = [
         F.pmod(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)), F.lit(cell_count))
         for mask in np.array(masks, np.uint64).view(np.int64).tolist()

@@ -2,11 +2,18 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 import xxhash
 
-from scentboard.llm.simhash import SimHash, close_links, drop_near_duplicates, near_duplicate_groups
+from scentboard.llm.simhash import (
+    SimHash,
+    close_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    routing_masks,
+)
 from tests.llm.corpus import CLASHING, prose, table, with_clashing_columns, words_of
 from tests.llm.graphs import component_labels
 from tests.support.comparison import assert_rows, final_plan
@@ -55,6 +62,26 @@ def test_tiles_of_an_overfull_cell_lose_no_link(spark, radius):
     assert found == component_labels(len(prints), close_pairs(prints, radius))
 
 
+@pytest.mark.parametrize(("count", "copies"), [(0, 4), (10**8, 4), (10**10, 10), (10**12, 20)])
+def test_masks_keep_cells_small_and_part_no_close_pair(count, copies):
+    masks = routing_masks(count, SimHash())
+    assert len(masks) == copies
+    assert all(count >> mask.bit_count() <= SimHash().cell_rows for mask in masks)
+    for flipped in map(sum, combinations([1 << bit for bit in range(64)], 3)):
+        assert any(not mask & flipped for mask in masks)
+
+
+def test_the_layout_for_a_huge_corpus_loses_no_link(spark):
+    draw = random.Random(7)
+    centres = [draw.getrandbits(64) for _ in range(150)]
+    flips = [sum(1 << bit for bit in draw.sample(range(64), n % 5 + 1)) for n in range(150)]
+    prints = [value - 2**63 for value in centres + [a ^ b for a, b in zip(centres, flips)]]
+    frame = table(spark, [(value,) for value in prints], "fingerprint long")
+    links = close_links(frame, 10**10, SimHash(pivots=4)).collect()
+    found = component_labels(len(prints), [tuple(map(prints.index, link)) for link in links])
+    assert found == component_labels(len(prints), close_pairs(prints))
+
+
 def test_exactly_one_row_of_a_group_stays_and_texts_move_once(spark, like_a_cluster):
     a, b, c = (prose(seed, 200) for seed in "abc")
     rows = [(5, a), (2, a.upper().replace("É", "é").replace("Ñ", "ñ").replace("Ü", "ü")), (None, a)]

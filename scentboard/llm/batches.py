@@ -22,13 +22,14 @@ def in_slices(
     """
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return transform(piece for batch in batches for piece in _slices(batch))
+        return transform(piece for batch in batches for piece in slices_of(batch))
 
     # Catalyst would otherwise repeat the call for each filter or expression that uses the result.
     return F.arrow_udf(over_batches, result_type).asNondeterministic()(values)
 
 
-def _slices(batch: pa.Array) -> Iterator[pa.Array]:
+def slices_of(batch: pa.Array) -> Iterator[pa.Array]:
+    """Bytes or lists, none null, in runs of about ``SLICE_SIZE``."""
     measure = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
     _, bounds = runs(np.cumsum(measure(batch).to_numpy(), dtype=np.int64) // SLICE_SIZE)
     return (batch[start:end] for start, end in zip(bounds[:-1], bounds[1:]))

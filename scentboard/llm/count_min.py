@@ -3,7 +3,8 @@
 A sketch filters only while it has more counters than there are keys, so it grows with the corpus
 and can be neither collected nor broadcast. Its counters are therefore divided into stripes. Each
 block of the corpus sketches its own keys, in sparse form. One task adds up the blocks' sketches of
-a stripe, and tells each block which of the counters it touched have reached two.
+a stripe, and tells each block which of the counters it touched have reached two. It names them
+by their ranks in the block's own list, which take a byte each however large the sketch is.
 """
 
 from dataclasses import dataclass
@@ -12,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 
 from scentboard.llm import gaps
-from scentboard.llm.batches import bounds_of, is_among, runs
+from scentboard.llm.batches import bounds_of, is_among, ranges, runs, slices_of
 from scentboard.llm.words import scrambled
 
 # One row holds the counters that one block has in one stripe.
 SKETCH_SCHEMA = "stripe long, block long, counters binary"
+FULL_SCHEMA = "stripe long, block long, ranks binary"
 
 
 @dataclass(frozen=True)
@@ -34,32 +36,46 @@ class CountMin:
 
     def sketch(self, block: int, keys: np.ndarray) -> pa.Table:
         """A block's own sketch. Counters saturate at two, and are listed once for each count."""
-        touched = np.sort(np.concatenate([self._counters(keys, row) for row in range(self.depth)]))
-        touched = np.concatenate([touched[:2], touched[2:][touched[2:] != touched[:-2]]])
-        stripe_of, counters = np.divmod(touched, self.stripe_width)
+        stripe_of, counters = np.divmod(self._touched(keys), self.stripe_width)
         stripes, bounds = runs(stripe_of)
         blocks, counters = np.full(len(stripes), block, np.int64), gaps.pack(counters, bounds)
         return pa.table({"stripe": stripes, "block": blocks, "counters": counters})
 
     def merge(self, sketches: pa.Table) -> pa.Table:
-        """Add up all sketches of one stripe, and keep in each the counters that reached two."""
-        counters, bounds = gaps.unpack(sketches["counters"])
-        merged = np.zeros(self.stripe_width, np.uint32)
-        np.add.at(merged, counters, np.uint32(1))
-        full = merged[counters] >= 2
-        kept = gaps.pack(counters[full], bounds_of(full)[bounds])
-        return sketches.select(["stripe", "block"]).append_column("counters", kept)
+        """Add up all sketches of one stripe, and rank in each the counters that reached two.
+
+        This takes a byte for each counter; the sketches are unpacked only a slice at a time.
+        """
+        pieces = list(slices_of(sketches["counters"].combine_chunks()))
+        merged = np.zeros(self.stripe_width, np.uint8)
+        for piece in pieces:
+            counters = np.sort(gaps.unpack(piece)[0])
+            merged[counters] = np.minimum(merged[counters], 1) + 1
+            merged[counters[1:][counters[1:] == counters[:-1]]] = 2
+        ranks = pa.chunked_array([_full_ranks(piece, merged) for piece in pieces], pa.binary())
+        return sketches.select(["stripe", "block"]).append_column("ranks", ranks)
 
     def may_repeat(self, keys: np.ndarray, merged: pa.Table) -> np.ndarray:
         """The positions of a block's keys whose estimate, the least of their counters, is two."""
-        counters, bounds = gaps.unpack(merged["counters"])
-        stripe_starts = merged["stripe"].to_numpy() * self.stripe_width
-        full = counters + np.repeat(stripe_starts, np.diff(bounds))
+        touched = self._touched(keys)
+        ranks, bounds = gaps.unpack(merged["ranks"])
+        firsts = np.searchsorted(touched, merged["stripe"].to_numpy() * self.stripe_width)
+        full = touched[ranks + np.repeat(firsts, np.diff(bounds))]
         positions = np.arange(len(keys))
         for row in range(self.depth):
             in_row = full[full // self.width == row]
             positions = positions[is_among(self._counters(keys[positions], row), in_row)]
         return positions
 
+    def _touched(self, keys: np.ndarray) -> np.ndarray:
+        touched = np.sort(np.concatenate([self._counters(keys, row) for row in range(self.depth)]))
+        return np.concatenate([touched[:2], touched[2:][touched[2:] != touched[:-2]]])
+
     def _counters(self, keys: np.ndarray, row: int) -> np.ndarray:
         return (scrambled(keys, row) % np.uint64(self.width)).view(np.int64) + row * self.width
+
+
+def _full_ranks(sketches: pa.Array, merged: np.ndarray) -> pa.Array:
+    counters, bounds = gaps.unpack(sketches)
+    full, lengths = merged[counters] == 2, np.diff(bounds)
+    return gaps.pack(ranges(np.zeros_like(lengths), lengths)[full], bounds_of(full)[bounds])

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from scentboard.llm import gaps
 from scentboard.llm.batches import bounds_of, cut_bytes, joined_bytes, runs
-from scentboard.llm.count_min import SKETCH_SCHEMA, CountMin
+from scentboard.llm.count_min import FULL_SCHEMA, SKETCH_SCHEMA, CountMin
 from scentboard.llm.rows import packed, unpacked
 from scentboard.llm.words import RollingHash, Words
 
@@ -43,6 +43,7 @@ def remove_repeated_passages(
     sketch_depth: int = 2,
     counters_per_byte: float = 2.0,
     block_bytes: int = 4 << 20,
+    blocks_per_stripe: int = 8,
 ) -> DataFrame:
     """Remove each word covered by ``window_words`` consecutive words that also start elsewhere.
 
@@ -56,18 +57,19 @@ def remove_repeated_passages(
     Long texts are read whole. Ids only spread copies over the blocks, so they may be null or
     repeated; repeated rows are copies like any others. An empty table gives an empty result.
 
-    The sketch has ``counters_per_byte`` columns for each byte of the corpus. Its shape and
-    ``block_bytes`` change the cost, never the result. A task needs some thirty times a block's size
-    in memory. Make blocks as large as that allows: each sends a row to every stripe of the sketch,
-    and there are as many stripes as blocks, so small blocks of a huge corpus send many tiny rows.
+    The sketch has ``counters_per_byte`` columns for each byte of the corpus. Its shape and the
+    sizes of blocks and stripes change the cost, never the result. A task needs some thirty times a
+    block's size in memory, for a block as for a stripe of eight. Make both as large as that allows:
+    each block sends a row to every stripe, so small ones cut a huge sketch into many tiny rows.
     """
-    if window_words < 1 or sketch_depth < 1:
-        raise ValueError("window_words and sketch_depth must be at least 1")
+    if min(window_words, sketch_depth, block_bytes, blocks_per_stripe) < 1:
+        raise ValueError("the window, the sketch's depth, blocks and stripes must be at least 1")
     corpus_bytes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_count = max(partitions, corpus_bytes // block_bytes + 1)
     width = int(corpus_bytes * counters_per_byte) + 1
-    passes = _Passes(window_words, CountMin(sketch_depth, width, stripes=block_count))
+    stripes = max(partitions, -(-block_count // blocks_per_stripe))
+    passes = _Passes(window_words, CountMin(sketch_depth, width, stripes))
 
     block = F.pmod(F.xxhash64(id_column, text_column), F.lit(block_count))
     rows = packed(docs, block=block, text=F.col(text_column).cast("binary"))
@@ -80,7 +82,7 @@ def remove_repeated_passages(
 
     sketches = blocks().applyInArrow(lambda block: passes.sketch(block), SKETCH_SCHEMA)
     merged = sketches.groupBy("stripe").applyInArrow(
-        lambda stripe: passes.counts.merge(stripe), SKETCH_SCHEMA
+        lambda stripe: passes.counts.merge(stripe), FULL_SCHEMA
     )
     suspects = (
         blocks()

@@ -8,11 +8,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from scentboard.llm import bpe, decontamination, gaps, quality, warc, zip_directory
+from scentboard.llm import batches, bpe, decontamination, gaps, quality, warc, zip_directory
 from scentboard.llm.batches import bounds_of
 from scentboard.llm.count_min import CountMin
 from scentboard.llm.forest import Forest
@@ -47,7 +48,9 @@ def test_packed_lists_come_back(lists):
     assert gaps.unpack(packed[1:])[0].tolist() == sum(lists[1:], [])
 
 
-def test_merged_sketches_miss_no_repeat_and_clear_most_other_keys():
+@pytest.mark.parametrize("slice_size", [1, 1 << 20])
+def test_merged_sketches_miss_no_repeat_and_clear_most_other_keys(monkeypatch, slice_size):
+    monkeypatch.setattr(batches, "SLICE_SIZE", slice_size)
     blocks = np.random.default_rng(0).integers(0, 100_000, (4, 3000)).astype(np.uint64)
     shape = CountMin(depth=2, width=120_000, stripes=3)
     sketches = pa.concat_tables(shape.sketch(number, keys) for number, keys in enumerate(blocks))
@@ -62,6 +65,14 @@ def test_merged_sketches_miss_no_repeat_and_clear_most_other_keys():
         assert len(suspects - repeats) < 0.03 * len(keys)
 
 
+@pytest.mark.parametrize("blocks", [1, 2, 256, 257])
+def test_the_counters_of_a_key_in_every_block_do_not_overflow(monkeypatch, blocks):
+    monkeypatch.setattr(batches, "SLICE_SIZE", 1)
+    shape, key = CountMin(depth=2, width=1000, stripes=1), np.array([7], np.uint64)
+    merged = shape.merge(pa.concat_tables(shape.sketch(number, key) for number in range(blocks)))
+    assert len(shape.may_repeat(key, merged[:1])) == (blocks > 1)
+
+
 def test_pivots_discard_nearly_all_pairs_but_no_close_one():
     draw = np.random.default_rng(1)
     centres = draw.integers(0, 2**64, 300, np.uint64).tolist()

@@ -4,6 +4,9 @@ Every tile starts with a seed: a run of ``min_match`` words. The benchmark's see
 joined to those of the documents as they are scanned, so the corpus is never shuffled. The shared
 seeds bound how much of an item a document can cover, and only pairs whose bound reaches the
 threshold are tiled (see ``tiling``). A benchmark too large for one broadcast is taken in blocks.
+
+A phrase that many items have, such as the template of a question, would pair each document that
+holds it with all of them. So pairs arise only from an item's rarer seeds (see ``telling_seeds``).
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scentboard.llm.batches import in_slices, ranges
+from scentboard.llm.batches import in_slices, is_among, ranges
 from scentboard.llm.rows import document_key, packed, unpacked, utf8
 from scentboard.llm.tiling import Passage, greedy_tiles
 from scentboard.llm.words import RollingHash, Words
@@ -115,8 +118,24 @@ def drop_contaminated(
     return unpacked(look_up(rows, leaks.select("key").distinct(), "key", how="left_anti"))
 
 
+def telling_seeds(
+    items: Words, starts: np.ndarray, seeds: np.ndarray, rule: LeakRule
+) -> np.ndarray:
+    """Which of the items' seeds are telling: no document leaks an item without one of these.
+
+    An item's most frequent seeds are left out for as long as they cover too little of it together.
+    """
+    _, numbers, counts = np.unique(seeds, return_inverse=True, return_counts=True)
+    frequency, highest = counts[numbers], np.zeros(len(items), np.int64)
+    for step in range(rule.min_match):
+        highest[starts + step] = np.maximum(highest[starts + step], frequency)
+    falling = highest[np.lexsort([-highest, items.text_of(np.arange(len(items)))])]
+    needed = np.maximum((np.diff(items.first) * rule.min_coverage).astype(np.int64), 1)
+    return frequency <= falling[(items.first[:-1] + needed - 1)[items.text_of(starts)]]
+
+
 class SeedIndex:
-    """The seeds of some benchmark items, sorted by hash: the build side of the join."""
+    """The seeds of some benchmark items. The telling ones, sorted, are the join's build side."""
 
     def __init__(self, item_hashes: list[int], texts: list[bytes], rule: LeakRule):
         self._item_hashes, self._rule = item_hashes, rule
@@ -124,8 +143,11 @@ class SeedIndex:
         self._hashes = RollingHash(self._words.hashes())
         starts = self._words.windows(rule.min_match)
         seeds = self._hashes.of(starts, rule.min_match)
-        order = np.argsort(seeds)
-        self._seeds, self._starts = seeds[order], starts[order]
+        self._seeds, self._starts = seeds, starts
+        self._first_seed = np.searchsorted(starts, self._words.first)
+        telling = np.flatnonzero(telling_seeds(self._words, starts, seeds, rule))
+        telling = telling[np.argsort(seeds[telling])]
+        self._telling, self._told_items = seeds[telling], self._words.text_of(starts[telling])
         self._screen = np.zeros(1 << _SCREEN_BITS, bool)
         self._screen[_screen_slots(seeds)] = True
 
@@ -147,8 +169,12 @@ class SeedIndex:
     def _candidates(self, seeds: np.ndarray) -> np.ndarray:
         """The items of which these seeds cover enough. Tiles can only cover less."""
         seeds = np.unique(seeds)
-        low, high = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
-        starts = self._starts[ranges(low, high - low)]
+        low, high = (np.searchsorted(self._telling, seeds, side) for side in ("left", "right"))
+        items = np.unique(self._told_items[ranges(low, high - low)])
+        if not len(items):
+            return items
+        own = ranges(self._first_seed[items], self._first_seed[items + 1] - self._first_seed[items])
+        starts = self._starts[own[is_among(self._seeds[own], seeds)]]
         covered = np.unique(starts[:, None] + np.arange(self._rule.min_match))
         items, counts = np.unique(self._words.text_of(covered), return_counts=True)
         lengths = self._words.first[items + 1] - self._words.first[items]

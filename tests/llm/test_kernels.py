@@ -18,12 +18,14 @@ from scentboard.llm.batches import bounds_of
 from scentboard.llm.count_min import CountMin
 from scentboard.llm.forest import Forest
 from scentboard.llm.pivot_table import PivotTable
+from scentboard.llm.tiling import Passage, greedy_tiles
 from scentboard.llm.words import RollingHash, Words
 from tests.llm.graphs import component_labels
 
 patiently = settings(deadline=None)
 texts = st.lists(st.text("ab é\n\t\0", max_size=40).map(str.encode), max_size=5)
 nodes = st.integers(0, 14)
+sentences = st.lists(st.text("abc", max_size=14).map(" ".join).map(str.encode), max_size=8)
 
 
 @patiently
@@ -73,6 +75,35 @@ def test_the_counters_of_a_key_in_every_block_do_not_overflow(monkeypatch, block
     assert len(shape.may_repeat(key, merged[:1])) == (blocks > 1)
 
 
+def passage(text):
+    words = Words([text])
+    return Passage(words.of_text(0), RollingHash(words.hashes()))
+
+
+@settings(deadline=None, max_examples=300)
+@given(sentences, sentences, st.integers(1, 3), st.sampled_from([0.1, 0.3, 0.5, 0.7, 1.0]))
+def test_seeds_find_the_leaks_that_tiling_all_pairs_finds(items, docs, min_match, min_coverage):
+    def is_leak(item, doc):
+        covered = sum(tile.length for tile in greedy_tiles(passage(item), passage(doc), min_match))
+        return covered and covered / len(item.split()) >= min_coverage
+
+    rule = decontamination.LeakRule(min_match, min_coverage)
+    found = decontamination.SeedIndex(list(range(len(items))), items, rule).leaks(docs)
+    expected = [[no for no, item in enumerate(items) if is_leak(item, doc)] for doc in docs]
+    assert [[leak[0] for leak in of_doc] for of_doc in found] == expected
+
+
+def test_a_template_tells_only_of_the_item_that_is_little_else():
+    # Made-up questions that all open with the same words.
+    template = "which of the following statements is true of"
+    questions = [f"{template} " + " ".join(f"w{no}x{at}" for at in range(12)) for no in range(500)]
+    items = Words([text.encode() for text in [*questions, f"{template} dogs"]])
+    starts = items.windows(4)
+    seeds = RollingHash(items.hashes()).of(starts, 4)
+    telling = decontamination.telling_seeds(items, starts, seeds, decontamination.LeakRule())
+    assert set(items.text_of(starts[telling & np.isin(seeds, seeds[:5])])) == {500}
+
+
 def test_pivots_discard_nearly_all_pairs_but_no_close_one():
     draw = np.random.default_rng(1)
     centres = draw.integers(0, 2**64, 300, np.uint64).tolist()

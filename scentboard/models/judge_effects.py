@@ -3,22 +3,30 @@
 The model is ``points = mean + dog effect + judge effect`` with a ridge penalty on the effects. For
 given judge effects the best dog effects are plain shrunk means, so the dogs are eliminated and the
 remaining equations, one per judge, are solved by preconditioned conjugate gradients. All vectors
-stay distributed; each iteration is one Spark action that returns five numbers.
+stay distributed; each iteration is one Spark action that returns five numbers. Dogs and judges are
+numbered first, so the iterations move no names.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentboard.functions.means import mean_of_tallies, points_tally
 from scentboard.operators.selection import having, of_named_dogs
 from scentboard.operators.skew import look_up
-from scentboard.sources.scratch import discard, materialize, materialize_measured
+from scentboard.sources.scratch import (
+    discard,
+    materialize,
+    materialize_measured,
+    materialize_tidily,
+)
 from scentboard.vocabulary import SEARCH_TYPES, UNKNOWN_JUDGE
 
 PENALTY = 10.0
 TOLERANCE = 1e-8
 MAX_ITERATIONS = 1000
 
+_KINDS = ("dog", "judge")
+
 
 def adjusted_points(
     searches: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE
@@ -32,27 +40,38 @@ def adjusted_points(
         F.col("typ_av_sok").isin(*SEARCH_TYPES) & ~F.col("domare").isin("", UNKNOWN_JUDGE)
     )
     pairings = judged.groupBy(F.col("stamtavlenamn").alias("dog"), F.col("domare").alias("judge"))
-    cells, measured = materialize_measured(
-        pairings.agg(*points_tally()), "pairings", mean=mean_of_tallies()
-    )
-    mean = measured["mean"] or 0.0
-    cells = cells.withColumn("excess", F.col("points") - F.col("scored") * mean)
-
-    def totals(rows: DataFrame, kind: str, effect: Column) -> DataFrame:
-        return (
-            rows.groupBy(F.col(kind).alias("name"))
-            .agg(
-                F.sum("scored").alias("searches"),
-                mean_of_tallies().alias("avg_points"),
-                (mean + effect).alias("adjusted_points"),
-            )
-            .select(F.lit(kind).alias("kind"), "*")
+
+    def compute() -> DataFrame:
+        tallies, measured = materialize_measured(
+            pairings.agg(*points_tally()), "pairings", mean=mean_of_tallies()
         )
+        mean = measured["mean"] or 0.0
+        names, cells = _numbered(tallies)
+        cells = cells.withColumn("excess", F.col("points") - F.col("scored") * mean)
+        judges = _solve_judges(cells, penalty, tolerance)
+        unexplained = F.col("excess") - F.col("scored") * F.col("effect")
+        dog_effect = F.sum(unexplained) / (F.sum("scored") + penalty)
+        dogs = look_up(cells, judges, "judge").groupBy("dog").agg(dog_effect)
+        adjusted = (mean + F.col("effect")).alias("adjusted_points")
+        solved = names.join(dogs.union(judges).toDF("number", "effect"), "number")
+        return solved.select("kind", "name", "searches", "avg_points", adjusted)
 
-    solved = look_up(cells, _solve_judges(cells, penalty, tolerance), "judge")
-    unexplained = F.col("excess") - F.col("scored") * F.col("effect")
-    dogs = totals(solved, "dog", F.sum(unexplained) / (F.sum("scored") + penalty))
-    return dogs.unionByName(totals(solved, "judge", F.max("effect")))
+    return materialize_tidily(searches.sparkSession, "effects", compute)
+
+
+def _numbered(tallies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each dog's and judge's ``number`` and totals, and the tallies with numbers for names."""
+    both = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name")) for kind in _KINDS]
+    totals = (
+        tallies.select(F.inline(F.array(*both)), "scored", "points")
+        .groupBy("kind", "name")
+        .agg(F.sum("scored").alias("searches"), mean_of_tallies().alias("avg_points"))
+    )
+    names = materialize(totals.withColumn("number", F.monotonically_increasing_id()), "names")
+    for kind in _KINDS:
+        numbers = names.where(F.col("kind") == kind).select(F.col("name").alias(kind), "number")
+        tallies = look_up(tallies, numbers, kind).drop(kind).withColumnRenamed("number", kind)
+    return names, materialize(tallies, "cells")
 
 
 def _judge_equations(cells: DataFrame, penalty: float) -> DataFrame:

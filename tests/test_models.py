@@ -111,7 +111,7 @@ def test_judge_effects_equal_the_direct_solution(spark, tables, scratch_tables):
         for name, count, total, effect in zip(design.columns, x.sum(axis=0), x.T @ y, effects)
     ]
     assert_rows(judge_effects.adjusted_points(read_searches(spark, tables)), expected)
-    assert [name.split("-")[0] for name in scratch_tables()] == ["judges", "pairings"]
+    assert [name.split("-")[0] for name in scratch_tables()] == ["effects"]
 
 
 @pytest.fixture

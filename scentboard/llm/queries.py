@@ -1,4 +1,4 @@
-"""The operators applied to the corpus tables of a folder, each reporting one row per input row."""
+"""The operators applied to the whole corpus tables of a folder, as reports without the texts."""
 
 import os
 from datetime import datetime, timezone
@@ -7,15 +7,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scentboard.functions.arrays import constant_array
 from scentboard.llm import archive_reader, bpe
 from scentboard.llm.archive_writer import write_packages
 from scentboard.llm.decontamination import with_contamination
 from scentboard.llm.embedding_dedup import embedding_groups
 from scentboard.llm.quality import QualityModel, fit_quality_model, with_quality_score
+from scentboard.llm.secret_scan import PATTERNS, with_secrets
 from scentboard.llm.sharding import document_size, plan_shards
 from scentboard.llm.simhash import near_duplicate_groups
+from scentboard.llm.source_divergence import source_divergence
 from scentboard.llm.substring_dedup import remove_repeated_passages
 from scentboard.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rules_table
+from scentboard.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from scentboard.sources.inputs import table_path
 from scentboard.sources.scratch import materialize, new_work_folder
 
@@ -28,6 +32,9 @@ URL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 VOCABULARY_FILE = "byte_bpe_50k.json"
+WHITENED_COMPONENTS = 8
+# Embeddings are whitened in fixed point: whole steps of 1/1024, counted from this origin.
+FIXED_POINT_STEPS, FIXED_POINT_ORIGIN = 1024, 100_000
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -133,3 +140,64 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, tables_dir, "documents")
     judged = with_contamination(docs, read_corpus_table(spark, tables_dir, "benchmark"))
     return judged.select("doc_id", "contaminated", "item_id", "coverage")
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's distances to the others of its language, and the 50 terms it overuses most."""
+    return source_divergence(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known forms."""
+    docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    known = [pattern.kind for pattern in PATTERNS]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    return with_secrets(docs).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
+        F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each usable embedding's eight leading whitened components, with figures on the whole fit.
+
+    Entries are put in fixed point first; one too large for that counts as non-finite. ``deviation``
+    is the vector's squared distance from the mean times ``n`` squared, or null beyond 64 bits.
+    """
+
+    def in_fixed_point(entry: Column) -> Column:
+        steps = entry.cast("double") * FIXED_POINT_STEPS
+        return F.when(F.abs(steps) < 2.0**63, F.try_add(F.floor(steps), F.lit(FIXED_POINT_ORIGIN)))
+
+    stored = read_corpus_table(spark, tables_dir, "embeddings")
+    vectors = stored.select("vec_id", F.transform("embedding", in_fixed_point).alias("embedding"))
+    fit = fit_whitening(vectors, WHITENED_COMPONENTS)
+    whitened = whiten(vectors, fit)
+    measured = whitened.select("vec_id", "whitened", _deviation(fit).alias("deviation"))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fit.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(fit.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened, fit)).alias("identity_error"),
+    )
+
+
+def _deviation(fit: Whitening) -> Column:
+    def offset(entry: Column, total: Column) -> Column:
+        return (entry.cast("decimal(19, 0)") * fit.count - total).try_cast("long")
+
+    offsets = F.zip_with("embedding", constant_array(fit.sums or [0], "decimal(38, 0)"), offset)
+    zero = F.lit(0).cast("long")
+    return F.aggregate(offsets, zero, lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x)))

@@ -79,3 +79,41 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+DIVERGING_SOURCES = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, source, term, count(*) AS n, count(DISTINCT row_no) AS holders
+    FROM (SELECT row_no, lang, source,
+                 unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM docs)
+    GROUP BY ALL
+), kept AS (
+    SELECT lang, term, sum(n) AS lang_n FROM counts GROUP BY ALL HAVING sum(holders) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS MATERIALIZED (
+    SELECT lang, source, term, n,
+           1 + 1000000000::HUGEINT * (coalesce(n, 0) + 5) // sum(coalesce(n, 0) + 5) OVER own AS p,
+           1 + 1000000000::HUGEINT * (lang_n + 5) // sum(lang_n + 5) OVER own AS q
+    FROM sources JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)
+), items AS (
+    SELECT own.lang, own.source, 'pair' AS part, other.source AS item,
+           coalesce(sum(abs(a.p - b.p)), 0) AS value
+    FROM sources own JOIN sources other ON own.lang = other.lang AND own.source <> other.source
+    LEFT JOIN shares a ON a.lang = own.lang AND a.source = own.source
+    LEFT JOIN shares b ON b.lang = own.lang AND b.source = other.source AND b.term = a.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""

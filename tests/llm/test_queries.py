@@ -31,8 +31,9 @@ def folder(data_dir):
         (queries.archived_pages, statements.ARCHIVED_PAGES),
         (queries.embedding_duplicates, statements.EMBEDDING_DUPLICATES),
         (queries.repeated_passages, statements.REPEATED_PASSAGES),
+        (queries.diverging_sources, statements.DIVERGING_SOURCES),
     ],
-    ids=["urls", "archives", "embeddings", "passages"],
+    ids=["urls", "archives", "embeddings", "passages", "divergence"],
 )
 def test_a_query_equals_its_sql(spark, folder, query, sql):
     assert_rows(query(spark, folder), run_sql(sql, folder))

@@ -39,3 +39,17 @@ def sum_of(items: Column | str, amount: Callable[[Column], Column]) -> Column:
 def using(value: Column, expression: Callable[[Column], Column]) -> Column:
     """``expression(value)``, with a costly ``value`` computed once however often it is used."""
     return F.get(F.transform(F.array(value), expression), 0)
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum up to each number, by doubling; appending to a list instead would be quadratic."""
+
+    def doubled(sums: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(sums, lambda own, at: own + F.nvl(F.get(sums, at - reach), F.lit(0)))
+
+    def summed(items: Column) -> Column:
+        levels = F.sequence(F.lit(0), F.log2(F.array_size(items) + 1).cast("int"))
+        return F.aggregate(levels, items, doubled)
+
+    return using(numbers, summed)

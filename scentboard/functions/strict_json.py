@@ -1,9 +1,12 @@
-"""Parse a text only if the whole of it is one JSON value of the expected shape.
+"""Parse a text only if the whole of it is one JSON value of the expected shape, of any size.
 
 ``from_json`` alone ignores whatever follows the first value, and takes an object where an array is
-expected. So the text is made the first item of a list whose second item is an end mark. The mark is
-drawn at random, so no text holds it: it comes out as the second of two items only if the text was
-exactly one value.
+expected. So the text is put inside an object, ahead of an end mark. The mark is drawn at random, so
+no text holds it, and it is found in its place only if the text was well formed.
+
+Spark's parser also has two limits that no option lifts: it refuses keys of over 50,000 characters,
+and loses its place in a value a thousand levels deep where it expects a string. No schema asks for
+either, so a text that fails is checked for its syntax alone, and then parsed again without them.
 """
 
 import json
@@ -12,33 +15,40 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scentboard.functions.arrays import using
+from scentboard.functions.arrays import running_sums, using
 
-# By default the parser takes a long string or number for bad syntax. It still refuses nesting a
-# thousand levels deep and keys of over 50,000 characters.
-NO_SIZE_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+# By default the parser takes a long string, a long number or deep nesting for bad syntax.
+NO_SIZE_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **NO_SIZE_LIMITS}
 _END_MARK = uuid.uuid4().hex
 
+# No schema has a longer key or more levels.
+_LONGEST_KEY = 1000
+_DEEPEST_LEVEL = 100
+
+# These patterns never backtrack, so they take linear time and no stack.
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_ANY_CONTENT = r'(?s:[^"\\]++|\\.)*+'
+_ENDS_A_KEY = r'(?="\s*+:)'
 
-def _with_end_mark(text: Column, item_type: str, end: object) -> Column:
-    """The list as ``items``, beside ``flawed``, which is null unless Spark met some error."""
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{json.dumps(end)}]}}"))
-    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "flawed"}
-    return F.from_json(wrapped, f"items array<{item_type}>, flawed string", options)
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value of any kind.
 
-def _second_of_two(items: Column) -> Column:
-    return F.when(F.array_size(items) == 2, F.get(items, 1))
+    Only one value fits both between the brackets of a list and after the key of an object. The
+    parser is asked for neither, so it checks their syntax and builds nothing.
+    """
 
+    def fits(value: Column, before: str, after: str) -> Column:
+        framed = F.concat(F.lit(f'{{"skipped":{before}'), value, F.lit(f'{after},"end":{mark}}}'))
+        return F.from_json(framed, "end string", _STANDARD_JSON)["end"].eqNullSafe(_END_MARK)
 
-def is_json(text: Column) -> Column:
-    """Whether the whole text is one JSON value of any kind."""
-    return using(
-        _with_end_mark(text, "string", _END_MARK),
-        lambda read: read["flawed"].isNull() & _second_of_two(read["items"]).eqNullSafe(_END_MARK),
-    )
+    def is_one_value(value: Column) -> Column:
+        return fits(value, "[", "]") & fits(value, "", "")
+
+    mark = json.dumps(_END_MARK)
+    return is_one_value(text) | using(_without_long_keys(text), is_one_value)
 
 
 def array_of_objects(text: Column, fields: str, text_field: str) -> Column:
@@ -48,27 +58,64 @@ def array_of_objects(text: Column, fields: str, text_field: str) -> Column:
     as null and leaves the rest of the array intact.
     """
 
-    def checked(read: Column) -> Column:
-        objects = F.get(read["items"], 0)
-        is_whole = F.get(_second_of_two(read["items"]), 0)[text_field] == _END_MARK
-        # Spark reads on after a wrong type and after some syntax errors; a second look tells which.
-        is_valid = read["flawed"].isNull() | is_json(text)
-        return F.when(is_whole & F.forall(objects, F.isnotnull) & is_valid, objects)
+    def checked(items: Column) -> Column:
+        objects, end = F.get(items, 0), F.get(F.get(items, 1), 0)
+        is_whole = (F.array_size(items) == 2) & (end[text_field] == _END_MARK)
+        return F.when(is_whole & F.forall(objects, F.isnotnull), objects)
 
-    parsed = _with_end_mark(text, f"array<struct<{fields}>>", [{text_field: _END_MARK}])
-    return using(parsed, checked)
+    frame = '{"items":[', f",{json.dumps([{text_field: _END_MARK}])}]}}"
+    return using(_parsed(text, f"items array<array<struct<{fields}>>>", *frame)["items"], checked)
 
 
 def string_member(text: Column, key: str) -> Column:
     """The string under a top-level key of a valid JSON object; null for anything else.
 
     Spark hands back the JSON text of a member that is not a string, so ``5`` and ``"5"`` look
-    alike. With a space put after every quote, the text is still valid and its strings, keys
-    included, start with a space, which the text of no other value does.
+    alike. In the text's outline, where only keys keep their content, a string alone is empty.
+    """
+
+    def member(source: Column) -> Column:
+        return _parsed(source, f"`{key}` string")[key]
+
+    strings = rf'"(?:({_CHARACTER}{{0,{_LONGEST_KEY}}}+){_ENDS_A_KEY}|{_ANY_CONTENT})("?)'
+    return F.when(using(F.regexp_replace(text, strings, '"$1$2'), member) == "", member(text))
+
+
+def _parsed(text: Column, fields: str, before: str = "", after: str = "") -> Column:
+    """The ``fields`` of the text between ``before`` and ``after``; null after a syntax error.
+
+    Spark reads on after a wrong type, a limit and some syntax errors alike, and only notes a flaw.
+    The second attempt, which sound texts never pay for, tells them apart.
     """
+    schema = f"struct<{fields}, flawed string>"
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "flawed"}
+
+    def attempt(earlier: Column, is_second: Column) -> Column:
+        source = F.when(~is_second, text).when(is_json(text), _shallow(_without_long_keys(text)))
+        read = F.from_json(F.concat(F.lit(before), source, F.lit(after)), schema, options)
+        return F.when(is_second & earlier["flawed"].isNull(), earlier).otherwise(read)
+
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast(schema), attempt)
+
+
+def _without_long_keys(text: Column) -> Column:
+    """Any text with its well-formed long keys emptied, which leaves it as valid as it was."""
+    strings = rf'"(?:{_CHARACTER}{{{_LONGEST_KEY + 1},}}+{_ENDS_A_KEY}|({_ANY_CONTENT}))("?)'
+    return F.regexp_replace(text, strings, '"$1$2')
+
+
+def _shallow(text: Column) -> Column:
+    """A valid list or object, with the lists and objects below the deepest level emptied."""
+
+    def step(piece: Column) -> Column:
+        return F.when(piece.endswith("[") | piece.endswith("{"), 1).otherwise(-1)
+
+    def kept(piece: Column, level_after: Column) -> Column:
+        stands_above = F.when(level_after - step(piece) <= _DEEPEST_LEVEL, piece)
+        return stands_above.when(level_after <= _DEEPEST_LEVEL, F.right(piece, F.lit(1)))
 
-    def member(source: Column, name: str) -> Column:
-        return F.from_json(source, f"`{name}` string", _STANDARD_JSON)[name]
+    def joined(pieces: Column) -> Column:
+        return F.array_join(F.zip_with(pieces, running_sums(F.transform(pieces, step)), kept), "")
 
-    spaced = F.replace(text, F.lit('"'), F.lit('" '))
-    return F.when(member(spaced, f" {key}").startswith(" "), member(text, key))
+    up_to_a_bracket = rf'\G(?:[^"\[\]{{}}]++|"{_ANY_CONTENT}")*+[\[\]{{}}]'
+    return using(F.regexp_extract_all(text, F.lit(up_to_a_bracket), 0), joined)

@@ -2,10 +2,13 @@
 
 import json
 
+import pytest
+
 from scentboard.functions import strict_json
 from scentboard.operators import listings
+from scentboard.sources import result_files
 from tests.support import rows
-from tests.support.comparison import assert_gives
+from tests.support.comparison import assert_gives, assert_rows
 
 # Made up for the test, and then damaged in every position.
 INTACT = '[{"url": "a\\"b", "sets": [{"n": 12}, {}], "other": {"k": [true]}}, {"sets": []}]'
@@ -62,7 +65,7 @@ def test_string_member_takes_only_a_top_level_string(spark):
 
 
 def test_a_text_cannot_pass_for_whole_by_imitating_an_end(spark):
-    values = ['{"body":"x"},"end of text"', '{},"end of text"]}', "1]}"]
+    values = ['{"body":"x"},"end of text"', '{},"end of text"]}', "1]}", "1,2", '1,"a":2', '"']
     assert_gives(spark, strict_json.is_json, dict.fromkeys(values, False))
     assert_gives(spark, records, {'[{"url":"a"}],[{"url":"end of text"}]]} garbage': None})
 
@@ -73,3 +76,40 @@ def test_size_is_no_syntax_error(spark):
     responses = rows.frame(spark, "listing_responses", [rows.response(body)])
     listed = listings.parse_listings(responses, listings.Site()).first()
     assert (listed.outcome, [link.link_text for link in listed.links]) == ("ok", ["Last"])
+
+
+DEEP_LIST = "[" * 5000 + '"]"' + "]" * 5000
+DEEP_OBJECT = '{"url":' * 5000 + "0" + ',"body":"inner"}' * 5000
+
+# Members that are valid but beyond the limits of Spark's parser, and a flaw for each of them.
+OUTSIZED = {
+    "deep list": (f'"x":{DEEP_LIST}', ('"]"', "'a'")),
+    "deep object": (f'"x":{DEEP_OBJECT}', (":0", ":01")),
+    "deep list for a string": (f'"plats":{DEEP_LIST}', ('"]"', ",")),
+    "deep object for a string": (f'"plats":{DEEP_OBJECT}', (":0", ":")),
+    "deep judge": (f'"resultat":[{{"domare":[{DEEP_OBJECT}]}}]', (":0", ":0]")),
+    "key at the limit": (f'"{"k" * 50_000}":1', ('k"', '\n"')),
+    "long key": (f'"{"k" * 100_000}" :1', ('k"', '\\x"')),
+    "long inner key with escapes": ('"x":[{"' + r"\"\u00e5:å\\" * 30_000 + 'k":1}]', ('k"', "k")),
+}
+
+
+@pytest.mark.parametrize(("member", "flaw"), OUTSIZED.values(), ids=OUTSIZED)
+def test_depth_and_key_length_decide_nothing_but_syntax_still_does(spark, member, flaw):
+    members = member, member.replace(*flaw)
+    texts = [f'[{{{each},"url":"a[","klass":"NW1"}},{{"url":"b"}}]' for each in members]
+    files = rows.frame(spark, "result_files", map(rows.result_file, range(2), texts))
+    audit = result_files.audit_files(files).drop("file_name")
+    assert_rows(audit, [("read", 2, 2), ("unreadable", None, None)])
+    read = result_files.records_of(result_files.parse_records(files))
+    assert_rows(read.select("url", "klass"), [("a[", "NW1"), ("b", None)])
+
+    answers = [rows.response("", response_text=f'{{{each},"body":"\\"ok"}}') for each in members]
+    unwrapped = listings.unwrap(rows.frame(spark, "listing_responses", answers))
+    assert_rows(unwrapped.select("outcome", "body"), [("ok", '"ok'), ("bad_json", None)])
+
+
+def test_a_deep_body_is_no_string_and_hides_no_later_one(spark):
+    expected = {f'{{"body":{deep}}}': None for deep in (DEEP_LIST, DEEP_OBJECT)}
+    expected |= {f'{{"body":{DEEP_OBJECT},"b\\u006fdy":"last"}}': "last", DEEP_LIST: None}
+    assert_gives(spark, lambda text: strict_json.string_member(text, "body"), expected)

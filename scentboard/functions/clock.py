@@ -8,9 +8,8 @@ from scentboard.functions.arrays import using
 _PIECE = r"(?:[0-9]++(?:,[0-9]*+)?+|,[0-9]++)"
 _CLOCK = rf"\A{_PIECE}(?::{_PIECE}){{0,2}}\z"
 
-# The widest decimal that Spark can multiply by 3600 and add up without rounding.
-_DECIMALS = 17
-_EXACT = f"decimal(31, {_DECIMALS})"
+# The widest whole number that Spark can turn from hours into hundredths without an overflow.
+_EXACT = "decimal(26, 0)"
 
 
 def _pieces(text: Column) -> Column:
@@ -31,17 +30,34 @@ def clock_seconds(text: Column) -> Column:
     return _in_seconds(_pieces(text), "double")
 
 
+def _thousandths(pieces: Column) -> Column:
+    """What the pieces' decimals add to a time, in thousandths of a second, rounded down.
+
+    This is long multiplication, three digits to a column, so even the last digit can carry.
+    """
+    zero = F.lit(0).cast("bigint")
+
+    def with_piece(columns: Column, piece: Column) -> Column:
+        def added(column: Column, digits: Column) -> Column:
+            return 60 * F.nvl(column, zero) + F.nvl(F.rpad(digits, 3, "0").cast("bigint"), zero)
+
+        decimals = F.regexp_replace(piece, r"\A[0-9]*", "")
+        return F.zip_with(columns, F.regexp_extract_all(decimals, F.lit("[0-9]{1,3}"), 0), added)
+
+    columns = F.aggregate(pieces, F.array(zero), with_piece)
+    return F.aggregate(F.reverse(columns), zero, lambda low, column: column + F.floor(low / 1000))
+
+
 def clock_hundredths(text: Column) -> Column:
     """The time in whole hundredths of a second, halves rounded up.
 
-    It is added up in decimals, so a half is exactly a half. Only a time too long for those, whose
+    Every digit counts, so a half is exactly a half. Only a time of astronomical length, whose
     hundredths a double could not tell apart anyway, is added up in binary.
     """
 
     def hundredths(pieces: Column) -> Column:
-        exact = (F.round(_in_seconds(pieces, _EXACT), 2) * 100).cast("double")
-        return F.coalesce(exact, _in_seconds(pieces, "double") * 100)
+        wholes = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"\..*", ".0"))
+        exact = _in_seconds(wholes, _EXACT) * 100 + F.floor((_thousandths(pieces) + 5) / 10)
+        return F.coalesce(exact.cast("double"), _in_seconds(pieces, "double") * 100)
 
-    # The cast would round surplus digits, and could so lift a time onto the half above it.
-    cut = F.regexp_replace(text, f"(,[0-9]{{{_DECIMALS}}})[0-9]+", "$1")
-    return using(_pieces(cut), hundredths)
+    return using(_pieces(text), hundredths)

@@ -52,6 +52,12 @@ def test_clock_hundredths_are_exact_near_a_half_at_any_size(spark):
     assert_gives(spark, clock.clock_hundredths, below | large | {",00025:0,": 2, "1::": None})
 
 
+def test_the_last_of_many_decimals_can_lift_a_time_onto_a_half(spark):
+    thirds = "0,00008" + "3" * 40
+    expected = {f"{thirds}:00": 0, f"{thirds}4:00": 1, f"{thirds}:0,{'0' * 43}2": 1}
+    assert_gives(spark, clock.clock_hundredths, expected | {f"{thirds}:0,{'0' * 43}19": 0})
+
+
 def test_only_real_dates_count(spark):
     leap_day = date(2024, 2, 29)
     bad = ["2023-02-29", "2024-2-9", "24/5/11", "0000-01-01", " 2024-02-29", "2024", "", None]

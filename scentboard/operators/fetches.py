@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentboard.operators.screen import screen
+from scentboard.operators.picking import PLACE, pick, with_places
 
 FIRST_ERROR_STATUS = 400
 
@@ -31,14 +31,14 @@ def current_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def needed_for(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The current fetch of every ``url`` in ``wanted``, and few other fetches.
+    """The current fetch of every ``url`` in ``wanted``, and no other fetch.
 
-    The ids are found from the narrow columns of the log, and then applied as a filter at its scan.
+    Their places are found from the narrow columns of the log, and they are then picked at its scan.
     Old versions and pages that nobody asks for are thus not parsed, sorted or shuffled.
     """
-    current = current_fetches(fetches.select("url", *RECENCY))
-    needed = current.join(wanted.select("url").distinct(), "url", "left_semi")
-    return fetches.where(screen(needed, "fetch_id"))
+    placed = with_places(fetches, "fetch_id")
+    current = current_fetches(placed.select("url", *RECENCY, *PLACE))
+    return pick(placed, current.join(wanted.select("url").distinct(), "url", "left_semi"))
 
 
 def page_facts(fetches: DataFrame, **facts: Callable[[Column], Column]) -> DataFrame:

@@ -76,5 +76,5 @@ def test_unwanted_markup_is_dropped_at_the_scan(spark, tmp_path, like_a_cluster,
     waiting = [rows.subpage_record("", ("page 1", "Visa total"), ("page 39", "Visa sök 1"))]
     records = rows.frame(spark, "subpage_records", waiting)
     judged = judge(records, pages.withColumn("html", trap), ["record_id"])
-    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(fetch_id,190", final_plan(judged))
+    assert re.search(r"BroadcastHashJoin \[place_part.*LeftSemi", final_plan(judged))
     assert judged.first().outcome == "collected"

@@ -6,11 +6,10 @@ from itertools import accumulate, combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from scentboard.operators import dog_reports, meetings, performance, quality
+from scentboard.operators import dog_reports, meetings, performance, picking, quality
 from scentboard.operators.components import with_component
 from scentboard.operators.one_edit import one_edit_pairs
 from scentboard.operators.ordered import with_previous, with_running_total
-from scentboard.operators.screen import screen
 from scentboard.operators.skew import look_up
 from scentboard.plans.catalog import sql_of
 from scentboard.sources.inputs import read_searches, read_table
@@ -45,12 +44,28 @@ def test_look_up_matches_keys_of_different_types(spark, kinds):
     assert look_up(left, right, "id").count() == 3
 
 
-def test_a_screen_passes_all_wanted_keys_and_few_others(spark):
-    wanted = spark.range(-5000, 50_000, 10)
-    passed = spark.range(-90_000, 90_000).where(screen(wanted, "id"))
-    assert wanted.subtract(passed).isEmpty()
-    assert passed.count() < 1.01 * 5500
-    assert wanted.where(screen(wanted.limit(0), "id")).isEmpty()
+@pytest.mark.parametrize("batch_words", [picking.BATCH_WORDS, 300])
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_exactly_the_chosen_rows_are_picked(spark, tmp_path, monkeypatch, is_stored, batch_words):
+    monkeypatch.setattr(picking, "BATCH_WORDS", batch_words)
+    table = spark.range(-1_500_000, 1_500_000, 50, numPartitions=6)
+    if is_stored:
+        table.write.parquet(f"{tmp_path}/table")
+        table = spark.read.parquet(f"{tmp_path}/table")
+    placed = picking.with_places(table.where("id % 3 <> 0"), "id")
+    expected = [(n,) for n in range(-1_500_000, 1_500_000, 50) if n % 3 and n % 7 == 0]
+    assert_rows(picking.pick(placed, placed.where("id % 7 = 0")), expected)
+    assert picking.pick(placed, placed.where("id = 1")).isEmpty()
+
+
+def test_a_file_without_a_chosen_row_is_not_opened(spark, tmp_path):
+    spark.range(100, numPartitions=4).write.parquet(f"{tmp_path}/table")
+    placed = picking.with_places(spark.read.parquet(f"{tmp_path}/table"), "id")
+    picked = picking.pick(placed, placed.where("id IN (3, 9)"))
+    # Blanked on purpose, so that any read of them fails.
+    for part in sorted(tmp_path.glob("table/*.parquet"))[1:]:
+        part.write_bytes(bytes(part.stat().st_size))
+    assert_rows(picked, [(3,), (9,)])
 
 
 def test_previous_values_carry_across_slices(spark, tiny_slices):

@@ -4,13 +4,15 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scentboard.jobs import archive, collection, dashboard, exploration, loading, publishing
 from scentboard.jobs.history import archive_as_of, rebuild_history
+from scentboard.jobs.nightly import update
 from scentboard.operators.listings import Site
+from scentboard.operators.pace import LONGEST_SILENCE, POLITE_DELAYS, pace_audit
 from scentboard.operators.selection import Selection
 from scentboard.plans.catalog import SUBJECTS, all_queries, queries_on
 from scentboard.session import build_session
@@ -18,9 +20,14 @@ from scentboard.sources.data_folder import DataFolder
 from scentboard.sources.inputs import read_table
 from scentboard.sources.scratch import discarding_intermediates
 from scentboard.streaming.catalog import STREAMS, start_stream
-from scentboard.streaming.results import ingest_result_files
+from scentboard.streaming.results import ingest_data_folder
 from scentboard.vocabulary import ALL
 
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 OPTIONS = {
     "--tables": {"required": True, "help": "folder of the input tables"},
     "--data": {"required": True, "help": "the collector's data folder"},
@@ -42,6 +49,14 @@ OPTIONS = {
     "--dog": {"help": "a pedigree name"},
     "--no-reload": {"action": "store_true", "help": "use the flat table as last loaded"},
     "--size": {"type": int, "default": publishing.SAMPLE_SIZE, "help": "number of competitions"},
+    "--delays": {
+        "type": _seconds,
+        "nargs": len(POLITE_DELAYS),
+        "default": POLITE_DELAYS.values(),
+        "metavar": tuple(POLITE_DELAYS),
+        "help": "seconds that must pass between two requests for each kind of page",
+    },
+    "--silence": {"type": _seconds, "default": LONGEST_SILENCE, "help": "seconds that end a crawl"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
     "name": {"help": "a run, snapshot, sample or JSON array file in the data folder"},
@@ -95,6 +110,35 @@ def resume(spark: SparkSession, args: Namespace) -> None:
     _show("Left for the next run", collection.resume(records, pages, folder, _run_at(args)).backlog)
 
 
+def nightly(spark: SparkSession, args: Namespace) -> None:
+    """Resume, collect, merge into the archive, publish its flat table and show who moved."""
+    done = update(
+        collection.Crawl.from_tables(spark, args.tables),
+        DataFolder(spark, args.data),
+        args.archive,
+        _run_at(args),
+        Site(args.base_url, args.years, args.list_types),
+        stored=_stored(spark, args, "competitions"),
+        waiting=_stored(spark, args, "subpage_records"),
+        since=args.since,
+    )
+    print(f"{done.resumed} records resumed, {done.collected} collected, {done.added} added")
+    _deliver("Standings", done.standings.orderBy(done.standings.rank_no.asc_nulls_last()), args)
+
+
+def index(spark: SparkSession, args: Namespace) -> None:
+    """Enter the data folder's files in its ledger, so that no run needs to open them again."""
+    earlier = collection.earlier_results(DataFolder(spark, args.data))
+    earlier.remember()
+    print(f"{len(earlier.loose_sources)} files and runs entered")
+
+
+def pace(spark: SparkSession, args: Namespace) -> None:
+    """Check that each crawl kept the delays between its requests."""
+    logs = collection.Crawl.from_tables(spark, args.tables).by_page_kind()
+    _deliver("Crawls", pace_audit(logs, dict(zip(POLITE_DELAYS, args.delays)), args.silence), args)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the result files into the flat table of searches."""
     loaded = loading.load_searches(DataFolder(spark, args.data), args.into)
@@ -135,6 +179,12 @@ def scorecards(spark: SparkSession, args: Namespace) -> None:
     _show("Scorecards", publishing.publish_scorecards(records, args.into))
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Write the flat table without repeats, with real dates and with missing names filled."""
+    searches = read_table(spark, args.tables, "participants")
+    print(f"{publishing.publish_repaired(searches, args.into).count()} different searches written")
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Write an archive as input tables, on which the other commands and the queries run."""
     publishing.publish_tables(spark, args.archive, args.tables)
@@ -198,8 +248,8 @@ def _show_panels(view: dashboard.Dashboard) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the searches of the data folder's new result files to a flat table."""
-    files = DataFolder(spark, args.data).arriving_result_files()
-    print(f"{ingest_result_files(files, args.into, args.interval).finish().count()} searches")
+    live = ingest_data_folder(DataFolder(spark, args.data), args.into, args.interval)
+    print(f"{live.finish().count()} searches")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -216,12 +266,17 @@ def query(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = {
     collect: "--tables --data --run-at --base-url --years --list-types --dry-run",
     resume: "--tables --data --run-at --stored-tables",
+    nightly: "--tables --data --archive --run-at --base-url --years --list-types --since "
+    "--stored-tables --output",
+    index: "--data",
+    pace: "--tables --delays --silence --output",
     load: "--data --into",
     merge: "--data --archive --since --stored-tables",
     upsert: "--data --archive --since --stored-tables",
     history: "--data --archive --stored-tables",
     rewind: "--archive --at --output",
     scorecards: "--tables --into",
+    repair: "--tables --into",
     publish: "--archive --tables",
     validate: "--tables --into",
     export: "--tables --data",

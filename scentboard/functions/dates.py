@@ -14,6 +14,12 @@ def held_on(datum: Column | str = "datum") -> Column:
     return real_date(F.substring(datum, 1, len("YYYY-MM-DD")))
 
 
+def short_date(text: Column) -> Column:
+    """The date if the whole text is a real ``YY/M/D`` date of this century; else null."""
+    in_full = F.concat(F.lit("20"), F.translate(text, "/", "-"))
+    return F.when(text.rlike(r"\A[0-9]{2}/[0-9]{1,2}/[0-9]{1,2}\z"), in_full.try_cast("date"))
+
+
 def utc_month(moment: Column | str) -> Column:
     """The first day of the moment's month in UTC, whatever the session's time zone."""
     days = F.floor(F.unix_seconds(moment) / 86_400).cast("int")

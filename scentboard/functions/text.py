@@ -1,5 +1,7 @@
 """Text functions that know all Unicode white space and tell "no match" from "empty match"."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def first_match(text: Column | str, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
+def is_one_of(column: str, texts: Iterable[str]) -> Column:
+    """As ``isin``, for many texts: they cross to the JVM as one string, not one by one."""
+    listed = ", ".join(f"'{text.encode().hex().upper()}'" for text in texts)
+    return F.expr(f"hex({column}) IN ({listed})") if listed else F.lit(False)
+
+
 def or_blank(text: Column | str) -> Column:
     """The text, or ``''`` in place of null."""
     return F.coalesce(text, F.lit(""))

@@ -9,6 +9,11 @@ def competition_id(url: Column | str) -> Column:
     return F.substring_index(F.get(F.split(url, "arr="), 1), "&", 1)
 
 
+def merge_key(url: Column | str) -> Column:
+    """What the records of one competition share: its id, or else their whole url."""
+    return F.coalesce(competition_id(url), url)
+
+
 def listed_url(href: Column, base_url: str) -> Column:
     """The address of a listed link: only a bare query string is put on the site's address."""
     root = F.lit(base_url.rstrip("/") + "/")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentboard import schemas
-from scentboard.functions.urls import competition_id
+from scentboard.functions.urls import competition_id, merge_key
 from scentboard.jobs.reporting import report_unreadable
 from scentboard.operators.quality import with_problems
 from scentboard.sources import result_files
@@ -62,7 +62,7 @@ def merge_new(files: DataFrame, archive_dir: str, stored: DataFrame | None = Non
     """
     table = archive_table(files.sparkSession, archive_dir)
     versions, unreadable = versions_in(files, stored)
-    key = F.coalesce(competition_id("url"), "url")
+    key = merge_key("url")
     unkeyed = set_aside(versions.where(key.isNull()), archive_dir)
 
     precedence = F.struct(_is_from_file(), "collected_at", "origin", "position")

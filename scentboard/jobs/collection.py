@@ -6,6 +6,7 @@ page is dropped whole; it is in no result file, so the next run tries it again.
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial, reduce
@@ -21,6 +22,7 @@ from scentboard.operators.subpages import follow_links
 from scentboard.sources import result_files
 from scentboard.sources.data_folder import SUBPAGES_PREFIX, DataFolder, as_utc, run_name
 from scentboard.sources.inputs import read_table
+from scentboard.sources.ledger import Collected, take_stock
 from scentboard.sources.result_files import RESULTS_PREFIX
 from scentboard.sources.scratch import materialize
 
@@ -46,6 +48,11 @@ class Crawl:
         names = ("listing_responses", "competition_pages", "result_pages")
         return cls(*[read_table(spark, tables_dir, name) for name in names])
 
+    def by_page_kind(self) -> dict[str, DataFrame]:
+        """The logs under the names of their kinds of page."""
+        logs = self.listing_responses, self.competition_pages, self.result_pages
+        return dict(zip(("listing", "competition", "result"), logs))
+
 
 @dataclass(frozen=True)
 class Discovery:
@@ -60,13 +67,13 @@ class WorkList:
     """What is listed, what the earlier result files hold, and hence which links are new."""
 
     discovery: Discovery
-    earlier_files: DataFrame
+    earlier: Collected
     new_links: DataFrame
 
     @property
     def unreadable_files(self) -> DataFrame:
         """The earlier result files that could not be read; their competitions count as new."""
-        return result_files.unreadable(self.earlier_files)
+        return result_files.unreadable(self.earlier.files)
 
 
 @dataclass(frozen=True)
@@ -85,9 +92,8 @@ class CollectionRun:
     @cached_property
     def summary(self) -> DataFrame:
         """One row: how many urls were known; how much was listed, new, followed and saved."""
-        known = result_files.collected_urls(self.work.earlier_files)
         parts = [
-            known.agg(F.count("*").alias("existing_urls")),
+            self.work.earlier.url_count().toDF("existing_urls"),
             self.work.discovery.links.agg(F.count("*").alias("listed")),
             self.outcomes.agg(
                 F.count("*").alias("new_competitions"), F.sum("subpages").alias("subpages")
@@ -128,19 +134,29 @@ def discover(responses: DataFrame, site: Site = Site()) -> Discovery:
     return Discovery(listings.links_of(parsed), skipped)
 
 
-def find_work(responses: DataFrame, folder: DataFolder, site: Site = Site()) -> WorkList:
-    """Compare the listings with the data folder."""
+def earlier_results(folder: DataFolder, ignoring: Collection[str] = ()) -> Collected:
+    """What the folder holds outside the named runs; report the files that cannot be read."""
+    earlier = take_stock(folder, ignoring)
+    report_unreadable(result_files.unreadable(earlier.files))
+    return earlier
+
+
+def find_work(responses: DataFrame, earlier: Collected, site: Site = Site()) -> WorkList:
+    """Compare the listings with the ``earlier_results``."""
     discovery = discover(responses, site)
-    earlier = _earlier_files(folder)
-    new_links = listings.not_collected(discovery.links, result_files.collected_ids(earlier))
+    new_links = listings.not_collected(discovery.links, earlier.ids_for(discovery.links))
     return WorkList(discovery, earlier, materialize(new_links, "new-links"))
 
 
 def save_subpage_records(records: DataFrame, folder: DataFolder, run_at: datetime) -> DataFrame:
-    """Save the records of ``follow_links`` as a run's work in progress; return them as saved."""
+    """Save the records of ``follow_links`` as a run's work in progress; return them as saved.
+
+    Their ids rise in the order of listing. A run that is started again keeps what it had saved.
+    """
     name = run_name(SUBPAGES_PREFIX, run_at)
     identity = {"record_id": F.monotonically_increasing_id(), "saved_at": F.lit(as_utc(run_at))}
-    folder.save(records.withColumns(identity), name)
+    if not folder.has_run(name):
+        folder.save(records.orderBy("fetch_id", "link_no").withColumns(identity), name)
     return folder.read([name], _SAVED_SUBPAGES)
 
 
@@ -150,10 +166,17 @@ def saved_subpage_records(folder: DataFolder) -> DataFrame:
 
 
 def collect(
-    crawl: Crawl, folder: DataFolder, run_at: datetime, site: Site = Site()
+    crawl: Crawl,
+    folder: DataFolder,
+    run_at: datetime,
+    site: Site = Site(),
+    earlier: Collected | None = None,
 ) -> CollectionRun:
-    """Collect the new competitions into ``folder``. If nothing is new, nothing is written."""
-    work = find_work(crawl.listing_responses, folder, site)
+    """Collect the new competitions into ``folder``. If nothing is new, nothing is written.
+
+    ``earlier`` is what counts as collected; by default, all that the folder holds.
+    """
+    work = find_work(crawl.listing_responses, earlier or earlier_results(folder), site)
     if work.new_links.isEmpty():
         # The limit tells the planner that there are no links, so no page is read for the summary.
         run = _without_saving(replace(work, new_links=work.new_links.limit(0)), crawl, folder, site)
@@ -161,25 +184,31 @@ def collect(
         followed = follow_links(work.new_links, crawl.competition_pages, site.base_url)
         judged = _parse(save_subpage_records(followed, folder, run_at), crawl.result_pages)
         run = CollectionRun(work, judged, _save_run(_collected(judged), folder, run_at))
+        work.earlier.remember()
     log.info("Collection finished: %s", run.summary.first().asDict())
     return run
 
 
 def rehearse(crawl: Crawl, folder: DataFolder, site: Site = Site()) -> Rehearsal:
     """A run with the summary and backlog of ``collect`` that parses and saves no results."""
-    return _without_saving(find_work(crawl.listing_responses, folder, site), crawl, folder, site)
+    work = find_work(crawl.listing_responses, earlier_results(folder), site)
+    return _without_saving(work, crawl, folder, site)
 
 
 def resume(
-    records: DataFrame, result_pages: DataFrame, folder: DataFolder, run_at: datetime
+    records: DataFrame,
+    result_pages: DataFrame,
+    folder: DataFolder,
+    run_at: datetime,
+    earlier: Collected | None = None,
 ) -> ResumedRun:
     """Finish stopped runs from their sub-page ``records``, without listing again.
 
     A record is skipped if its competition is collected or it has itself been saved before, which
     covers links without a competition id. So this job can be stopped and run again at any moment.
     """
-    key = list(SOURCE_KEY)
-    collected_ids = result_files.collected_ids(_earlier_files(folder))
+    key, earlier = list(SOURCE_KEY), earlier or earlier_results(folder)
+    collected_ids = earlier.ids_for(records, url="main_url")
     saved_before = folder.read_keys(_SOURCE_FIELDS).dropna()
     holding = saved_before.join(records, key, "left_semi").select("run").distinct()
     runs = [row["run"] for row in holding.collect()]
@@ -189,18 +218,11 @@ def resume(
     if not _collected(judged).isEmpty():
         _save_run(_collected(judged), folder, run_at)
         runs.append(run_name(RESULTS_PREFIX, run_at))
+        earlier.remember()
     saved = folder.read_records(runs, _SOURCE_FIELDS)
     return ResumedRun(saved.join(records, key, "left_semi"), assembly.retry_backlog(judged))
 
 
-def _earlier_files(folder: DataFolder) -> DataFrame:
-    # Where a record stands in its file does not matter here, and would cost a shuffle.
-    urls = folder.parsed_results(keys_only=True).withColumn("records_before", F.lit(0))
-    parsed = materialize(urls, "collected")
-    report_unreadable(result_files.unreadable(parsed))
-    return parsed
-
-
 def _without_saving(work: WorkList, crawl: Crawl, folder: DataFolder, site: Site) -> Rehearsal:
     followed = follow_links(work.new_links, crawl.competition_pages, site.base_url)
     followed = materialize(followed, "followed")
@@ -220,7 +242,8 @@ def _collected(judged: DataFrame) -> DataFrame:
 
 
 def _save_run(records: DataFrame, folder: DataFolder, run_at: datetime) -> DataFrame:
+    """Save records in the order of listing, which decides between two copies in a merge."""
     name = run_name(RESULTS_PREFIX, run_at)
-    folder.save_records(records, name)
+    folder.save_records(records.orderBy("record_id", "saved_at"), name)
     folder.save_index(records.select("url", *SOURCE_KEY), name)
     return folder.read_records([name])

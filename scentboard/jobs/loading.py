@@ -15,6 +15,16 @@ from scentboard.sources.table import Table
 # A search's place in the result files; this is the order of loading.
 LOAD_ORDER = ("file_name", "record_no", "set_no", "entry_no")
 
+# Each part is sorted by the sidebar's first three filters. That order cannot serve those on dog,
+# judges and breed, so Bloom filters let a scan skip the row groups that lack the wanted name.
+SIDEBAR_ORDER = ("typ_av_sok", "klass", "typ")
+NAME_FILTERS = {
+    "parquet.bloom.filter.enabled#stamtavlenamn": "true",
+    "parquet.bloom.filter.enabled#domare": "true",
+    "parquet.bloom.filter.enabled#hundras": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -26,7 +36,7 @@ class Load:
 
 def searches_table(spark: SparkSession, table_dir: str) -> Table:
     """The flat table that ``load_searches`` keeps in ``table_dir``."""
-    return Table(spark, table_dir, LOADED_SEARCH)
+    return Table(spark, table_dir, LOADED_SEARCH, options=NAME_FILTERS)
 
 
 def searches_in(parsed_files: DataFrame) -> DataFrame:
@@ -48,6 +58,6 @@ def load_searches(folder: DataFolder, table_dir: str) -> Load:
         F.min(name_if_unreadable).alias("example"),
     )
     table = searches_table(folder.spark, table_dir)
-    table.replace(searches_in(parsed).sortWithinPartitions("typ_av_sok", "klass", "typ"))
+    table.replace(searches_in(parsed).sortWithinPartitions(*SIDEBAR_ORDER))
     log_skipped("result files", "unreadable", **skipped.get)
     return Load(table.read(), result_files.unreadable(files))

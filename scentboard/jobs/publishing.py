@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from scentboard.functions.records import entry_count
 from scentboard.jobs.archive import archive_table
+from scentboard.jobs.loading import NAME_FILTERS
 from scentboard.operators.numbering import numbered_records, numbered_searches
+from scentboard.operators.repair import repaired_searches
 from scentboard.operators.scorecards import scorecards
-from scentboard.schemas import RECORD_COLUMNS
+from scentboard.schemas import RECORD_COLUMNS, TABLES
 from scentboard.sources import filesystem
 from scentboard.sources.data_folder import SAMPLE_NAME, DataFolder, run_name
 from scentboard.sources.inputs import read_table, table_path
 from scentboard.sources.result_files import RESULTS_PREFIX
+from scentboard.sources.scratch import discarding_intermediates
 from scentboard.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -38,17 +41,17 @@ def publish_tables(spark: SparkSession, archive_dir: str, tables_dir: str) -> No
     A table that is in ``tables_dir`` already is kept, so a stopped job goes on where it was.
     """
 
-    def publish(name: str, rows: Callable[[], DataFrame]) -> None:
+    def publish(name: str, rows: Callable[[], DataFrame], **options: str) -> None:
         path = table_path(tables_dir, name)
-        if filesystem.exists(spark, path):
+        if filesystem.is_taken(spark, path):
             log.warning("Kept the existing %s", path)
         else:
-            filesystem.publish(spark, rows().write.format("parquet"), path)
+            filesystem.publish(spark, rows().write.format("parquet").options(**options), path)
 
     archive = archive_table(spark, archive_dir).read()
     publish("competitions", lambda: numbered_records(archive, ["origin", "position", "merge_key"]))
     competitions = read_table(spark, tables_dir, "competitions")
-    publish("participants", lambda: numbered_searches(competitions))
+    publish("participants", lambda: numbered_searches(competitions), **NAME_FILTERS)
 
 
 def publish_scorecards(records: DataFrame, table_dir: str) -> DataFrame:
@@ -59,6 +62,15 @@ def publish_scorecards(records: DataFrame, table_dir: str) -> DataFrame:
     return table.read()
 
 
+def publish_repaired(searches: DataFrame, table_dir: str) -> DataFrame:
+    """Replace the table in ``table_dir`` by the ``repaired_searches``, and return it as written."""
+    schema = f"{TABLES['participants']}, copies bigint, held_on date"
+    table = Table(searches.sparkSession, table_dir, schema, options=NAME_FILTERS)
+    with discarding_intermediates(searches.sparkSession):
+        table.replace(repaired_searches(searches))
+    return table.read()
+
+
 def export_snapshot(records: DataFrame, folder: DataFolder) -> Snapshot:
     """Save all records as one run, named by their latest ``collected_at``, or now if empty."""
     latest = records.agg(F.max(F.unix_seconds("collected_at"))).first()[0]

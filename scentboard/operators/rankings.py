@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scentboard.functions.means import mean_of_tallies, points_tally
 from scentboard.functions.text import lower_case
+from scentboard.operators.ordered import with_running_total
 from scentboard.operators.selection import dated, having, per_selection
 from scentboard.operators.skew import look_up
 from scentboard.schemas import SEARCH_IDENTITY
@@ -102,3 +103,32 @@ def handler_season_ranking(searches: DataFrame) -> DataFrame:
         .withColumn("rank_no", F.sum("tied").over(down_to_here) - F.col("tied") + 1)
     )
     return look_up(handlers, ranks, *league, "total_points").select(*handlers.columns, "rank_no")
+
+
+def moved_standings(
+    searches: DataFrame, is_new: Column, min_searches: int = MIN_RANKED_SEARCHES
+) -> DataFrame:
+    """Every dog's mean points and rank per search type, and its rank without the new searches.
+
+    A dog is ranked if it has ``min_searches`` scored ones; ties go to the first name. Both rankings
+    are counted in one ordered pass, which spreads a search type of any size over many tasks.
+    """
+    dog, points = ["stamtavlenamn", "typ_av_sok"], F.col("poang")
+    rankings = {"rank_no": points, "rank_before": F.when(~is_new, points)}
+
+    def claim(ranking: str, scores: Column) -> Column:
+        lack = F.when(F.count(scores) >= min_searches, -F.avg(scores))
+        return F.struct(F.lit(ranking).alias("ranking"), lack.alias("lack"))
+
+    figures = searches.groupBy(*dog).agg(
+        F.count("*").alias("searches"),
+        F.count_if(is_new).alias("new_searches"),
+        F.avg(points).alias("avg_points"),
+        F.array(*(claim(*each) for each in rankings.items())).alias("claims"),
+    )
+    dogs = materialize(figures, "standings")
+    claims = dogs.select(*dog, F.inline("claims")).dropna(subset="lack")
+    order = ["lack", "stamtavlenamn"]
+    counted = with_running_total(claims, ["ranking", "typ_av_sok"], order, F.lit(1), "rank")
+    ranks = counted.groupBy(*dog).pivot("ranking", list(rankings)).agg(F.max("rank"))
+    return dogs.drop("claims").join(ranks, dog, "left")

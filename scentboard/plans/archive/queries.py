@@ -1,17 +1,20 @@
 """Read, merge, check and publish collected records."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentboard.functions.arrays import size_of, sum_of
 from scentboard.functions.records import entry_count, entry_sum
-from scentboard.jobs import archive, exploration, history, loading, publishing
+from scentboard.jobs import archive, exploration, history, loading, nightly, publishing
+from scentboard.jobs.collection import Crawl
 from scentboard.operators import numbering, quality
 from scentboard.operators.flatten import flatten
 from scentboard.plans.work_folder import new_data_folder
 from scentboard.schemas import DETAIL_COLUMNS
 from scentboard.sources import result_files
-from scentboard.sources.inputs import read_archive_fields, read_table
+from scentboard.sources.inputs import read_archive_fields, read_searches, read_table
 from scentboard.sources.scratch import new_work_folder
 from scentboard.vocabulary import UNREGISTERED_DOG
 
@@ -90,6 +93,26 @@ def upsert_corrected_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nightly_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resume, collect, merge and publish, and show how every dog's standing moved."""
+    return nightly.update(
+        Crawl.from_tables(spark, tables_dir),
+        new_data_folder(spark, tables_dir),
+        new_work_folder(spark, "archive"),
+        datetime.now(timezone.utc),
+        stored=_competitions(spark, tables_dir),
+        waiting=read_table(spark, tables_dir, "subpage_records"),
+    ).standings
+
+
+def repair_participants_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the flat table without repeats, with real dates and with dogs' missing names filled."""
+    searches, table_dir = read_searches(spark, tables_dir), new_work_folder(spark, "repaired")
+    return publishing.publish_repaired(searches, table_dir).select(
+        "search_id", "held_on", "stamtavlenamn", "hund_namn", "hundras", "copies"
+    )
+
+
 def competition_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every state that a competition's record has had, with the period in which it held."""
     files, history_dir = _parsed_files(spark, tables_dir), new_work_folder(spark, "history")

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from scentboard.jobs import collection
 from scentboard.jobs.collection import Crawl
-from scentboard.operators import assembly, coverage, listings, result_pages, subpages
+from scentboard.operators import assembly, coverage, listings, pace, result_pages, subpages
 from scentboard.operators.flatten import entries_of
 from scentboard.operators.listings import Site
 from scentboard.plans.work_folder import new_data_folder
 from scentboard.schemas import DETAIL_COLUMNS, result_sets
 from scentboard.sources import result_files
+from scentboard.sources.data_folder import DataFolder
 from scentboard.sources.inputs import read_archive_fields, read_table
+from scentboard.sources.ledger import take_stock
 
 SITE = Site()
 
@@ -52,7 +54,7 @@ def subpage_buttons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_subpage_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save each new competition's sub-pages; one without any shows as page 0."""
     crawl, folder = Crawl.from_tables(spark, tables_dir), new_data_folder(spark, tables_dir)
-    work = collection.find_work(crawl.listing_responses, folder, SITE)
+    work = collection.find_work(crawl.listing_responses, collection.earlier_results(folder), SITE)
     followed = subpages.follow_links(work.new_links, crawl.competition_pages, SITE.base_url)
     saved = collection.save_subpage_records(followed, folder, datetime.now(timezone.utc))
 
@@ -136,6 +138,15 @@ def collection_retry_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collection.rehearse(crawl, folder, SITE).backlog
 
 
+def next_run_work_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links that are still new after a collection run, as the next run's ledger finds them."""
+    crawl, folder = Crawl.from_tables(spark, tables_dir), new_data_folder(spark, tables_dir)
+    collection.collect(crawl, folder, datetime.now(timezone.utc), SITE)
+    take_stock(DataFolder(spark, folder.path)).remember()
+    work = collection.find_work(crawl.listing_responses, take_stock(folder), SITE)
+    return work.new_links.select("fetch_id", "link_no", "comp_id", "url")
+
+
 def collection_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each known competition has come from listing to archive, to show what is lacking."""
     # Entries are only counted, so one field of each is enough.
@@ -147,3 +158,8 @@ def collection_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         result_files.records_of(files),
         read_archive_fields(spark, tables_dir, "placement"),
     )
+
+
+def crawl_pace_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single crawls in the fetch logs, and how well each kept the delays between requests."""
+    return pace.pace_audit(Crawl.from_tables(spark, tables_dir).by_page_kind())

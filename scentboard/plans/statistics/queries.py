@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scentboard.operators import dog_reports, meetings, performance, rankings, trends
+from scentboard.operators import difficulty, dog_reports, meetings, performance, rankings, trends
 from scentboard.sources.inputs import read_archive_fields, read_searches
 
 
@@ -27,6 +27,12 @@ def judge_scoring_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.judge_scoring_profile(records)
 
 
+def search_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How hard each single search was: its scores beside what the same dogs score elsewhere."""
+    records = read_archive_fields(spark, tables_dir, "points", "dog_full_name")
+    return difficulty.search_difficulty(records)
+
+
 def monthly_performance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Participation and scores month by month, per class and search type."""
     return trends.monthly_performance(read_searches(spark, tables_dir))

@@ -1,20 +1,23 @@
 """The collector's data folder: one timestamped JSON data set per run.
 
 A run written here is a folder of JSON Lines parts, so that many tasks can write and read it. Single
-files that hold one JSON array, as a one-machine collector writes them, are read as well.
+files that hold one JSON array, as a one-machine collector writes them, are read as well: a small
+one by one task, and a large one in pieces (see ``array_files``).
 """
 
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scentboard import schemas
 from scentboard.functions.strict_json import NO_SIZE_LIMITS
-from scentboard.functions.text import first_match
-from scentboard.sources import filesystem
+from scentboard.functions.text import first_match, is_one_of
+from scentboard.sources import array_files, filesystem
 from scentboard.sources.inputs import FILES_PER_BATCH, no_rows
 from scentboard.sources.result_files import (
     RESULTS_PREFIX,
@@ -33,6 +36,9 @@ INDEX_FOLDER = "index"
 RECORDS_PER_PART = 2000
 SMALL_ROWS_PER_PART = 100_000
 
+_ARRAY_FILES = f"{RESULTS_PREFIX}*.json"
+# Streams do not see the marks of finished folders, so each run also leaves a notice here.
+_NOTICES = f"{INDEX_FOLDER}/notices"
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -47,22 +53,37 @@ def run_name(prefix: str, run_at: datetime) -> str:
     return f"{prefix}{as_utc(run_at):%Y%m%d_%H%M%S}"
 
 
+class Source(NamedTuple):
+    """A finished run, which never changes, or an array file with its size and time of change."""
+
+    name: str
+    is_run: bool = True
+    size: int = 0
+    modified_ms: int = 0
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """The runs in the folder ``path``.
 
     ``imported_files`` is an optional table of files (``file_name``, ``written_at``, ``file_text``)
-    that count as lying in the folder, such as the history of an earlier installation.
+    that count as lying in the folder, such as the history of an earlier installation. Array files
+    of more than ``whole_file_bytes`` are read in pieces, with the same result.
     """
 
     spark: SparkSession
     path: str
     imported_files: DataFrame | None = None
+    whole_file_bytes: int = 16 << 20
 
     def runs(self, prefix: str) -> list[str]:
         """The names of the finished data sets that start with ``prefix``, oldest first."""
         return filesystem.finished_in(self.spark, self.path, f"{prefix}*")
 
+    def has_run(self, name: str) -> bool:
+        """Whether a data set of this name is finished."""
+        return filesystem.published_at(self.spark, f"{self.path}/{name}") is not None
+
     def save(self, rows: DataFrame, name: str, rows_per_part: int = SMALL_ROWS_PER_PART) -> None:
         """Publish rows as UTF-8 JSON, null fields left out. The name must be a new one."""
         writer = rows.write.format("json").options(
@@ -85,6 +106,7 @@ class DataFolder:
     def save_records(self, records: DataFrame, name: str) -> None:
         """Publish competition records under the keys of the result files."""
         self.save(to_file_keys(records), name, RECORDS_PER_PART)
+        self._post_notices()
 
     def read_records(self, names: list[str], extra_fields: str = "") -> DataFrame:
         """The competition records of the named data sets, with any fields saved beside them."""
@@ -95,88 +117,127 @@ class DataFolder:
         """Keep the urls and other keys of a saved run apart, so that they can be read cheaply."""
         self.save(keys, f"{INDEX_FOLDER}/{name}")
 
-    def result_runs(self, keys_only: bool = False) -> list[str]:
-        """The finished runs of results; with ``keys_only``, a run's index if it has one."""
-        index = DataFolder(self.spark, f"{self.path}/{INDEX_FOLDER}")
-        indexed = set(index.runs(RESULTS_PREFIX) if keys_only else ())
-        names = self.runs(RESULTS_PREFIX)
-        return [f"{INDEX_FOLDER}/{name}" if name in indexed else name for name in names]
-
     def read_keys(self, schema: str) -> DataFrame:
         """Key fields of all saved records, from the indexes, with the name of their ``run``."""
-        if not (names := self.result_runs(keys_only=True)):
+        if not (names := self._indexes(self.runs(RESULTS_PREFIX))):
             return no_rows(self.spark, f"{schema}, run string")
         run = F.substring_index(_run_and_part(), "/", 1)
         return self.read(names, schema).withColumn("run", run)
 
-    def result_files(self, since: datetime | None = None) -> DataFrame:
-        """The single result files, as a table of files. Those before ``since`` are not opened."""
-        files = self._files(f"{RESULTS_PREFIX}*.json", _first_name(since))
-        if self.imported_files is not None:
-            files = files.unionByName(self.imported_files)
-        return _written_since(files, since)
+    def sources(self, ignoring: Collection[str] = ()) -> list[Source]:
+        """The folder's own result files and finished runs, but for the named. None is opened."""
+        found = [*self._array_files(_ARRAY_FILES), *map(Source, self.runs(RESULTS_PREFIX))]
+        return sorted(source for source in found if source.name not in ignoring)
 
-    def parsed_results(self, since: datetime | None = None, keys_only: bool = False) -> DataFrame:
-        """The result files and finished runs, parsed. Those before ``since`` are not opened.
+    def parse(self, sources: Sequence[Source], keys_only: bool = False) -> DataFrame:
+        """Some of the ``sources`` as a parsed table (see ``result_files``); no other is opened.
 
         With ``keys_only``, records have only their url, and runs are read from their index.
         """
         fields = URL_FIELD if keys_only else schemas.RECORD
-        parsed = parse_records(self.result_files(since), fields)
-        runs = self.result_runs(keys_only)
-        if runs := [run for run in runs if run.split("/")[-1] >= _first_name(since)]:
-            return parsed.unionByName(_written_since(self._parsed_runs(runs, fields), since))
+        files = [source for source in sources if not source.is_run]
+        parsed = self._parsed_files(files, _ARRAY_FILES, fields)
+        if runs := [source.name for source in sources if source.is_run]:
+            names = self._indexes(runs) if keys_only else runs
+            return parsed.unionByName(self._parsed_runs(names, fields))
         return parsed
 
+    def parse_imported(self, keys_only: bool = False) -> DataFrame:
+        """As ``parse``, for the result files among the ``imported_files``."""
+        files = self.imported_files or no_rows(self.spark, schemas.TABLES["result_files"])
+        return parse_records(files, URL_FIELD if keys_only else schemas.RECORD)
+
+    def parsed_results(
+        self, since: datetime | None = None, keys_only: bool = False, ignoring: Collection[str] = ()
+    ) -> DataFrame:
+        """The ``sources`` and imported files, parsed. Those before ``since`` are not opened."""
+        first_name = run_name(RESULTS_PREFIX, since) if since else ""
+        parsed = self.parse_imported(keys_only)
+        if sources := [source for source in self.sources(ignoring) if source.name >= first_name]:
+            parsed = parsed.unionByName(self.parse(sources, keys_only))
+        return parsed.where(F.col("written_at") >= as_utc(since)) if since else parsed
+
+    def result_files(self) -> DataFrame:
+        """The single result files, own and imported, as a table of files with their whole texts."""
+        files = self._texts(self._array_files(_ARRAY_FILES), _ARRAY_FILES)
+        return files if self.imported_files is None else files.unionByName(self.imported_files)
+
     def parsed_data_set(self, name: str) -> DataFrame | None:
         """The finished data set or JSON array file of this name, parsed; None if there is none."""
-        path = f"{self.path}/{name}"
         if "/" in name or name in ("", ".", ".."):
             return None
-        if filesystem.is_folder(self.spark, path):
-            finished = filesystem.is_finished(self.spark, path)
-            return self._parsed_runs([name], schemas.RECORD) if finished else None
-        if filesystem.exists(self.spark, path):
-            return parse_any(self._files(filesystem.literal(name)))
+        if filesystem.is_folder(self.spark, f"{self.path}/{name}"):
+            return self._parsed_runs([name], schemas.RECORD) if self.has_run(name) else None
+        if files := self._array_files(pattern := filesystem.literal(name)):
+            return self._parsed_files(files, pattern, schemas.RECORD)
         if self.imported_files is None:
             return None
         imported = self.imported_files.where(F.col("file_name") == name)
         return None if imported.isEmpty() else parse_any(imported)
 
-    def arriving_result_files(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The folder's own result files as a stream; each must be moved in when it is complete.
+    def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The ``name`` of each of the ``sources``, as a stream.
 
-        A stream cannot number lines, and takes or refuses a file as a whole, so here each part of
-        a run is presented as one array file.
+        A run arrives when it is finished. A single file must be moved in when it is complete.
         """
+        self._post_notices()
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        pattern = f"{filesystem.literal(self.path)}/{RESULTS_PREFIX}*"
-        contents = reader.option("maxFilesPerTrigger", files_per_batch).load(pattern)
-        is_part = F.col("path").rlike(rf"/{RESULTS_PREFIX}[^/]*/part-[^/]*\z")
-        name, run_and_name = (F.substring_index("path", "/", -depth) for depth in (1, 2))
-        items = F.replace(F.regexp_replace(_text(), r"\n\z", ""), F.lit("\n"), F.lit(","))
-        as_array = F.concat(F.lit("["), items, F.lit("]"))
-        return _as_files(
-            contents,
-            F.when(is_part, run_and_name).otherwise(name),
-            F.when(is_part, as_array).otherwise(_text()),
-        )
+        pattern = f"{filesystem.literal(self.path)}/{{{_ARRAY_FILES},{_NOTICES}/{RESULTS_PREFIX}*}}"
+        files = reader.option("maxFilesPerTrigger", files_per_batch).load(pattern)
+        return files.select(F.substring_index("path", "/", -1).alias("name"))
+
+    def _post_notices(self) -> None:
+        """Announce every finished run that lacks a notice, so that a stop loses none for good."""
+        posted = filesystem.names_in(self.spark, f"{self.path}/{_NOTICES}")
+        for name in set(self.runs(RESULTS_PREFIX)).difference(posted):
+            filesystem.write_text(self.spark, f"{self.path}/{_NOTICES}/{name}", "finished\n")
 
     def _paths(self, names: list[str]) -> list[str]:
-        return [filesystem.literal(f"{self.path}/{name}") for name in names]
-
-    def _files(self, pattern: str, first_name: str = "") -> DataFrame:
-        """The folder's files that match a pattern, from ``first_name`` on."""
-        names = filesystem.names_in(self.spark, self.path, pattern)
-        if not (names := [name for name in names if name >= first_name]):
-            return no_rows(self.spark, schemas.TABLES["result_files"])
-        reader, name = self.spark.read.format("binaryFile"), F.substring_index("path", "/", -1)
-        contents = reader.load(f"{filesystem.literal(self.path)}/{pattern}")
-        contents = contents.where(F.col("_metadata.file_name") >= first_name)
-        # Spark's scans pass over files without bytes, but they must be reported as unreadable.
-        listed = self.spark.createDataFrame(pa.table({"name": names}))
-        empty = listed.join(contents.select(name.alias("name")), "name", "left_anti")
-        return _as_files(contents, name, _text()).union(_as_files(empty, F.col("name"), F.lit("")))
+        folders = (filesystem.readable(self.spark, f"{self.path}/{name}") for name in names)
+        return list(map(filesystem.literal, folders))
+
+    def _indexes(self, runs: Iterable[str]) -> list[str]:
+        """The name of each run's index, or its own if it has none."""
+        indexed = set(filesystem.finished_in(self.spark, f"{self.path}/{INDEX_FOLDER}"))
+        return [f"{INDEX_FOLDER}/{name}" if name in indexed else name for name in runs]
+
+    def _array_files(self, pattern: str) -> list[Source]:
+        if not (names := filesystem.names_in(self.spark, self.path, pattern)):
+            return []
+        scan = self._scan(self.spark.read.format("binaryFile"), pattern, names)
+        listed = scan.select("file_name", "length", F.unix_millis("modificationTime")).collect()
+        # Spark's scans pass over files without bytes.
+        facts = {name: (size, modified_ms) for name, size, modified_ms in listed}
+        return [Source(name, False, *facts.get(name, ())) for name in names]
+
+    def _scan(self, reader: DataFrameReader, pattern: str, names: Iterable[str]) -> DataFrame:
+        """The named files among those that match a pattern, with ``file_name`` beside each row."""
+        rows = reader.load(f"{filesystem.literal(self.path)}/{pattern}")
+        named = rows.withColumn("file_name", _unescaped(F.col("_metadata.file_name")))
+        return named.where(is_one_of("file_name", names))
+
+    def _named(self, names: list[str]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"file_name": names}))
+
+    def _texts(self, files: Sequence[Source], pattern: str) -> DataFrame:
+        texts = no_rows(self.spark, "file_name string, file_text string")
+        if names := [file.name for file in files if file.size]:
+            contents = self._scan(self.spark.read.format("binaryFile"), pattern, names)
+            text = F.try_validate_utf8(F.col("content").cast("string"))
+            texts = texts.union(contents.select("file_name", text))
+        if names := [file.name for file in files if not file.size]:
+            texts = texts.union(self._named(names).withColumn("file_text", F.lit("")))
+        return _dated(texts)
+
+    def _parsed_files(self, files: Sequence[Source], pattern: str, fields: str) -> DataFrame:
+        small = [file for file in files if file.size <= self.whole_file_bytes]
+        parsed = parse_any(self._texts(small, pattern), fields)
+        if not (large := [file.name for file in files if file.size > self.whole_file_bytes]):
+            return parsed
+        reader = self.spark.read.format("text").option("lineSep", array_files.SEPARATOR)
+        pieces = array_files.parse_in_pieces(self._scan(reader, pattern, large), fields)
+        unreadable = self._named(large).subtract(pieces.select("file_name"))
+        return parsed.unionByName(_dated(pieces.unionByName(unreadable, allowMissingColumns=True)))
 
     def _parsed_runs(self, names: list[str], fields: str) -> DataFrame:
         """One row for each line of the runs' parts, which any number of tasks can read.
@@ -187,43 +248,28 @@ class DataFolder:
         reader = reader.options(columnNameOfCorruptRecord="flawed", **NO_SIZE_LIMITS)
         lines = reader.json(self._paths(names))
         record = F.struct(*lines.columns[:-1]).cast(f"struct<{fields}>")
-        in_order = Window.partitionBy("file_name").orderBy("place")
-        return lines.select(
+        placed = lines.select(
             _run_and_part().alias("file_name"),
             F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
             F.when(F.col("flawed").isNull(), F.array(record)).alias("records"),
-        ).select(
-            "file_name",
-            _time_in_name().alias("written_at"),
-            (F.row_number().over(in_order) - 1).alias("records_before"),
-            "records",
         )
+        line_no = F.row_number().over(Window.partitionBy("file_name").orderBy("place"))
+        return _dated(placed.select("file_name", (line_no - 1).alias("records_before"), "records"))
 
 
-def _first_name(since: datetime | None) -> str:
-    return run_name(RESULTS_PREFIX, since) if since else ""
-
-
-def _written_since(files: DataFrame, since: datetime | None) -> DataFrame:
-    return files.where(F.col("written_at") >= as_utc(since)) if since else files
+def _unescaped(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _run_and_part() -> Column:
-    escaped = F.substring_index("_metadata.file_path", "/", -2)
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-
-
-def _text() -> Column:
-    return F.try_validate_utf8(F.col("content").cast("string"))
-
-
-def _as_files(rows: DataFrame, name: Column, text: Column) -> DataFrame:
-    named = rows.withColumn("file_name", name)
-    return named.select("file_name", _time_in_name().alias("written_at"), text.alias("file_text"))
+    retry = rf"/{filesystem.RETRY_PREFIX}[0-9]+(?=/[^/]*\z)"
+    path = F.regexp_replace("_metadata.file_path", retry, "")
+    return _unescaped(F.substring_index(path, "/", -2))
 
 
-def _time_in_name() -> Column:
-    """The run time in ``file_name``; a name without one counts as older than every run."""
+def _dated(files: DataFrame) -> DataFrame:
+    """Add the run time in ``file_name``; a name without one counts as older than every run."""
     stamp = F.concat(first_match("file_name", "([0-9]{8}_[0-9]{6})"), F.lit("Z"))
     moment = F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmssX"))
-    return F.coalesce(moment, F.timestamp_seconds(F.lit(0)))
+    written_at = F.coalesce(moment, F.timestamp_seconds(F.lit(0))).alias("written_at")
+    return files.select("file_name", written_at, *files.columns[1:])

@@ -1,18 +1,27 @@
-"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+"""The few file operations that DataFrames lack, on any file system that Spark can reach.
+
+Output is published by marks alone, since an object store cannot rename a folder at one stroke. A
+write claims its folder with one empty file, and ends by adding another; readers go by the second.
+Nothing is overwritten or removed, so what a stopped write left stays where it is, and the next
+attempt takes a numbered folder inside it.
+"""
 
-import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrameWriter, SparkSession
 
-_FINISHED_MARK = "_SUCCESS"
+RETRY_PREFIX = "retry-"
+
+_STARTED_MARK, _FINISHED_MARK = "_STARTED", "_SUCCESS"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,12 +30,30 @@ def literal(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = locate(spark, path)
+    return system.isDirectory(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names, in order, of a folder's entries that match a pattern such as ``run-*/_SUCCESS``.
 
@@ -34,49 +61,99 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """
     system, location = locate(spark, f"{literal(folder)}/{pattern}")
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
-    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0") if paths else ""
     depth = 1 + pattern.count("/")
     return sorted(path.split("/")[-depth] for path in joined.split("\0") if path)
 
 
-def finished_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """As ``names_in``, for the folders whose write ran to its end."""
-    return names_in(spark, folder, f"{pattern}/{_FINISHED_MARK}")
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether there is a folder at ``path``."""
-    system, location = locate(spark, path)
-    return system.isDirectory(location)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small UTF-8 file, which appears with all its content."""
+    system, target = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, target):
+        raise OSError(f"could not write {path}; is another job writing there?")
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of all files under a folder."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Record that a folder is complete."""
+    _mark(spark, path, _FINISHED_MARK)
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether the write that made this folder ran to its end."""
-    return exists(spark, f"{path}/{_FINISHED_MARK}")
+def published_at(spark: SparkSession, path: str) -> str | None:
+    """The folder of the write to ``path`` that ran to its end; None if none has."""
+    if exists(spark, f"{path}/{_FINISHED_MARK}"):
+        return path
+    retries = names_in(spark, path, f"{RETRY_PREFIX}*/{_FINISHED_MARK}")
+    return f"{path}/{retries[0]}" if retries else None
 
 
-def mark_finished(spark: SparkSession, path: str) -> None:
-    """Record that a folder which Spark's own writers did not make is complete."""
-    system, mark = locate(spark, f"{path}/{_FINISHED_MARK}")
-    system.create(mark).close()
+def finished_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """As ``names_in``, for the folders to which some write ran to its end."""
+    finished = set(names_in(spark, folder, f"{pattern}/{_FINISHED_MARK}"))
+    stopped = set(names_in(spark, folder, f"{pattern}/{_STARTED_MARK}")) - finished
+    return sorted(finished | {name for name in stopped if published_at(spark, f"{folder}/{name}")})
+
 
+def readable(spark: SparkSession, path: str) -> str:
+    """Where to read what was written to ``path``. A write that is not finished is refused."""
+    if not exists(spark, f"{path}/{_STARTED_MARK}"):
+        return path
+    if folder := published_at(spark, path):
+        return folder
+    raise FileNotFoundError(f"no write to {path} has run to its end")
 
-def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Write a new folder so that it appears whole or not at all. Nothing is ever overwritten.
 
-    The data goes to a staging folder beside ``path`` and is renamed when it is complete, so a job
-    that was stopped can simply be run again.
+def is_taken(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds anything but the remains of stopped writes."""
+    if exists(spark, f"{path}/{_STARTED_MARK}"):
+        return published_at(spark, path) is not None
+    return bool(names_in(spark, path)) if is_folder(spark, path) else exists(spark, path)
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a folder to write in, and publish it under the new ``path`` if the block succeeds.
+
+    A job that was stopped can simply be run again. Should it still be alive, only the later of the
+    two is published.
     """
-    if exists(spark, path):
+    if is_taken(spark, path):
         raise FileExistsError(f"{path} exists already")
-    staging = posixpath.join(posixpath.dirname(path), f"unfinished-{uuid.uuid4().hex}")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(staging)
-    system, target = locate(spark, path)
-    if system.exists(target) or not system.rename(locate(spark, staging)[1], target):
-        raise OSError(f"could not publish {staging} as {path}; is another job writing there?")
+    retries = names_in(spark, path, f"{RETRY_PREFIX}*")
+    if exists(spark, f"{path}/{_STARTED_MARK}"):
+        retries.append(f"{RETRY_PREFIX}{len(retries) + 1:04d}")
+    folder = "/".join([path, *retries[-1:]])
+    _mark(spark, folder, _STARTED_MARK)
+    yield folder
+    if published_at(spark, path) or names_in(spark, path, f"{RETRY_PREFIX}*") != retries:
+        raise OSError(f"could not publish {path}; another job has written there since")
+    mark_finished(spark, folder)
+
+
+def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
+    """Save rows by ``publishing``, and return their folder: ``path``, unless this is a retry."""
+    with publishing(spark, path) as folder:
+        unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.mode("append").save(folder)
+    return folder
+
+
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Make an empty file; of two jobs that try at once, one fails."""
+    system, mark = locate(spark, f"{folder}/{name}")
+    system.create(mark, False).close()

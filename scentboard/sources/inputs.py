@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scentboard.schemas import RESULT_SETS, TABLES, result_sets
+from scentboard.sources import filesystem
 
 # A stream works off a backlog in batches of this many files.
 FILES_PER_BATCH = 10_000
@@ -19,8 +20,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """An input table with its fixed schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    """An input table with its fixed schema. One whose publication is unfinished is refused."""
+    return _read(spark, table_path(tables_dir, name), TABLES[name])
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(filesystem.readable(spark, path))
 
 
 def read_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,14 +39,15 @@ def read_archive_fields(spark: SparkSession, tables_dir: str, *entry_fields: str
     Spark does not prune columns through two levels of lists, so the schema does it.
     """
     schema = TABLES["competitions"].replace(RESULT_SETS, result_sets(entry_fields))
-    return spark.read.schema(schema).parquet(table_path(tables_dir, "competitions"))
+    return _read(spark, table_path(tables_dir, "competitions"), schema)
 
 
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of the files that are in it or get added to it."""
+    parent, _, last = filesystem.readable(spark, table_path(tables_dir, name)).rpartition("/")
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    pattern = table_path(tables_dir, "{" + name + "}")
+    pattern = f"{parent}/{{{last}}}"
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)

@@ -36,15 +36,20 @@ def is_result_file() -> Column:
     return name.startswith(RESULTS_PREFIX) & name.endswith(".json")
 
 
+def records_in(text: Column, fields: str) -> Column:
+    """These ``fields`` of each record in a file's text; null unless it is an array of objects."""
+    records = array_of_objects(text, schemas.with_file_keys(fields), text_field="url")
+    return records.cast(f"array<struct<{fields}>>")
+
+
 def _records(fields: str) -> Column:
-    return array_of_objects(F.col("file_text"), fields, text_field="url")
+    return records_in(F.col("file_text"), fields)
 
 
 def parse_any(files: DataFrame, fields: str = schemas.RECORD) -> DataFrame:
     """Parse files of any name, keeping these ``fields`` of each record."""
-    records = _records(schemas.with_file_keys(fields)).cast(f"array<struct<{fields}>>")
     first = F.lit(0).alias("records_before")
-    return files.select("file_name", "written_at", first, records.alias("records"))
+    return files.select("file_name", "written_at", first, _records(fields).alias("records"))
 
 
 def parse_records(files: DataFrame, fields: str = schemas.RECORD) -> DataFrame:

@@ -1,8 +1,8 @@
 """A Parquet table that jobs can replace or update while readers keep a whole version of it."""
 
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -36,7 +36,8 @@ class Table:
 
     A commit appears whole or not at all, and is never altered or removed. An update writes its own
     rows and reads none; they meet the earlier rows of their ``key`` when the table is read. There
-    the newest wins, unless ``combine`` is given to reduce any rows to one per key.
+    the newest wins, unless ``combine`` is given to reduce any rows to one per key. A table without
+    a key is only added to. ``options`` go to the Parquet writer.
 
     Beyond ``max_changes`` commits, the latest are folded into one. An older commit joins them only
     if it is not much larger, so many small updates never rewrite a large table. One job at a time
@@ -49,6 +50,7 @@ class Table:
     key: Sequence[str] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
     max_changes: int = 32
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def version(self) -> int:
         """The number of the latest commit; -1 if nothing has been written."""
@@ -70,7 +72,7 @@ class Table:
         commits.append(_Commit(version if commits else _FROM_THE_START, version))
         self._write(rows, commits[-1])
         if len(commits) > self.max_changes:
-            sizes = [filesystem.size(self.spark, self._path(commit)) for commit in commits]
+            sizes = [filesystem.size(self.spark, self._data(commit)) for commit in commits]
             start = len(commits) - 2
             while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
                 start -= 1
@@ -89,8 +91,11 @@ class Table:
     def _path(self, commit: _Commit) -> str:
         return f"{self.folder}/{commit.name}"
 
+    def _data(self, commit: _Commit) -> str:
+        return filesystem.readable(self.spark, self._path(commit))
+
     def _commits(self) -> list[_Commit]:
-        names = map(_COMMIT_NAME.fullmatch, filesystem.names_in(self.spark, self.folder))
+        names = map(_COMMIT_NAME.fullmatch, filesystem.finished_in(self.spark, self.folder))
         return [
             _Commit(_FROM_THE_START if is_snapshot else int(first or last), int(last))
             for last, is_snapshot, first in (name.groups() for name in names if name)
@@ -107,9 +112,9 @@ class Table:
     def _merged(self, commits: list[_Commit]) -> DataFrame:
         """The rows of consecutive commits; the oldest one's untouched rows just pass through."""
         reader, key = self.spark.read.schema(self.schema), list(self.key)
-        oldest, *later = (reader.parquet(filesystem.literal(self._path(each))) for each in commits)
-        if not later:
-            return oldest
+        oldest, *later = (reader.parquet(filesystem.literal(self._data(each))) for each in commits)
+        if not (later and key):
+            return reduce(DataFrame.union, later, oldest)
         changes = reduce(DataFrame.union, later)
         unchanged = oldest.join(changes.select(*key), key, "left_anti")
         if self.combine:
@@ -133,5 +138,5 @@ class Table:
         self._write(self._merged(commits), _Commit(commits[0].first, commits[-1].last))
 
     def _write(self, rows: DataFrame, commit: _Commit, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.format("parquet").partitionBy(*partition_by)
+        writer = rows.write.format("parquet").options(**self.options).partitionBy(*partition_by)
         filesystem.publish(self.spark, writer, self._path(commit))

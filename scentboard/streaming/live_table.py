@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scentboard.sources.scratch import discarding_intermediates
 from scentboard.sources.table import Table
 
 # Without a watermark the state only grows, so it is kept on disk unless the session says otherwise.
@@ -81,8 +82,13 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def keep_table(stream: DataFrame, table: Table, interval: str | None) -> LiveTable:
-    """Reduce every batch by the table's ``combine``, and add it without reading the table.
+def keep_table(
+    stream: DataFrame,
+    table: Table,
+    interval: str | None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> LiveTable:
+    """Pass each batch through ``prepare`` or the table's ``combine``, and add it to the table.
 
     A batch's number is its commit's version, so a batch that is redone after a stop is recognised.
     """
@@ -90,7 +96,8 @@ def keep_table(stream: DataFrame, table: Table, interval: str | None) -> LiveTab
     def apply(batch: DataFrame, batch_no: int) -> None:
         version = table.version()
         if batch_no == version + 1:
-            table.upsert(table.combine(batch), batch_no)
+            with discarding_intermediates(table.spark):
+                table.upsert((prepare or table.combine)(batch), batch_no)
         elif batch_no == version:
             # The stream's own state for this batch is only saved by computing the batch.
             batch.write.format("noop").mode("append").save()

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentboard.functions.means import mean_of_tallies
-from scentboard.jobs.loading import searches_in
+from scentboard.jobs.loading import searches_in, searches_table
+from scentboard.jobs.reporting import report_unreadable
 from scentboard.operators.rankings import MIN_RANKED_SEARCHES
 from scentboard.schemas import LOADED_SEARCH, SEARCH_IDENTITY
 from scentboard.sources import result_files
+from scentboard.sources.data_folder import DataFolder
+from scentboard.sources.scratch import materialize
 from scentboard.sources.table import Table
 from scentboard.streaming.live_table import LiveTable, first_arrivals, keep_table, start
 
@@ -36,6 +39,26 @@ def ingest_result_files(
     return LiveTable(queries, lambda: reader.parquet(f"{output_dir}/searches"))
 
 
+def ingest_data_folder(
+    folder: DataFolder, table_dir: str, interval: str | None = None
+) -> LiveTable:
+    """Append the searches of each run or file that arrives in a data folder to the flat table.
+
+    A run is taken whole, and only once it is finished. The rows equal those of ``load_searches``,
+    so the dashboard can be opened on the table at any time. Unreadable files are reported.
+    """
+
+    def searches_of(arrived: DataFrame) -> DataFrame:
+        names = {name for (name,) in arrived.collect()}
+        sources = [source for source in folder.sources() if source.name in names]
+        parsed = materialize(folder.parse(sources), "arrivals")
+        report_unreadable(result_files.unreadable(parsed))
+        return searches_in(parsed)
+
+    table = searches_table(folder.spark, table_dir)
+    return keep_table(folder.arrivals(), table, interval, searches_of)
+
+
 def ingested_per_file(searches: DataFrame) -> DataFrame:
     """What each file added to the flat table, per search type."""
     return searches.groupBy("file_name", "typ_av_sok").agg(

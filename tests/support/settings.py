@@ -1,24 +1,29 @@
-"""Session settings that hold only for a while."""
+"""Session settings and other conditions that hold only for a while."""
 
 from contextlib import contextmanager
 from unittest import mock
 
+import pytest
 from pyspark.sql import SparkSession
 
 from scentboard.operators import ordered
+from scentboard.sources import filesystem
 
 
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]):
     """Apply the settings, and afterwards restore the earlier ones."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -30,3 +35,18 @@ def as_on_a_cluster(spark: SparkSession):
     }
     with configured(spark, settings), mock.patch.object(ordered, "WINDOW_ROWS", 2):
         yield
+
+
+@contextmanager
+def stopping_before_a_mark(in_path: str = ""):
+    """Stop the block at the worst moment of a write: with all its files in place but the last."""
+    mark_finished = filesystem.mark_finished
+
+    def stop_or_mark(spark, path):
+        if in_path in path:
+            raise InterruptedError(path)
+        mark_finished(spark, path)
+
+    with mock.patch.object(filesystem, "mark_finished", stop_or_mark):
+        with pytest.raises(InterruptedError):
+            yield

@@ -66,3 +66,11 @@ def test_one_data_set_the_history_and_scorecards(run):
     run("history --data {out}/data --archive {out}/archive --stored-tables {tables}")
     assert "first" in run("rewind --archive {out}/archive --at 2030-01-01")
     assert "full_scores" in run("scorecards --tables {tables} --into {out}/cards")
+
+
+def test_the_nightly_update_and_the_upkeep_commands(run):
+    shown = run("nightly --tables {tables} --data {out}/data --archive {out}/archive")
+    assert shown.startswith("0 records resumed") and "rank_before" in shown
+    assert [run("index --data {out}/data").split()[0] for _ in range(2)] == ["1", "0"]
+    assert "too_soon" in run("pace --tables {tables} --delays 5 5 1 --silence 600")
+    assert "different searches" in run("repair --tables {tables} --into {out}/repaired")

@@ -5,16 +5,18 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scentboard.jobs.loading import load_searches
 from scentboard.plans.catalog import sql_of
 from scentboard.sources.data_folder import DataFolder
 from scentboard.sources.inputs import stream_table
 from scentboard.sources.table import Table
 from scentboard.streaming.catalog import start_stream
 from scentboard.streaming.crawl import keep_current_pages
-from scentboard.streaming.results import ingest_result_files
+from scentboard.streaming.results import ingest_data_folder
 from tests.support import rows
-from tests.support.comparison import assert_rows, run_sql
+from tests.support.comparison import assert_rows, rows_of, run_sql
 from tests.support.messy_tables import MessyTables
+from tests.support.settings import stopping_before_a_mark
 
 CURRENT_FETCHES = """
     SELECT * FROM result_pages
@@ -113,6 +115,7 @@ def test_a_batch_that_fails_before_its_commit_is_not_lost(spark, tmp_path, monke
 def test_a_table_that_does_not_match_its_checkpoint_is_refused(spark, tmp_path):
     deliver(tmp_path, "participants", 0, [rows.search()])
     (tmp_path / "out/0000000005-snapshot").mkdir(parents=True)
+    (tmp_path / "out/0000000005-snapshot/_SUCCESS").touch()
     with pytest.raises(StreamingQueryException, match="does not follow version 5"):
         start(spark, tmp_path, "standings").finish()
 
@@ -142,8 +145,7 @@ def test_unreadable_files_are_quarantined_with_their_text(spark, tmp_path):
 
 def test_single_files_and_whole_runs_are_ingested_from_a_data_folder(spark, tmp_path):
     def ingested():
-        live = ingest_result_files(folder.arriving_result_files(), str(tmp_path / "out"))
-        return live.finish().select("poang")
+        return ingest_data_folder(folder, str(tmp_path / "out")).finish()
 
     def records(points):
         return [rows.record("u", rows.result_set("total", {"points": points}))] * 2
@@ -152,9 +154,14 @@ def test_single_files_and_whole_runs_are_ingested_from_a_data_folder(spark, tmp_
     assert_rows(ingested(), [])
     file = rows.result_file(0, records(1))
     (tmp_path / file["file_name"]).write_text(file["file_text"], "utf-8")
-    assert_rows(ingested(), [(1,), (1,)])
-    folder.save_records(rows.frame(spark, "competitions", records(2)), "competition_results_2")
-    assert_rows(ingested(), [(1,), (1,), (2,), (2,)])
+    run = rows.frame(spark, "competitions", records(2))
+    with stopping_before_a_mark():
+        folder.save_records(run, "competition_results_2")
+    assert_rows(ingested().select("poang"), [(1,), (1,)])
+    folder.save_records(run, "competition_results_2")
+    assert_rows(ingested().select("poang"), [(1,), (1,), (2,), (2,)])
+    forget_last_batch(tmp_path, 1)
+    assert_rows(ingested(), rows_of(load_searches(folder, str(tmp_path / "loaded")).searches))
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, tmp_path):

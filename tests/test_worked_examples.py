@@ -4,7 +4,7 @@ On tables this small a query mostly waits for planning, so several are checked a
 """
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -435,6 +435,70 @@ def flat_table_preview():
     return tables, [(row_no, 6, 17, *details, points, None, None) for row_no, points in first]
 
 
+@example
+def repair_participants_table():
+    def team(count, dog, handler, call_name, breed, **values):
+        return searches(count, dog, forare=handler, hund_namn=call_name, hundras=breed, **values)
+
+    tables = flat(
+        team(3, "Bo", "Eva", "Rex", "Mops", datum="24/2/29"),
+        team(1, "Rex", "Eva", "Rex", "Tax", datum="23/2/29"),
+        team(1, "Rex", "Eva", "Rex", "", datum="2024-05-11,"),
+        team(1, "", "Eva", "Rex", "", datum="24/5/11,"),
+        team(1, "Bo", "", "", "Tax", datum=""),
+        team(1, "Bo", "", "", "", datum=""),
+        team(1, "", "", "", "", datum=""),
+        team(1, "Oregistrerad", "Ali", "Pim", "Blandras", datum=""),
+        team(1, "", "Ali", "Pim", "", datum=""),
+    )
+    return tables, [
+        (1, date(2024, 2, 29), "Bo", "Rex", "Mops", 3),
+        (4, None, "Rex", "Rex", "Tax", 1),
+        (5, date(2024, 5, 11), "Rex", "Rex", "Tax", 1),
+        (6, None, "Rex", "Rex", "Tax", 1),
+        (7, None, "Bo", "Rex", "Tax", 1),
+        (8, None, "Bo", "Rex", "", 1),
+        (9, None, "", "", "", 1),
+        (10, None, "Oregistrerad", "Pim", "Blandras", 1),
+        (11, None, "Oregistrerad", "Pim", "", 1),
+    ]
+
+
+@example
+def search_difficulty():
+    def scores(sok, *entries):
+        return result_set(sok, *({"dog_full_name": dog, "points": n} for dog, n in entries))
+
+    first = scores("Fordon", ("Rex", 10), ("Bo", 25), ("Oregistrerad", 25), ("Pim", None))
+    tables = archive(
+        record("?arr=1&old", scores("Fordon", ("Rex", 1))),
+        record("?arr=1", scores("total", ("Rex", 99)), first, scores("Fordon", ("Rex", 20))),
+        record(None, scores("Fordon", ("Rex", 25), ("Oregistrerad", 0))),
+        record(None, scores("Fordon", ("Rex", 5)), klass=None),
+    )
+    return tables, [
+        (2, 2, "NW1", "Fordon", 3, 2 / 3, 1, 10.0, 25.0),
+        (2, 3, "NW1", "Fordon", 1, 0.0, 1, 20.0, 25.0),
+        (3, 1, "NW1", "Fordon", 2, 0.5, 1, 25.0, 15.0),
+        (4, 1, "", "Fordon", 1, 0.0, 0, None, None),
+    ]
+
+
+@example
+def crawl_pace_audit():
+    def second(number):
+        return at(0) + timedelta(seconds=number)
+
+    times = [0, 0, 0.5, 0.999999, 3600, 5400.000001]
+    pages = [fetch("u", None, fetched_at=second(time), fetch_id=n) for n, time in enumerate(times)]
+    listing = response("", fetched_at=second(1800))
+    return {"result_pages": pages + pages[:3], "listing_responses": [listing]}, [
+        (at(0), "result", at(1), 5, 2, 0.4999995),
+        (at(0), "listing", at(1), 1, 0, None),
+        (second(times[-1]), "result", second(times[-1]), 1, 0, None),
+    ]
+
+
 @pytest.fixture(scope="module")
 def checks(request, spark, tmp_path_factory):
     def check(name, folder):

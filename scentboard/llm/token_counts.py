@@ -125,8 +125,8 @@ def _signed(counts: DataFrame, sign: int) -> DataFrame:
 class TokenRollup:
     """A folder with the totals after each batch. One job at a time may commit.
 
-    A commit is one atomic rename, and its name holds the batch's id. The totals and the knowledge
-    that the batch is in them thus appear together, so a batch may be delivered again and again.
+    A commit counts once it is marked as finished, and its name holds the batch's id. The totals and
+    the knowledge that the batch is in them thus appear together, so a batch may be delivered again.
     """
 
     spark: SparkSession
@@ -142,7 +142,8 @@ class TokenRollup:
         if after_batch is None and not commits:
             return no_rows(self.spark, _SCHEMA)
         name = max(commits.values()) if after_batch is None else commits[str(after_batch)]
-        return self.spark.read.schema(_SCHEMA).parquet(filesystem.literal(f"{self.folder}/{name}"))
+        path = filesystem.readable(self.spark, f"{self.folder}/{name}")
+        return self.spark.read.schema(_SCHEMA).parquet(filesystem.literal(path))
 
     def commit(self, changes: DataFrame, batch_id: str | int) -> bool:
         """Apply a batch unless its id is known, and tell whether it was applied.
@@ -167,6 +168,6 @@ class TokenRollup:
 
     def _commits(self) -> dict[str, str]:
         """The name of each batch's folder."""
-        names = filesystem.names_in(self.spark, self.folder)
+        names = filesystem.finished_in(self.spark, self.folder)
         commits = filter(None, map(_COMMIT_NAME.fullmatch, names))
         return {unquote(commit[1]): commit[0] for commit in commits}

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentboard.functions.arrays import constant_array, using
+from scentboard.functions.arrays import constant_array, running_sums, using
 
 # Sums of c * log2(c) are whole multiples of this fraction of a bit, so sliding adds no drift.
 _UNITS_PER_BIT = 1 << 40
@@ -209,20 +209,7 @@ def _finds(text: Column, pattern: Pattern) -> Column:
     strides = F.zip_with(gaps, groups(0), lambda gap, match: F.length(gap) + F.length(match))
 
     def located(values: Column) -> Column:
-        finds = F.zip_with(values, _running_sums(F.array_compact(strides)), find)
+        finds = F.zip_with(values, running_sums(F.array_compact(strides)), find)
         return F.when(F.size(values) > 0, finds).otherwise(F.array())
 
     return using(groups(pattern.group), located)
-
-
-def _running_sums(numbers: Column) -> Column:
-    """Of one or more numbers, by doubling; appending to a list instead would be quadratic."""
-
-    def doubled(sums: Column, level: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sums, lambda own, at: own + F.nvl(F.get(sums, at - reach), F.lit(0)))
-
-    def summed(items: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items)).cast("int")), items, doubled)
-
-    return using(numbers, summed)

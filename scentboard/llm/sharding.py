@@ -11,9 +11,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DateType,
+    MapType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+    VariantType,
+)
 
-from scentboard.llm.rows import document_key, packed, unpacked, utf8
+from scentboard.llm.rows import packed, unpacked, utf8
 from scentboard.operators.ordered import with_sliced_running_total
 from scentboard.operators.skew import look_up
 from scentboard.sources import filesystem
@@ -42,7 +52,7 @@ def plan_shards(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The manifest: each row's id, ``size``, ``text_crc32``, ``text_hash``, ``shard`` and ``slot``.
+    """The manifest: each row's id, ``size``, ``text_crc32``, ``row_hash``, ``shard`` and ``slot``.
 
     A node of more than ``target_bytes`` is split at the size-weighted median of the dimension in
     which it is widest, measured against the whole corpus, unless it has one row or is ``max_depth``
@@ -51,15 +61,15 @@ def plan_shards(
 
     Null and non-finite coordinates sort first and have no width. Ties are cut by the other
     dimensions, then by id; repeated rows get a slot each, and null ids sort first. A null text
-    counts as empty, and one longer than the target ends up in a shard of its own. Other columns are
-    ignored, and an empty table gives an empty manifest.
+    counts as empty, and one longer than the target ends up in a shard of its own. Other columns
+    only enter the hash, and an empty table gives an empty manifest.
     """
     if not dimensions or not 0 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"give at least one dimension, and a max_depth from 0 to {MAX_DEPTH}")
     spark, fields = docs.sparkSession, docs.select(*dimensions).schema
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     points = docs.select(
-        document_key(id_column, text_column).alias("key"),
+        _row_key(docs, id_column).alias("key"),
         F.monotonically_increasing_id().alias("row_no"),
         document_size(text_column).alias("size"),
         F.crc32(utf8(text_column)).alias("text_crc32"),
@@ -87,28 +97,39 @@ def plan_shards(
 
     manifest = materialize_tidily(spark, "shards", compute)
     return manifest.select(
-        F.col("key.id").alias(id_column), "size", "text_crc32", "key.text_hash", "shard", "slot"
+        F.col("key.id").alias(id_column), "size", "text_crc32", "key.row_hash", "shard", "slot"
     )
 
 
 def write_shards(
-    docs: DataFrame,
-    manifest: DataFrame,
-    folder: str,
-    *,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> None:
-    """Publish the documents as one Parquet file per shard of their manifest, in slot order.
+    docs: DataFrame, manifest: DataFrame, folder: str, *, id_column: str = "doc_id"
+) -> str:
+    """Publish the table of a manifest as one Parquet file per shard, in slot order.
 
-    Rows that are equal in id and text are written as that many copies of one of them.
+    Returns the folder that holds the shards (see ``filesystem.publish``). Exactly the input rows
+    are written, whatever they share, with ``shard`` and ``slot`` added. An empty table gives a
+    finished folder without shards. The write fails if a row of the manifest is not in the table.
     """
-    key = F.struct(F.col(id_column).alias("id"), "text_hash")
-    rows = packed(docs, key=document_key(id_column, text_column)).dropDuplicates(["key"])
-    placed = rows.join(manifest.select(key.alias("key"), "shard", "slot"), "key")
-    shards = unpacked(placed, shard=F.col("shard"), slot=F.col("slot")).repartition("shard")
-    writer = shards.sortWithinPartitions("shard", "slot").write.format("parquet")
-    filesystem.publish(docs.sparkSession, writer.partitionBy("shard"), folder)
+    key = F.struct(F.col(id_column).alias("id"), "row_hash").alias("key")
+    rows = packed(docs, key=_row_key(docs, id_column)).dropDuplicates(["key"])
+    placed = look_up(manifest.select(key, "shard", "slot"), rows, "key", how="left")
+    row = F.coalesce("row", F.raise_error("the manifest was planned for other rows or columns"))
+    shards = unpacked(placed.withColumn("row", row), shard=F.col("shard"), slot=F.col("slot"))
+    in_order = shards.repartition("shard").sortWithinPartitions("shard", "slot")
+    writer = in_order.write.format("parquet").partitionBy("shard")
+    return filesystem.publish(docs.sparkSession, writer, folder)
+
+
+def _row_key(docs: DataFrame, id_column: str) -> Column:
+    """A row's id and a hash of all its columns, in which nulls count too."""
+    parts = []
+    for field in docs.schema:
+        value = F.struct("*")[field.name]
+        is_nested = isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType))
+        # Maps have no hash. A cast blurs where items end, and JSON rounds times, so both are used.
+        forms = [value.cast("string"), F.to_json(value)] if is_nested else [value]
+        parts += [value.isNull(), *forms]
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(*parts).alias("row_hash"))
 
 
 def _coordinate(value: Column, kind: DataType) -> Column:

@@ -7,9 +7,12 @@ from collections import Counter
 from datetime import date
 from itertools import accumulate
 
+import pytest
+from pyspark.errors import PySparkException
+
 from scentboard.llm.sharding import plan_shards, write_shards
 from tests.llm.corpus import table, with_clashing_columns
-from tests.support.comparison import assert_rows
+from tests.support.comparison import assert_rows, rows_of
 
 POINTS = "doc_id long, text string, x double, y long"
 
@@ -42,7 +45,7 @@ def test_leaves_are_those_of_the_plain_recursion(spark, like_a_cluster):
     ]
     assert len(leaves) not in (2, 4, 8)
     manifest = plan_shards(table(spark, rows, POINTS), ["x", "y"], 1510)
-    assert_rows(manifest.drop("text_hash"), expected)
+    assert_rows(manifest.drop("row_hash"), expected)
 
 
 def test_odd_rows_get_a_slot_each_and_are_written(spark, tmp_path):
@@ -65,5 +68,20 @@ def test_odd_rows_get_a_slot_each_and_are_written(spark, tmp_path):
     assert_rows(written, [(row.doc_id, row.shard, row.slot) for row in placed])
 
 
-def test_an_empty_table(spark):
-    assert plan_shards(table(spark, [], POINTS), ["x"], 100).collect() == []
+def test_rows_that_share_id_and_text_keep_their_own_metadata(spark, tmp_path):
+    metadata = [("en", "a", {}), ("de", "b", {}), ("a", None, {}), (None, "a", {}), ("en", "a", {})]
+    metadata += [("en", "a", {"k": ["x, y"]}), ("en", "a", {"k": ["x", "y"]})]
+    schema = "doc_id long, text string, lang string, source string, tags map<string, array<string>>"
+    docs = table(spark, [(None, "same", *each) for each in metadata], schema)
+    manifest = plan_shards(docs, ["lang"], 20)
+    written = spark.read.parquet(write_shards(docs, manifest, f"{tmp_path}/shards"))
+    assert_rows(written.drop("shard", "slot"), rows_of(docs))
+    with pytest.raises(PySparkException, match="planned for other rows"):
+        write_shards(docs.drop("tags"), manifest, f"{tmp_path}/others")
+
+
+def test_an_empty_table(spark, tmp_path):
+    manifest = plan_shards(table(spark, [], POINTS), ["x"], 100)
+    write_shards(table(spark, [], POINTS), manifest, f"{tmp_path}/shards")
+    assert (manifest.collect(), list(tmp_path.glob("shards/shard=*"))) == ([], [])
+    assert (tmp_path / "shards/_SUCCESS").exists()

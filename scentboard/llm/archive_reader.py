@@ -26,7 +26,7 @@ from scentboard.llm import zip_directory
 from scentboard.llm.archive_writer import PAGE_ID_FIELD
 from scentboard.llm.locations import locate_in_task
 from scentboard.llm.warc import gunzipped, parse_record
-from scentboard.llm.zip_directory import STORED, DamagedArchive, Member, read_range
+from scentboard.llm.zip_directory import STORED, Member, read_range
 from scentboard.operators.skew import look_up
 from scentboard.sources import filesystem
 
@@ -69,10 +69,12 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
     The columns are ``package``, ``url``, and the ``offset`` and ``length`` within the package.
     What cannot be read, be it a package, an index or a line, gives a row with ``error`` instead and
-    hides no other. A folder without packages gives no rows; Spark does not list files of no bytes.
+    hides no other; so does a package of no bytes. A folder without packages gives no rows.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{wacz,zip}")
-    packages = reader.load(filesystem.literal(folder)).select("_metadata.file_path")
+    system, location = filesystem.locate(spark, folder)
+    base = system.getFileStatus(location).getPath().toUri().toASCIIString()
+    uris = [f"{base}/{quote(name)}" for name in filesystem.names_in(spark, folder, "*.{wacz,zip}")]
+    packages = _dealt(spark.createDataFrame(pa.table({"package": pa.array(uris, pa.string())})))
     indexes = packages.mapInArrow(_index_members, from_arrow_schema(_INDEX_MEMBERS))
     in_order = _dealt(indexes, "member_no").sortWithinPartitions("package", "member_no")
     return in_order.mapInArrow(_index_batches, from_arrow_schema(_INDEX))
@@ -120,10 +122,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
-def _dealt(pieces: DataFrame, position: str) -> DataFrame:
+def _dealt(pieces: DataFrame, *position: str) -> DataFrame:
     # A row stands for far more bytes than it has, so adaptive execution must not merge partitions.
     partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pieces.repartition(partitions, "package", position)
+    return pieces.repartition(partitions, "package", *position)
 
 
 def _open(package: str) -> pa.NativeFile:

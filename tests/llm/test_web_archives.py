@@ -163,3 +163,9 @@ def test_chunked_bodies_lose_their_framing(body):
 def test_an_empty_table(spark, tmp_path):
     assert write_packages(table(spark, [], PAGES), f"{tmp_path}/out", CAPTURED_AT) == 0
     assert resolve_revisits(read_records(read_index(spark, f"{tmp_path}/out"))).collect() == []
+
+
+def test_a_package_of_no_bytes_is_reported(spark, tmp_path):
+    (tmp_path / "no bytes.wacz").touch()
+    (row,) = read_records(read_index(spark, str(tmp_path))).collect()
+    assert row.package.endswith("/no%20bytes.wacz") and row.error

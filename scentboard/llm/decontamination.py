@@ -9,13 +9,15 @@ A phrase that many items have, such as the template of a question, would pair ea
 holds it with all of them. So pairs arise only from an item's rarer seeds (see ``telling_seeds``).
 """
 
+import pickle
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,10 @@ from scentboard.sources.scratch import materialize, materialize_measured, materi
 # Words are runs of letters, digits and combining marks.
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
+# In the scripts that are written without spaces, each character counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Yi}]"
 
-# The leading bits of a seed's hash, by which a table turns most seeds away before the search.
+# The most leading bits of a seed's hash by which a table turns most seeds away before the search.
 _SCREEN_BITS = 24
 
 _LEAKS = """array<struct<
@@ -47,13 +51,16 @@ _LEAKS_TYPE = pa.list_(
 class LeakRule:
     """A document leaks an item if tiles cover ``min_coverage`` of the item's words.
 
-    Tiles are at least ``min_match`` words long; case and punctuation do not count. The benchmark is
+    Tiles are at least ``min_match`` words long; case and punctuation do not count. A shorter item
+    must stand in the document whole. One of under ``min_phrase`` words is too common a phrase to
+    prove anything inside a text, so it leaks only where it is the whole document. The benchmark is
     broadcast in blocks of about ``block_bytes``, and the corpus is scanned once for each.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
     block_bytes: int = 16 << 20
+    min_phrase: int = 3
 
     def __post_init__(self):
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
@@ -70,8 +77,8 @@ def find_leaks(
 ) -> DataFrame:
     """The evidence: a row per document and leaked ``item_id``, with ``coverage`` and ``tiles``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Null and empty texts, and those of fewer than
-    ``min_match`` words, match nothing on either side; long ones are read whole. Ids may be null.
+    ``benchmark`` has ``item_id`` and ``text``. Every item with a word is sought; null and empty
+    texts have none, and match nothing on either side. Long ones are read whole. Ids may be null.
     Repeated rows of either table are reported once, other columns are ignored, and an empty table
     on either side gives no rows.
     """
@@ -135,9 +142,11 @@ def telling_seeds(
 
 
 class SeedIndex:
-    """The seeds of some benchmark items. The telling ones, sorted, are the join's build side."""
+    """Some items' seeds of one length. The telling ones, sorted, are the join's build side."""
 
-    def __init__(self, item_hashes: list[int], texts: list[bytes], rule: LeakRule):
+    def __init__(self, item_hashes: list[int], texts: list[bytes], length: int, rule: LeakRule):
+        self._whole_texts_only = length < min(rule.min_phrase, rule.min_match)
+        rule = replace(rule, min_match=length)
         self._item_hashes, self._rule = item_hashes, rule
         self._words = _plain_words(texts)
         self._hashes = RollingHash(self._words.hashes())
@@ -148,23 +157,26 @@ class SeedIndex:
         telling = np.flatnonzero(telling_seeds(self._words, starts, seeds, rule))
         telling = telling[np.argsort(seeds[telling])]
         self._telling, self._told_items = seeds[telling], self._words.text_of(starts[telling])
-        self._screen = np.zeros(1 << _SCREEN_BITS, bool)
-        self._screen[_screen_slots(seeds)] = True
-
-    def leaks(self, texts: list[bytes]) -> list[list[tuple]]:
-        """For each text, the hash, coverage and tiles of every item that it leaks."""
-        words = _plain_words(texts)
-        hashes = RollingHash(words.hashes())
-        starts = words.windows(self._rule.min_match)
-        seeds = hashes.of(starts, self._rule.min_match)
-        passed = self._screen[_screen_slots(seeds)]
+        self._screen_bits = min(len(seeds).bit_length() + 10, _SCREEN_BITS)
+        self._screen = np.zeros(1 << self._screen_bits, bool)
+        self._screen[self._screen_slots(seeds)] = True
+
+    def leaks(self, words: Words, hashes: RollingHash) -> Iterator[tuple[int, tuple]]:
+        """For each leak in some texts: the text's number; the item's hash, coverage and tiles."""
+        length = self._rule.min_match
+        starts = words.windows(length)
+        if self._whole_texts_only:
+            starts = words.first[:-1][np.diff(words.first) == length]
+        seeds = hashes.of(starts, length)
+        passed = self._screen[self._screen_slots(seeds)]
         seeds, bounds = seeds[passed], np.searchsorted(starts[passed], words.first)
-        found = [[] for _ in texts]
         for text in np.flatnonzero(np.diff(bounds)):
             if len(items := self._candidates(seeds[bounds[text] : bounds[text + 1]])):
                 doc = Passage(words.of_text(text), hashes, words.first[text])
-                found[text].extend(self._tiled(doc, items))
-        return found
+                yield from ((text, leak) for leak in self._tiled(doc, items))
+
+    def _screen_slots(self, seeds: np.ndarray) -> np.ndarray:
+        return (seeds >> np.uint64(64 - self._screen_bits)).view(np.int64)
 
     def _candidates(self, seeds: np.ndarray) -> np.ndarray:
         """The items of which these seeds cover enough. Tiles can only cover less."""
@@ -189,14 +201,27 @@ class SeedIndex:
                 yield self._item_hashes[number], coverage, tiles
 
 
-def _screen_slots(seeds: np.ndarray) -> np.ndarray:
-    return (seeds >> np.uint64(64 - _SCREEN_BITS)).view(np.int64)
+def seed_indexes(items: pa.Table, rule: LeakRule) -> list[SeedIndex]:
+    """An index for each length of seed; an item shorter than ``min_match`` is its own seed."""
+    lengths = np.minimum(np.diff(_plain_words(items["text"].to_pylist()).first), rule.min_match)
+    lots = {n: items.filter(lengths == n).to_pydict() for n in np.unique(lengths).tolist() if n}
+    return [SeedIndex(lot["item_hash"], lot["text"], length, rule) for length, lot in lots.items()]
+
+
+def _leaks_of_texts(texts: list[bytes], indexes: list[SeedIndex]) -> pa.Array:
+    words, found = _plain_words(texts), [[] for _ in texts]
+    hashes = RollingHash(words.hashes())
+    for index in indexes:
+        for text, leak in index.leaks(words, hashes):
+            found[text].append(leak)
+    return pa.array(found, _LEAKS_TYPE)
 
 
 def _plain_words(texts: list[bytes]) -> Words:
     decoded = pa.array([text.decode(errors="replace") for text in texts], pa.large_string())
     plain = pc.replace_substring_regex(pc.utf8_lower(decoded), _OTHER_SEPARATORS, " ")
-    return Words(plain.cast(pa.large_binary()).to_pylist(), _ASCII_SEPARATORS)
+    spaced = pc.replace_substring_regex(plain, _UNSPACED, r" \0 ")
+    return Words(spaced.cast(pa.large_binary()).to_pylist(), _ASCII_SEPARATORS)
 
 
 def _leaks(
@@ -223,12 +248,14 @@ def _leaks(
 
 def _scan(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """Match all texts against one block of the benchmark, and let go of that block."""
-    block = items.select("item_hash", "text").distinct().toArrow().to_pydict()
-    shared = texts.sparkSession.sparkContext.broadcast(block)
+    built, arrays = seed_indexes(items.select("item_hash", "text").distinct().toArrow(), rule), []
+    # The arrays travel beside the pickle, so tasks use them in place and build or copy nothing.
+    frame = cloudpickle.dumps(built, protocol=5, buffer_callback=arrays.append)
+    shared = texts.sparkSession.sparkContext.broadcast((frame, arrays))
 
     def of_slices(slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        index = SeedIndex(shared.value["item_hash"], shared.value["text"], rule)
-        return (pa.array(index.leaks(piece.to_pylist()), _LEAKS_TYPE) for piece in slices)
+        indexes = pickle.loads(shared.value[0], buffers=shared.value[1])
+        return (_leaks_of_texts(piece.to_pylist(), indexes) for piece in slices)
 
     matched = texts.select("key", in_slices(of_slices, F.col("text"), _LEAKS).alias("leaks"))
     leaks = materialize(matched.select("key", F.inline("leaks")), "block-leaks")

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from scentboard.llm import decontamination
 from scentboard.llm.decontamination import (
     LeakRule,
     drop_contaminated,
@@ -82,7 +83,8 @@ def test_reordered_and_reformatted_items_are_caught_among_odd_rows(spark):
         (3, f"{prose('long', 200_000)} {a} {b}"): 0.5,
         (None, item): 1.0,
     }
-    clean = [(4, f"{a} {a} {a} {a}"), (5, None), (6, ""), (1, "too short"), (None, prose(0, 50))]
+    clean = [(4, f"{a} {a} {a} {a}"), (5, None), (6, ""), (1, "far too short")]
+    clean.append((None, prose(0, 50)))
     docs = with_clashing_columns(table(spark, [*leaking, *clean] * 2))
     benchmark = with_clashing_columns(table(spark, items, ITEMS), "item_hash")
     judged = [(*row, *CLASHING, True, 7, coverage) for row, coverage in leaking.items()]
@@ -91,6 +93,35 @@ def test_reordered_and_reformatted_items_are_caught_among_odd_rows(spark):
     assert_rows(drop_contaminated(docs, benchmark), [(*row, *CLASHING) for row in clean * 2])
 
 
+def test_short_items_and_scripts_without_spaces_are_sought_too(spark):
+    items = ["世界上最高的山是哪一座？", "ภูเขาที่สูงที่สุดในโลก", "Who wrote Hamlet?", "Spell rhythm", "42"]
+    docs = {
+        "请问：世界上最高的山是哪一座呢": 0,
+        "哪一座是世界上最高的山": 0,
+        "คำถามภูเขาที่สูงที่สุดในโลกคือ": 1,
+        "So, WHO wrote Hamlet, then?": 2,
+        "spell: rhythm.": 3,
+        "42": 4,
+        "世界很大，山也很高": None,
+        "Who wrote to Hamlet?": None,
+        "They spell rhythm in 42 ways": None,
+    }
+    benchmark = table(spark, enumerate(items), ITEMS)
+    judged = with_contamination(table(spark, enumerate(docs)), benchmark)
+    assert_rows(judged.select("text", "item_id"), docs.items())
+
+
+def test_a_block_is_indexed_once_for_all_tasks(spark, monkeypatch):
+    def counting(*arguments):
+        built.append(seed_indexes(*arguments))
+        return built[-1]
+
+    built, seed_indexes, rows = [], decontamination.seed_indexes, [(1, prose(1, 20))]
+    monkeypatch.setattr(decontamination, "seed_indexes", counting)
+    clean = drop_contaminated(table(spark, rows * 9).repartition(3), table(spark, rows, ITEMS))
+    assert (clean.count(), len(built)) == (0, 1)
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(1, 20))]
     assert_rows(drop_contaminated(table(spark, rows), table(spark, [], ITEMS)), rows)

@@ -8,9 +8,12 @@ Documents are dealt into blocks of a few megabytes by one shuffle, which three p
 3. The windows found repeated go back to their blocks, and their words are cut from the texts.
 
 A block reports a window only once, however often it holds it. A passage that stands in a third of
-all documents thus costs the task that groups it one entry per block.
+all documents thus costs the task that groups it one entry per block. Rows that are equal in id and
+text would all fall into one block, so a crowd of them sends a single stand-in there. Its own rows
+need no search, since all their windows repeat, and are cleaned where they lie.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scentboard.llm import gaps
-from scentboard.llm.batches import bounds_of, cut_bytes, joined_bytes, runs
+from scentboard.llm.batches import bounds_of, cut_bytes, joined_bytes, runs, slices_of
 from scentboard.llm.count_min import FULL_SCHEMA, SKETCH_SCHEMA, CountMin
 from scentboard.llm.rows import packed, unpacked
 from scentboard.llm.words import RollingHash, Words
+from scentboard.operators.skew import look_up
+from scentboard.sources.scratch import discard, materialize_measured
 
 _DIGEST_BYTES = 16
+# What a row weighs in a block beside its text, and the part of a block that makes a crowd.
+_ROW_BYTES = 16
+_CROWD_SHARE = 0.25
 # Windows are named by the number of their first word in their block. ``digests`` and ``windows``
 # run in parallel; ``repeated`` lists windows that are known to repeat.
 _SUSPECTS = "stripe long, block long, digests binary, windows binary, repeated binary"
@@ -64,17 +72,19 @@ def remove_repeated_passages(
     """
     if min(window_words, sketch_depth, block_bytes, blocks_per_stripe) < 1:
         raise ValueError("the window, the sketch's depth, blocks and stripes must be at least 1")
-    corpus_bytes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    key = F.struct(*(F.xxhash64(F.lit(half), id_column, text_column).alias(half) for half in "ab"))
+    keyed = packed(docs, key=key, text=F.col(text_column).cast("binary"))
+    keyed = keyed.withColumn("row", F.col("row").withField(text_column, F.lit("")))
+    searched, crowded, corpus_bytes = _without_crowds(keyed, block_bytes)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_count = max(partitions, corpus_bytes // block_bytes + 1)
     width = int(corpus_bytes * counters_per_byte) + 1
     stripes = max(partitions, -(-block_count // blocks_per_stripe))
     passes = _Passes(window_words, CountMin(sketch_depth, width, stripes))
 
-    block = F.pmod(F.xxhash64(id_column, text_column), F.lit(block_count))
-    rows = packed(docs, block=block, text=F.col(text_column).cast("binary"))
-    rows = rows.withColumn("row", F.col("row").withField(text_column, F.lit("")))
-    cleaned_schema = StructType([rows.schema["row"], *StructType.fromDDL(_CLEANED)])
+    rows = searched.select("row", F.pmod("key.a", F.lit(block_count)).alias("block"), "text")
+    row_field = StructType().add("row", rows.schema["row"].dataType)
+    cleaned_schema = StructType([*row_field, *StructType.fromDDL(_CLEANED)])
 
     def blocks() -> GroupedData:
         # Fresh column identities, since the blocks are grouped with what was derived from them.
@@ -95,6 +105,9 @@ def remove_repeated_passages(
         .cogroup(repeats.groupBy("block"))
         .applyInArrow(lambda block, windows: passes.clean(block, windows), cleaned_schema)
     )
+    if crowded is not None:
+        copies = crowded.mapInArrow(lambda batches: passes.clean_copies(batches), cleaned_schema)
+        cleaned = cleaned.where(F.col("row").isNotNull()).union(copies)
     return unpacked(
         cleaned,
         **{text_column: F.col("text").cast("string")},
@@ -104,6 +117,24 @@ def remove_repeated_passages(
     )
 
 
+def _without_crowds(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows to search, with a stand-in of null ``row`` per crowd; the crowds; all bytes."""
+    size = F.nvl(F.length("text"), F.lit(0)) + _ROW_BYTES
+    tallies = rows.groupBy("key").agg(F.count("*").alias("copies"), F.sum(size).alias("bytes"))
+    is_crowd = (F.col("copies") > 1) & (F.col("bytes") > block_bytes * _CROWD_SHARE)
+    sizes = tallies.groupBy(F.when(is_crowd, F.col("key")).alias("key")).agg(F.sum("bytes"))
+    crowds, measured = materialize_measured(
+        sizes.toDF("key", "bytes"), "crowds", bytes=F.sum("bytes"), crowds=F.count("key")
+    )
+    if not measured["crowds"]:
+        discard(crowds)
+        return rows, None, measured["bytes"] or 0
+    others, crowded = (look_up(rows, crowds, "key", how=how) for how in ("left_anti", "left_semi"))
+    stand_ins = crowded.select("key", "text").distinct()
+    searched = others.unionByName(stand_ins, allowMissingColumns=True)
+    return searched, crowded.select("row", "text"), measured["bytes"]
+
+
 @dataclass(frozen=True)
 class _Passes:
     """What the three passes do with one block.
@@ -129,8 +160,17 @@ class _Passes:
 
     def clean(self, block: pa.Table, repeats: pa.Table) -> pa.Table:
         block = block.sort_by("text")
-        words = _words_of(block)
-        starts, ends = self._spans(words, np.unique(gaps.unpack(repeats["repeated"])[0]))
+        return self._cut(block, _words_of(block), np.unique(gaps.unpack(repeats["repeated"])[0]))
+
+    def clean_copies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = bounds_of([len(texts) for texts in slices_of(batch["text"].fill_null(b""))])
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                words = _words_of(rows := pa.table(batch[start:end]))
+                yield from self._cut(rows, words, words.windows(self.window_words)).to_batches()
+
+    def _cut(self, block: pa.Table, words: Words, windows: np.ndarray) -> pa.Table:
+        starts, ends = self._spans(words, windows)
         owners, span_bounds = words.text_of(starts), np.searchsorted(starts, words.first)
         texts = block["text"].to_pylist()
         for owner in np.unique(owners):

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from scentboard.llm import substring_dedup
 from scentboard.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import CLASHING, prose, table, with_clashing_columns, words_of
 from tests.support.comparison import assert_rows, final_plan
@@ -62,5 +63,19 @@ def test_layout_and_other_columns_stay_and_texts_are_shuffled_once(spark):
     assert_rows(cleaned.drop("removed_spans"), [(*e[:2], *CLASHING, *e[2:]) for e in expected])
 
 
+def test_a_crowd_of_equal_rows_fills_no_block(spark, monkeypatch):
+    def bounded(passes, block):
+        assert block["text"].nbytes < 3 * block_bytes
+        return sketch(passes, block)
+
+    block_bytes, sketch = 50_000, substring_dedup._Passes.sketch
+    monkeypatch.setattr(substring_dedup._Passes, "sketch", bounded)
+    copied = prose("copied", 5)
+    rows = [(None, copied)] * 100_000 + [(7, "too short")] * 5000 + [(None, None)] * 5000
+    rows += [(n, prose(n, 9)) for n in range(50)] + [(50, f"before {copied} after")]
+    cleaned = remove_repeated_passages(table(spark, rows), 4, block_bytes=block_bytes)
+    assert Counter(map(outcome, cleaned.collect())) == Counter(brute_force(rows, 4))
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []

@@ -18,6 +18,14 @@ from scentboard.llm.sharding import document_size, plan_shards
 from scentboard.llm.simhash import near_duplicate_groups
 from scentboard.llm.source_divergence import source_divergence
 from scentboard.llm.substring_dedup import remove_repeated_passages
+from scentboard.llm.token_counts import (
+    Tokenizer,
+    TokenRollup,
+    count_tokens,
+    estimate_tokens,
+    inserted,
+    revised,
+)
 from scentboard.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rules_table
 from scentboard.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from scentboard.sources.inputs import table_path
@@ -32,6 +40,7 @@ URL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 VOCABULARY_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
 WHITENED_COMPONENTS = 8
 # Embeddings are whitened in fixed point: whole steps of 1/1024, counted from this origin.
 FIXED_POINT_STEPS, FIXED_POINT_ORIGIN = 1024, 100_000
@@ -94,6 +103,21 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, bytes and tokens by source, language and tokenizer version.
+
+    Estimates are committed first, so that the rollup has totals while the slow count runs. The
+    count then revises them.
+    """
+    tokenizers = [Tokenizer.from_file(tokenizer_file(name)) for name in TOKENIZER_FILES]
+    docs = read_corpus_table(spark, tables_dir, "documents").select("source", "lang", "text")
+    rollup = TokenRollup(spark, new_work_folder(spark, "token-totals"))
+    estimates = estimate_tokens(docs, tokenizers)
+    rollup.commit(inserted(estimates), "estimate")
+    rollup.commit(revised(estimates, count_tokens(over_all_cores(docs), tokenizers)), "count")
+    return rollup.totals()
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     vocabulary = bpe.load_vocabulary(tokenizer_file(VOCABULARY_FILE))

@@ -77,6 +77,21 @@ def count_tokens(
     )
 
 
+def estimate_tokens(
+    docs: DataFrame,
+    tokenizers: Sequence[Tokenizer],
+    bytes_per_token: float = 4,
+    *,
+    text_column: str = "text",
+) -> DataFrame:
+    """As ``count_tokens``, from the texts' lengths alone; a count can revise it later."""
+    n_bytes = F.length(utf8(text_column)).cast("long")
+    versions = F.explode(F.lit([tokenizer.version for tokenizer in tokenizers]))
+    rows = packed(docs, n_bytes=n_bytes).withColumn("tokenizer", versions)
+    n_tokens = F.ceil(F.col("n_bytes") / bytes_per_token)
+    return unpacked(rows, tokenizer=F.col("tokenizer"), n_bytes=F.col("n_bytes"), n_tokens=n_tokens)
+
+
 class _Counter:
     """Counts the tokens of whole texts.
 

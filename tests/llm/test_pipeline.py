@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from scentboard.llm.queries import VOCABULARY_FILE, tokenizer_file
 from tests.llm.corpus import CLASHING, junk, prose, table, with_clashing_columns
-from tests.support.comparison import assert_rows
+from tests.support.comparison import assert_rows, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM, PASSAGE = prose("item", 20), prose("passage", 60)
@@ -60,7 +60,7 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
         assert_rows(result.select("doc_id", "round_trip"), [(row[0], True) for row in rows])
     else:
         assert result.columns == docs.columns
-        kept = rows[2:4] if name == "simhash_near_dedup" else rows[2:]
-        expected = [(*row, "xx", None, len(row[1]), *CLASHING, *extra) for row in kept]
-        assert_rows(result.where("n_chars > 0"), expected)
-    assert stage(spark, docs.limit(0), folder).collect() == []
+        survivors = {"quality_classifier": rows[2:], "simhash_near_dedup": [rows[0], *rows[2:4]]}
+        kept = rows_of(documents(spark, survivors.get(name, rows)))
+        assert_rows(result, [(*row, *CLASHING, *extra) for row in kept])
+    assert stage(spark, docs.drop("n_chars").limit(0), folder).collect() == []

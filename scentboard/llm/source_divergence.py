@@ -25,12 +25,14 @@ SCALE = 1_000_000_000
 
 # Terms consist of A to Z, lower-cased, and of all characters beyond ASCII; the rest become spaces.
 _TERM_BYTES = bytes(b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256)).lower()
-# Bytes of text that are split into terms at a time, and rows of counts that a task holds back.
-_SLICE_BYTES = 4 << 20
-_HELD_ROWS = 1 << 20
+# Bytes of text that are split into terms at a time.
+_SLICE_BYTES = 2 << 20
+# Rows of counts that a task holds back to add them up, and rows that it then hands on at a time.
+_HELD_ROWS, _BATCH_ROWS = 1 << 20, 1 << 15
 
 _GROUP = ("lang", "source")
-_COUNTS = "lang string, source string, term binary, occurrences long, documents long"
+_COUNTS = """lang string, term binary, documents long,
+    sources array<string>, occurrences array<long>"""
 _DISTANCES = "lang string, source string, item string, value long"
 
 
@@ -40,18 +42,18 @@ class Audit:
 
     A language keeps the terms that stand in ``min_documents`` of its documents. ``smoothing`` is
     added to every count, and ``top_terms`` terms are reported for each source. A task compares
-    about ``tile_sources`` sources with as many others on about ``tile_terms`` terms; these two
-    change the cost, never the result.
+    about ``tile_sources`` sources with as many others, on ``terms_per_source`` terms for each of
+    them; these two change the cost, never the result.
     """
 
     min_documents: int = 30
     smoothing: int = 5
     top_terms: int = 50
     tile_sources: int = 256
-    tile_terms: int = 8192
+    terms_per_source: int = 32
 
     def __post_init__(self):
-        if min(self.tile_sources, self.tile_terms) < 1 or self.smoothing < 0:
+        if min(self.tile_sources, self.terms_per_source) < 1 or self.smoothing < 0:
             raise ValueError("tiles need a source and a term, and smoothing cannot be negative")
 
 
@@ -82,7 +84,7 @@ def source_divergence(
     )
 
     def compute() -> DataFrame:
-        counts = materialize(_kept(term_counts(collapse_copies(rows)), audit), "term-counts")
+        counts = materialize(_kept(_term_counts(collapse_copies(rows)), audit), "term-counts")
         groups = materialize(_groups(rows, counts), "sources")
         entries = look_up(counts, groups, *_GROUP).withColumn(
             "p", _probability(F.col("occurrences"), "total", audit)
@@ -106,11 +108,17 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return keyed.drop("source").dropDuplicates(key).join(listed, key).drop("digest")
 
 
-def term_counts(collapsed: DataFrame) -> DataFrame:
-    """The ``occurrences`` and ``documents`` of each term per language and source, with copies."""
+def _term_counts(collapsed: DataFrame) -> DataFrame:
+    """Each term's ``occurrences`` per source, and ``documents`` that add up to its language's.
+
+    A task sends one row per term for all its sources, and this shuffle also serves ``_kept``.
+    """
     partial = collapsed.mapInArrow(_count_terms, _COUNTS)
-    return partial.groupBy(*_GROUP, F.col("term").cast("string").alias("term")).agg(
-        F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")
+    by_term = partial.withColumn("term", F.col("term").cast("string")).repartition("lang", "term")
+    rows = by_term.select("*", F.posexplode_outer("sources").alias("place", "source"))
+    return rows.groupBy(*_GROUP, "term").agg(
+        F.sum(F.get("occurrences", "place")).alias("occurrences"),
+        F.sum(F.when(F.col("place") == 0, F.col("documents"))).alias("documents"),
     )
 
 
@@ -121,10 +129,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, end in zip(bounds[:-1], bounds[1:]):
             held.append(_weighted_counts(batch[start:end]))
             if sum(map(len, held)) > _HELD_ROWS:
-                yield from _added(pa.concat_tables(held), *_GROUP, "term").to_batches()
+                yield from _per_term(pa.concat_tables(held))
                 held = []
     if held:
-        yield from _added(pa.concat_tables(held), *_GROUP, "term").to_batches()
+        yield from _per_term(pa.concat_tables(held))
+
+
+def _per_term(counts: pa.Table) -> list[pa.RecordBatch]:
+    terms = _added(counts, *_GROUP, "term").group_by(["lang", "term"], use_threads=False)
+    listed = terms.aggregate([("documents", "sum"), ("source", "list"), ("occurrences", "list")])
+    return listed.to_batches(_BATCH_ROWS)
 
 
 def _added(counts: pa.Table, *keys: str) -> pa.Table:
@@ -206,7 +220,8 @@ def _distances(entries: DataFrame, groups: DataFrame, audit: Audit) -> DataFrame
 
     Each source also sends every block a row without a term, for all the terms that it lacks.
     """
-    blocks = F.greatest(F.ceil(F.col("vocabulary") / audit.tile_terms), F.lit(1))
+    block_terms = F.least("sources", F.lit(audit.tile_sources)) * audit.terms_per_source
+    blocks = F.greatest(F.ceil(F.col("vocabulary") / block_terms), F.lit(1))
     chunks = F.ceil(F.col("sources") / audit.tile_sources)
     present = entries.withColumn("block", F.pmod(F.xxhash64("term"), blocks))
     absent = groups.withColumn("p", _probability(F.lit(0), "total", audit))

@@ -70,7 +70,7 @@ def odd_corpus():
     "audit",
     [
         Audit(min_documents=8, top_terms=4),
-        Audit(min_documents=1, smoothing=0, tile_sources=3, tile_terms=7),
+        Audit(min_documents=1, smoothing=0, tile_sources=3, terms_per_source=2),
     ],
 )
 def test_odd_rows_give_the_dense_result_in_any_tiling(spark, like_a_cluster, audit):

@@ -219,9 +219,13 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _deviation(fit: Whitening) -> Column:
-    def offset(entry: Column, total: Column) -> Column:
-        return (entry.cast("decimal(19, 0)") * fit.count - total).try_cast("long")
+    """Entries are centred on the whole part of their mean first, so no step overflows early."""
+    parts = [divmod(total, fit.count) for total in fit.sums] or [(0, 0)]
+    wholes, remainders = (constant_array(numbers, "bigint") for numbers in zip(*parts))
 
-    offsets = F.zip_with("embedding", constant_array(fit.sums or [0], "decimal(38, 0)"), offset)
-    zero = F.lit(0).cast("long")
+    def offset(entry: Column, at: Column) -> Column:
+        scaled = F.try_multiply(F.try_subtract(entry, F.get(wholes, at)), F.lit(fit.count))
+        return F.try_subtract(scaled, F.get(remainders, at))
+
+    offsets, zero = F.transform("embedding", offset), F.lit(0).cast("long")
     return F.aggregate(offsets, zero, lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x)))

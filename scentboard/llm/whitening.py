@@ -5,7 +5,7 @@ and then entry by entry. Only that sum reaches the driver, where ``spectrum`` fi
 eigenpairs. Every vector takes part in the fit, and none is ever shuffled.
 """
 
-import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
 from scentboard.llm.batches import bounds_of, in_slices, slices_of
@@ -57,7 +58,7 @@ def fit_whitening(
     direction without variance cannot be whitened and gives no component, so an empty table, or one
     with a single different vector, has none. Components of equal variance are orthogonal.
     """
-    count, sums = _sums(vectors.select(F.col(vector_column).alias("vector")))
+    count, sums = _sums(vectors, vector_column)
     mean = np.array([total / count for total in sums])
     covariance = _covariance(vectors, vector_column, mean)
     if not np.isfinite(covariance).all():
@@ -76,14 +77,13 @@ def whiten(vectors: DataFrame, fit: Whitening, *, vector_column: str = "embeddin
 
     def project(slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
         for piece in slices:
-            usable = piece.value_lengths().to_numpy() > 0
-            projected = (_matrix(piece, usable.sum(), len(mean)) - mean) @ shared.value
+            usable, matrix = _usable(piece, len(mean))
+            projected = (matrix - mean) @ shared.value
             bounds = bounds_of(usable * projected.shape[1])
             yield pa.ListArray.from_arrays(bounds, projected.ravel(), mask=pa.array(~usable))
 
-    vector = F.col(vector_column)
-    usable = F.when(_is_finite(vector) & (F.size(vector) == len(mean)), vector).otherwise(F.array())
-    return vectors.withColumn("whitened", in_slices(project, usable, "array<double>"))
+    whitened = in_slices(project, _or_empty(vector_column), "array<double>")
+    return vectors.withColumn("whitened", whitened)
 
 
 def identity_error(whitened: DataFrame, fit: Whitening) -> float:
@@ -93,21 +93,53 @@ def identity_error(whitened: DataFrame, fit: Whitening) -> float:
     return float(np.abs(covariance - np.eye(size)).max(initial=0))
 
 
-def _is_finite(vector: Column) -> Column:
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf)
+def _or_empty(column: str) -> Column:
+    return F.coalesce(column, F.array()).alias("vector")
 
 
-def _matrix(vectors: pa.ListArray, rows: int, dims: int) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, dims)
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
+    return (piece for batch in batches for piece in slices_of(batch["vector"]))
 
 
-def _sums(rows: DataFrame) -> tuple[int, tuple[float, ...]]:
+def _usable(vectors: pa.ListArray, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors have ``dims`` entries, all finite, and those vectors as a matrix of doubles."""
+    usable = (vectors.value_lengths().to_numpy() == dims) & (dims > 0)
+    entries = vectors.filter(usable).flatten().cast(pa.float64(), safe=False)
+    matrix = entries.to_numpy(zero_copy_only=False).reshape(usable.sum(), dims)
+    is_finite = np.isfinite(matrix).all(axis=1)
+    usable[usable] = is_finite
+    return usable, matrix[is_finite]
+
+
+def _exact_sums(numbers: np.ndarray) -> np.ndarray:
+    """Of the columns of 64-bit numbers, by halves, so that no sum overflows."""
+    high, low = (half.sum(axis=0).astype(object) for half in np.divmod(numbers, np.int64(1 << 32)))
+    return (high << 32) + low
+
+
+def _sums(rows: DataFrame, column: str) -> tuple[int, tuple[float, ...]]:
     """The number and the sums of the finite vectors of the commonest length."""
-    is_whole = isinstance(rows.schema["vector"].dataType.elementType, IntegralType)
-    finite = rows.where(_is_finite(F.col("vector")))
-    entries = finite.select(F.size("vector").alias("dims"), F.posexplode("vector"))
-    total = F.sum(F.col("col").cast("decimal(28, 0)" if is_whole else "double")).alias("total")
-    sums = entries.groupBy("dims", "pos").agg(F.count("*").alias("vectors"), total)
+    vectors = rows.select(_or_empty(column))
+    is_whole = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
+    total = pa.decimal128(38) if is_whole else pa.float64()
+    schema = pa.schema(dict.fromkeys(["dims", "pos", "vectors"], pa.int64()) | {"total": total})
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, totals = Counter(), Counter()
+        for piece in _slices(batches):
+            for dims in piece.value_lengths().unique().to_pylist():
+                usable, matrix = _usable(piece, dims)
+                counts[dims] += len(matrix)
+                if is_whole:
+                    matrix = piece.filter(usable).flatten().to_numpy().reshape(matrix.shape)
+                totals[dims] += _exact_sums(matrix) if is_whole else matrix.sum(axis=0)
+        for dims, count in (+counts).items():
+            columns = [[dims] * dims, list(range(dims)), [count] * dims, totals[dims].tolist()]
+            yield pa.record_batch(columns, schema)
+
+    partial = vectors.mapInArrow(task_sums, from_arrow_schema(schema))
+    added = (F.sum(name).alias(name) for name in ("vectors", "total"))
+    sums = partial.groupBy("dims", "pos").agg(*added)
     first = sums.orderBy(F.desc("vectors"), "dims", "pos").limit(MAX_DIMS).collect()
     if not first:
         return 0, ()
@@ -127,16 +159,14 @@ def _covariance(rows: DataFrame, column: str, centre: np.ndarray) -> np.ndarray:
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((dims + 1, dims + 1))
-        for piece in (piece for batch in batches for piece in slices_of(batch[0])):
-            led = np.insert(_matrix(piece, len(piece), dims) - centre, 0, 1, axis=1)
+        for piece in _slices(batches):
+            led = np.insert(_usable(piece, dims)[1] - centre, 0, 1, axis=1)
             sums += led.T @ led
         upper = sums[np.triu_indices(dims + 1)]
         yield pa.record_batch({"cell": np.arange(len(upper)), "product": upper})
 
-    vector = F.col(column)
-    usable = rows.select(vector).where(_is_finite(vector) & (F.size(vector) == dims))
-    cells = usable.mapInArrow(products, "cell long, product double").groupBy("cell")
-    summed = cells.agg(F.sum("product").alias("product")).toArrow()
+    cells = rows.select(_or_empty(column)).mapInArrow(products, "cell long, product double")
+    summed = cells.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
     left, right = (side[summed["cell"].to_numpy()] for side in np.triu_indices(dims + 1))
     moments = np.zeros((dims + 1, dims + 1))
     moments[left, right] = moments[right, left] = summed["product"].to_numpy()

@@ -1,14 +1,16 @@
 """Near-duplicate embeddings, by product quantisation with an exact cosine rerank.
 
 Equal vectors collapse into one node first. Every node is coded into one inverted list and probes
-the lists that could hold a neighbour (see ``product_quantiser``). The members and the queries of a
-list meet in tiles of bounded size, so a crowded list spreads over many tasks. A tile hands on link
-counts and a spanning forest, never the pairs themselves.
+the lists that could hold a neighbour (see ``product_quantiser``). Neighbouring lists form regions
+that fit a task, and a node travels once to each region that it probes, however many lists it probes
+there. A region's members and queries meet in tiles of bounded size, so a crowded one spreads over
+many tasks. A tile hands on link counts and a spanning forest, never the pairs themselves.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +30,15 @@ from scentboard.sources.scratch import (
     materialize_tidily,
 )
 
-# Vectors that are coded, or compared with a tile's members, at a time.
-_BLOCK_ROWS = 256
+# Vectors that are coded or queried at a time, and the members that they are compared with.
+_BLOCK_ROWS, _MEMBER_ROWS = 256, 4096
+# The components of all vectors on one side of a tile, unless the layout says otherwise.
+_TILE_NUMBERS = 1 << 22
 # k-means needs some points for each centroid.
 _SAMPLE_ROWS_PER_LIST = 8
 
-_CELL = ("label", "dims", "list")
+_CELL = ("label", "dims", "region")
+_DIGEST = ("digest_high", "digest_low")
 _ENTRY = "struct<home: long, codes: binary, error: double, probes: array<long>>"
 _FOUND = "node long, root long, links long"
 
@@ -45,13 +50,13 @@ class IndexLayout:
     There is a list for every ``list_rows`` different vectors, as far as the sample can fit them.
     The quantiser is fitted on at most ``sample_rows`` vectors, which are collected; raise it
     with the corpus. A code stands for ``subspace_dims`` dimensions. A tile has about ``tile_rows``
-    members and as many queries, or fewer.
+    members and as many queries, or fewer; by default, some 16 MB of each.
     """
 
     list_rows: int = 4096
     sample_rows: int = 16384
     subspace_dims: int = 8
-    tile_rows: int = 4096
+    tile_rows: int | None = None
 
 
 def embedding_groups(
@@ -87,7 +92,7 @@ def embedding_groups(
         & F.exists("vector", lambda component: component != 0)
     )
     # Rows find their node again by 128 bits, so their vectors are shuffled only once.
-    digest = F.array(*(F.xxhash64(F.lit(seed), "label", "vector") for seed in range(2)))
+    digest = {half: F.xxhash64(F.lit(half), "label", "vector") for half in _DIGEST}
     alone = rows.where(~usable.eqNullSafe(True)).select(
         "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")
     )
@@ -96,15 +101,17 @@ def embedding_groups(
         copies, first_id = F.count("*").alias("copies"), F.min("id").alias("first_id")
         distinct = rows.where(usable).groupBy("label", "vector").agg(copies, first_id)
         nodes, measured = materialize_measured(
-            distinct.withColumns({"node": F.monotonically_increasing_id(), "digest": digest}),
+            distinct.withColumns({"node": F.monotonically_increasing_id(), **digest}),
             "distinct-vectors",
             count=F.count("*"),
         )
         if not measured["count"]:
             return alone
         by_node = _grouped(*_search(nodes, measured["count"], min_cosine, layout))
-        linked = look_up(rows.where(usable).select("id", digest.alias("digest")), by_node, "digest")
-        return linked.drop("digest").unionByName(alone)
+        keyed = rows.where(usable).withColumns(digest).select("id", *_DIGEST)
+        judged = look_up(keyed, by_node, *_DIGEST, how="left")
+        unless_alone = F.nvl("n_links", F.lit(0)), F.nvl("component_id", "id")
+        return alone.union(judged.select("id", *unless_alone))
 
     groups = materialize_tidily(vectors.sparkSession, "embedding-groups", compute)
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -112,14 +119,14 @@ def embedding_groups(
 
 
 def _grouped(nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """Each node's ``digest``, with ``n_links`` and ``component_id``."""
-    named, forest = nodes.select("node", "digest", "copies", "first_id"), found["node", "root"]
-    components = materialize(with_component(named, "node", forest), "components")
-    least = components.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    """The digest, ``n_links`` and ``component_id`` of each node that has a link or a copy."""
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    joined = look_up(components, least, "component").join(links, "node", "left")
-    return joined.select("digest", n_links.alias("n_links"), "component_id")
+    n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    counted = nodes.join(links, "node", "left").select("node", *_DIGEST, "first_id", n_links)
+    linked = with_component(counted.where(F.col("n_links") > 0), "node", found["node", "root"])
+    components = materialize(linked, "components")
+    least = components.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return look_up(components, least, "component").select(*_DIGEST, "n_links", "component_id")
 
 
 def _search(
@@ -129,14 +136,14 @@ def _search(
 
     That is, per tile and linked node, its ``links`` there and a ``root`` it is connected with.
     """
-    quantiser = nodes.sparkSession.sparkContext.broadcast(vars(_fit(nodes, count, layout)))
-    search = _Search(quantiser, min_cosine)
-    entries = nodes.withColumn("entry", in_slices(search.index, F.col("vector"), _ENTRY))
-    index = materialize(entries, "vector-index")
+    quantiser = _fit(nodes, count, layout)
+    search = _Search(nodes.sparkSession.sparkContext.broadcast(vars(quantiser)), min_cosine)
+    entry = in_slices(search.index, F.col("vector"), _ENTRY)
+    index = materialize(nodes.withColumns({"entry": entry, "dims": F.size("vector")}), "index")
     discard(nodes)
-    dims, probed = F.size("vector").alias("dims"), F.explode("entry.probes").alias("list")
-    probing = index.select("node", "label", "vector", "copies", "entry.*", dims, probed)
-    tiles = _in_tiles(probing, layout.tile_rows).groupBy(*_CELL, "tile")
+    lists, dims = quantiser.centroids.shape
+    tile_rows = layout.tile_rows or _TILE_NUMBERS // dims + 1
+    tiles = _in_tiles(_in_regions(index, lists, tile_rows), tile_rows).groupBy(*_CELL, "tile")
     return index, materialize(tiles.applyInArrow(lambda tile: search.link(tile), _FOUND), "links")
 
 
@@ -149,9 +156,25 @@ def _fit(nodes: DataFrame, count: int, layout: IndexLayout) -> Quantiser:
     return Quantiser.fit(list(map(_unit, sample.to_numpy())), lists, layout.subspace_dims)
 
 
+def _in_regions(index: DataFrame, lists: int, tile_rows: int) -> DataFrame:
+    """A row for each node and ``region`` that it probes. A region has half a tile's nodes."""
+    regions = F.least(F.ceil(2 * F.count("*") / tile_rows), F.lit(lists)).alias("regions")
+    sizes = index.groupBy("label", "dims").agg(regions)
+    large = materialize(sizes.where(F.col("regions") > 1), "large-labels")
+
+    def region_of(number: Column) -> Column:
+        return F.floor(number * F.nvl("regions", F.lit(1)) / lists)
+
+    probed = F.explode(F.array_distinct(F.transform("entry.probes", region_of)))
+    rows = look_up(index, large, "label", "dims", how="left").withColumn("region", probed)
+    at_home = (F.col("region") == region_of(F.col("entry.home"))).alias("at_home")
+    coding = "entry.home", "entry.codes", "entry.error"
+    return rows.select(*_CELL, "node", "vector", "copies", *coding, at_home)
+
+
 def _in_tiles(probing: DataFrame, tile_rows: int) -> DataFrame:
-    """Lay each list's members and queries out as the two sides of a grid; mostly of one tile."""
-    at_home = F.col("list") == F.col("home")
+    """Lay each region's members and queries out as the two sides of a grid; mostly of one tile."""
+    at_home = F.col("at_home")
     grids = probing.groupBy(*_CELL).agg(
         F.greatest(F.ceil(F.count_if(at_home) / tile_rows), F.lit(1)).alias("member_chunks"),
         F.ceil(F.count("*") / tile_rows).alias("query_chunks"),
@@ -163,7 +186,7 @@ def _in_tiles(probing: DataFrame, tile_rows: int) -> DataFrame:
     as_query = F.pmod(F.xxhash64("node"), "query_chunks")
 
     def tile(member_chunk: Column, query_chunk: Column) -> Column:
-        return F.struct(member_chunk.alias("members"), query_chunk.alias("queries"))
+        return member_chunk * F.col("query_chunks") + query_chunk
 
     def all_of(chunks: str) -> Column:
         return F.sequence(F.lit(0), F.col(chunks) - 1)
@@ -172,10 +195,10 @@ def _in_tiles(probing: DataFrame, tile_rows: int) -> DataFrame:
     answers = F.transform(all_of("query_chunks"), lambda chunk: tile(as_member, chunk))
     tiles = F.when(at_home, F.array_union(asks, answers)).otherwise(asks)
     roles = {
-        "is_member": at_home & (F.col("tile.members") == as_member),
-        "is_query": F.col("tile.queries") == as_query,
+        "is_member": at_home & (F.floor(F.col("tile") / F.col("query_chunks")) == as_member),
+        "is_query": F.col("tile") % F.col("query_chunks") == as_query,
     }
-    return rows.withColumn("tile", F.explode(tiles)).withColumns(roles).drop(*sides)
+    return rows.withColumn("tile", F.explode(tiles)).withColumns(roles).drop("at_home", *sides)
 
 
 @dataclass(frozen=True)
@@ -218,37 +241,40 @@ class _Search:
 
     def _linked_pairs(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         quantiser = Quantiser(**self.quantiser.value)
-        nodes, homes = tile["node"].to_numpy(), tile["home"].to_numpy()
+        nodes, homes, errors = (tile[name].to_numpy() for name in ("node", "home", "error"))
+        codes = joined_bytes(tile["codes"])[0].reshape(len(nodes), -1)
         vectors = _rescaled(_matrix(tile["vector"].combine_chunks()))
         norms = np.linalg.norm(vectors, axis=1)
-        members = np.flatnonzero(tile["is_member"].to_numpy())
-        if not len(members):
-            return
-        listed = tile.take(members)
-        codes = joined_bytes(listed["codes"])[0].reshape(len(members), -1)
-        errors, probes = listed["error"].to_numpy(), listed["probes"].combine_chunks()
-        all_queries = np.flatnonzero(tile["is_query"].to_numpy())
-        for start in range(0, len(all_queries), _BLOCK_ROWS):
-            queries = all_queries[start : start + _BLOCK_ROWS]
-            units = vectors[queries] / norms[queries, None]
-            close = quantiser.shortlist(units, homes[members[0]], codes, errors, self.radius)
-            # Two nodes that probe each other's list meet twice, and count on one occasion only.
-            close &= (nodes[members, None] < nodes[queries]) | ~_probing(probes, homes[queries])
+        units = vectors / norms[:, None]
+        for home, members, queries in self._meetings(quantiser, tile, units):
+            coded = codes[members], errors[members]
+            close = quantiser.shortlist(units[queries], home, *coded, self.radius)
             rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-            left, right = members[rows], queries[columns]
+            left, right, close = members[rows], queries[columns], close[np.ix_(rows, columns)]
+            # Two nodes that probe each other's list meet twice, and count on one occasion only.
+            their_homes, column_of = np.unique(homes[right], return_inverse=True)
+            mutual = quantiser.probes(units[left], homes[left], self.radius, their_homes)
+            close &= (nodes[left, None] < nodes[right]) | ~mutual[:, column_of]
             cosines = vectors[left] @ vectors[right].T / (norms[left, None] * norms[right])
-            pairs = np.nonzero(close[np.ix_(rows, columns)] & (cosines >= self.min_cosine))
+            pairs = np.nonzero(close & (cosines >= self.min_cosine))
             yield left[pairs[0]], right[pairs[1]]
 
-
-def _probing(probes: pa.ListArray, lists: np.ndarray) -> np.ndarray:
-    """Whether each row of ``probes`` (rows) holds each of the ``lists`` (columns)."""
-    wanted, column_of = np.unique(lists, return_inverse=True)
-    probed = probes.flatten().to_numpy()
-    owners = np.repeat(np.arange(len(probes)), probes.value_lengths().to_numpy())
-    held, relevant = np.zeros((len(probes), len(wanted)), bool), np.isin(probed, wanted)
-    held[owners[relevant], np.searchsorted(wanted, probed[relevant])] = True
-    return held[:, column_of]
+    def _meetings(
+        self, quantiser: Quantiser, tile: pa.Table, units: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each list of a tile, with blocks of its members and of the queries that probe it."""
+        homes = tile["home"].to_numpy()
+        members, queries = (np.flatnonzero(tile[role]) for role in ("is_member", "is_query"))
+        for lists in _pieces(np.unique(homes[members]), _BLOCK_ROWS):
+            for asking in _pieces(queries, _MEMBER_ROWS):
+                probes = quantiser.probes(units[asking], homes[asking], self.radius, lists)
+                for home, probing in zip(lists, probes.T):
+                    listed = _pieces(members[homes[members] == home], _MEMBER_ROWS)
+                    yield from product([home], listed, _pieces(asking[probing], _BLOCK_ROWS))
+
+
+def _pieces(items: np.ndarray, size: int) -> list[np.ndarray]:
+    return [items[start : start + size] for start in range(0, len(items), size)]
 
 
 def _blocks_of_one_length(vectors: pa.ListArray) -> Iterator[pa.ListArray]:

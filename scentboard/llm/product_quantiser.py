@@ -21,8 +21,8 @@ _SLACK = 1e-3
 class Quantiser:
     """The centroids of the coarse lists, and a codebook for each subspace of the residuals.
 
-    Vectors of another length than the centroids are cut or padded with zeros. That never increases
-    a distance, so the bounds hold for them too.
+    Lists with close numbers lie close in space. Vectors of another length than the centroids are
+    cut or padded with zeros. That never increases a distance, so the bounds hold for them too.
     """
 
     centroids: np.ndarray
@@ -33,7 +33,7 @@ class Quantiser:
         """Fit both stages by k-means on some vectors in random order."""
         subspaces = -(-int(np.median([len(vector) for vector in sample])) // subspace_dims)
         points = np.stack([_resized(vector, subspaces * subspace_dims) for vector in sample])
-        centroids = np.unique(_k_means(points, lists), axis=0)
+        centroids = _in_neighbourhoods(np.unique(_on_grid(_k_means(points, lists)), axis=0))
         residuals = points - centroids[_nearest(points, centroids)]
         parts = np.split(residuals, subspaces, axis=1)
         return cls(centroids, np.stack([_k_means(part, CODES_PER_SUBSPACE) for part in parts]))
@@ -48,17 +48,19 @@ class Quantiser:
         errors = np.linalg.norm(np.hstack(parts) - np.hstack(rebuilt), axis=1)
         return homes, np.column_stack(codes).astype(np.uint8), errors
 
-    def probes(self, vectors: np.ndarray, homes: np.ndarray, radius: float) -> np.ndarray:
-        """Which lists each vector must be compared with, as a boolean matrix.
+    def probes(
+        self, vectors: np.ndarray, homes: np.ndarray, radius: float, lists: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Which ``lists``, by default of all, each vector must be compared with; a boolean matrix.
 
         Two close vectors of different lists lie on either side of the plane halfway between their
         centroids, so one of them is within half the radius of it. That one probes the other's list.
+        No sum here is rounded, so every task comes to the same answer for a vector.
         """
-        vectors = _resized(vectors, self.centroids.shape[1])
-        squares = _squared_distances(vectors, self.centroids)
-        surplus = squares - squares[np.arange(len(homes)), homes][:, None]
-        between = np.sqrt(_squared_distances(self.centroids[homes], self.centroids))
-        return surplus <= radius * between + _SLACK**2
+        vectors, own = _on_grid(_resized(vectors, self.centroids.shape[1])), self.centroids[homes]
+        others = self.centroids if lists is None else self.centroids[lists]
+        surplus = _squared_distances(vectors, others) - ((vectors - own) ** 2).sum(axis=1)[:, None]
+        return surplus <= (radius + _SLACK) * np.sqrt(_squared_distances(own, others))
 
     def shortlist(
         self, queries: np.ndarray, home: int, codes: np.ndarray, errors: np.ndarray, radius: float
@@ -84,6 +86,19 @@ def _resized(vectors: np.ndarray, dims: int) -> np.ndarray:
     return resized
 
 
+def _on_grid(vectors: np.ndarray) -> np.ndarray:
+    """Rounded so that a double holds the products of unit vectors, and any sum of them, exactly."""
+    return np.ldexp(np.rint(np.ldexp(vectors, 24)), -24)
+
+
+def _in_neighbourhoods(points: np.ndarray) -> np.ndarray:
+    """In the order of the leaves of a k-d tree."""
+    if len(points) <= 2:
+        return points
+    halves = np.array_split(points[points[:, points.var(axis=0).argmax()].argsort()], 2)
+    return np.concatenate([_in_neighbourhoods(half) for half in halves])
+
+
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
     return np.maximum(squares, 0)

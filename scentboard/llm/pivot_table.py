@@ -18,6 +18,11 @@ FINGERPRINT_BITS = 64
 _BLOCK_ROWS = 256
 
 
+def references(count: int, lot: int = 1) -> np.ndarray:
+    """Fixed, random-looking unsigned fingerprints; those of different lots are unrelated."""
+    return scrambled(np.arange(count, dtype=np.uint64), salt=lot)
+
+
 class PivotTable:
     """The Hamming distances from some unsigned 64-bit fingerprints to ``pivots`` references.
 
@@ -27,8 +32,8 @@ class PivotTable:
 
     def __init__(self, fingerprints: np.ndarray, pivots: int, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        references = scrambled(np.arange(pivots, dtype=np.uint64), salt=1)
-        self._distances = np.bitwise_count(references[:, None] ^ fingerprints).astype(np.int8)
+        differences = references(pivots)[:, None] ^ fingerprints
+        self._distances = np.bitwise_count(differences).astype(np.int8)
         possible = np.arange(FINGERPRINT_BITS + 1, dtype=np.int8)[:, None]
         self._within = [
             np.packbits(np.abs(column - possible) <= radius, axis=1) for column in self._distances

@@ -1,11 +1,13 @@
 """Near-duplicate documents by SimHash, with pivot distance tables to find the close pairs.
 
 Copies collapse into one fingerprint first. The distinct fingerprints are dealt into cells of a few
-thousand, and a ``PivotTable`` finds the close pairs of each cell. Pivot distances crowd around 32,
-so they cannot deal the rows evenly themselves. Instead a fingerprint goes to one cell for each of a
-few sets of its bits, chosen so that two close ones agree in some set and meet there. The sets widen
-as the corpus grows, which keeps the cells small and the work near linear.
-A cell that a large family of near copies overfills is split into tiles.
+thousand by their distances to some pivots: each pivot splits every cell in two, with an overlap of
+the radius, so it parts only pairs whose distances to it differ by more. A ``PivotTable`` on further
+pivots then finds the close pairs of each cell. A cell that a large family of near copies overfills
+is split into tiles.
+
+Distances to a pivot crowd around 32, so each overlap copies three rows in ten, and the copies of a
+fingerprint grow a little faster than the square root of their number.
 """
 
 import math
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from scentboard.llm.batches import in_slices
 from scentboard.llm.forest import Forest
-from scentboard.llm.pivot_table import FINGERPRINT_BITS, PivotTable
+from scentboard.llm.pivot_table import FINGERPRINT_BITS, PivotTable, references
 from scentboard.llm.rows import document_key, packed, unpacked, utf8
 from scentboard.operators.components import with_component
 from scentboard.operators.skew import look_up
@@ -29,6 +31,9 @@ from scentboard.sources.scratch import materialize, materialize_measured, materi
 
 HASH_SEED = 42
 
+# The pivots that may split cells; each adds a bit to a cell's number.
+_SPLITTING_PIVOTS = references(40, lot=2).view(np.int64).tolist()
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -36,14 +41,17 @@ class SimHash:
 
     Documents are linked if the fingerprints of their ``shingle_words``-word shingles differ in at
     most ``max_distance`` bits. The other settings change the cost, never the result: the number of
-    ``pivots``, the mean size of a cell, and the size beyond which a cell is split.
+    ``pivots``, the mean size of a cell, and the size beyond which a cell is split. For hundreds of
+    millions of fingerprints, ``bit_blocks`` forms the cells by ``routing_masks`` instead of pivots,
+    which copies each only a few times.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
     pivots: int = 32
-    cell_rows: int = 2048
+    cell_rows: int = 8192
     tile_rows: int = 16384
+    bit_blocks: bool = False
 
     def __post_init__(self):
         if min(self.shingle_words, self.pivots, self.cell_rows, self.tile_rows) < 1:
@@ -116,6 +124,42 @@ def drop_near_duplicates(
     return unpacked(keepers.join(rows, "key").dropDuplicates(["key"]))
 
 
+def pivot_splits(fingerprints: DataFrame, count: int, settings: SimHash) -> list[tuple[int, int]]:
+    """Pivots, each with the last distance of its near side, that make the cells small enough.
+
+    They are chosen from the histograms of all distances, those first that part the most pairs.
+    """
+    if count <= settings.cell_rows:
+        return []
+    distances = F.posexplode(F.array(*map(_distance, _SPLITTING_PIVOTS)))
+    histograms = np.zeros((len(_SPLITTING_PIVOTS), FINGERPRINT_BITS + 1))
+    for pivot, distance, rows in fingerprints.select(distances).groupBy(1, 2).count().collect():
+        histograms[pivot, distance] = rows / count
+    near = histograms.cumsum(axis=1)
+    far = 1 - np.pad(near, [(0, 0), (settings.max_distance, 0)])[:, : near.shape[1]]
+    pairs_left, splits, cell_rows = near**2 + far**2, [], count
+    for pivot in pairs_left.min(axis=1).argsort():
+        best = pivot, int(pairs_left[pivot].argmin())
+        if cell_rows > settings.cell_rows and pairs_left[best] < 0.95:
+            splits.append((_SPLITTING_PIVOTS[pivot], best[1]))
+            cell_rows *= pairs_left[best] / (near[best] + far[best])
+    return splits
+
+
+def _distance(pivot: int) -> Column:
+    return F.bit_count(F.col("fingerprint").bitwiseXOR(pivot))
+
+
+def _in_pivot_cells(fingerprints: DataFrame, count: int, settings: SimHash) -> DataFrame:
+    dealt = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("cell"))
+    near, far = 2 * F.col("cell"), 2 * F.col("cell") + 1
+    for pivot, last_near in pivot_splits(fingerprints, count, settings):
+        sides = F.when(_distance(pivot) > last_near, F.array(far))
+        sides = sides.when(_distance(pivot) > last_near - settings.max_distance, F.array(near, far))
+        dealt = dealt.withColumn("cell", F.explode_outer(sides.otherwise(F.array(near))))
+    return dealt
+
+
 def routing_masks(count: int, settings: SimHash) -> list[int]:
     """Sets of bits, in at least one of which any two close fingerprints agree.
 
@@ -135,8 +179,7 @@ def routing_masks(count: int, settings: SimHash) -> list[int]:
     return [sum(chosen) for chosen in combinations(bits, parts - radius)]
 
 
-def close_links(fingerprints: DataFrame, count: int, settings: SimHash) -> DataFrame:
-    """Links that connect ``count`` distinct fingerprints just as all their close pairs would."""
+def _in_masked_cells(fingerprints: DataFrame, count: int, settings: SimHash) -> DataFrame:
     masks = routing_masks(count, settings)
     cell_count = len(masks) * count // settings.cell_rows + 1
     cells = [
@@ -144,7 +187,13 @@ def close_links(fingerprints: DataFrame, count: int, settings: SimHash) -> DataF
         for mask in np.array(masks, np.uint64).view(np.int64).tolist()
     ]
     cell = F.explode(F.array_distinct(F.array(*cells)))
-    dealt = fingerprints.select("fingerprint", cell.alias("cell"))
+    return fingerprints.select("fingerprint", cell.alias("cell"))
+
+
+def close_links(fingerprints: DataFrame, count: int, settings: SimHash) -> DataFrame:
+    """Links that connect ``count`` distinct fingerprints just as all their close pairs would."""
+    deal = _in_masked_cells if settings.bit_blocks else _in_pivot_cells
+    dealt = deal(fingerprints, count, settings)
 
     def link_tile(tile: pa.Table) -> pa.Table:
         members = np.sort(tile["fingerprint"].to_numpy())

@@ -13,10 +13,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +41,8 @@ TRACK_RECORD_KEYS = (("klass", "typ_av_sok"), ("domare",), ("dog", "typ_av_sok")
 # A track record counts as if this many average searches were added to it.
 PRIOR_SEARCHES = 10
 FOLDS = 5
-RIDGE_PENALTY = 1e-4
+# Ridge penalties for standardised features, and for features as they are.
+RIDGE_PENALTY, UNSCALED_PENALTY = 1e-4, 1e-6
 LEAST_PROBABILITY = 1e-6
 
 _HELD_OUT_FOLD = -1
@@ -74,7 +74,9 @@ def forecast_full_scores(
         return Forecast(_held_out(examples).withColumn("probability", F.lit(0.5))[columns], {})
 
     examples = _with_features(examples, summary["voted_mean"])
-    log_odds = _fit(LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5), examples)
+    # With so few features, Newton's method needs far fewer passes than a quasi-Newton one.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=UNSCALED_PENALTY, tol=1e-2)
+    log_odds = _fit(learner, examples)
     scored = _held_out(examples).withColumn("probability", _uncertain(1 / (1 + F.exp(-log_odds))))
 
     def log_loss(probability: Column) -> Column:
@@ -208,7 +210,7 @@ def _with_features(examples: DataFrame, mean: float) -> DataFrame:
     return described
 
 
-def _fit(learner: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:
+def _fit(learner: LinearRegression | GeneralizedLinearRegression, examples: DataFrame) -> Column:
     """Fit on the training rows, and return the model's linear score as a column expression."""
     model = learner.fit(_training(examples).withColumn("features", array_to_vector("features")))
     weights = enumerate(model.coefficients.toArray().tolist())

@@ -7,6 +7,7 @@ from scentboard.functions.arrays import using
 
 _PIECE = r"(?:[0-9]++(?:,[0-9]*+)?+|,[0-9]++)"
 _CLOCK = rf"\A{_PIECE}(?::{_PIECE}){{0,2}}\z"
+_IN_HUNDREDTHS = r"\A[0-9:]{1,9}(?:,[0-9]{0,2})?\z"
 
 # The widest whole number that Spark can turn from hours into hundredths without an overflow.
 _EXACT = "decimal(26, 0)"
@@ -60,4 +61,5 @@ def clock_hundredths(text: Column) -> Column:
         exact = _in_seconds(wholes, _EXACT) * 100 + F.floor((_thousandths(pieces) + 5) / 10)
         return F.coalesce(exact.cast("double"), _in_seconds(pieces, "double") * 100)
 
-    return using(_pieces(text), hundredths)
+    nothing_to_round = F.when(text.rlike(_IN_HUNDREDTHS), F.rint(clock_seconds(text) * 100))
+    return nothing_to_round.otherwise(using(_pieces(text), hundredths))

@@ -11,6 +11,7 @@ either, so a text that fails is checked for its syntax alone, and then parsed ag
 
 import json
 import uuid
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,15 +41,16 @@ def is_json(text: Column) -> Column:
     parser is asked for neither, so it checks their syntax and builds nothing.
     """
 
-    def fits(value: Column, before: str, after: str) -> Column:
-        framed = F.concat(F.lit(f'{{"skipped":{before}'), value, F.lit(f'{after},"end":{mark}}}'))
+    def fits(value: Column, brackets: Column) -> Column:
+        end = F.lit(f',"end":"{_END_MARK}"}}')
+        framed = F.concat(F.lit('{"skipped":'), brackets[0], value, brackets[1], end)
         return F.from_json(framed, "end string", _STANDARD_JSON)["end"].eqNullSafe(_END_MARK)
 
-    def is_one_value(value: Column) -> Column:
-        return fits(value, "[", "]") & fits(value, "", "")
+    def is_one_value(is_second: Column) -> Column:
+        value = F.when(is_second, _without_long_keys(text)).otherwise(text)
+        return F.forall(F.expr("array(array('[', ']'), array('', ''))"), partial(fits, value))
 
-    mark = json.dumps(_END_MARK)
-    return is_one_value(text) | using(_without_long_keys(text), is_one_value)
+    return F.exists(F.lit([False, True]), is_one_value)
 
 
 def array_of_objects(text: Column, fields: str, text_field: str) -> Column:
@@ -78,7 +80,8 @@ def string_member(text: Column, key: str) -> Column:
         return _parsed(source, f"`{key}` string")[key]
 
     strings = rf'"(?:({_CHARACTER}{{0,{_LONGEST_KEY}}}+){_ENDS_A_KEY}|{_ANY_CONTENT})("?)'
-    return F.when(using(F.regexp_replace(text, strings, '"$1$2'), member) == "", member(text))
+    members = F.transform(F.array(F.regexp_replace(text, strings, '"$1$2'), text), member)
+    return using(members, lambda found: F.when(found[0] == "", found[1]))
 
 
 def _parsed(text: Column, fields: str, before: str = "", after: str = "") -> Column:

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scentboard.sources.scratch import materialize
+from scentboard.sources.scratch import materialize, materialize_measured
 
 PLACE = ("place_part", "place_row")
 
@@ -39,20 +39,26 @@ def pick(placed: DataFrame, chosen: DataFrame) -> DataFrame:
     word_no = F.shiftright(row, 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), row.bitwiseAND(63).cast("int"))
     slots = chosen.groupBy(part.alias("word_part"), word_no.alias("word_no"))
-    words = materialize(slots.agg(F.bit_or(bit).alias("word")), "chosen-rows")
+    words, measured = materialize_measured(
+        slots.agg(F.bit_or(bit).alias("word")),
+        "chosen-rows",
+        words=F.count("*"),
+        parts=F.collect_set("word_part"),
+    )
     in_word = (part == F.col("word_part")) & (word_no == F.col("word_no"))
     is_chosen = in_word & (F.col("word").bitwiseAND(bit) != 0)
 
     def picked(parts: list[int]) -> DataFrame:
         listed = ", ".join(map(str, parts))
         bitmap = F.broadcast(words.where(f"word_part IN ({listed})"))
-        return placed.where(f"place_part IN ({listed})").join(bitmap, is_chosen, "left_semi")
+        in_parts = placed.where(f"place_part IN ({listed})")
+        return in_parts.join(bitmap, is_chosen, "left_semi").drop(*PLACE)
 
-    batches = [picked(parts).drop(*PLACE) for parts in _batches(words)]
-    if len(batches) > 1:
-        # Stored one after the other, so that only one bitmap is in use at a time.
-        return reduce(DataFrame.union, [materialize(batch, "picked-rows") for batch in batches])
-    return batches[0] if batches else placed.drop(*PLACE).limit(0)
+    if measured["words"] <= BATCH_WORDS:
+        return picked(measured["parts"]) if measured["words"] else placed.drop(*PLACE).limit(0)
+    # Stored one after the other, so that only one bitmap is in use at a time.
+    batches = [materialize(picked(parts), "picked-rows") for parts in _batches(words)]
+    return reduce(DataFrame.union, batches)
 
 
 def _batches(words: DataFrame) -> list[list[int]]:

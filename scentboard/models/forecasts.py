@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from scentboard.operators.performance import exact_median
 from scentboard.operators.selection import dated, having
 from scentboard.operators.skew import look_up
+from scentboard.sources.inputs import over_all_cores
 from scentboard.sources.scratch import (
     discard,
     discarding_intermediates,
@@ -212,7 +213,8 @@ def _with_features(examples: DataFrame, mean: float) -> DataFrame:
 
 def _fit(learner: LinearRegression | GeneralizedLinearRegression, examples: DataFrame) -> Column:
     """Fit on the training rows, and return the model's linear score as a column expression."""
-    model = learner.fit(_training(examples).withColumn("features", array_to_vector("features")))
+    training = over_all_cores(_training(examples).select("label", "features"))
+    model = learner.fit(training.withColumn("features", array_to_vector("features")))
     weights = enumerate(model.coefficients.toArray().tolist())
     return sum((F.col("features")[index] * weight for index, weight in weights), model.intercept)
 

@@ -14,10 +14,11 @@ linear in a field's size, and a field can be spread over any number of tasks.
 """
 
 import math
-from collections.abc import Callable
+import sys
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,11 @@ from scentboard.sources.scratch import (
     materialize_tidily,
 )
 
+# Task code travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ITERATIONS = 20
+UPDATES_PER_PLAN = 5
 RELATIVE_ERROR = 2.0**-52
 
 # About how many starts a task works on at a time, in a bucket of whole fields and parts of fields.
@@ -81,27 +86,37 @@ def _records(places: DataFrame) -> DataFrame:
 
 
 def _iterate(dogs: DataFrame, starts: DataFrame, any_spread: bool, iterations: int) -> DataFrame:
-    ratings = dogs.select("dog_id", "wins", F.lit(1.0).alias("strength"))
-    updated = (F.col("wins") + 1) / (2 / (F.max("strength") + 1) + F.sum("pressure"))
+    """Several updates form one plan, which shuffles the starts by dog only once.
+
+    A field that is spread over buckets needs the same probes in all of them, and hence the range of
+    all strengths, which is measured while they are written. Then each update is a plan of its own.
+    """
+    ratings = stored = dogs.select("dog_id", "wins", F.lit(1.0).alias("strength"))
     span = {"weakest": 1.0, "strongest": 1.0}
-    for _ in range(iterations):
-        previous, probes = ratings, _probes(span["weakest"] or 1.0, span["strongest"] or 1.0)
-        rows = look_up(starts, ratings, "dog_id")
-        if any_spread:
-            rows = rows.unionByName(_totals_across_buckets(rows, probes), allowMissingColumns=True)
-        pressures = rows.groupBy("bucket").applyInArrow(
-            _pressures(probes), "dog_id bigint, wins double, strength double, pressure double"
-        )
-        ratings, span = materialize_measured(
-            pressures.groupBy("dog_id", "wins").agg(updated.alias("strength")),
-            "ratings",
-            weakest=F.min("strength"),
-            strongest=F.max("strength"),
-        )
-        discard(previous)
+    for done in range(1, iterations + 1):
+        ratings = _updated(ratings, starts, _probes(**span) if any_spread else None)
+        if any_spread or done % UPDATES_PER_PLAN == 0:
+            ratings, span = materialize_measured(
+                ratings, "ratings", weakest=F.min("strength"), strongest=F.max("strength")
+            )
+            discard(stored)
+            stored = ratings
     return ratings
 
 
+def _updated(ratings: DataFrame, starts: DataFrame, shared_probes: list[float] | None) -> DataFrame:
+    rows = look_up(starts, ratings, "dog_id")
+    if shared_probes:
+        totals = _totals_across_buckets(rows, shared_probes)
+        rows = rows.unionByName(totals, allowMissingColumns=True)
+    pressures = rows.groupBy("bucket").applyInArrow(
+        lambda bucket: _pressures(bucket, shared_probes),
+        "dog_id bigint, wins double, strength double, pressure double",
+    )
+    updated = (F.col("wins") + 1) / (2 / (F.max("strength") + 1) + F.sum("pressure"))
+    return pressures.groupBy("dog_id", "wins").agg(updated.alias("strength"))
+
+
 def _totals_across_buckets(entrants: DataFrame, probes: list[float]) -> DataFrame:
     """For each bucket with a part of a field, the whole field's ``total`` on every probe."""
     spread = entrants.where("is_spread")
@@ -111,33 +126,26 @@ def _totals_across_buckets(entrants: DataFrame, probes: list[float]) -> DataFram
     return totals.join(spread.select("comp_id", "bucket").distinct(), "comp_id")
 
 
-def _pressures(probes: list[float]) -> Callable[[pa.Table], pa.Table]:
+def _pressures(rows: pa.Table, shared_probes: list[float] | None) -> pa.Table:
     """What a task does with a bucket: sum on the probes, then apply the barycentric formula."""
-    weights = [
-        2 * probe * math.prod((probe + p) / (probe - p) for p in probes if p != probe)
-        for probe in probes
-    ]
-
-    # Defined in here so that it is shipped by value and executors need not import this package.
-    def in_bucket(rows: pa.Table) -> pa.Table:
-        entrants = rows.filter(rows["dog_id"].is_valid())
-        strengths = entrants["strength"].to_numpy()
-        fields, field_of = np.unique(entrants["comp_id"].to_numpy(), return_inverse=True)
-        sums = np.array([np.bincount(field_of, 1 / (strengths + probe)) for probe in probes])
-        for total in rows.filter(rows["dog_id"].is_null()).to_pylist():
-            sums[total["probe_no"], fields.searchsorted(total["comp_id"])] = total["total"]
-
-        product, terms = 1.0, 0.0
-        for probe, weight, on_probe in zip(probes, weights, sums):
-            # The tiny addend shows only where a strength equals a probe, and there it cancels out.
-            gap = strengths - probe + 1e-100
-            product = product * gap / (strengths + probe)
-            terms = terms + weight * on_probe[field_of] / gap
-        # The field includes the dog, which does not meet itself.
-        pressure = pa.array(product * terms - 1 / (2 * strengths))
-        return entrants.select(["dog_id", "wins", "strength"]).append_column("pressure", pressure)
-
-    return in_bucket
+    entrants = rows.filter(rows["dog_id"].is_valid())
+    strengths = entrants["strength"].to_numpy()
+    probes = shared_probes or _probes(float(strengths.min()), float(strengths.max()))
+    fields, field_of = np.unique(entrants["comp_id"].to_numpy(), return_inverse=True)
+    sums = np.array([np.bincount(field_of, 1 / (strengths + probe)) for probe in probes])
+    for total in rows.filter(rows["dog_id"].is_null()).to_pylist():
+        sums[total["probe_no"], fields.searchsorted(total["comp_id"])] = total["total"]
+
+    product, terms = 1.0, 0.0
+    for probe, on_probe in zip(probes, sums):
+        weight = 2 * probe * math.prod((probe + p) / (probe - p) for p in probes if p != probe)
+        # The tiny addend shows only where a strength equals a probe, and there it cancels out.
+        gap = strengths - probe + 1e-100
+        product = product * gap / (strengths + probe)
+        terms = terms + weight * on_probe[field_of] / gap
+    # The field includes the dog, which does not meet itself.
+    pressure = pa.array(product * terms - 1 / (2 * strengths))
+    return entrants.select(["dog_id", "wins", "strength"]).append_column("pressure", pressure)
 
 
 def _probes(weakest: float, strongest: float) -> list[float]:

@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Markup shrinks tenfold in a shuffle and is slow to parse, so the default of a megabyte would
+    # leave a night's new pages to very few cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Pages and files run to megabytes; the default of 4096 rows at a time can exhaust the heap.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording a Python call site for every column makes large expressions slow to build.

@@ -28,7 +28,7 @@ from scentboard.llm.token_counts import (
 )
 from scentboard.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rules_table
 from scentboard.llm.whitening import Whitening, fit_whitening, identity_error, whiten
-from scentboard.sources.inputs import table_path
+from scentboard.sources.inputs import over_all_cores, table_path
 from scentboard.sources.scratch import materialize, new_work_folder
 
 SHARD_DEPTH = 3
@@ -51,12 +51,6 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def over_all_cores(table: DataFrame) -> DataFrame:
-    """For costly work per row: a stored table, dealt out if it is too small to occupy all cores."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):

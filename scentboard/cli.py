@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scentboard.jobs import archive, collection, dashboard, exploration, loading, publishing
 from scentboard.jobs.history import archive_as_of, rebuild_history
 from scentboard.jobs.nightly import update
+from scentboard.jobs.salvage import salvage_records
 from scentboard.operators.listings import Site
 from scentboard.operators.pace import LONGEST_SILENCE, POLITE_DELAYS, pace_audit
 from scentboard.operators.selection import Selection
@@ -40,6 +41,7 @@ OPTIONS = {
     "--base-url": {"default": Site.base_url, "help": "address of the results site"},
     "--years": {"type": int, "nargs": "+", "default": Site.years, "help": "years to collect"},
     "--list-types": {"nargs": "+", "default": Site.list_types, "help": "list types to collect"},
+    "--salvage": {"action": "store_true", "help": "also follow the links of cut-off listings"},
     "--dry-run": {"action": "store_true", "help": "report what would be collected; save nothing"},
     "--search-type": {"required": True, "help": "total, Inomhus, Utomhus, Fordon or Behållare"},
     "--type": {"dest": "typ", "default": ALL, "help": "competition type"},
@@ -70,6 +72,10 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(truncate=60)
 
 
+def _site(args: Namespace) -> Site:
+    return Site(args.base_url, args.years, args.list_types, salvage=args.salvage)
+
+
 def _deliver(title: str, rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -92,7 +98,7 @@ def _stored(spark: SparkSession, args: Namespace, name: str) -> DataFrame | None
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Collect the listed competitions that the data folder lacks."""
     crawl, folder = collection.Crawl.from_tables(spark, args.tables), DataFolder(spark, args.data)
-    site = Site(args.base_url, args.years, args.list_types)
+    site = _site(args)
     if args.dry_run:
         run = collection.rehearse(crawl, folder, site)
     else:
@@ -117,7 +123,7 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
         DataFolder(spark, args.data),
         args.archive,
         _run_at(args),
-        Site(args.base_url, args.years, args.list_types),
+        _site(args),
         stored=_stored(spark, args, "competitions"),
         waiting=_stored(spark, args, "subpage_records"),
         since=args.since,
@@ -126,6 +132,12 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
     _deliver("Standings", done.standings.orderBy(done.standings.rank_no.asc_nulls_last()), args)
 
 
+def salvage(spark: SparkSession, args: Namespace) -> None:
+    """Save the competitions that only damaged result files hold as a new run."""
+    saved = salvage_records(DataFolder(spark, args.data), _run_at(args))
+    print(f"{saved.count()} records salvaged")
+
+
 def index(spark: SparkSession, args: Namespace) -> None:
     """Enter the data folder's files in its ledger, so that no run needs to open them again."""
     earlier = collection.earlier_results(DataFolder(spark, args.data))
@@ -264,10 +276,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = {
-    collect: "--tables --data --run-at --base-url --years --list-types --dry-run",
+    collect: "--tables --data --run-at --base-url --years --list-types --salvage --dry-run",
     resume: "--tables --data --run-at --stored-tables",
     nightly: "--tables --data --archive --run-at --base-url --years --list-types --since "
-    "--stored-tables --output",
+    "--salvage --stored-tables --output",
+    salvage: "--data --run-at",
     index: "--data",
     pace: "--tables --delays --silence --output",
     load: "--data --into",

@@ -10,13 +10,15 @@ either, so a text that fails is checked for its syntax alone, and then parsed ag
 """
 
 import json
+import re
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scentboard.functions.arrays import running_sums, using
+from scentboard.functions.arrays import last_of, running_sums, using
 
 # By default the parser takes a long string, a long number or deep nesting for bad syntax.
 NO_SIZE_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
@@ -84,6 +86,38 @@ def string_member(text: Column, key: str) -> Column:
     return using(members, lambda found: F.when(found[0] == "", found[1]))
 
 
+def leading_objects(text: Column, fields: str, text_field: str) -> Column:
+    """The objects that a damaged array holds before its first flaw, as ``array_of_objects``.
+
+    They are those of the longest start of the text that a closing bracket would make whole. The
+    text is split after each outermost object, so every part of it is parsed only once.
+    """
+
+    def marked(piece: Column, level_after: Column) -> Column:
+        ends_an_object = (level_after == 1) & piece.endswith("}")
+        return F.when(ends_an_object, F.concat(piece, F.lit(f"]{_END_MARK}"))).otherwise(piece)
+
+    def object_in(stretch: Column, number: Column) -> Column:
+        # A later stretch starts with the comma after an object, so an empty one stands in for that.
+        framed = F.concat(F.when(number > 0, "[{}").otherwise(""), stretch)
+        return last_of(array_of_objects(framed, fields, text_field))
+
+    def before_a_flaw(objects: Column) -> Column:
+        return F.slice(objects, 1, F.array_position(F.transform(objects, F.isnull), True) - 1)
+
+    # What follows the last object is made invalid for certain, so there always is a first flaw.
+    stretches = F.split(F.concat(_rewritten(text, marked), F.lit("[")), _END_MARK)
+    return using(F.transform(stretches, object_in), before_a_flaw)
+
+
+def leading_string(text: Column, key: str) -> Column:
+    """What a damaged object holds of a ``string_member`` before its first flaw; null if nothing."""
+    opening = rf'{re.escape(key)}"\s*+:\s*+"'
+    start = rf'\A(?:[^"]++|"(?!{opening}){_ANY_CONTENT}")*+"{opening}{_CHARACTER}*+'
+    closed = F.concat(F.regexp_extract(text, start, 0), F.lit('"}'))
+    return using(closed, lambda whole: F.when(is_json(whole), string_member(whole, key)))
+
+
 def _parsed(text: Column, fields: str, before: str = "", after: str = "") -> Column:
     """The ``fields`` of the text between ``before`` and ``after``; null after a syntax error.
 
@@ -110,15 +144,23 @@ def _without_long_keys(text: Column) -> Column:
 def _shallow(text: Column) -> Column:
     """A valid list or object, with the lists and objects below the deepest level emptied."""
 
-    def step(piece: Column) -> Column:
-        return F.when(piece.endswith("[") | piece.endswith("{"), 1).otherwise(-1)
-
     def kept(piece: Column, level_after: Column) -> Column:
-        stands_above = F.when(level_after - step(piece) <= _DEEPEST_LEVEL, piece)
+        stands_above = F.when(level_after - _step(piece) <= _DEEPEST_LEVEL, piece)
         return stands_above.when(level_after <= _DEEPEST_LEVEL, F.right(piece, F.lit(1)))
 
+    return _rewritten(text, kept)
+
+
+def _rewritten(text: Column, rewrite: Callable[[Column, Column], Column]) -> Column:
+    """Replace each piece up to a bracket outside strings, given it and the level after it."""
+
     def joined(pieces: Column) -> Column:
-        return F.array_join(F.zip_with(pieces, running_sums(F.transform(pieces, step)), kept), "")
+        levels = running_sums(F.transform(pieces, _step))
+        return F.array_join(F.zip_with(pieces, levels, rewrite), "")
 
     up_to_a_bracket = rf'\G(?:[^"\[\]{{}}]++|"{_ANY_CONTENT}")*+[\[\]{{}}]'
     return using(F.regexp_extract_all(text, F.lit(up_to_a_bracket), 0), joined)
+
+
+def _step(piece: Column) -> Column:
+    return F.when(piece.endswith("[") | piece.endswith("{"), 1).otherwise(-1)

@@ -17,12 +17,16 @@ _RESPONSE = ("fetch_id", "list_year", "list_type", "fetched_at")
 
 @dataclass(frozen=True)
 class Site:
-    """The site's address, and the years and list types to collect (``alla`` means all types)."""
+    """The site's address, and the years and list types to collect (``alla`` means all types).
+
+    With ``salvage``, a response whose JSON is damaged still gives the links before the damage.
+    """
 
     base_url: str = "https://hundsok.example"
     years: Sequence[int] = (2020, 2021, 2022, 2023, 2024, 2025)
     list_types: Sequence[str] = ("alla",)
     link_keywords: Sequence[str] = listing_page.LINK_KEYWORDS
+    salvage: bool = False
 
 
 def requested(responses: DataFrame, site: Site) -> DataFrame:
@@ -37,12 +41,17 @@ def delivered_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["fetch_id"])
 
 
-def unwrap(responses: DataFrame) -> DataFrame:
+def unwrap(responses: DataFrame, salvage: bool = False) -> DataFrame:
     """Take the markup (``body``) out of each response's JSON envelope.
 
     ``outcome`` is ``ok``, or tells why there is no body: ``failed``, ``bad_json`` or ``no_body``.
+    With ``salvage``, bad JSON has as much of its body as ends with a whole link.
     """
     text, valid = F.col("response_text"), F.col("is_json")
+    body = F.when(valid, strict_json.string_member(text, "body"))
+    if salvage:
+        start = strict_json.leading_string(text, "body")
+        body = body.when(~valid, F.regexp_extract(start, r"(?is)\A.*</a\s*+>", 0))
     outcome = (
         F.when(valid.isNull(), "failed")
         .when(~valid, "bad_json")
@@ -51,7 +60,7 @@ def unwrap(responses: DataFrame) -> DataFrame:
     )
     return (
         responses.withColumn("is_json", F.when(is_good("response_text"), strict_json.is_json(text)))
-        .withColumn("body", F.when(valid, strict_json.string_member(text, "body")))
+        .withColumn("body", body)
         .select(*_RESPONSE, outcome.alias("outcome"), "body")
     )
 
@@ -59,7 +68,7 @@ def unwrap(responses: DataFrame) -> DataFrame:
 def parse_listings(responses: DataFrame, site: Site) -> DataFrame:
     """Each response with its ``outcome`` and its list of competition ``links``."""
     links = listing_page.competition_links(F.col("body"), site.base_url, site.link_keywords)
-    return unwrap(responses).select(*_RESPONSE, "outcome", links.alias("links"))
+    return unwrap(responses, site.salvage).select(*_RESPONSE, "outcome", links.alias("links"))
 
 
 def links_of(listings: DataFrame) -> DataFrame:

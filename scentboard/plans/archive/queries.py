@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scentboard.functions.arrays import size_of, sum_of
 from scentboard.functions.records import entry_count, entry_sum
-from scentboard.jobs import archive, exploration, history, loading, nightly, publishing
+from scentboard.jobs import archive, exploration, history, loading, nightly, publishing, salvage
 from scentboard.jobs.collection import Crawl
 from scentboard.operators import numbering, quality
 from scentboard.operators.flatten import flatten
@@ -36,6 +36,24 @@ def result_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result_files.audit_files(_result_files(spark, tables_dir))
 
 
+def result_file_damage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is wrong with each unreadable result file, and how many whole records precede that."""
+    return result_files.damage_report(_result_files(spark, tables_dir))
+
+
+def salvage_result_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the competitions that only damaged result files hold, and sum up each as read back."""
+    saved = salvage.salvage_records(new_data_folder(spark, tables_dir), datetime.now(timezone.utc))
+    return saved.select(
+        "salvaged_from",
+        "record_no",
+        "url",
+        *DETAIL_COLUMNS,
+        entry_count().alias("entries"),
+        entry_sum(lambda entry: entry["points"]).alias("total_points"),
+    )
+
+
 def collected_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The competition urls that earlier runs have collected, with their competition ids."""
     parsed = result_files.parse_urls(_result_files(spark, tables_dir))

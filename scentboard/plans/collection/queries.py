@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scentboard.jobs import collection
+from scentboard.jobs import collection, salvage
 from scentboard.jobs.collection import Crawl
 from scentboard.operators import assembly, coverage, listings, pace, result_pages, subpages
 from scentboard.operators.flatten import entries_of
@@ -36,6 +36,12 @@ def discover_competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collection.discover(responses, SITE).links.drop("fetched_at")
 
 
+def salvaged_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The competitions that discovery misses because every response that lists them is damaged."""
+    links = salvage.hidden_links(read_table(spark, tables_dir, "listing_responses"), SITE)
+    return links.drop("fetched_at")
+
+
 def find_new_competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listed competitions that no earlier run has collected: the next crawl's work list."""
     links = listings.listed_links(read_table(spark, tables_dir, "listing_responses"), SITE)

@@ -162,6 +162,16 @@ class DataFolder:
         files = self._texts(self._array_files(_ARRAY_FILES), _ARRAY_FILES)
         return files if self.imported_files is None else files.unionByName(self.imported_files)
 
+    def texts_of(self, wanted: DataFrame) -> DataFrame:
+        """Those ``result_files`` whose ``file_name`` is in ``wanted``; no other is opened."""
+        own, names = self._array_files(_ARRAY_FILES), wanted.select("file_name")
+        rows = names.where(is_one_of("file_name", [file.name for file in own])).collect()
+        named = {row["file_name"] for row in rows}
+        texts = self._texts([file for file in own if file.name in named], _ARRAY_FILES)
+        if self.imported_files is None:
+            return texts
+        return texts.unionByName(self.imported_files.join(names, "file_name", "left_semi"))
+
     def parsed_data_set(self, name: str) -> DataFrame | None:
         """The finished data set or JSON array file of this name, parsed; None if there is none."""
         if "/" in name or name in ("", ".", ".."):

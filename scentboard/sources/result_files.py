@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scentboard import schemas
 from scentboard.functions.arrays import size_of
-from scentboard.functions.strict_json import array_of_objects
+from scentboard.functions.strict_json import array_of_objects, is_json, leading_objects
 from scentboard.functions.urls import competition_id
 
 RESULTS_PREFIX = "competition_results_"
@@ -81,6 +81,33 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return files.where(is_result_file() & _records(URL_FIELD).isNull())
 
 
+def parse_leading(files: DataFrame, fields: str = schemas.RECORD) -> DataFrame:
+    """As ``parse_any``, for damaged files: each has the records that precede its first flaw."""
+    first = F.lit(0).alias("records_before")
+    return files.select("file_name", "written_at", first, _leading(fields).alias("records"))
+
+
+def _leading(fields: str) -> Column:
+    records = leading_objects(F.col("file_text"), schemas.with_file_keys(fields), text_field="url")
+    return records.cast(f"array<struct<{fields}>>")
+
+
+def damage_report(files: DataFrame) -> DataFrame:
+    """Each unreadable result file's ``damage``, and its ``whole_records`` before the first flaw.
+
+    The damage is ``no_text``, ``empty``, ``bad_syntax``, or ``wrong_shape`` for other valid JSON.
+    """
+    text = F.col("file_text")
+    damage = (
+        F.when(text.isNull(), "no_text")
+        .when(F.btrim(text, F.lit(" \t\r\n")) == "", "empty")
+        .when(is_json(text), "wrong_shape")
+        .otherwise("bad_syntax")
+    )
+    whole_records = size_of(_leading(URL_FIELD)).alias("whole_records")
+    return unreadable_files(files).select("file_name", damage.alias("damage"), whole_records)
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's outcome (``read``, ``unreadable`` or ``ignored``) and its numbers of records."""
     urls = F.col("urls")

@@ -208,7 +208,8 @@ def seed_indexes(items: pa.Table, rule: LeakRule) -> list[SeedIndex]:
     return [SeedIndex(lot["item_hash"], lot["text"], length, rule) for length, lot in lots.items()]
 
 
-def _leaks_of_texts(texts: list[bytes], indexes: list[SeedIndex]) -> pa.Array:
+def leaks_of_texts(texts: list[bytes], indexes: list[SeedIndex]) -> pa.Array:
+    """Each text's list of leaks, over all the ``seed_indexes`` of a block."""
     words, found = _plain_words(texts), [[] for _ in texts]
     hashes = RollingHash(words.hashes())
     for index in indexes:
@@ -255,7 +256,7 @@ def _scan(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
 
     def of_slices(slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
         indexes = pickle.loads(shared.value[0], buffers=shared.value[1])
-        return (_leaks_of_texts(piece.to_pylist(), indexes) for piece in slices)
+        return (leaks_of_texts(piece.to_pylist(), indexes) for piece in slices)
 
     matched = texts.select("key", in_slices(of_slices, F.col("text"), _LEAKS).alias("leaks"))
     leaks = materialize(matched.select("key", F.inline("leaks")), "block-leaks")

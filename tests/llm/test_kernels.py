@@ -84,13 +84,16 @@ def passage(text):
 @given(sentences, sentences, st.integers(1, 3), st.sampled_from([0.1, 0.3, 0.5, 0.7, 1.0]))
 def test_seeds_find_the_leaks_that_tiling_all_pairs_finds(items, docs, min_match, min_coverage):
     def is_leak(item, doc):
+        if len(item.split()) < min_match:
+            return item.split() and item.split() == doc.split()
         covered = sum(tile.length for tile in greedy_tiles(passage(item), passage(doc), min_match))
         return covered and covered / len(item.split()) >= min_coverage
 
     rule = decontamination.LeakRule(min_match, min_coverage)
-    found = decontamination.SeedIndex(list(range(len(items))), items, rule).leaks(docs)
+    block = pa.table({"item_hash": range(len(items)), "text": pa.array(items, pa.binary())})
+    found = decontamination.leaks_of_texts(docs, decontamination.seed_indexes(block, rule))
     expected = [[no for no, item in enumerate(items) if is_leak(item, doc)] for doc in docs]
-    assert [[leak[0] for leak in of_doc] for of_doc in found] == expected
+    assert [sorted(leak["item_hash"] for leak in leaks) for leaks in found.to_pylist()] == expected
 
 
 def test_a_template_tells_only_of_the_item_that_is_little_else():

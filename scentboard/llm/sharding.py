@@ -37,6 +37,8 @@ from scentboard.sources.scratch import (
 # Nodes are numbered as in a binary heap, in a signed 64-bit number.
 MAX_DEPTH = 62
 
+_TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
+
 
 def document_size(text_column: str = "text") -> Column:
     """The UTF-8 bytes of a text, none for null, plus one for its separator."""
@@ -56,8 +58,9 @@ def plan_shards(
 
     A node of more than ``target_bytes`` is split at the size-weighted median of the dimension in
     which it is widest, measured against the whole corpus, unless it has one row or is ``max_depth``
-    deep. Numbers and times lie on their own scale, and other values at their hash. Shards, and the
-    slots within each, are numbered from 0 without gaps; slots follow the ids.
+    deep. Numbers and times are as wide as their range. Other values are ordered by their hash, and
+    are as wide as the estimated number of different ones, less one. Shards, and the slots within
+    each, are numbered from 0 without gaps; slots follow the ids.
 
     Null and non-finite coordinates sort first and have no width. Ties are cut by the other
     dimensions, then by id; repeated rows get a slot each, and null ids sort first. A null text
@@ -67,17 +70,14 @@ def plan_shards(
     if not dimensions or not 0 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"give at least one dimension, and a max_depth from 0 to {MAX_DEPTH}")
     spark, fields = docs.sparkSession, docs.select(*dimensions).schema
-    axes = [f"axis_{number}" for number in range(len(dimensions))]
+    axes = {f"axis_{number}": field.dataType for number, field in enumerate(fields)}
     points = docs.select(
         _row_key(docs, id_column).alias("key"),
         F.monotonically_increasing_id().alias("row_no"),
         document_size(text_column).alias("size"),
         F.crc32(utf8(text_column)).alias("text_crc32"),
         F.lit(1).cast("long").alias("node"),
-        *(
-            _coordinate(F.col(name), field.dataType).alias(axis)
-            for name, field, axis in zip(dimensions, fields, axes)
-        ),
+        *(_coordinate(F.col(name), axes[axis]).alias(axis) for name, axis in zip(dimensions, axes)),
     )
 
     def compute() -> DataFrame:
@@ -133,16 +133,23 @@ def _row_key(docs: DataFrame, id_column: str) -> Column:
 
 
 def _coordinate(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+    if isinstance(kind, _TIME_TYPES):
         value = value.cast("timestamp")
     elif not isinstance(kind, NumericType):
         value = F.when(value.isNotNull(), F.xxhash64(value))
     return F.when(F.abs(value.cast("double")) < math.inf, value.cast("double"))
 
 
-def _nodes(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Each node's bytes and rows, and half its extent along each axis, which cannot overflow."""
-    extents = [(F.max(axis) / 2 - F.min(axis) / 2).alias(axis) for axis in axes]
+def _extent(axis: str, kind: DataType) -> Column:
+    if isinstance(kind, (NumericType, *_TIME_TYPES)):
+        # Half a range cannot overflow.
+        return F.max(axis) / 2 - F.min(axis) / 2
+    return F.greatest(F.approx_count_distinct(axis) - 1.0, F.lit(0.0))
+
+
+def _nodes(rows: DataFrame, axes: dict[str, DataType]) -> DataFrame:
+    """Each node's bytes and rows, and its extent along each axis."""
+    extents = [_extent(axis, kind).alias(axis) for axis, kind in axes.items()]
     totals = F.sum("size").alias("bytes"), F.count("*").alias("rows")
     return rows.groupBy("node").agg(*totals, *extents)
 

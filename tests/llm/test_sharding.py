@@ -9,6 +9,7 @@ from itertools import accumulate
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from scentboard.llm.sharding import plan_shards, write_shards
 from tests.llm.corpus import table, with_clashing_columns
@@ -85,3 +86,12 @@ def test_an_empty_table(spark, tmp_path):
     write_shards(table(spark, [], POINTS), manifest, f"{tmp_path}/shards")
     assert (manifest.collect(), list(tmp_path.glob("shards/shard=*"))) == ([], [])
     assert (tmp_path / "shards/_SUCCESS").exists()
+
+
+def test_a_dimension_of_names_is_as_wide_as_it_has_names(spark):
+    # After the first cut, half the languages are left but all sources, whatever their hashes are.
+    rows = [(n, "text", f"lang {n // 8}", f"source {n % 8}") for n in range(64)]
+    docs = table(spark, rows, "doc_id long, text string, lang string, source string")
+    shards = plan_shards(docs, ["lang", "source"], 20).join(docs, "doc_id").groupBy("shard")
+    boxes = shards.agg(F.count_distinct("lang"), F.count_distinct("source"))
+    assert_rows(boxes, [(shard, 2, 2) for shard in range(16)])

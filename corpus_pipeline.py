@@ -42,12 +42,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 35 words or more that occurs twice, and correct any ``n_chars``.
 
-    No document is dropped: one that is all repeats, as a repeated row is, stays with no words.
-    Null, empty and shorter texts stay as they are.
+    A document goes only if that leaves it no word, as happens to repeated rows. Null, empty and
+    shorter texts stay as they are.
     """
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = remove_repeated_passages(rows, window_words=35)
+    cleaned = cleaned.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     if "n_chars" not in docs.columns:
         return unpacked(cleaned, text=F.col("text"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))

@@ -64,3 +64,10 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
         kept = rows_of(documents(spark, survivors.get(name, rows)))
         assert_rows(result, [(*row, *CLASHING, *extra) for row in kept])
     assert stage(spark, docs.drop("n_chars").limit(0), folder).collect() == []
+
+
+def test_a_document_that_is_all_repeats_goes(spark, folder):
+    passage = prose("shared", 40)
+    docs = documents(spark, [(1, passage), (2, f"{passage} more")])
+    cleaned = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    assert_rows(cleaned.select("doc_id", "text", "n_chars"), [(2, "more", 4)])

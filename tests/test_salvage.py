@@ -74,9 +74,9 @@ def test_a_cut_string_keeps_its_whole_characters(spark):
 
 def test_each_kind_of_damage_is_named(spark):
     texts = [None, " \n", '{"url": "u"}', "[{}, 1]", cut_off(rows.record(), rows.record()), "[{}]"]
-    files = rows.frame(spark, "result_files", [rows.result_file(*file) for file in enumerate(texts)])
+    files = [rows.result_file(*file) for file in enumerate(texts)]
     assert_rows(
-        result_files.damage_report(files).drop("file_name"),
+        result_files.damage_report(rows.frame(spark, "result_files", files)).drop("file_name"),
         [("no_text", 0), ("empty", 0), ("wrong_shape", 0), ("wrong_shape", 1), ("bad_syntax", 2)],
     )
 

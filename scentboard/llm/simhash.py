@@ -1,13 +1,15 @@
 """Near-duplicate documents by SimHash, with pivot distance tables to find the close pairs.
 
 Copies collapse into one fingerprint first. The distinct fingerprints are dealt into cells of a few
-thousand by their distances to some pivots: each pivot splits every cell in two, with an overlap of
-the radius, so it parts only pairs whose distances to it differ by more. A ``PivotTable`` on further
-pivots then finds the close pairs of each cell. A cell that a large family of near copies overfills
-is split into tiles.
-
-Distances to a pivot crowd around 32, so each overlap copies three rows in ten, and the copies of a
-fingerprint grow a little faster than the square root of their number.
+thousand, and a ``PivotTable`` finds the close pairs of each cell. A cell that a large family of
+near copies overfills is split into tiles. There are two ways to form the cells, and neither parts a
+close pair:
+
+- By default a fingerprint goes to one cell for each of a few sets of its bits, chosen so that two
+  close ones agree in some set. The sets widen as the corpus grows, so the work stays near linear.
+- Pivots can also split the cells, with an overlap of the radius. Distances to a pivot crowd around
+  32, though, so each overlap copies three rows in ten, and the copies of a fingerprint grow a
+  little faster than the square root of their number. That suits only small corpora.
 """
 
 import math
@@ -41,17 +43,16 @@ class SimHash:
 
     Documents are linked if the fingerprints of their ``shingle_words``-word shingles differ in at
     most ``max_distance`` bits. The other settings change the cost, never the result: the number of
-    ``pivots``, the mean size of a cell, and the size beyond which a cell is split. For hundreds of
-    millions of fingerprints, ``bit_blocks`` forms the cells by ``routing_masks`` instead of pivots,
-    which copies each only a few times.
+    ``pivots``, the mean size of a cell, and the size beyond which a cell is split. Cells are formed
+    by ``routing_masks``, or by ``pivot_splits`` if ``bit_blocks`` is off.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
     pivots: int = 32
-    cell_rows: int = 8192
+    cell_rows: int = 2048
     tile_rows: int = 16384
-    bit_blocks: bool = False
+    bit_blocks: bool = True
 
     def __post_init__(self):
         if min(self.shingle_words, self.pivots, self.cell_rows, self.tile_rows) < 1:

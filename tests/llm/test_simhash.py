@@ -78,7 +78,7 @@ def test_the_layout_for_a_huge_corpus_loses_no_link(spark):
     flips = [sum(1 << bit for bit in draw.sample(range(64), n % 5 + 1)) for n in range(150)]
     prints = [value - 2**63 for value in centres + [a ^ b for a, b in zip(centres, flips)]]
     frame = table(spark, [(value,) for value in prints], "fingerprint long")
-    links = close_links(frame, 10**10, SimHash(pivots=4, bit_blocks=True)).collect()
+    links = close_links(frame, 10**10, SimHash(pivots=4)).collect()
     found = component_labels(len(prints), [tuple(map(prints.index, link)) for link in links])
     assert found == component_labels(len(prints), close_pairs(prints))
 
@@ -89,7 +89,7 @@ def test_cells_from_many_pivots_part_no_close_pair(spark):
     flips = [sum(1 << bit for bit in draw.sample(range(63), 3)) for _ in centres]
     pairs = {tuple(sorted([centre, centre ^ flip])) for centre, flip in zip(centres, flips)}
     frame = table(spark, [(value,) for pair in pairs for value in pair], "fingerprint long")
-    settings = SimHash(cell_rows=200)
+    settings = SimHash(cell_rows=200, bit_blocks=False)
     assert len(pivot_splits(frame, 6000, settings)) >= 7
     assert {link[::-1] for link in close_links(frame, 6000, settings).collect()} == pairs
 

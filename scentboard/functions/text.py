@@ -49,3 +49,11 @@ def or_blank(text: Column | str) -> Column:
 def lower_case(text: Column | str) -> Column:
     """Lower case by the Unicode rules, whatever the machine's locale."""
     return F.lower(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
+
+
+def valid_start(data: Column) -> Column:
+    """The text that bytes hold before their first breach of UTF-8, such as a letter cut in two."""
+    # Replacement characters that the text really has give way to as many other bytes.
+    unmarked = F.replace(data.cast("string"), F.lit("\ufffd"), F.lit("???"))
+    sound = F.substring_index(F.make_valid_utf8(unmarked), "\ufffd", 1)
+    return F.substring(data, F.lit(1), F.octet_length(sound)).cast("string")

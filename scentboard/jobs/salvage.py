@@ -29,13 +29,13 @@ def salvage_records(folder: DataFolder, run_at: datetime) -> DataFrame:
 
     Only competitions that nothing readable in the folder holds are saved, each from the first file
     that has it, and only records with a url. So a second run saves nothing. The damaged files stay
-    untouched. Each of them is read by one task, and must fit in it.
+    untouched. They may be of any size, since large ones are read in pieces.
     """
     name, key = run_name(RESULTS_PREFIX, run_at), merge_key("url").alias("merge_key")
     with discarding_intermediates(folder.spark):
         files = take_stock(folder).files
-        damaged = folder.texts_of(result_files.unreadable(files))
-        found = records_of(result_files.parse_leading(damaged)).dropna(subset="url")
+        damaged = folder.parse_damaged(result_files.unreadable(files))
+        found = records_of(damaged).dropna(subset="url")
         record = F.struct(*RECORD_COLUMNS, F.col("file_name").alias("salvaged_from"), "record_no")
         first = F.min_by(record, F.struct("written_at", "file_name", "record_no")).alias("record")
         known = records_of(files).select(key).distinct()

@@ -4,14 +4,15 @@ A file is split at closing braces, as text is at line ends, and the fragments ar
 chunks of a few megabytes. A task cannot know whether its chunk starts inside a string, so it sums
 the chunk up for both cases. Running totals over these small summaries settle which case holds, and
 where in each chunk a record ends. The stretches between those ends are framed as arrays of their
-own and parsed like any small file. The file is valid exactly if all these pieces are.
+own and parsed like any small file. The file is valid exactly if all these pieces are. A damaged one
+can be salvaged by the same cuts.
 
 Only a single record must fit in a task.
 """
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from scentboard.sources.result_files import records_in
+from scentboard.functions.arrays import using
+from scentboard.functions.text import valid_start
+from scentboard.sources.result_files import leading_records_in, records_in
 from scentboard.sources.scratch import discard, materialize
 
 # Task code travels with its tasks, so executors need no copy of this package.
@@ -30,7 +33,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEPARATOR = "}"
 CHUNK_BYTES = 4 << 20
 
-_READING = {"is_sound": pa.bool_(), "rise": pa.int64(), "lowest": pa.int64(), "cut": pa.int32()}
+_READING = {
+    "is_sound": pa.bool_(),
+    "rise": pa.int64(),
+    "lowest": pa.int64(),
+    "inner_lowest": pa.int64(),
+    "cut": pa.int32(),
+}
 _CHUNKS = pa.schema(
     {
         "file_name": pa.string(),
@@ -54,6 +63,29 @@ def parse_in_pieces(fragments: DataFrame, fields: str) -> DataFrame:
     ``fragments`` is a scan of text files with ``SEPARATOR`` as their line end, and a ``file_name``
     beside each ``value``. A file that is not one whole array of objects gives no row.
     """
+    parsed = _parsed_pieces(fragments, _cuts, _whole_records(fields))
+    return _numbered(parsed, F.every("is_whole").over(Window.partitionBy("file_name")))
+
+
+def salvage_in_pieces(fragments: DataFrame, fields: str) -> DataFrame:
+    """As ``parse_in_pieces``, for damaged files: the records that precede each one's first flaw.
+
+    Up to that flaw the cuts are true ends of records, so it lies in the first piece that fails.
+    That piece gives its leading records, and the later ones are ignored, however sound they look.
+    """
+    start = F.concat(_opening(), valid_start(F.col("data")))
+    leading = _own(leading_records_in(start, fields))
+    parsed = _parsed_pieces(fragments, _leading_cuts, _whole_records(fields), otherwise=leading)
+    return _numbered(parsed, _before((~F.col("is_whole")).cast("int"), "piece_no") == 0)
+
+
+def _parsed_pieces(
+    fragments: DataFrame,
+    cuts_of: Callable[[DataFrame], DataFrame],
+    records: Column,
+    otherwise: Column | None = None,
+) -> DataFrame:
+    """Each piece's ``records``. Where they are null it is not whole, and has ``otherwise``."""
     numbered = fragments.select(
         "file_name",
         "_metadata.file_size",
@@ -62,27 +94,47 @@ def parse_in_pieces(fragments: DataFrame, fields: str) -> DataFrame:
         F.concat(F.col("value").cast("binary"), F.lit(SEPARATOR.encode())).alias("data"),
     )
     chunks = materialize(numbered.mapInArrow(_chunks, from_arrow_schema(_CHUNKS)), "chunks")
-    pieces = _pieces(chunks.join(_cuts(chunks), ["file_name", "place"]))
+    piece_no = _before(F.col("cut").isNotNull().cast("int"), "place").alias("piece_no")
+    planned = cuts_of(_settled(chunks))["file_name", "place", "cut", "is_last", "is_padded"]
+    cuts = materialize(planned.select("*", piece_no), "cuts")
 
-    # A later piece starts with the comma after a record, so an empty record stands in for that.
-    is_later, text = F.col("piece_no") > 0, F.try_validate_utf8(F.col("data").cast("string"))
-    opening, closing = F.when(is_later, "[{}").otherwise(""), F.when(~F.col("is_last"), "]")
-    framed = F.concat(opening, text, F.nvl(closing, F.lit(""))).alias("text")
-    records = F.filter(records_in(F.col("text"), fields), lambda _, at: ~is_later | (at > 0))
-    texts = pieces.select("file_name", "piece_no", framed)
-    parsed = materialize(texts.withColumn("records", records).drop("text"), "pieces")
-    discard(chunks)
+    pieces = _pieces(chunks.join(cuts, ["file_name", "place"])).withColumn("records", records)
+    pieces = pieces.withColumn("is_whole", F.col("records").isNotNull())
+    if otherwise is not None:
+        pieces = pieces.withColumn("records", F.coalesce("records", otherwise))
+    parsed = materialize(pieces.drop("data", "is_last"), "pieces")
+    discard(chunks, cuts)
+    return parsed
 
-    of_file = Window.partitionBy("file_name")
-    counts = parsed.select("file_name", "piece_no", F.array_size("records").alias("count"))
+
+def _opening() -> Column:
+    """A later piece starts with the comma after a record, so an empty record stands in for that."""
+    return F.when(F.col("piece_no") > 0, "[{}").otherwise("")
+
+
+def _own(records: Column) -> Column:
+    """A piece's records without the one in its ``_opening``."""
+    return F.filter(records, lambda _, at: (F.col("piece_no") == 0) | (at > 0))
+
+
+def _whole_records(fields: str) -> Column:
+    text = F.try_validate_utf8(F.col("data").cast("string"))
+    closing = F.when(F.col("is_last"), "").otherwise("]")
+    framed = F.concat(_opening(), text, closing)
+    return _own(using(framed, lambda array: records_in(array, fields)))
+
+
+def _numbered(parsed: DataFrame, is_trusted: Column) -> DataFrame:
+    """The trusted pieces with their ``records_before``. Only their counts are shuffled by file."""
+    counts = parsed.withColumn("count", F.array_size("records")).drop("records")
     offsets = counts.select(
         "file_name",
         "piece_no",
         _before("count", "piece_no").cast("int").alias("records_before"),
-        F.every(F.col("count").isNotNull()).over(of_file).alias("is_whole"),
+        is_trusted.alias("is_trusted"),
     )
-    readable = materialize(offsets.where("is_whole").drop("is_whole"), "offsets")
-    return readable.join(parsed, ["file_name", "piece_no"]).drop("piece_no")
+    trusted = materialize(offsets.where("is_trusted").drop("is_trusted"), "offsets")
+    return trusted.join(parsed, ["file_name", "piece_no"]).drop("piece_no", "is_whole")
 
 
 def _before(amount: Column | str, order: str) -> Column:
@@ -91,37 +143,62 @@ def _before(amount: Column | str, order: str) -> Column:
     return F.nvl(F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def _cuts(chunks: DataFrame) -> DataFrame:
-    """Each chunk's ``cut`` after its last whole record, if any, and the piece that it starts in.
+def _settled(chunks: DataFrame) -> DataFrame:
+    """Each chunk's summary in the reading that holds, and the ``level`` at which it starts.
 
-    Files that are plainly damaged are left out here, since they might not have any cuts.
+    The scan hides a byte order mark, and does not tell whether a file ends in a separator. The size
+    gives both away: ``surplus`` is negative with the mark, and one if a separator was added.
     """
     of_file = Window.partitionBy("file_name")
     reading = F.get("readings", (_before("quotes", "place") % 2).cast("int"))
     read = chunks.drop("data").withColumn("reading", reading).select("*", "reading.*")
-    cut = F.when(_before("rise", "place") + F.col("lowest") == 1, F.col("cut"))
-    # The last fragment got a separator that the file does not have, and is one level too low. The
-    # scan hides a separator at the very end and a byte order mark; the size gives both away.
+    surplus = F.sum("size").over(of_file) - F.col("file_size")
+    is_padded = (F.col("place") == F.max("place").over(of_file)) & (surplus == 1)
+    level = _before("rise", "place")
+    return read.withColumns({"level": level, "surplus": surplus, "is_padded": is_padded})
+
+
+def _cuts(chunks: DataFrame) -> DataFrame:
+    """Each settled chunk's ``cut`` after its last whole record, if any.
+
+    Files that are plainly damaged are left out here, since they might not have any cuts.
+    """
+    of_file = Window.partitionBy("file_name")
+    # The added separator leaves a sound file one level too low.
     is_plausible = (
         F.min_by("opens_array", "place").over(of_file)
         & F.every("is_sound").over(of_file)
         & (F.sum("rise").over(of_file) == -1)
-        & (F.sum("size").over(of_file) == F.col("file_size") + 1)
+        & (F.col("surplus") == 1)
     )
-    planned = read.withColumn("cut", cut).select(
-        "file_name",
-        "place",
-        "cut",
-        _before(F.col("cut").isNotNull().cast("int"), "place").alias("piece_no"),
-        (F.col("place") == F.max("place").over(of_file)).alias("is_last"),
-        is_plausible.alias("is_plausible"),
-    )
-    return materialize(planned.where("is_plausible"), "cuts")
+    cut = F.when(F.col("level") + F.col("lowest") == 1, F.col("cut"))
+    planned = {"cut": cut, "is_last": F.col("is_padded"), "is_plausible": is_plausible}
+    return chunks.withColumns(planned).where("is_plausible")
+
+
+def _leading_cuts(chunks: DataFrame) -> DataFrame:
+    """As ``_cuts``, up to the last chunk in which a record may end before the file's first flaw.
+
+    What follows a flaw often has no cuts, so leaving it out keeps it from forming one huge piece.
+    """
+    real_lowest = F.when(F.col("is_padded"), F.col("inner_lowest")).otherwise(F.col("lowest"))
+    lowest = F.col("level") + real_lowest
+    is_flawed = ~F.col("is_sound") | (lowest < 1)
+    flagged = chunks.withColumn("earlier_flaws", _before(is_flawed.cast("int"), "place"))
+    may_end_a_record = (lowest <= 1) & (F.col("earlier_flaws") == 0) & (F.col("surplus") >= 0)
+
+    of_file = Window.partitionBy("file_name")
+    last = F.max(F.when(may_end_a_record, F.col("place"))).over(of_file)
+    last = F.when(F.min_by("opens_array", "place").over(of_file), last)
+    leading = flagged.withColumn("last", last).where(F.col("place") <= F.col("last"))
+    is_last = F.col("place") == F.col("last")
+    cut = F.when((lowest == 1) & ~is_last, F.col("cut"))
+    return leading.withColumns({"cut": cut, "is_last": is_last})
 
 
 def _pieces(chunks: DataFrame) -> DataFrame:
     """The ``data`` from each cut to the next."""
-    end = F.length("data") - F.col("is_last").cast("int")
+    end = F.length("data") - F.col("is_padded").cast("int")
     cut, piece_no = F.nvl("cut", end), F.col("piece_no")
 
     def part(number: Column, data: Column, is_last: Column) -> Column:
@@ -156,6 +233,7 @@ def _summary(data: bytes) -> dict:
     """What a chunk does to the level of nesting, if it starts outside a string and if inside one.
 
     ``lowest`` is the lowest level after a closing brace, and ``cut`` the end of the last such one.
+    ``inner_lowest`` leaves out the brace that ends the chunk, which the file may not have.
     """
     codes = np.frombuffer(data.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
     is_quote = codes == ord('"')
@@ -175,6 +253,7 @@ def _summary(data: bytes) -> dict:
             "is_sound": not (is_foreign & is_outside).any(),
             "rise": int(steps.sum(dtype=np.int64)),
             "lowest": int(lowest),
+            "inner_lowest": int(levels[places[closes] < len(data) - 1].min(initial=len(data) + 2)),
             "cut": int(places[closes][levels == lowest].max(initial=0)) + 1,
         }
 

@@ -5,7 +5,7 @@ files that hold one JSON array, as a one-machine collector writes them, are read
 one by one task, and a large one in pieces (see ``array_files``).
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scentboard import schemas
 from scentboard.functions.strict_json import NO_SIZE_LIMITS
-from scentboard.functions.text import first_match, is_one_of
+from scentboard.functions.text import first_match, is_one_of, valid_start
 from scentboard.sources import array_files, filesystem
 from scentboard.sources.inputs import FILES_PER_BATCH, no_rows
 from scentboard.sources.result_files import (
@@ -24,6 +24,7 @@ from scentboard.sources.result_files import (
     URL_FIELD,
     from_file_keys,
     parse_any,
+    parse_leading,
     parse_records,
     to_file_keys,
 )
@@ -53,6 +54,10 @@ def run_name(prefix: str, run_at: datetime) -> str:
     return f"{prefix}{as_utc(run_at):%Y%m%d_%H%M%S}"
 
 
+def _if_utf8(content: Column) -> Column:
+    return F.try_validate_utf8(content.cast("string"))
+
+
 class Source(NamedTuple):
     """A finished run, which never changes, or an array file with its size and time of change."""
 
@@ -162,15 +167,24 @@ class DataFolder:
         files = self._texts(self._array_files(_ARRAY_FILES), _ARRAY_FILES)
         return files if self.imported_files is None else files.unionByName(self.imported_files)
 
-    def texts_of(self, wanted: DataFrame) -> DataFrame:
-        """Those ``result_files`` whose ``file_name`` is in ``wanted``; no other is opened."""
+    def parse_damaged(self, wanted: DataFrame, keys_only: bool = False) -> DataFrame:
+        """The records before the first flaw of each of the ``result_files`` in ``wanted``.
+
+        No other file is opened. Bytes that are not UTF-8 are a flaw like any other.
+        """
+        fields = URL_FIELD if keys_only else schemas.RECORD
         own, names = self._array_files(_ARRAY_FILES), wanted.select("file_name")
         rows = names.where(is_one_of("file_name", [file.name for file in own])).collect()
         named = {row["file_name"] for row in rows}
-        texts = self._texts([file for file in own if file.name in named], _ARRAY_FILES)
-        if self.imported_files is None:
-            return texts
-        return texts.unionByName(self.imported_files.join(names, "file_name", "left_semi"))
+        small, large = self._by_size([file for file in own if file.name in named])
+        texts = self._texts(small, _ARRAY_FILES, decode=valid_start)
+        if self.imported_files is not None:
+            texts = texts.unionByName(self.imported_files.join(names, "file_name", "left_semi"))
+        parsed = parse_leading(texts, fields)
+        if not large:
+            return parsed
+        pieces = array_files.salvage_in_pieces(self._fragments(_ARRAY_FILES, large), fields)
+        return parsed.unionByName(_dated(pieces))
 
     def parsed_data_set(self, name: str) -> DataFrame | None:
         """The finished data set or JSON array file of this name, parsed; None if there is none."""
@@ -229,23 +243,32 @@ class DataFolder:
     def _named(self, names: list[str]) -> DataFrame:
         return self.spark.createDataFrame(pa.table({"file_name": names}))
 
-    def _texts(self, files: Sequence[Source], pattern: str) -> DataFrame:
+    def _by_size(self, files: Sequence[Source]) -> tuple[list[Source], list[str]]:
+        """The files that one task reads, and the names of those that are read in pieces."""
+        small = [file for file in files if file.size <= self.whole_file_bytes]
+        return small, [file.name for file in files if file.size > self.whole_file_bytes]
+
+    def _fragments(self, pattern: str, names: list[str]) -> DataFrame:
+        reader = self.spark.read.format("text").option("lineSep", array_files.SEPARATOR)
+        return self._scan(reader, pattern, names)
+
+    def _texts(
+        self, files: Sequence[Source], pattern: str, decode: Callable[[Column], Column] = _if_utf8
+    ) -> DataFrame:
         texts = no_rows(self.spark, "file_name string, file_text string")
         if names := [file.name for file in files if file.size]:
             contents = self._scan(self.spark.read.format("binaryFile"), pattern, names)
-            text = F.try_validate_utf8(F.col("content").cast("string"))
-            texts = texts.union(contents.select("file_name", text))
+            texts = texts.union(contents.select("file_name", decode(F.col("content"))))
         if names := [file.name for file in files if not file.size]:
             texts = texts.union(self._named(names).withColumn("file_text", F.lit("")))
         return _dated(texts)
 
     def _parsed_files(self, files: Sequence[Source], pattern: str, fields: str) -> DataFrame:
-        small = [file for file in files if file.size <= self.whole_file_bytes]
+        small, large = self._by_size(files)
         parsed = parse_any(self._texts(small, pattern), fields)
-        if not (large := [file.name for file in files if file.size > self.whole_file_bytes]):
+        if not large:
             return parsed
-        reader = self.spark.read.format("text").option("lineSep", array_files.SEPARATOR)
-        pieces = array_files.parse_in_pieces(self._scan(reader, pattern, large), fields)
+        pieces = array_files.parse_in_pieces(self._fragments(pattern, large), fields)
         unreadable = self._named(large).subtract(pieces.select("file_name"))
         return parsed.unionByName(_dated(pieces.unionByName(unreadable, allowMissingColumns=True)))
 

@@ -87,11 +87,16 @@ def parse_leading(files: DataFrame, fields: str = schemas.RECORD) -> DataFrame:
     return files.select("file_name", "written_at", first, _leading(fields).alias("records"))
 
 
-def _leading(fields: str) -> Column:
-    records = leading_objects(F.col("file_text"), schemas.with_file_keys(fields), text_field="url")
+def leading_records_in(text: Column, fields: str) -> Column:
+    """As ``records_in``, for the records that precede a text's first flaw."""
+    records = leading_objects(text, schemas.with_file_keys(fields), text_field="url")
     return records.cast(f"array<struct<{fields}>>")
 
 
+def _leading(fields: str) -> Column:
+    return leading_records_in(F.col("file_text"), fields)
+
+
 def damage_report(files: DataFrame) -> DataFrame:
     """Each unreadable result file's ``damage``, and its ``whole_records`` before the first flaw.
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from scentboard.jobs.data_sets import open_data_set
 from scentboard.jobs.loading import load_searches
+from scentboard.jobs.salvage import salvage_records
 from scentboard.plans.catalog import sql_of
 from scentboard.sources import array_files, result_files
 from scentboard.sources.data_folder import DataFolder
 from tests.support.comparison import assert_equals_sql, assert_rows
+from tests.support.rows import at
 
 # Strings that look like the ends of records, or of themselves.
 AWKWARD = ['"},{"url":"', "}]", "\\", '\\"}', "}}}", "å}🐕", "[{", '"']
@@ -33,6 +35,11 @@ def urls_if_readable(content):
     return None
 
 
+def urls_before_the_flaw(content):
+    ends = (end for end in range(len(content), 0, -1) if content[end - 1 : end] == b"}")
+    return next(filter(None, (urls_if_readable(content[:end] + b"]") for end in ends)), [])
+
+
 def damaged_files():
     draw = random.Random(9)
     for indent in (None, 2):
@@ -81,3 +88,40 @@ def test_no_task_holds_more_than_a_few_chunks_of_a_large_file(spark, tmp_path):
     assert longest * len(record) < 2 * array_files.CHUNK_BYTES + 2 * len(record)
     data_set = open_data_set(folder, "large.json")
     assert (data_set.status, data_set.record_count) == ("loaded", 25_000)
+
+
+@pytest.mark.parametrize("whole_file_bytes, per_chunk", [(0, 1), (0, 7), (1 << 20, 7)])
+def test_salvage_gives_the_records_before_the_first_flaw(
+    spark, tmp_path, configure, whole_file_bytes, per_chunk
+):
+    lettered = '[{"url":"\ufffd"},{"url":"å🐕"},{}]'.encode()
+    contents = [*damaged_files(), *(lettered[:end] for end in range(len(lettered)))]
+    contents += [lettered.replace(b"},", slip, 1) for slip in (b"},{", b"}},", b"}],[", b"},[")]
+    expected = []
+    for number, content in enumerate(contents):
+        (tmp_path / (name := f"competition_results_{number}.json")).write_bytes(content)
+        expected += [(name, *url) for url in enumerate(urls_before_the_flaw(content), 1)]
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(per_chunk)})
+    folder = DataFolder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    parsed = folder.parse_damaged(folder.result_files(), keys_only=True)
+    assert len(expected) > 500
+    assert_rows(result_files.records_of(parsed).select("file_name", "record_no", "url"), expected)
+
+
+def test_no_task_holds_what_follows_the_flaw_of_a_large_file(spark, tmp_path, monkeypatch):
+    def bounded(chunks):
+        pieces = join_pieces(chunks)
+        assert pieces.where(F.length("data") > 3 * array_files.CHUNK_BYTES).isEmpty()
+        return pieces
+
+    join_pieces = array_files._pieces
+    monkeypatch.setattr(array_files, "_pieces", bounded)
+    monkeypatch.setattr(array_files, "CHUNK_BYTES", 5000)
+    slips = ["{", "[", '"', "}", "x", '{"a":[{"b":']
+    for number, slip in enumerate(slips):
+        records = [json.dumps({"url": f"?arr={number}-{no}"}) for no in range(5000)]
+        records[1000] = slip + records[1000]
+        (tmp_path / f"competition_results_{number}.json").write_text(f"[{','.join(records)}]")
+    saved = salvage_records(DataFolder(spark, str(tmp_path), whole_file_bytes=0), at(5))
+    expected = [(f"?arr={file}-{no}", no + 1) for file in range(len(slips)) for no in range(1000)]
+    assert_rows(saved.select("url", "record_no"), expected)

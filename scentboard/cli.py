@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scentboard.jobs import archive, collection, dashboard, exploration, loading, publishing
 from scentboard.jobs.history import archive_as_of, rebuild_history
+from scentboard.jobs.inventory import inventory
 from scentboard.jobs.nightly import update
 from scentboard.jobs.salvage import salvage_records
 from scentboard.operators.listings import Site
@@ -132,6 +133,11 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
     _deliver("Standings", done.standings.orderBy(done.standings.rank_no.asc_nulls_last()), args)
 
 
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Tell what each file and run of the data folder adds, and what salvage would win."""
+    _deliver("Sources", inventory(DataFolder(spark, args.data)).orderBy("source"), args)
+
+
 def salvage(spark: SparkSession, args: Namespace) -> None:
     """Save the competitions that only damaged result files hold as a new run."""
     saved = salvage_records(DataFolder(spark, args.data), _run_at(args))
@@ -280,6 +286,7 @@ COMMANDS = {
     resume: "--tables --data --run-at --stored-tables",
     nightly: "--tables --data --archive --run-at --base-url --years --list-types --since "
     "--salvage --stored-tables --output",
+    audit: "--data --output",
     salvage: "--data --run-at",
     index: "--data",
     pace: "--tables --delays --silence --output",

@@ -9,6 +9,7 @@ from scentboard.functions.arrays import size_of, sum_of
 from scentboard.functions.records import entry_count, entry_sum
 from scentboard.jobs import archive, exploration, history, loading, nightly, publishing, salvage
 from scentboard.jobs.collection import Crawl
+from scentboard.jobs.inventory import inventory
 from scentboard.operators import numbering, quality
 from scentboard.operators.flatten import flatten
 from scentboard.plans.work_folder import new_data_folder
@@ -54,6 +55,11 @@ def salvage_result_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def data_folder_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each result file adds to the archive, what only it holds, and what salvage would win."""
+    return inventory(new_data_folder(spark, tables_dir))
+
+
 def collected_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The competition urls that earlier runs have collected, with their competition ids."""
     parsed = result_files.parse_urls(_result_files(spark, tables_dir))

@@ -6,6 +6,7 @@ Shannon entropy ever reaches the class's threshold. An allow list spares what lo
 harmless. All of it is one column expression, so a scan has no shuffle and also runs on streams.
 """
 
+import codecs
 import math
 import re
 import string
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentboard.functions.arrays import constant_array, running_sums, using
+from scentboard.functions.arrays import constant_array, last_of, running_sums, using
 
 # Sums of c * log2(c) are whole multiples of this fraction of a bit, so sliding adds no drift.
 _UNITS_PER_BIT = 1 << 40
@@ -130,6 +131,43 @@ def with_secrets(
     return docs.withColumn("secrets", spans["span"])
 
 
+def redact_secrets(
+    docs: DataFrame, scan: SecretScan = SecretScan(), *, text_column: str = "text"
+) -> DataFrame:
+    """As ``with_secrets``, and each secret in the text gives way to its kind, as in ``<hex>``.
+
+    Spans that overlap go together, under the kind of the first. All else stays as it is, null and
+    empty texts too. The positions in ``secrets`` are those of the text before redaction.
+    """
+    text, secrets = F.col(text_column), F.col("secrets")
+    redacted = F.when(F.size(secrets) > 0, _masked(text, secrets)).otherwise(text)
+    return with_secrets(docs, scan, text_column=text_column).withColumn(text_column, redacted)
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """With starts and ends each in order, a gap lies wherever an end precedes the next start."""
+
+    def rebuilt(known: Column) -> Column:
+        codes, ends = known["codes"], known["ends"]
+
+        def between(start: Column, end: Column) -> Column:
+            piece = F.substring(codes, 4 * start + 1, 4 * (end - start))
+            # The decoder drops a leading byte order mark, so it is given one that the text lacks.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+        def gap_and_mask(span: Column, number: Column) -> Column:
+            end, mask = F.get(ends, number), F.format_string("<%s>", span["kind"])
+            return F.when(end <= span["start"], F.concat(between(end, span["start"]), mask))
+
+        rest = between(last_of(ends), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, gap_and_mask), ""), rest)
+
+    # In UTF-32 a piece is found by its position, where UTF-8 would be read again from the start.
+    codes = F.encode(text, "UTF-32").alias("codes")
+    ends = F.array_prepend(F.sort_array(spans["end"]), 0).alias("ends")
+    return using(F.struct(codes, ends), rebuilt)
+
+
 def peak_entropy(run: Column, character_class: CharacterClass) -> Column:
     """The highest entropy of any window of a run that fills one, in bits per character.
 

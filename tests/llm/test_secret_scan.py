@@ -13,7 +13,13 @@ import pytest
 import regex
 
 from scentboard.llm import queries
-from scentboard.llm.secret_scan import CharacterClass, SecretScan, peak_entropy, with_secrets
+from scentboard.llm.secret_scan import (
+    CharacterClass,
+    SecretScan,
+    peak_entropy,
+    redact_secrets,
+    with_secrets,
+)
 from tests.llm.corpus import CLASHING, prose, table, with_clashing_columns
 from tests.support.comparison import assert_rows, evaluate, final_plan
 
@@ -142,3 +148,27 @@ def test_the_report_lists_the_spans_without_a_shuffle_or_python(spark, tmp_path)
     result = queries.document_secrets(spark, str(tmp_path))
     assert_rows(result, [report(*doc) for doc in docs])
     assert not regex.search("Exchange|Python|Arrow", final_plan(result))
+
+
+def masked(text):
+    pieces, reached = [], 0
+    for kind, start, end in brute_force(text):
+        if start >= reached:
+            pieces += [text[reached:start], f"<{kind}>"]
+        reached = max(reached, end)
+    return text and "".join([*pieces, text[reached:]])
+
+
+def test_redaction_masks_every_span_and_keeps_all_else(spark):
+    marked = f"\ufeff{KEY}\ufeff\ufffe\x00🐕 token={KEY}\ufeff"
+    texts = [*tricky_texts(), marked, "é🐕 secret: hunter22 and so on. " * 20_000]
+    redacted = redact_secrets(with_clashing_columns(table(spark, enumerate(texts)), "secrets"))
+    expected = [(number, masked(text), *CLASHING) for number, text in enumerate(texts)]
+    assert_rows(redacted.drop("secrets"), expected)
+    assert masked(marked) == "\ufeff<entropy_base64>\ufeff\ufffe\x00🐕 token=<assign>\ufeff"
+
+
+def test_redaction_needs_no_shuffle_and_no_python(spark):
+    plan = final_plan(redact_secrets(spark.range(3).selectExpr("sha(string(id)) AS text")))
+    assert "Exchange" not in plan and "Python" not in plan
+    assert redact_secrets(table(spark, [])).isEmpty()

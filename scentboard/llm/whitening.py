@@ -5,23 +5,27 @@ and then entry by entry. Only that sum reaches the driver, where ``spectrum`` fi
 eigenpairs. Every vector takes part in the fit, and none is ever shuffled.
 """
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
 from scentboard.llm.batches import bounds_of, in_slices, slices_of
 from scentboard.llm.spectrum import leading_eigenpairs
+from scentboard.sources import filesystem
 
 # The driver holds a few square matrices of this order, of 128 MB each.
 MAX_DIMS = 4096
 
+_FIT_FILE = "whitening.json"
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -47,6 +51,21 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the fit in a new folder, so that later jobs whiten their vectors alike."""
+        text = json.dumps(asdict(self), default=np.ndarray.tolist)
+        with filesystem.publishing(spark, path) as folder:
+            filesystem.write_text(spark, f"{folder}/{_FIT_FILE}", text)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The fit that was saved at ``path``, to the last bit."""
+        text = filesystem.read_text(spark, f"{filesystem.readable(spark, path)}/{_FIT_FILE}")
+        saved = json.loads(text)
+        sums, variances = tuple(saved["sums"]), np.array(saved["variances"])
+        components = np.reshape(saved["components"], (len(variances), len(sums)))
+        return cls(saved["count"], sums, components, variances, saved["total_variance"])
+
 
 def fit_whitening(
     vectors: DataFrame, components: int, *, vector_column: str = "embedding"

@@ -7,7 +7,7 @@ import pytest
 
 from scentboard.llm import queries
 from scentboard.llm.spectrum import count_above, leading_eigenpairs
-from scentboard.llm.whitening import fit_whitening, identity_error, whiten
+from scentboard.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from tests.llm.corpus import CLASHING, table, with_clashing_columns
 from tests.support.comparison import assert_rows
 
@@ -110,3 +110,18 @@ def test_the_report_is_exact_in_fixed_point(spark, tmp_path):
 def test_the_report_on_an_empty_table_is_empty(spark, tmp_path):
     table(spark, [], VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_a_saved_fit_whitens_new_vectors_to_the_same_bits(spark, tmp_path, count):
+    points = np.random.default_rng(5).normal(size=(count + 5, 12)).tolist()
+    fit = fit_whitening(table(spark, enumerate(points[:count]), VECTORS), 4)
+    fit.save(spark, path := str(tmp_path / "fit"))
+    loaded = Whitening.load(spark, path)
+    np.testing.assert_equal(vars(loaded), vars(fit))
+
+    new = table(spark, enumerate([*points[count:], *UNUSABLE]), VECTORS)
+    before, after = (whiten(new, each)["vec_id", "whitened"].collect() for each in (fit, loaded))
+    assert after == before
+    with pytest.raises(FileExistsError):
+        fit.save(spark, path)

@@ -127,10 +127,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, bounds = runs(joined_bytes(batch["text"])[1][1:] // _SLICE_BYTES)
         for start, end in zip(bounds[:-1], bounds[1:]):
-            held.append(_weighted_counts(batch[start:end]))
-            if sum(map(len, held)) > _HELD_ROWS:
-                yield from _per_term(pa.concat_tables(held))
-                held = []
+            for counts in _weighted_counts(batch[start:end]):
+                held.append(counts)
+                if sum(map(len, held)) > _HELD_ROWS:
+                    yield from _per_term(pa.concat_tables(held))
+                    held = []
     if held:
         yield from _per_term(pa.concat_tables(held))
 
@@ -147,7 +148,8 @@ def _added(counts: pa.Table, *keys: str) -> pa.Table:
     return sums.rename_columns({f"{name}_sum": name for name in measures})
 
 
-def _weighted_counts(texts: pa.RecordBatch) -> pa.Table:
+def _weighted_counts(texts: pa.RecordBatch) -> Iterator[pa.Table]:
+    """Split the texts into terms once, and add up their counts per source, in bounded tables."""
     data, bounds = joined_bytes(texts["text"])
     spaced = cut_bytes(data.tobytes().translate(_TERM_BYTES), bounds).view(pa.string())
     words = pc.ascii_split_whitespace(spaced)
@@ -161,16 +163,21 @@ def _weighted_counts(texts: pa.RecordBatch) -> pa.Table:
     langs, sources = texts["lang"].take(text_of), holders.field("source")
     names = np.column_stack([column.dictionary_encode().indices for column in (langs, sources)])
     _, examples, group_of = np.unique(names, axis=0, return_index=True, return_inverse=True)
-    sizes = np.diff(first_cell)[text_of]
-    taken, weights = ranges(first_cell[text_of], sizes), np.repeat(holders.field("copies"), sizes)
-    keys = np.repeat(examples[group_of.ravel()], sizes) * len(terms) + cells[taken] % len(terms)
-    weighted = pa.table({"key": keys, "occurrences": weights * counts[taken], "documents": weights})
-
-    sums = _added(weighted, "key")
-    holder, term = np.divmod(sums["key"].to_numpy(), len(terms))
-    named = {"lang": langs.take(holder), "source": sources.take(holder), "term": terms.take(term)}
-    table = pa.table(named | {name: sums[name] for name in ("occurrences", "documents")})
-    return table.filter(pc.not_equal(table["term"], b""))
+    example_of, copies = examples[group_of.ravel()], holders.field("copies").to_numpy()
+    firsts, sizes = first_cell[text_of], np.diff(first_cell)[text_of]
+
+    # A long text in many sources has a great many cells to hand out, so holders come in lots.
+    _, bounds = runs(np.cumsum(sizes) // _HELD_ROWS)
+    for lot in map(slice, bounds[:-1], bounds[1:]):
+        taken, weights = ranges(firsts[lot], sizes[lot]), np.repeat(copies[lot], sizes[lot])
+        keys = np.repeat(example_of[lot], sizes[lot]) * len(terms) + cells[taken] % len(terms)
+        weighted = {"occurrences": weights * counts[taken], "documents": weights}
+        sums = _added(pa.table(weighted | {"key": keys}), "key")
+        holder, term = np.divmod(sums["key"].to_numpy(), len(terms))
+        group = {"lang": langs.take(holder), "source": sources.take(holder)}
+        measures = {name: sums[name] for name in weighted}
+        table = pa.table(group | {"term": terms.take(term)} | measures)
+        yield table.filter(pc.not_equal(table["term"], b""))
 
 
 def _kept(counts: DataFrame, audit: Audit) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scentboard.llm import source_divergence as divergence
 from scentboard.llm.source_divergence import Audit, collapse_copies, source_divergence
-from tests.llm.corpus import table, with_clashing_columns
+from tests.llm.corpus import prose, table, with_clashing_columns
 from tests.support.comparison import assert_rows, final_plan
 
 SCHEMA = "text string, lang string, source string"
@@ -105,3 +105,15 @@ def test_probabilities_are_exact_for_counts_beyond_a_double(spark):
 def test_an_empty_table_gives_no_rows_and_leaves_only_its_result(spark, scratch_tables):
     assert source_divergence(table(spark, [], SCHEMA)).isEmpty()
     assert len(scratch_tables()) == 1
+
+
+def test_a_text_that_many_sources_hold_is_handed_out_in_lots(spark, monkeypatch):
+    def bounded(starts, lengths):
+        assert lengths.sum() < 1000
+        return ranges(starts, lengths)
+
+    ranges = divergence.ranges
+    monkeypatch.setattr(divergence, "ranges", bounded)
+    monkeypatch.setattr(divergence, "_HELD_ROWS", 500)
+    rows = [(prose("licence", 400), "en", f"site {n % 40}") for n in range(100)] + odd_corpus()
+    assert_rows(source_divergence(table(spark, rows, SCHEMA)), brute_force(rows, Audit()))

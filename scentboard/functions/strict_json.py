@@ -81,11 +81,41 @@ def string_member(text: Column, key: str) -> Column:
     def member(source: Column) -> Column:
         return _parsed(source, f"`{key}` string")[key]
 
-    strings = rf'"(?:({_CHARACTER}{{0,{_LONGEST_KEY}}}+){_ENDS_A_KEY}|{_ANY_CONTENT})("?)'
-    members = F.transform(F.array(F.regexp_replace(text, strings, '"$1$2'), text), member)
+    members = F.transform(F.array(_outline(text), text), member)
     return using(members, lambda found: F.when(found[0] == "", found[1]))
 
 
+def item_outlines(text: Column) -> Column:
+    """The *outline* of each item of a valid array: its JSON text with all string values emptied.
+
+    The outline of a string itself is ``''``, and that of a null is null.
+    """
+    return _parsed(_outline(text), "items array<string>", '{"items":', "}")["items"]
+
+
+def items_of(outline: Column) -> Column:
+    """The outlines in the outline of a list."""
+    return F.from_json(outline, "array<string>", _STANDARD_JSON)
+
+
+def members_of(outline: Column) -> Column:
+    """Each ``key`` in the outline of an object, with the outline of its ``value``."""
+    return F.map_entries(F.from_json(outline, "map<string, string>", _STANDARD_JSON))
+
+
+def kind_of(outline: Column) -> Column:
+    """The JSON type of an outline's value; a whole ``number`` of 64 bits is an ``integer``."""
+    return (
+        F.when(outline.isNull(), "null")
+        .when(outline == "", "string")
+        .when(outline.startswith("{"), "object")
+        .when(outline.startswith("["), "list")
+        .when(outline.isin("true", "false"), "boolean")
+        .when(outline.try_cast("bigint").isNotNull(), "integer")
+        .otherwise("number")
+    )
+
+
 def leading_objects(text: Column, fields: str, text_field: str) -> Column:
     """The objects that a damaged array holds before its first flaw, as ``array_of_objects``.
 
@@ -135,6 +165,12 @@ def _parsed(text: Column, fields: str, before: str = "", after: str = "") -> Col
     return F.aggregate(F.lit([False, True]), F.lit(None).cast(schema), attempt)
 
 
+def _outline(text: Column) -> Column:
+    """A valid text with all strings emptied but the keys that are not too long."""
+    strings = rf'"(?:({_CHARACTER}{{0,{_LONGEST_KEY}}}+){_ENDS_A_KEY}|{_ANY_CONTENT})("?)'
+    return F.regexp_replace(text, strings, '"$1$2')
+
+
 def _without_long_keys(text: Column) -> Column:
     """Any text with its well-formed long keys emptied, which leaves it as valid as it was."""
     strings = rf'"(?:{_CHARACTER}{{{_LONGEST_KEY + 1},}}+{_ENDS_A_KEY}|({_ANY_CONTENT}))("?)'

@@ -9,6 +9,7 @@ from scentboard.functions.arrays import size_of, sum_of
 from scentboard.functions.records import entry_count, entry_sum
 from scentboard.jobs import archive, exploration, history, loading, nightly, publishing, salvage
 from scentboard.jobs.collection import Crawl
+from scentboard.jobs.formats import audit_formats
 from scentboard.jobs.inventory import inventory
 from scentboard.operators import numbering, quality
 from scentboard.operators.flatten import flatten
@@ -42,6 +43,11 @@ def result_file_damage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result_files.damage_report(_result_files(spark, tables_dir))
 
 
+def result_file_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key and type of value in the readable result files, and whether loading keeps it."""
+    return audit_formats(new_data_folder(spark, tables_dir))
+
+
 def salvage_result_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the competitions that only damaged result files hold, and sum up each as read back."""
     saved = salvage.salvage_records(new_data_folder(spark, tables_dir), datetime.now(timezone.utc))

@@ -13,6 +13,7 @@ Only a single record must fit in a task.
 import re
 import sys
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from scentboard.functions.arrays import using
 from scentboard.functions.text import valid_start
-from scentboard.sources.result_files import leading_records_in, records_in
+from scentboard.sources.result_files import leading_records_in, outlines_in, records_in
 from scentboard.sources.scratch import discard, materialize
 
 # Task code travels with its tasks, so executors need no copy of this package.
@@ -63,8 +64,12 @@ def parse_in_pieces(fragments: DataFrame, fields: str) -> DataFrame:
     ``fragments`` is a scan of text files with ``SEPARATOR`` as their line end, and a ``file_name``
     beside each ``value``. A file that is not one whole array of objects gives no row.
     """
-    parsed = _parsed_pieces(fragments, _cuts, _whole_records(fields))
-    return _numbered(parsed, F.every("is_whole").over(Window.partitionBy("file_name")))
+    return _whole_files(fragments, partial(records_in, fields=fields))
+
+
+def outline_in_pieces(fragments: DataFrame) -> DataFrame:
+    """As ``parse_in_pieces``, with each record as its ``outline``."""
+    return _whole_files(fragments, outlines_in)
 
 
 def salvage_in_pieces(fragments: DataFrame, fields: str) -> DataFrame:
@@ -75,10 +80,16 @@ def salvage_in_pieces(fragments: DataFrame, fields: str) -> DataFrame:
     """
     start = F.concat(_opening(), valid_start(F.col("data")))
     leading = _own(leading_records_in(start, fields))
-    parsed = _parsed_pieces(fragments, _leading_cuts, _whole_records(fields), otherwise=leading)
+    whole = _whole_records(partial(records_in, fields=fields))
+    parsed = _parsed_pieces(fragments, _leading_cuts, whole, otherwise=leading)
     return _numbered(parsed, _before((~F.col("is_whole")).cast("int"), "piece_no") == 0)
 
 
+def _whole_files(fragments: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
+    parsed = _parsed_pieces(fragments, _cuts, _whole_records(read))
+    return _numbered(parsed, F.every("is_whole").over(Window.partitionBy("file_name")))
+
+
 def _parsed_pieces(
     fragments: DataFrame,
     cuts_of: Callable[[DataFrame], DataFrame],
@@ -117,11 +128,11 @@ def _own(records: Column) -> Column:
     return F.filter(records, lambda _, at: (F.col("piece_no") == 0) | (at > 0))
 
 
-def _whole_records(fields: str) -> Column:
+def _whole_records(read: Callable[[Column], Column]) -> Column:
     text = F.try_validate_utf8(F.col("data").cast("string"))
     closing = F.when(F.col("is_last"), "").otherwise("]")
     framed = F.concat(_opening(), text, closing)
-    return _own(using(framed, lambda array: records_in(array, fields)))
+    return _own(using(framed, lambda array: read(array)))
 
 
 def _numbered(parsed: DataFrame, is_trusted: Column) -> DataFrame:

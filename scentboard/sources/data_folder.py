@@ -25,6 +25,7 @@ from scentboard.sources.result_files import (
     from_file_keys,
     parse_any,
     parse_leading,
+    parse_outlines,
     parse_records,
     to_file_keys,
 )
@@ -167,6 +168,17 @@ class DataFolder:
         files = self._texts(self._array_files(_ARRAY_FILES), _ARRAY_FILES)
         return files if self.imported_files is None else files.unionByName(self.imported_files)
 
+    def parsed_outlines(self) -> DataFrame:
+        """The ``result_files``, of any size, parsed into the ``outline`` of each record."""
+        small, large = self._by_size(self._array_files(_ARRAY_FILES))
+        texts = self._texts(small, _ARRAY_FILES)
+        if self.imported_files is not None:
+            texts = texts.unionByName(self.imported_files)
+        if not large:
+            return parse_outlines(texts)
+        pieces = array_files.outline_in_pieces(self._fragments(_ARRAY_FILES, large))
+        return parse_outlines(texts).unionByName(_dated(pieces))
+
     def parse_damaged(self, wanted: DataFrame, keys_only: bool = False) -> DataFrame:
         """The records before the first flaw of each of the ``result_files`` in ``wanted``.
 

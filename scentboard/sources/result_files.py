@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from scentboard import schemas
 from scentboard.functions.arrays import size_of
-from scentboard.functions.strict_json import array_of_objects, is_json, leading_objects
+from scentboard.functions.strict_json import (
+    array_of_objects,
+    is_json,
+    item_outlines,
+    leading_objects,
+)
 from scentboard.functions.urls import competition_id
 
 RESULTS_PREFIX = "competition_results_"
@@ -62,6 +67,19 @@ def parse_urls(files: DataFrame) -> DataFrame:
     return parse_records(files, URL_FIELD)
 
 
+def outlines_in(text: Column) -> Column:
+    """As ``records_in``, with each record as its ``outline``, whatever fields it has."""
+    outlines = F.transform(item_outlines(text), lambda item: F.struct(item.alias("outline")))
+    return F.when(records_in(text, URL_FIELD).isNotNull(), outlines)
+
+
+def parse_outlines(files: DataFrame) -> DataFrame:
+    """As ``parse_records``, with the records of ``outlines_in``."""
+    first, records = F.lit(0).alias("records_before"), outlines_in(F.col("file_text"))
+    results = files.where(is_result_file())
+    return results.select("file_name", "written_at", first, records.alias("records"))
+
+
 def records_of(parsed: DataFrame) -> DataFrame:
     """One row per record of the parsed files; ``record_no`` is its position in the file."""
     file = ["file_name", "written_at"]

@@ -9,11 +9,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from scentboard.jobs import archive, collection, dashboard, exploration, loading, publishing
+from scentboard.jobs.formats import audit_formats
 from scentboard.jobs.history import archive_as_of, rebuild_history
 from scentboard.jobs.inventory import inventory
 from scentboard.jobs.nightly import update
 from scentboard.jobs.salvage import salvage_records
 from scentboard.operators.listings import Site
+from scentboard.operators.outages import outages
 from scentboard.operators.pace import LONGEST_SILENCE, POLITE_DELAYS, pace_audit
 from scentboard.operators.selection import Selection
 from scentboard.plans.catalog import SUBJECTS, all_queries, queries_on
@@ -138,6 +140,12 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     _deliver("Sources", inventory(DataFolder(spark, args.data)).orderBy("source"), args)
 
 
+def formats(spark: SparkSession, args: Namespace) -> None:
+    """List the keys and types in the result files that loading drops or turns into text."""
+    found = audit_formats(DataFolder(spark, args.data))
+    _deliver("Departures", found.where(found.verdict != "read").orderBy("path", "kind"), args)
+
+
 def salvage(spark: SparkSession, args: Namespace) -> None:
     """Save the competitions that only damaged result files hold as a new run."""
     saved = salvage_records(DataFolder(spark, args.data), _run_at(args))
@@ -151,6 +159,13 @@ def index(spark: SparkSession, args: Namespace) -> None:
     print(f"{len(earlier.loose_sources)} files and runs entered")
 
 
+def listings(spark: SparkSession, args: Namespace) -> None:
+    """Tell when each listing could not be read, and why; those still out come first."""
+    responses = read_table(spark, args.tables, "listing_responses")
+    found = outages(responses, Site(years=args.years, list_types=args.list_types))
+    _deliver("Outages", found.orderBy(found.ended_at.desc_nulls_first(), "began_at"), args)
+
+
 def pace(spark: SparkSession, args: Namespace) -> None:
     """Check that each crawl kept the delays between its requests."""
     logs = collection.Crawl.from_tables(spark, args.tables).by_page_kind()
@@ -287,8 +302,10 @@ COMMANDS = {
     nightly: "--tables --data --archive --run-at --base-url --years --list-types --since "
     "--salvage --stored-tables --output",
     audit: "--data --output",
+    formats: "--data --output",
     salvage: "--data --run-at",
     index: "--data",
+    listings: "--tables --years --list-types --output",
     pace: "--tables --delays --silence --output",
     load: "--data --into",
     merge: "--data --archive --since --stored-tables",

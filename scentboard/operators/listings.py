@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentboard.functions import listing_page, strict_json
@@ -41,11 +41,12 @@ def delivered_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["fetch_id"])
 
 
-def unwrap(responses: DataFrame, salvage: bool = False) -> DataFrame:
+def unwrap(responses: DataFrame, salvage: bool = False, keep: Sequence[Column] = ()) -> DataFrame:
     """Take the markup (``body``) out of each response's JSON envelope.
 
     ``outcome`` is ``ok``, or tells why there is no body: ``failed``, ``bad_json`` or ``no_body``.
-    With ``salvage``, bad JSON has as much of its body as ends with a whole link.
+    With ``salvage``, bad JSON has as much of its body as ends with a whole link. ``keep`` adds
+    columns that are computed from the response.
     """
     text, valid = F.col("response_text"), F.col("is_json")
     body = F.when(valid, strict_json.string_member(text, "body"))
@@ -61,7 +62,7 @@ def unwrap(responses: DataFrame, salvage: bool = False) -> DataFrame:
     return (
         responses.withColumn("is_json", F.when(is_good("response_text"), strict_json.is_json(text)))
         .withColumn("body", body)
-        .select(*_RESPONSE, outcome.alias("outcome"), "body")
+        .select(*_RESPONSE, outcome.alias("outcome"), "body", *keep)
     )
 
 

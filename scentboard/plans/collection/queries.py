@@ -10,6 +10,7 @@ from scentboard.jobs.collection import Crawl
 from scentboard.operators import assembly, coverage, listings, pace, result_pages, subpages
 from scentboard.operators.flatten import entries_of
 from scentboard.operators.listings import Site
+from scentboard.operators.outages import outages
 from scentboard.plans.work_folder import new_data_folder
 from scentboard.schemas import DETAIL_COLUMNS, result_sets
 from scentboard.sources import result_files
@@ -30,6 +31,11 @@ def listing_response_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.unwrap(responses).drop("fetched_at")
 
 
+def listing_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each listing could not be read, why, and whether it has come back."""
+    return outages(read_table(spark, tables_dir, "listing_responses"), SITE)
+
+
 def discover_competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All competition links in the listings of the configured years."""
     responses = read_table(spark, tables_dir, "listing_responses")

@@ -1,18 +1,4 @@
-WITH closed AS (
-    SELECT DISTINCT fetch_id, list_year, list_type,
-        regexp_extract(
-            response_text,
-            '(?s)^(?:[^"]|"(?:[^"\\]|\\.)*")*?"body"\s*:\s*"(?i:[^"\\\x00-\x1F]|\\["\\/bfnrt]'
-            || '|\\ud[89ab]\w\w\\ud[c-f]\w\w|\\u(?:[0-9a-cef]\w|d[0-7])\w\w)*'
-        ) || '"}' AS envelope
-    FROM listing_responses
-    WHERE http_status < 400 AND NOT json_valid(response_text)
-), salvaged AS (
-    SELECT *,
-        CASE WHEN json_valid(envelope)
-            THEN regexp_extract(envelope ->> '$.body', '(?is)^.*</a\s*>') END AS body
-    FROM closed
-)
+WITH salvaged AS (${salvaged_bodies})
 SELECT * FROM (SELECT ${competition_id url} AS comp_id, * FROM (${links_in salvaged}))
 ANTI JOIN (SELECT ${competition_id url} AS comp_id FROM (${discover_competitions})) USING (comp_id)
 WHERE comp_id IS NOT NULL

@@ -77,14 +77,48 @@ def source_divergence(
     and where a language keeps no terms all distances are 0. Long texts are read whole, and repeated
     rows each count. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = docs.select(
+    rows = _rows(docs, text_column, lang_column, source_column)
+    return _audited(_term_counts(collapse_copies(rows)), rows, audit)
+
+
+def count_terms(
+    docs: DataFrame,
+    *,
+    text_column: str = "text",
+    lang_column: str = "lang",
+    source_column: str = "source",
+) -> DataFrame:
+    """All that an audit needs of one batch of a growing corpus, so that no text is read twice.
+
+    Rows give a ``term``'s ``occurrences`` in a ``lang`` and ``source``; its ``documents`` mean
+    something only when summed over the sources. Rare terms stay, since later batches may make them
+    frequent. Each source also has a row without a term. Odd rows count as in ``source_divergence``.
+    """
+    rows = _rows(docs, text_column, lang_column, source_column)
+    sources = rows.select(*_GROUP).distinct()
+    return _term_counts(collapse_copies(rows)).unionByName(sources, allowMissingColumns=True)
+
+
+def divergence_of_counts(counts: DataFrame, audit: Audit = Audit()) -> DataFrame:
+    """The ``source_divergence`` of batches together, from the union of their ``count_terms``."""
+    added = (F.sum(name).alias(name) for name in ("occurrences", "documents"))
+    term_counts = counts.dropna(subset="term").groupBy(*_GROUP, "term").agg(*added)
+    return _audited(term_counts, counts, audit)
+
+
+def _rows(docs: DataFrame, text_column: str, lang_column: str, source_column: str) -> DataFrame:
+    return docs.select(
         F.nvl(F.col(lang_column).cast("string"), F.lit("")).alias("lang"),
         F.nvl(F.col(source_column).cast("string"), F.lit("")).alias("source"),
         utf8(text_column).alias("text"),
     )
 
+
+def _audited(term_counts: DataFrame, rows: DataFrame, audit: Audit) -> DataFrame:
+    """The audit of these counts, among all the sources that ``rows`` name."""
+
     def compute() -> DataFrame:
-        counts = materialize(_kept(_term_counts(collapse_copies(rows)), audit), "term-counts")
+        counts = materialize(_kept(term_counts, audit), "term-counts")
         groups = materialize(_groups(rows, counts), "sources")
         entries = look_up(counts, groups, *_GROUP).withColumn(
             "p", _probability(F.col("occurrences"), "total", audit)
@@ -93,7 +127,7 @@ def source_divergence(
         terms = _ranked(_excesses(entries, audit), "term")
         return pairs.union(terms.where(F.col("rank") <= audit.top_terms))
 
-    return materialize_tidily(docs.sparkSession, "divergence", compute)
+    return materialize_tidily(rows.sparkSession, "divergence", compute)
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:

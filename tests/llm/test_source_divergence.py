@@ -117,3 +117,15 @@ def test_a_text_that_many_sources_hold_is_handed_out_in_lots(spark, monkeypatch)
     monkeypatch.setattr(divergence, "_HELD_ROWS", 500)
     rows = [(prose("licence", 400), "en", f"site {n % 40}") for n in range(100)] + odd_corpus()
     assert_rows(source_divergence(table(spark, rows, SCHEMA)), brute_force(rows, Audit()))
+
+
+def test_stored_counts_of_batches_give_the_audit_of_the_whole_corpus(spark, tmp_path):
+    # This term is frequent enough only in both batches together.
+    rows = [("split", "en", source) for source in "abcd" * 2] + odd_corpus()
+    for batch in (rows[::2], [], rows[1::2]):
+        counts = divergence.count_terms(with_clashing_columns(table(spark, batch, SCHEMA), "term"))
+        counts.write.mode("append").parquet(str(tmp_path))
+    audit = Audit(min_documents=8)
+    expected = brute_force(rows, audit)
+    assert {"split", "silent"} <= {row[3] for row in expected}
+    assert_rows(divergence.divergence_of_counts(spark.read.parquet(str(tmp_path)), audit), expected)

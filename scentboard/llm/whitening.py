@@ -2,7 +2,8 @@
 
 One pass finds the mean. A second centres the vectors and adds up their products, a matrix per task
 and then entry by entry. Only that sum reaches the driver, where ``spectrum`` finds its leading
-eigenpairs. Every vector takes part in the fit, and none is ever shuffled.
+eigenpairs. Every vector takes part in the fit, and none is ever shuffled. The ``Moments`` of
+batches add up, so a growing collection is refitted without reading its earlier vectors again.
 """
 
 import json
@@ -12,6 +13,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,7 +26,7 @@ from scentboard.sources import filesystem
 # The driver holds a few square matrices of this order, of 128 MB each.
 MAX_DIMS = 4096
 
-_FIT_FILE = "whitening.json"
+_FIT_FILE, _SUMS_FILE, _MATRIX_TABLE = "whitening.json", "sums.json", "covariance"
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,63 @@ class Whitening:
         return cls(saved["count"], sums, components, variances, saved["total_variance"])
 
 
+@dataclass(frozen=True)
+class Moments:
+    """All that a fit needs of ``count`` vectors: their ``sums`` and their ``covariance``."""
+
+    count: int
+    sums: tuple[float, ...]
+    covariance: np.ndarray
+
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both batches together (Chan, Golub and LeVeque, 1979)."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.sums) != len(other.sums):
+            raise ValueError(f"{len(self.sums)} and {len(other.sums)} dimensions do not add up")
+        count, pairs = self.count + other.count, list(zip(self.sums, other.sums))
+        # For whole numbers the gap between the means is rounded once, however far out they lie.
+        gap = [(a * other.count - b * self.count) / (self.count * other.count) for a, b in pairs]
+        own, others = self.count / count, other.count / count
+        within = own * self.covariance + others * other.covariance
+        return Moments(count, tuple(map(sum, pairs)), within + own * others * np.outer(gap, gap))
+
+    def fit(self, components: int) -> Whitening:
+        """Up to this many principal components, as in ``fit_whitening``."""
+        if not np.isfinite(self.covariance).all():
+            raise OverflowError("the vectors' variance is too large for double precision")
+        variances, directions = leading_eigenpairs(self.covariance, components)
+        trace = float(np.trace(self.covariance))
+        return Whitening(self.count, self.sums, directions, variances, trace)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the moments in a new folder."""
+        dims = len(self.sums)
+        rows = pa.ListArray.from_arrays(np.arange(dims + 1) * dims, self.covariance.ravel())
+        matrix = spark.createDataFrame(pa.table({"pos": np.arange(dims), "row": rows}))
+        with filesystem.publishing(spark, path) as folder:
+            matrix.write.parquet(f"{folder}/{_MATRIX_TABLE}")
+            text = json.dumps({"count": self.count, "sums": self.sums})
+            filesystem.write_text(spark, f"{folder}/{_SUMS_FILE}", text)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Moments":
+        """The moments that were saved at ``path``, to the last bit."""
+        folder = filesystem.readable(spark, path)
+        saved = json.loads(filesystem.read_text(spark, f"{folder}/{_SUMS_FILE}"))
+        reader = spark.read.schema("pos long, row array<double>")
+        rows = reader.parquet(filesystem.literal(f"{folder}/{_MATRIX_TABLE}")).toArrow()
+        entries, dims = pc.list_flatten(rows.sort_by("pos")["row"]), len(saved["sums"])
+        return cls(saved["count"], tuple(saved["sums"]), entries.to_numpy().reshape(dims, dims))
+
+
+def measure_moments(vectors: DataFrame, *, vector_column: str = "embedding") -> Moments:
+    """The moments of the vectors that ``fit_whitening`` would fit; an empty table's add nothing."""
+    count, sums = _sums(vectors, vector_column)
+    mean = np.array([total / count for total in sums])
+    return Moments(count, sums, _covariance(vectors, vector_column, mean))
+
+
 def fit_whitening(
     vectors: DataFrame, components: int, *, vector_column: str = "embedding"
 ) -> Whitening:
@@ -77,13 +136,7 @@ def fit_whitening(
     direction without variance cannot be whitened and gives no component, so an empty table, or one
     with a single different vector, has none. Components of equal variance are orthogonal.
     """
-    count, sums = _sums(vectors, vector_column)
-    mean = np.array([total / count for total in sums])
-    covariance = _covariance(vectors, vector_column, mean)
-    if not np.isfinite(covariance).all():
-        raise OverflowError("the vectors' variance is too large for double precision")
-    variances, directions = leading_eigenpairs(covariance, components)
-    return Whitening(count, sums, directions, variances, float(np.trace(covariance)))
+    return measure_moments(vectors, vector_column=vector_column).fit(components)
 
 
 def whiten(vectors: DataFrame, fit: Whitening, *, vector_column: str = "embedding") -> DataFrame:

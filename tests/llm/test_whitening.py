@@ -7,7 +7,14 @@ import pytest
 
 from scentboard.llm import queries
 from scentboard.llm.spectrum import count_above, leading_eigenpairs
-from scentboard.llm.whitening import Whitening, fit_whitening, identity_error, whiten
+from scentboard.llm.whitening import (
+    Moments,
+    Whitening,
+    fit_whitening,
+    identity_error,
+    measure_moments,
+    whiten,
+)
 from tests.llm.corpus import CLASHING, table, with_clashing_columns
 from tests.support.comparison import assert_rows
 
@@ -125,3 +132,29 @@ def test_a_saved_fit_whitens_new_vectors_to_the_same_bits(spark, tmp_path, count
     assert after == before
     with pytest.raises(FileExistsError):
         fit.save(spark, path)
+
+
+def test_saved_moments_of_batches_add_up_to_the_fit_of_all_vectors(spark, tmp_path):
+    points = np.random.default_rng(6).integers(-99, 99, size=(90, 12))
+    points[60:] += np.arange(12) * 40
+    # So far out, a double cannot hold a mean to better than an eighth.
+    far, total = points + 10**15, Moments(0, (), np.zeros((0, 0)))
+    for number, batch in enumerate([far[:60], far[:0], far[60:]]):
+        rows = table(spark, enumerate([*batch.tolist(), None]), "id long, embedding array<long>")
+        moments = measure_moments(rows)
+        moments.save(spark, path := f"{tmp_path}/{number}")
+        loaded = Moments.load(spark, path)
+        np.testing.assert_equal(vars(loaded), vars(moments))
+        total += loaded
+
+    fit = total.fit(5)
+    expected, explained = dense_solution(points, 5)
+    assert (fit.count, fit.sums) == (90, tuple(far.sum(axis=0)))
+    assert fit.explained == pytest.approx(explained, rel=1e-12)
+    whitened = (points - points.mean(axis=0)) @ fit.components.T / np.sqrt(fit.variances)
+    assert whitened == pytest.approx(expected, abs=1e-10)
+
+
+def test_moments_of_different_lengths_do_not_add_up():
+    with pytest.raises(ValueError, match="dimensions"):
+        Moments(1, (1,), np.zeros((1, 1))) + Moments(1, (1, 2), np.zeros((2, 2)))

@@ -12,6 +12,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,16 +145,64 @@ def redact_secrets(
     return with_secrets(docs, scan, text_column=text_column).withColumn(text_column, redacted)
 
 
+def distinct_secrets(
+    docs: DataFrame,
+    salt: str,
+    scan: SecretScan = SecretScan(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Each different secret once per ``kind``, to tell how many must be revoked, and which first.
+
+    A secret is known by its ``length`` and ``digest``, the hexadecimal SHA-256 of ``salt`` and the
+    secret in UTF-8. Keep the salt private, or short passwords can be guessed from the report.
+    ``documents`` counts the rows that hold it, repeated ones too, and ``first_id`` is their least.
+
+    Null and empty texts hold none, null ids are passed over, and other columns are ignored. Only
+    counts are shuffled, so a secret may stand in any share of the rows.
+    """
+
+    def identities(codes: Column) -> Column:
+        def identity(span: Column) -> Column:
+            start, end = span["start"], span["end"]
+            digest = F.sha2(F.concat(F.lit(salt), _between(codes, start, end)), 256)
+            return F.concat_ws(" ", digest, end - start, span["kind"])
+
+        # Strings are told apart by hashing, where structs would be compared pair by pair.
+        return F.array_distinct(F.transform("secrets", identity))
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    held = F.when(F.size("secrets") > 0, using(_code_points(F.col("text")), identities))
+    # Before an inner explode, Spark would scan each text again just to test for an empty list.
+    finds = with_secrets(rows, scan).select("id", F.explode_outer(held).alias("identity"))
+    counted = finds.dropna(subset="identity").groupBy("identity")
+    parts = F.split("identity", " ", 3)
+    return counted.agg(F.count("*").alias("documents"), F.min("id").alias("first_id")).select(
+        parts[2].alias("kind"),
+        parts[1].cast("int").alias("length"),
+        parts[0].alias("digest"),
+        "documents",
+        "first_id",
+    )
+
+
+def _code_points(text: Column) -> Column:
+    """In UTF-32 a piece is found by its position, where UTF-8 would be read from the start."""
+    return F.encode(text, "UTF-32")
+
+
+def _between(codes: Column, start: Column, end: Column) -> Column:
+    piece = F.substring(codes, 4 * start + 1, 4 * (end - start))
+    # The decoder drops a leading byte order mark, so it is given one that the text lacks.
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+
 def _masked(text: Column, spans: Column) -> Column:
     """With starts and ends each in order, a gap lies wherever an end precedes the next start."""
 
     def rebuilt(known: Column) -> Column:
-        codes, ends = known["codes"], known["ends"]
-
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substring(codes, 4 * start + 1, 4 * (end - start))
-            # The decoder drops a leading byte order mark, so it is given one that the text lacks.
-            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+        between, ends = partial(_between, known["codes"]), known["ends"]
 
         def gap_and_mask(span: Column, number: Column) -> Column:
             end, mask = F.get(ends, number), F.format_string("<%s>", span["kind"])
@@ -162,8 +211,7 @@ def _masked(text: Column, spans: Column) -> Column:
         rest = between(last_of(ends), F.length(text))
         return F.concat(F.array_join(F.transform(spans, gap_and_mask), ""), rest)
 
-    # In UTF-32 a piece is found by its position, where UTF-8 would be read again from the start.
-    codes = F.encode(text, "UTF-32").alias("codes")
+    codes = _code_points(text).alias("codes")
     ends = F.array_prepend(F.sort_array(spans["end"]), 0).alias("ends")
     return using(F.struct(codes, ends), rebuilt)
 

@@ -16,6 +16,7 @@ from scentboard.llm import queries
 from scentboard.llm.secret_scan import (
     CharacterClass,
     SecretScan,
+    distinct_secrets,
     peak_entropy,
     redact_secrets,
     with_secrets,
@@ -172,3 +173,28 @@ def test_redaction_needs_no_shuffle_and_no_python(spark):
     plan = final_plan(redact_secrets(spark.range(3).selectExpr("sha(string(id)) AS text")))
     assert "Exchange" not in plan and "Python" not in plan
     assert redact_secrets(table(spark, [])).isEmpty()
+
+
+def test_each_different_secret_is_listed_once_by_its_salted_digest(spark, like_a_cluster):
+    crowded = "".join(f"🐕 secret: hunter{number % 15_000}\n" for number in range(20_000))
+    docs = [*enumerate([*tricky_texts(), crowded]), *[(None, KEY)] * 200, (None, "token=nameless")]
+    holders = {}
+    for doc_id, text in docs:
+        for found in {(kind, text[start:end]) for kind, start, end in brute_force(text)}:
+            holders.setdefault(found, []).append(doc_id)
+
+    def report(kind, secret, ids):
+        first = min((doc_id for doc_id in ids if doc_id is not None), default=None)
+        digest = hashlib.sha256(f"pepper{secret}".encode()).hexdigest()
+        return kind, len(secret), digest, len(ids), first
+
+    result = distinct_secrets(with_clashing_columns(table(spark, docs), "identity"), "pepper")
+    assert_rows(result, [report(*found, ids) for found, ids in holders.items()])
+    assert distinct_secrets(table(spark, []), "pepper").isEmpty()
+
+
+def test_listing_secrets_scans_once_and_shuffles_once(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "sha(string(id)) AS text")
+    plan, scan = final_plan(distinct_secrets(docs, "pepper")), final_plan(with_secrets(docs))
+    assert plan.count("Exchange") == 1 and "Python" not in plan
+    assert plan.count("AKIA") == scan.count("AKIA") > 0

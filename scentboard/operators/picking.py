@@ -35,6 +35,16 @@ def with_places(table: DataFrame, key: str) -> DataFrame:
 
 def pick(placed: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``with_places`` that lie at the places in ``chosen``, without their places."""
+    return _divide(placed, chosen, "left_semi")[0]
+
+
+def split(placed: DataFrame, chosen: DataFrame) -> list[DataFrame]:
+    """The rows that ``pick`` gives, and all the others. Neither kind is shuffled."""
+    return _divide(placed, chosen, "left_semi", "left_anti")
+
+
+def _divide(placed: DataFrame, chosen: DataFrame, *joins: str) -> list[DataFrame]:
+    """For each kind of join, the rows that it leaves when it is made with the chosen places."""
     part, row = map(F.col, PLACE)
     word_no = F.shiftright(row, 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), row.bitwiseAND(63).cast("int"))
@@ -48,17 +58,28 @@ def pick(placed: DataFrame, chosen: DataFrame) -> DataFrame:
     in_word = (part == F.col("word_part")) & (word_no == F.col("word_no"))
     is_chosen = in_word & (F.col("word").bitwiseAND(bit) != 0)
 
-    def picked(parts: list[int]) -> DataFrame:
-        listed = ", ".join(map(str, parts))
-        bitmap = F.broadcast(words.where(f"word_part IN ({listed})"))
-        in_parts = placed.where(f"place_part IN ({listed})")
-        return in_parts.join(bitmap, is_chosen, "left_semi").drop(*PLACE)
-
-    if measured["words"] <= BATCH_WORDS:
-        return picked(measured["parts"]) if measured["words"] else placed.drop(*PLACE).limit(0)
-    # Stored one after the other, so that only one bitmap is in use at a time.
-    batches = [materialize(picked(parts), "picked-rows") for parts in _batches(words)]
-    return reduce(DataFrame.union, batches)
+    def listed(parts: list[int]) -> str:
+        return f"({', '.join(map(str, parts))})"
+
+    def of_batch(parts: list[int], how: str) -> DataFrame:
+        bitmap = F.broadcast(words.where(f"word_part IN {listed(parts)}"))
+        in_parts = placed.where(f"place_part IN {listed(parts)}")
+        return in_parts.join(bitmap, is_chosen, how).drop(*PLACE)
+
+    def joined(how: str) -> DataFrame:
+        if not measured["words"]:
+            return placed.drop(*PLACE).limit(0) if how == "left_semi" else placed.drop(*PLACE)
+        if measured["words"] <= BATCH_WORDS:
+            pieces = [of_batch(measured["parts"], how)]
+        else:
+            # Stored one after the other, so that only one bitmap is in use at a time.
+            pieces = [materialize(of_batch(parts, how), "picked-rows") for parts in _batches(words)]
+        if how == "left_anti":
+            untouched = placed.where(f"(place_part IN {listed(measured['parts'])}) IS NOT TRUE")
+            pieces.append(untouched.drop(*PLACE))
+        return reduce(DataFrame.union, pieces)
+
+    return [joined(how) for how in joins]
 
 
 def _batches(words: DataFrame) -> list[list[int]]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentboard.functions.dates import held_on, short_date
+from scentboard.operators.copies import split_off_copies
 from scentboard.operators.skew import look_up
 from scentboard.schemas import SEARCH_IDENTITY
 from scentboard.sources.scratch import materialize
@@ -23,7 +24,7 @@ def repaired_searches(searches: DataFrame) -> DataFrame:
     becomes the one that the pedigree name mostly has, if that stands for one dog. Only values as
     they were stored vote, once per different search, and no other value is ever changed.
     """
-    once = materialize(_without_copies(searches), "different-searches")
+    once = _without_copies(searches)
     has_gap = F.least("stamtavlenamn", *_DOG_FACTS) == ""
     named_teams = once.where(F.least(*_TEAM) != "")
     known_dogs = once.where(~F.col("stamtavlenamn").isin(*ANONYMOUS_DOGS))
@@ -37,12 +38,15 @@ def repaired_searches(searches: DataFrame) -> DataFrame:
 
 
 def _without_copies(searches: DataFrame) -> DataFrame:
-    different = searches.groupBy(*SEARCH_IDENTITY).agg(
+    """Most searches were collected once, and pass from the scan to the result unshuffled."""
+    suspects, alone = split_off_copies(searches, SEARCH_IDENTITY, "search_id")
+    different = suspects.groupBy(*SEARCH_IDENTITY).agg(
         F.min("search_id").alias("search_id"),
         F.min_by("collected_at", "search_id").alias("collected_at"),
         F.count("*").alias("copies"),
     )
-    return different.select(*searches.columns, "copies")
+    different = materialize(different, "different-searches")
+    return alone.withColumn("copies", F.lit(1).cast("bigint")).unionByName(different)
 
 
 def _filled(rows: DataFrame, voters: DataFrame, key: Sequence[str], column: str) -> DataFrame:

@@ -36,6 +36,8 @@ _HIDDEN = (
     r"|style[\s/>].*?(?:</style\s*+>|\z)"
 )
 _WITH_ATTRIBUTES = rf"[a-z][a-z0-9]*+\s{_REST_OF_TAG}"
+# The commonest tags hide nothing, and are spared the search for attributes.
+_BARE = "(?-i:/|br>|strong>|span>)"
 _WRAPPER = rf"(?!(?:br|hr|img|input|wbr)[\s/>])[a-z]{_REST_OF_TAG}(?<!/>)"
 
 _NOT_TEXT = rf"(?is)<(?:/[a-z]++>|{_HIDDEN}|[/!?]?[a-z]++{_REST_OF_TAG})"
@@ -44,7 +46,7 @@ _SOLE_TEXT = rf"(?i)\A(?:<{_WRAPPER})++((?:[^<]+|<(?![/!?]?[a-z]))++)(?:</[^>]*+
 
 def _up_to(boundary: str) -> str:
     """A pattern for all markup before the next real tag that starts with ``boundary``."""
-    return rf"(?:[^<]+|<(?!{boundary})(?:{_HIDDEN}|{_WITH_ATTRIBUTES})?)*+"
+    return rf"(?:<(?!{boundary})(?:{_BARE}|{_HIDDEN}|{_WITH_ATTRIBUTES}|)[^<]*|[^<]+)*+"
 
 
 def has_element(markup: Column, tag: str) -> Column:
@@ -53,15 +55,32 @@ def has_element(markup: Column, tag: str) -> Column:
     return markup.rlike(rf"(?is)\A{_up_to(opening)}<{opening}{_REST_OF_TAG}")
 
 
-def elements(markup: Column, tag: str) -> Column:
-    """The ``tag`` elements in document order, each as its opening tag and its content."""
+def elements(markup: Column, tag: str, until_text: str | None = None) -> Column:
+    """The ``tag`` elements in document order, each as its opening tag and its content.
+
+    With ``until_text``, the search ends at the first element that holds nothing but a match of this
+    pattern, which must not match a "<".
+    """
     opening = rf"{tag}(?=[\s/>])"
-    element = f"<{opening}{_REST_OF_TAG}{_up_to('/?' + opening)}"
+    element = f"(<{opening}{_REST_OF_TAG}{_up_to('/?' + opening)})"
+    if until_text:
+        last = f"(?<!/>)(?-i:{until_text})(?=</{tag}>)()"
+        # The empty second group is set only by the last element, and lets the match skip the rest.
+        element = rf"(<{opening}{_REST_OF_TAG}(?:{last}|{_up_to('/?' + opening)}))(?:\2.*)?"
     # Each match starts where the last one ended, so none can start inside a comment or a tag.
-    pattern = rf"(?is)\G{_up_to(opening)}(?:({element})|\z)"
+    pattern = rf"(?is)\G{_up_to(opening)}(?:{element}|\z)"
     return F.array_remove(F.regexp_extract_all(markup, F.lit(pattern), 1), "")
 
 
+def elements_in_first(markup: Column, outer: str, tag: str) -> Column:
+    """The ``tag`` elements of the first ``outer`` element, in one pass; null if there is none."""
+    opening, enclosing = rf"{tag}(?=[\s/>])", rf"{outer}(?=[\s/>])"
+    start = rf"\G(?:(?!\A)|\A{_up_to(enclosing)}<{enclosing}{_REST_OF_TAG})"
+    gap, content = _up_to(f"{opening}|/?{enclosing}"), _up_to(f"/?+(?:{opening}|{enclosing})")
+    pattern = f"(?is){start}{gap}(<{opening}{_REST_OF_TAG}{content})"
+    return F.when(has_element(markup, outer), F.regexp_extract_all(markup, F.lit(pattern), 1))
+
+
 def decode(text: Column) -> Column:
     """The text with the site's entities replaced by their characters."""
 

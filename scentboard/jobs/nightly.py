@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentboard.jobs import collection
-from scentboard.jobs.archive import merge_new
+from scentboard.jobs.archive import archive_table, merge_new
 from scentboard.jobs.collection import Crawl
 from scentboard.jobs.loading import NAME_FILTERS, SIDEBAR_ORDER
 from scentboard.operators.flatten import flatten
@@ -80,10 +80,12 @@ def update(
 
         saved = [Source(name) for name in own_runs if folder.has_run(name)]
         counts = {run.name: folder.parse([run], keys_only=True).count() for run in saved}
-        merge_new(folder.parsed_results(since, ignoring=own_runs), archive_dir, stored)
-        records = merge_new(folder.parse(saved), archive_dir).records
-        flat = flatten(records, keep=["merge_key", "origin"])
-        searches.replace(flat.sortWithinPartitions(*SIDEBAR_ORDER))
+        before = merge_new(folder.parsed_results(since, ignoring=own_runs), archive_dir, stored)
+        merge_new(folder.parse(saved), archive_dir)
+        # A merge replaces no record, so the earlier ones need not be joined with its keys.
+        archive = archive_table(folder.spark, archive_dir)
+        records = before.records.unionByName(archive.read_commit(archive.version()))
+        searches.replace(flatten(records, keep=["merge_key", "origin"], sort_by=SIDEBAR_ORDER))
 
     figures = *(counts.get(name, 0) for name in own_runs), records.where(is_added).count()
     log.info("Update finished: %d records resumed, %d collected, %d added", *figures)

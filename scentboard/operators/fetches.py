@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentboard.operators.picking import PLACE, pick, with_places
+from scentboard.operators.skew import tasks_for
 
 FIRST_ERROR_STATUS = 400
 
+# Markup shrinks in a shuffle and is slow to parse, so tasks sized by its bytes are few and long.
+PAGES_PER_TASK = 2000
+
 # Of two fetches of a url, the one that is greater in these columns is the newer.
 RECENCY = ("fetched_at", "fetch_id")
 
@@ -58,6 +62,8 @@ def current_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFr
     with it only those pages are given, beside its other columns.
     """
     if wanted is not None:
-        return current_pages(needed_for(fetches, wanted)).join(wanted, "url")
+        tasks = tasks_for(fetches.sparkSession, wanted.count(), PAGES_PER_TASK)
+        needed = needed_for(fetches, wanted).repartition(tasks, "url")
+        return current_pages(needed).join(wanted.repartition(tasks, "url"), "url")
     texts = fetches.select("url", *RECENCY, F.when(is_good(), F.col("html")).alias("html"))
     return current_fetches(texts).dropna(subset="html").select("url", "html")

@@ -38,22 +38,31 @@ def entries_of(records: DataFrame, keep: Sequence[str], keep_empty: bool = False
 
     With ``keep_empty``, a record or a set without entries gives one row too.
     """
-    sets = result_sets_of(records, keep, keep_empty)
+    return _entries_in(result_sets_of(records, keep, keep_empty), keep, keep_empty)
+
+
+def _entries_in(sets: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
     joined = sets.withColumn("domare", F.array_join("domare", ", "))
     of_set = [*keep, "set_no", "sok", "domare"]
     entries = unnest(joined, of_set, "tabell", "entry_no", keep_empty)
     return entries.select(*of_set, "entry_no", "item.*")
 
 
-def flatten(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def flatten(records: DataFrame, keep: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
     """The analysis form: per entry, ``keep``, ``set_no``, ``entry_no`` and the 17 search columns.
 
     Missing text becomes ``''``, which is counted and grouped like any other value. Missing numbers
     stay null, so that means ignore them.
+
+    ``sort_by`` orders each part by text columns that all entries of a result set share. The sets
+    are sorted before they are taken apart, which is far less work than sorting their entries.
     """
     columns = {name: or_blank(source) for name, source in TEXT_SOURCES.items()}
     columns |= {name: F.col(source) for name, source in NUMBER_SOURCES.items()}
     columns["tid"] = clock_seconds(F.col("time_text"))
-    return entries_of(records, [*keep, *DETAIL_COLUMNS]).select(
+    sets = result_sets_of(records, [*keep, *DETAIL_COLUMNS])
+    if sort_by:
+        sets = sets.sortWithinPartitions(*[columns[name] for name in sort_by])
+    return _entries_in(sets, [*keep, *DETAIL_COLUMNS]).select(
         *keep, "set_no", "entry_no", *[columns[name].alias(name) for name in SEARCH_COLUMNS]
     )

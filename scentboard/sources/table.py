@@ -61,6 +61,11 @@ class Table:
         commits = self._current_commits()
         return self._merged(commits) if commits else no_rows(self.spark, self.schema)
 
+    def read_commit(self, version: int) -> DataFrame:
+        """The rows that were written as this version, even if they have since been folded."""
+        own = max(commit for commit in self._commits() if commit.last == version)
+        return self._merged([own])
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's whole content."""
         self._write(rows, _Commit(_FROM_THE_START, self.version() + 1), partition_by)

@@ -100,3 +100,25 @@ def test_very_long_elements_are_read_whole(spark):
     repeats = 200_000
     document = f"<!--{'-' * repeats}--><a {'x=1 ' * repeats}href='end'>{'<b>y</b>' * repeats}</a>"
     assert evaluate(spark, anchors_of, [document]) == [[["end", "y" * repeats]]]
+
+
+def test_one_pass_finds_the_items_of_the_first_list_only(spark):
+    expected = {
+        "<li>0</li><UL><li>1</li><!-- </ul> --><Li a='</ul>'>2</li></ul><ul><li>3</li></ul>": [
+            "<li>1",
+            "<Li a='</ul>'>2",
+        ],
+        "<script><ul><li>0</li></ul></script><ul></ul><li>1</li>": [],
+        "<ul><link><li>cut": ["<li>cut"],
+        "<li>0</li>": None,
+        None: None,
+    }
+    assert_gives(spark, lambda html: markup.elements_in_first(html, "ul", "li"), expected)
+
+
+def test_a_search_ends_at_the_first_element_with_the_wanted_text(spark):
+    expected = {
+        "<p>a</p><!-- <p>end</p> --><P id=1>end</P><p>b</p>": ["<p>a", "<P id=1>end"],
+        "<p>END</p><p>end<br></p><p>ends</p>": ["<p>END", "<p>end<br>", "<p>ends"],
+    }
+    assert_gives(spark, lambda html: markup.elements(html, "p", until_text="end"), expected)

@@ -8,8 +8,9 @@ from scentboard.jobs.collection import Crawl
 from scentboard.operators.listings import Site
 from scentboard.schemas import SEARCH_COLUMNS
 from scentboard.sources.data_folder import DataFolder
+from scentboard.sources.table import Table
 from tests.support import rows
-from tests.support.comparison import assert_rows
+from tests.support.comparison import assert_rows, final_plan
 from tests.support.settings import stopping_before_a_mark
 
 SITE = Site("http://site", years=[2024], list_types=["alla"])
@@ -76,3 +77,17 @@ def test_an_update_that_is_stopped_again_and_again_ends_as_if_it_never_was(spark
     finished = update(1)
     assert (finished.resumed, finished.collected, finished.added) == (2, 4, 2)
     assert_rows(finished.standings, STANDINGS)
+
+
+def test_publishing_shuffles_nothing_and_sorts_sets_instead_of_entries(update, monkeypatch):
+    plans, replace = [], Table.replace
+
+    def recording(table, searches):
+        plans.append(final_plan(searches))
+        replace(table, searches)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    assert_rows(update(1).standings, STANDINGS)
+    [plan] = plans
+    assert "Exchange" not in plan
+    assert plan.index("Generate") < plan.index("Sort")

@@ -12,6 +12,7 @@ feature, which explains their result. A coming search is taken to be collected o
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -19,6 +20,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scentboard.operators.copies import split_off_copies
 from scentboard.operators.performance import exact_median
 from scentboard.operators.selection import dated, having
 from scentboard.operators.skew import look_up
@@ -103,7 +105,7 @@ def forecast_search_times(
     that a few very slow searches pull up.
     """
     successful = searches.where((F.col("poang") >= FULL_SCORE) & (F.col("tid") > 0))
-    examples, summary = _examples(successful, F.log("tid"), first_held_out)
+    examples, summary = _examples(successful, F.log("tid"), first_held_out, keep=["tid"])
     columns = ["search_id", "tid", "predicted_seconds"]
     if not (summary["training"] and summary["held_out"]):
         unknown = F.lit(None).cast("double")
@@ -126,32 +128,34 @@ def forecast_search_times(
     return Forecast(scored[columns], quality)
 
 
-def _examples(searches: DataFrame, label: Column, first_held_out: int) -> tuple[DataFrame, dict]:
-    """The dated single searches with ``label`` and ``fold``, and a summary of the training rows."""
+def _examples(
+    searches: DataFrame, label: Column, first_held_out: int, keep: Sequence[str] = ()
+) -> tuple[DataFrame, dict]:
+    """The dated single searches with ``label`` and ``fold``, and a summary of the training rows.
+
+    The rows go through a join per track record, so they are narrow: dogs and judges are numbers,
+    only held-out rows have their ``search_id``, and of other columns just those in ``keep`` stay.
+    """
     name = F.col("stamtavlenamn")
     # A dog without a pedigree is known by its handler and call name.
     dog = F.when(name.isin(*ANONYMOUS_DOGS), F.xxhash64("forare", "hund_namn"))
     is_training = F.year("held_on") < first_held_out
     fold = F.when(is_training, F.pmod(F.xxhash64("held_on"), FOLDS))
     singles = searches.where(F.col("typ_av_sok").isin(*SEARCH_TYPES))
-    singles = singles.withColumn("content", F.xxhash64(*_OCCASION, *_RESULT))
-    examples = dated(singles).select(
-        "search_id",
-        "content",
-        "tid",
+    examples = dated(_with_copies(singles)).select(
+        F.when(~is_training, F.col("search_id")).alias("search_id"),
+        *keep,
         "klass",
         "typ_av_sok",
-        "domare",
+        F.when(F.col("domare").isNotNull(), F.xxhash64("domare")).alias("domare"),
         dog.otherwise(F.xxhash64(name)).alias("dog"),
         fold.otherwise(_HELD_OUT_FOLD).alias("fold"),
         label.alias("label"),
+        F.when(is_training, F.col("copies")).otherwise(1).alias("copies"),
     )
-    copies = singles.groupBy("content").agg(F.count("*").alias("copies"))
-    counted = look_up(examples, copies.where(F.col("copies") > 1), "content", how="left")
     known = _known_label()
-    known_copies = F.coalesce(F.when(known.isNotNull(), F.col("copies")), F.lit(1))
     return materialize_measured(
-        counted.withColumn("copies", known_copies).drop("content"),
+        examples,
         "examples",
         training=F.count(known),
         held_out=F.count("*") - F.count(known),
@@ -162,6 +166,16 @@ def _examples(searches: DataFrame, label: Column, first_held_out: int) -> tuple[
     )
 
 
+def _with_copies(searches: DataFrame) -> DataFrame:
+    """Add each search's number of ``copies``; those that were collected once are not shuffled."""
+    content = [*_OCCASION, *_RESULT]
+    suspects, alone = split_off_copies(searches, content, "search_id")
+    suspects = suspects.withColumn("content", F.xxhash64(*content))
+    copies = suspects.groupBy("content").agg(F.count("*").alias("copies"))
+    counted = look_up(suspects.drop("copies"), copies, "content").drop("content")
+    return alone.drop("content").withColumn("copies", F.lit(1)).unionByName(counted)
+
+
 def _known_label() -> Column:
     return F.when(F.col("fold") != _HELD_OUT_FOLD, F.col("label"))
 
@@ -200,11 +214,14 @@ def _with_features(examples: DataFrame, mean: float) -> DataFrame:
     """Replace the stored examples by a table with their ``features``."""
 
     def describe() -> DataFrame:
-        rows = examples.withColumn("features", F.array(F.col("copies").cast("double") - 1))
-        for key in TRACK_RECORD_KEYS:
+        rows, records = examples, {key: f"{key[0]}_record" for key in TRACK_RECORD_KEYS}
+        # The few classes need no shuffle, so they come last and no shuffle carries their records.
+        for key in sorted(TRACK_RECORD_KEYS, key=lambda key: key[0] == "klass"):
             rows = look_up(rows, _track_records(examples, key, mean), *key, "fold")
-            rows = rows.withColumn("features", F.concat("features", "record")).drop("record")
-        return rows["search_id", "tid", "fold", "label", "features"]
+            rows = rows.withColumnRenamed("record", records[key])
+        features = F.concat(F.array(F.col("copies").cast("double") - 1), *records.values())
+        used_up = chain(["copies"], records.values(), *TRACK_RECORD_KEYS)
+        return rows.withColumn("features", features).drop(*used_up)
 
     described = materialize_tidily(examples.sparkSession, "features", describe)
     discard(examples)

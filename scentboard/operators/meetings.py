@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scentboard.operators.selection import having, of_named_dogs
-from scentboard.operators.skew import look_up
+from scentboard.operators.skew import look_up, tasks_for
 from scentboard.sources.scratch import materialize, materialize_tidily
 from scentboard.vocabulary import TOTAL
 
 DOGS_PER_TILE = 128
+# Pairs far outnumber the starts they come from, so they decide how many tasks a step gets.
+PAIRS_PER_TASK = 1_000_000
 
 _START = ("comp_id", "dog_id", "place", "field_size", "dog_starts")
 
@@ -35,7 +37,6 @@ def head_to_head(searches: DataFrame, dogs_per_tile: int = DOGS_PER_TILE) -> Dat
         lead = F.col("lead")
         pairs = (
             candidate_meetings(starts, dogs_per_tile)
-            .distinct()
             .groupBy("one", "other")
             .agg(
                 F.count("*").alias("meetings"),
@@ -65,7 +66,7 @@ def numbered_starts(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def candidate_meetings(starts: DataFrame, per_tile: int = DOGS_PER_TILE) -> DataFrame:
-    """Meetings, some repeated, among which are all of any two dogs that have met twice.
+    """Meetings, each once, among which are all of any two dogs that have met twice.
 
     Two such dogs and two of their competitions form a cycle of four, and each cycle is sought from
     its corner with the most starts (Chiba and Nishizeki, "Arboricity and subgraph listing
@@ -75,16 +76,19 @@ def candidate_meetings(starts: DataFrame, per_tile: int = DOGS_PER_TILE) -> Data
     """
     dog_leads = F.col("dog_starts") > F.col("field_size")
     busy, by_starts = starts.where(dog_leads), ["dog_starts", "dog_id"]
-    of_busy_dogs = _pairs(busy, starts, ["comp_id"], "field_size", by_starts, per_tile)
+    busy_tasks = _tasks(busy, "field_size")
+    of_busy_dogs = _pairs(busy, starts, ["comp_id"], "field_size", by_starts, per_tile, busy_tasks)
     circles = materialize(_circles(starts.where(~dog_leads), starts, per_tile), "circles")
-    in_circles = _pairs(circles, circles, ["comp_id", "circle"], "size", by_starts, per_tile)
+    circle, circle_tasks = ["comp_id", "circle"], _tasks(circles, "size")
+    in_circles = _pairs(circles, circles, circle, "size", by_starts, per_tile, circle_tasks)
     meeting = [
         "comp_id",
         F.col("high.dog_id").alias("one"),
         F.col("low.dog_id").alias("other"),
         (F.col("low.place") - F.col("high.place")).alias("lead"),
     ]
-    return of_busy_dogs.select(*meeting).union(in_circles.select(*meeting))
+    found = of_busy_dogs.select(*meeting).union(in_circles.select(*meeting))
+    return found.repartition(busy_tasks + circle_tasks, "comp_id", "one", "other").distinct()
 
 
 def _circles(in_large_fields: DataFrame, starts: DataFrame, per_tile: int) -> DataFrame:
@@ -93,18 +97,29 @@ def _circles(in_large_fields: DataFrame, starts: DataFrame, per_tile: int) -> Da
     Where a field's circles overlap so much that they have more pairs than it has, they are merged.
     """
     by_size = ["field_size", "comp_id"]
-    links = _pairs(in_large_fields, starts, ["dog_id"], "dog_starts", by_size, per_tile)
+    tasks = _tasks(in_large_fields, "dog_starts")
+    links = _pairs(in_large_fields, starts, ["dog_id"], "dog_starts", by_size, per_tile, tasks)
     links = links.select(F.array("high.comp_id", "low.comp_id").alias("circle"), "high", "low")
-    sizes = links.groupBy("circle").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    both_starts = F.inline(F.array("high", "low"))
-    members = look_up(links, sizes, "circle").select("circle", "size", both_starts)
+    # Any two dogs of a circle are a row of the result, so a circle is small beside that.
+    members = (
+        links.repartition(tasks, "circle")
+        .withColumn("size", F.count("*").over(Window.partitionBy("circle")))
+        .where(F.col("size") > 1)
+        .select("circle", "size", F.inline(F.array("high", "low")))
+    )
     members = materialize(members, "circle-members")
 
     work = members.groupBy("comp_id").agg(F.sum("size").alias("work"))
     merged = F.col("work") > F.col("field_size") ** 2
     circle = F.when(merged, F.array()).otherwise(F.col("circle")).alias("circle")
     size = F.when(merged, F.col("field_size")).otherwise(F.col("size")).alias("size")
-    return look_up(members, work, "comp_id").select(*_START, circle, size).distinct()
+    members = look_up(members, work, "comp_id").select(*_START, circle, size)
+    return members.repartition(tasks, "comp_id", "dog_id").distinct()
+
+
+def _tasks(highs: DataFrame, size: str) -> int:
+    """How many tasks it takes to pair each of the rows with its whole group."""
+    return tasks_for(highs.sparkSession, highs.agg(F.sum(size)).first()[0] or 0, PAIRS_PER_TASK)
 
 
 def _pairs(
@@ -114,14 +129,16 @@ def _pairs(
     size: str,
     rank: Sequence[str],
     per_tile: int,
+    tasks: int,
 ) -> DataFrame:
     """Each row of ``highs`` with the rows of ``lows`` in its group that are lower in ``rank``.
 
-    Groups of a large ``size`` are cut into tiles, which a shuffle join spreads over many tasks.
+    Groups of a large ``size`` are cut into tiles, which a shuffle join spreads over the ``tasks``.
     """
     tiles = F.ceil(F.col(size) / per_tile)
     own_tile, every_tile = F.pmod(F.xxhash64(*rank), tiles), F.sequence(F.lit(0), tiles - 1)
     row = F.struct(*rank, *(name for name in _START if name not in rank))
     firsts = highs.select(*group, F.explode(every_tile).alias("tile"), row.alias("high"))
     seconds = lows.select(*group, own_tile.alias("tile"), row.alias("low"))
+    firsts, seconds = (side.repartition(tasks, *group, "tile") for side in (firsts, seconds))
     return firsts.join(seconds.hint("merge"), [*group, "tile"]).where(F.col("high") > F.col("low"))

@@ -15,6 +15,7 @@ from scentboard.plans.catalog import sql_of
 from scentboard.sources.inputs import read_searches, read_table
 from tests.support import rows
 from tests.support.comparison import assert_equals_sql, assert_rows, final_plan, rows_of
+from tests.support.shuffles import shuffles_of
 
 
 @pytest.fixture
@@ -182,6 +183,16 @@ def test_head_to_head_in_small_tiles(spark, tmp_path, sizes):
     assert_equals_sql(records, sql_of("head_to_head"), tables)
 
 
+def test_more_meetings_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "PAIRS_PER_TASK", 400)
+    fields = spark.range(60).withColumn("comp_id", F.explode(F.lit([1, 2, 3])))
+    _, starts = meetings.numbered_starts(as_totals(fields))
+    found = meetings.candidate_meetings(starts)
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3 * 60 * 59 // 2 and max(sizes) <= 400
+    assert min(tasks for columns, tasks in shuffles_of(found) if "circle" in columns) >= 27
+
+
 def test_head_to_head_does_not_pair_up_a_huge_competition(spark):
     huge = spark.range(300_000).selectExpr("1L AS comp_id", "id")
     small = spark.range(2).selectExpr("2L AS comp_id", "id")

@@ -17,6 +17,7 @@ from scentboard.vocabulary import SEARCH_TYPES
 from tests.support import rows
 from tests.support.comparison import assert_rows, rows_of, run_sql
 from tests.support.messy_tables import MessyTables
+from tests.support.shuffles import recording_shuffles
 
 
 @pytest.fixture(scope="module")
@@ -114,6 +115,24 @@ def test_judge_effects_equal_the_direct_solution(spark, tables, scratch_tables):
     assert [name.split("-")[0] for name in scratch_tables()] == ["effects"]
 
 
+def test_more_iterations_on_judge_effects_shuffle_no_more_cells(spark, like_a_cluster):
+    searches = [
+        rows.search(typ_av_sok="Fordon", stamtavlenamn=f"{n % 7}", domare=f"{n % 3}", poang=n)
+        for n in range(17)
+    ]
+    table = rows.frame(spark, "participants", searches)
+
+    def counted(tolerance):
+        with recording_shuffles() as shuffles:
+            judge_effects.adjusted_points(table, tolerance=tolerance)
+        # Every plan also shows the one shuffle that filled the cache of blocks.
+        moved = [columns for columns, _ in shuffles if "block" not in columns]
+        return len(moved), sum({"dog", "judge"} <= columns for columns in moved)
+
+    (few, of_cells), (many, of_cells_later) = counted(100), counted(1e-8)
+    assert few < many and of_cells == of_cells_later
+
+
 @pytest.fixture
 def fitted_rows(monkeypatch):
     """The number of rows that each regression is given."""
